@@ -1,0 +1,63 @@
+"""Any script to lower-case ASCII, character by character.
+
+Spellings come from the Unicode transliteration rules of the ICU library that ships with Spark. They
+are looked up once for each character that occurs in the data, so the table sent to the executors
+is bounded by the size of Unicode, and is usually tiny.
+"""
+
+import unicodedata
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwright.functions.text import is_ascii
+
+# Romanise, simplify to ASCII, then drop leftover accents and the tilde that marks small kana.
+_ICU_RULES = "Any-Latin; Latin-ASCII; [[:Mark:][:Format:]~] Remove; Lower"
+
+# Letters that romanisation yields or keeps but that ICU has no ASCII for.
+_LEFTOVER_LETTERS = str.maketrans({"ə": "e", "ǝ": "e", "ɔ": "o", "ʃ": "sh", "ʒ": "zh", "ʿ": "'", "ʾ": "'", "ʔ": "'"})
+
+
+def fit_transliteration(texts: DataFrame) -> Callable[[Column], Column]:
+    """A column function that transliterates the texts found in any column of ``texts``.
+
+    Characters without an ASCII spelling, such as emoji, are dropped. Null stays null.
+    """
+    spark = texts.sparkSession
+    spellings = spark.sparkContext.broadcast(_ascii_spellings(spark, _alphabet(texts)))
+
+    @F.pandas_udf("string")
+    def respell(values: pd.Series) -> pd.Series:
+        table = spellings.value
+        return values.map(lambda text: unicodedata.normalize("NFKC", text).translate(table), na_action="ignore")
+
+    def transliterate(text: Column) -> Column:
+        # ASCII texts, the great majority, are not sent to Python.
+        return F.lower(F.coalesce(respell(F.when(~is_ascii(text), text)), text))
+
+    return transliterate
+
+
+def _alphabet(texts: DataFrame) -> list[str]:
+    """The distinct non-ASCII characters after normalisation."""
+
+    def code_points(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
+        for batch in batches:
+            seen.update(unicodedata.normalize("NFKC", "\n".join(batch["text"])))
+        yield pd.DataFrame({"code": [ord(char) for char in seen if not char.isascii()]}, dtype="int32")
+
+    foreign = texts.select(F.explode(F.array("*")).alias("text")).where(~is_ascii(F.col("text")))
+    return [chr(row.code) for row in foreign.mapInPandas(code_points, "code int").distinct().collect()]
+
+
+def _ascii_spellings(spark: SparkSession, alphabet: list[str]) -> dict[int, str]:
+    if not alphabet:
+        return {}
+    icu = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(_ICU_RULES)
+    romanised = icu.transliterate("\n".join(alphabet)).translate(_LEFTOVER_LETTERS)
+    spellings = romanised.encode("ascii", "ignore").decode().split("\n")
+    return {ord(char): spelling for char, spelling in zip(alphabet, spellings, strict=True)}
