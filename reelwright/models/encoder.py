@@ -1,0 +1,76 @@
+"""A text encoder that is pretrained without labels and then fine-tuned end to end.
+
+It pools a text's subword embeddings, squashes them and applies a linear head (a deep averaging
+network; Iyyer et al., 2015). Embeddings come from a table exported from another model, or are
+pretrained here by latent semantic analysis.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwright.models.bags import BagModel, Bags, Schedule
+from reelwright.models.passes import average_over_tasks
+
+FINE_TUNING = Schedule(learning_rate=0.05, damping=0.1)
+
+
+class Encoder(BagModel):
+    """Subword embeddings, then a row of biases and a row of head weights."""
+
+    @classmethod
+    def from_embeddings(cls, embeddings: np.ndarray, seed: int = 0) -> "Encoder":
+        """Put a new, random head on pretrained embeddings."""
+        width = embeddings.shape[1]
+        head = np.random.default_rng(seed).choice([-1.0, 1.0], width) / np.sqrt(width)
+        return cls(np.vstack([embeddings, np.zeros(width), head]))
+
+    def logits(self, pooled: np.ndarray) -> np.ndarray:
+        return (self._hidden(pooled) * self.weights[-1]).sum(axis=1, keepdims=True)
+
+    def gradients(self, pooled: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hidden = self._hidden(pooled)
+        by_pooled = errors * self.weights[-1] * (1 - hidden**2)
+        return by_pooled, np.vstack([by_pooled.sum(axis=0), errors.T @ hidden])
+
+    def _hidden(self, pooled: np.ndarray) -> np.ndarray:
+        return np.tanh(pooled + self.weights[-2])
+
+
+def pretrain_embeddings(texts: DataFrame, n_tokens: int, width: int = 16, passes: int = 2, seed: int = 0) -> np.ndarray:
+    """Embed tokens so that those which share texts lie close together. Only ``tokens`` is read.
+
+    These are the leading eigenvectors of the tokens' normalised co-occurrence matrix, found by
+    subspace iteration (Halko, Martinsson and Tropp, 2011) without forming that matrix: each pass
+    multiplies by the texts and by their transpose. Tokens that never occur get zeros.
+    """
+    frequencies = texts.select(F.explode("tokens").alias("token")).groupBy("token").count().toArrow()
+    rarity = np.zeros((n_tokens, 1))
+    rarity[frequencies["token"].to_numpy(), 0] = frequencies["count"].to_numpy() ** -0.5
+    basis = np.random.default_rng(seed).standard_normal((n_tokens, width))
+    for _ in range(passes):
+        product = average_over_tasks(texts.select("tokens"), rarity * basis, _co_occurrence, FINE_TUNING.batch_size)
+        basis, _ = np.linalg.qr(rarity * product)
+    return basis * (rarity > 0)
+
+
+def embeddings_from_table(table: DataFrame, n_tokens: int) -> np.ndarray:
+    """Embeddings from a table of ``token_id`` and ``vector``. Tokens that it lacks get zeros."""
+    rows = table.where(F.col("token_id").between(0, n_tokens - 1)).dropDuplicates(["token_id"]).toArrow()
+    vectors = np.stack(rows["vector"].to_numpy())
+    embeddings = np.zeros((n_tokens, vectors.shape[1]))
+    embeddings[rows["token_id"].to_numpy()] = vectors
+    return embeddings
+
+
+def _co_occurrence(basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    product, n_texts = np.zeros_like(basis), 0
+    for batch in batches:
+        bags = Bags(batch["tokens"])
+        tokens, sums = bags.spread(bags.pool(basis))
+        product[tokens] += sums
+        n_texts += batch.num_rows
+    return product / max(n_texts, 1)

@@ -1,7 +1,6 @@
 """Encoding lists of tags over a vocabulary that is frozen at fit time."""
 
 from collections.abc import Iterable, Sequence
-from functools import cached_property
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.linalg import VectorUDT
@@ -65,26 +64,26 @@ class TagVocabulary(_VocabularyParams, Estimator):
     def _fit(self, dataset: DataFrame) -> "TagVocabularyModel":
         counts = tag_counts(dataset, self.getInputCol(), self.getOrDefault("stopTags"), n_rows=F.count("*"))
         numbered, size = number_sorted(counts, ["tag"], "tag_index")
-        model = self._copyValues(TagVocabularyModel(size=size))
-        model.table = numbered.select("tag", F.col("tag_index").cast("int"), "n_rows")
-        return model
+        table = numbered.select("tag", F.col("tag_index").cast("int"), "n_rows")
+        return self._copyValues(TagVocabularyModel(size=size)).with_table(table)
 
 
 class TagVocabularyModel(_VocabularyParams, Model):
     """Adds ``known_tags``, the row's distinct tags in the vocabulary, and their ``hot_indices``, both ascending.
 
-    ``table`` holds the vocabulary: ``tag``, ``tag_index`` and ``n_rows``.
+    ``table`` holds the vocabulary: ``tag``, ``tag_index`` and ``n_rows``. ``inline_tags`` lists the
+    tags by index, and is None if there are too many to collect.
     """
 
     size = Param(Params._dummy(), "size", "number of tags", TypeConverters.toInt)
     table: DataFrame
+    inline_tags: list[str] | None
 
-    @cached_property
-    def inline_tags(self) -> list[str] | None:
-        """The tags by index, or None if there are too many to collect."""
-        if self.getOrDefault("size") > MAX_INLINE_TAGS:
-            return None
-        return sorted(row.tag for row in self.table.select("tag").collect())
+    def with_table(self, table: DataFrame) -> "TagVocabularyModel":
+        is_short = self.getOrDefault("size") <= MAX_INLINE_TAGS
+        self.table = table
+        self.inline_tags = sorted(row.tag for row in table.select("tag").collect()) if is_short else None
+        return self
 
     def indicators(self, prefix: str) -> dict[str, Column]:
         """A 0/1 indicator per tag for transformed rows: named columns, or one sparse vector if there are many."""
@@ -132,6 +131,5 @@ class _VocabularyWriter(DefaultParamsWriter):
 
 class _VocabularyReader(DefaultParamsReader):
     def load(self, path: str) -> TagVocabularyModel:
-        model = super().load(path)
-        model.table = self.sparkSession.read.schema("tag string, tag_index int, n_rows bigint").parquet(f"{path}/data")
-        return model
+        table = self.sparkSession.read.schema("tag string, tag_index int, n_rows bigint").parquet(f"{path}/data")
+        return super().load(path).with_table(table)

@@ -42,19 +42,16 @@ class Commits:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
         return paths[max(paths)]
 
-    def add(self, write: Callable[[str], Any], number: int | None = None) -> str:
-        """Call ``write`` with a new path, mark it finished and return it.
+    def has(self, number: int) -> bool:
+        return bool(self.folder.folders_holding(COMMIT_MARKER, prefix=f"{number:06d}-"))
 
-        A ``number`` that is finished already is left alone, which makes replays harmless.
-        """
-        paths = self.paths()
-        if number in paths:
-            return paths[number]
+    def add(self, write: Callable[[str], Any], number: int | None = None) -> str:
+        """Call ``write`` with a new path, mark it finished and return it. By default it gets the next number."""
         if number is None:
-            number = max(paths, default=0) + 1
+            number = max(self.paths(), default=0) + 1
         attempt = self.folder / f"{number:06d}-{uuid.uuid4().hex[:8]}"
         write(attempt.path)
-        (attempt / COMMIT_MARKER).write_text("")
+        (attempt / COMMIT_MARKER).write_bytes(b"")
         return attempt.path
 
 
@@ -105,11 +102,10 @@ class Outputs:
     def write_report(self, name: str, figures: Any) -> None:
         """Log a few figures and store them as JSON."""
         logger.info("%s: %s", name, json.dumps(figures))
-        text = json.dumps(figures, indent=2)
-        self.publish(name, lambda path: (Location(self.spark, path) / "report.json").write_text(text))
+        self.publish(name, lambda path: (Location(self.spark, path) / "report.json").write_json(figures))
 
     def read_report(self, name: str) -> Any:
-        return json.loads((Location(self.spark, self.current(name)) / "report.json").read_text())
+        return (Location(self.spark, self.current(name)) / "report.json").read_json()
 
 
 def writer_per(df: DataFrame, column: str | None) -> DataFrameWriter:

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright import presets
 from reelwright.functions.numbers import in_range_flag, truncated_int, whole_number
 from reelwright.functions.tags import indicator_names, without_tags
+from reelwright.operators.assembling import InputVector
 from reelwright.operators.correlation import flag_correlation, pairwise_correlations
 from reelwright.operators.joins import attach
 from reelwright.operators.positions import first_rows
@@ -37,6 +37,9 @@ FEATURE_ROW = (
     "tags",
 )
 
+# What a tree preparation reads.
+TREE_ROW = ("runtime_minutes", "num_votes", "awards", "tags", *YEAR_COLUMNS)
+
 _FILLS = {"runtime_minutes": "mean", "num_votes": "min"}
 _SCALED = {"num_votes": "votes_scaled"}
 
@@ -78,13 +81,13 @@ def fit_tree_preparation(
     """Fit, on raw titles, the stages that turn tree rows into named inputs and one ``features`` vector."""
     scaling = FillAndScale(fills=_FILLS, scaled=_SCALED).fit(with_typed_numbers(titles).where(is_train()))
     inputs = ["runtime_minutes", "votes_scaled", "awards", *YEAR_COLUMNS, *indicator_names(genres, "genre")]
-    assembler = VectorAssembler(inputCols=[*inputs, *extra_inputs], outputCol="features", handleInvalid="keep")
+    assembler = InputVector(inputCols=[*inputs, *extra_inputs])
     return PipelineModel([scaling, TagIndicators(inputCol="tags", tags=list(genres), prefix="genre"), assembler])
 
 
 def tree_inputs(preparation: PipelineModel) -> list[str]:
     """The ordered list of inputs that a tree preparation, or a model that starts with one, has stored."""
-    return next(stage for stage in preparation.stages if isinstance(stage, VectorAssembler)).getInputCols()
+    return next(stage for stage in preparation.stages if isinstance(stage, InputVector)).getInputCols()
 
 
 def rank_genres(labelled: DataFrame, count: int = len(presets.KEPT_GENRES)) -> DataFrame:

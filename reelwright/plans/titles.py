@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwright import presets
 from reelwright.functions.numbers import truncated_int, whole_number
 from reelwright.functions.text import match_key
+from reelwright.models.passes import lay_out
 from reelwright.operators.positions import number_rows
 from reelwright.operators.splits import exact_holdout, random_holdout, shuffle_and_split
 from reelwright.operators.transliteration import fit_transliteration
@@ -45,6 +46,11 @@ def with_line_numbers(titles: DataFrame) -> DataFrame:
     return number_rows(titles, ["file_name"], "row_id", "line_no")
 
 
+def lay_out_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """Lay out rows made from ``titles`` for training. Hidden rows have no say in where labelled ones go."""
+    return lay_out(rows, "row_id", titles.where(is_labelled()).count())
+
+
 def in_last_fifth(titles: DataFrame) -> Column:
     """The holdout of ``shuffled_split``, as a condition for labelled rows."""
     return exact_holdout(titles.where(is_labelled()), "row_id", presets.TRAIN_SHARE, presets.SHUFFLE_SEED)

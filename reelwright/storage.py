@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 from contextlib import closing
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, for listings and small metadata files. Table data never goes through it."""
+    """A file or folder, for listings, reports and model weights. Table data never goes through it."""
 
     spark: SparkSession
     path: str
@@ -23,21 +25,27 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def folders_holding(self, file_name: str) -> list[str]:
-        """Sorted names of the direct subfolders that contain ``file_name``."""
-        file_system, pattern = (self / "*" / file_name)._resolve()
+    def folders_holding(self, file_name: str, prefix: str = "") -> list[str]:
+        """Sorted names of the direct subfolders that start with ``prefix`` and contain ``file_name``."""
+        file_system, pattern = (self / f"{prefix}*" / file_name)._resolve()
         return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create the file. Fails if it exists."""
         file_system, path = self._resolve()
         with closing(file_system.create(path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         file_system, path = self._resolve()
         with closing(file_system.open(path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value, indent=2).encode())
+
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
