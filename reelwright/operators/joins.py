@@ -16,8 +16,10 @@ SMALL_TABLE_BYTES = 2 << 20
 # Largest measured size, as JSON text, at which a summary is broadcast.
 BROADCAST_BYTES = 16 << 20
 
-_SAMPLED_SHARE = 0.01
-_MIN_SAMPLED_ROWS = 20
+# Hot keys are looked for in this share of the rows, and must occur there at least so often.
+SAMPLED_SHARE = 0.01
+MIN_SAMPLED_ROWS = 20
+
 _MAX_HOT_KEYS = 200
 _SALTS_PER_PARTITION = 8
 
@@ -76,13 +78,13 @@ def hot_key_salts(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if is_small(df):
         return {}
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = df.sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    hashes = df.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     total = counts.pop(None, 0)
     return {
         key_hash: math.ceil(_SALTS_PER_PARTITION * partitions * count / total)
         for key_hash, count in counts.items()
-        if count >= _MIN_SAMPLED_ROWS and 4 * partitions * count > total
+        if count >= MIN_SAMPLED_ROWS and 4 * partitions * count > total
     }
 
 

@@ -57,6 +57,21 @@ def fill_and_scale_per_group(
     return _apply(attach_summary(df, statistics, by, spread_by=key), columns, fills, scaled).drop(*columns)
 
 
+def tamed(train: DataFrame, columns: Sequence[str], tail_share: float = 0.05) -> dict[str, Column]:
+    """Each column with both tails of its ``train`` values clipped, on a logarithmic scale.
+
+    Counts that span many orders of magnitude, and junk such as the year 0, would otherwise
+    dominate linear and Gaussian models.
+    """
+    quantiles = train.approxQuantile(list(columns), [tail_share, 1 - tail_share], tail_share / 50)
+    rescaled = {}
+    for column, bounds in zip(columns, quantiles):
+        low, high = bounds or (0.0, 0.0)
+        clipped = F.least(F.greatest(F.col(column), F.lit(low)), F.lit(high))
+        rescaled[column] = F.signum(clipped) * F.log1p(F.abs(clipped))
+    return rescaled
+
+
 def _statistics(df: DataFrame, by: Sequence[str], fills: Mapping[str, str], scaled: Mapping[str, str]) -> DataFrame:
     figures = []
     for column, rule in fills.items():

@@ -17,6 +17,9 @@ from reelwright.functions.text import is_ascii
 # Romanise, simplify to ASCII, then drop leftover accents and the tilde that marks small kana.
 _ICU_RULES = "Any-Latin; Latin-ASCII; [[:Mark:][:Format:]~] Remove; Lower"
 
+# Cyrillic letters that ICU spells with an accent, which would be lost. These are their usual digraphs.
+_DIGRAPHS = str.maketrans({"ж": "zh", "ч": "ch", "ш": "sh", "щ": "shch", "ю": "yu", "я": "ya"})
+
 # Letters that romanisation yields or keeps but that ICU has no ASCII for.
 _LEFTOVER_LETTERS = str.maketrans({"ə": "e", "ǝ": "e", "ɔ": "o", "ʃ": "sh", "ʒ": "zh", "ʿ": "'", "ʾ": "'", "ʔ": "'"})
 
@@ -58,6 +61,6 @@ def _ascii_spellings(spark: SparkSession, alphabet: list[str]) -> dict[int, str]
     if not alphabet:
         return {}
     icu = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(_ICU_RULES)
-    romanised = icu.transliterate("\n".join(alphabet)).translate(_LEFTOVER_LETTERS)
+    romanised = icu.transliterate("\n".join(alphabet).lower().translate(_DIGRAPHS)).translate(_LEFTOVER_LETTERS)
     spellings = romanised.encode("ascii", "ignore").decode().split("\n")
     return {ord(char): spelling for char, spelling in zip(alphabet, spellings, strict=True)}

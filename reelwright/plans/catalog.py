@@ -131,11 +131,16 @@ def attach_genres_keep_remakes(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_genres_transliterated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match titles to the catalog by their ASCII transliteration and year.
 
-    Unlike the match key, this also bridges other scripts and typographic apostrophes and dashes.
+    Unlike the match key, this also bridges other scripts and typographic apostrophes and dashes. A
+    name of which nothing is left, such as one made of emoji, matches nothing.
     """
     titles, catalog = (read_table(spark, data_dir, name) for name in ("titles", "film_catalog"))
     to_ascii = fit_transliteration(titles.select("primary_title").union(catalog.select("title")))
-    matched = match_titles(titles, checkpoint(last_entry_per_title(catalog, to_ascii)), to_ascii)
+
+    def key(name: Column) -> Column:
+        return F.nullif(to_ascii(name), F.lit(""))
+
+    matched = match_titles(titles, checkpoint(last_entry_per_title(catalog, key)), key)
     return matched.select("row_id", "tconst", *_MATCH_ON, "entry_no", "genre")
 
 

@@ -13,6 +13,7 @@ from reelwright.operators.grouping import ordered_lists
 from reelwright.operators.joins import attach
 from reelwright.operators.profiling import key_counts, stack_named
 from reelwright.outputs import Outputs
+from reelwright.plans.ingest import json_columns_scan, json_records_scan, read_delivered_rows
 from reelwright.plans.titles import with_typed_numbers
 from reelwright.sources.tables import read_table
 from reelwright.storage import checkpoint
@@ -48,7 +49,7 @@ def attach_credit_lists(titles: DataFrame, credits: Mapping[str, DataFrame], out
     outputs.write_report("id_counts", counts)
     for step, found in counts.items():
         require_equal(f"Ids {step}", counts["titles"], found)
-    return credited
+    return credited.select(*titles.columns, *(f"{role}s" for role in credits))
 
 
 def clean_titles_with_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,11 +57,29 @@ def clean_titles_with_credits(spark: SparkSession, data_dir: str, output_dir: st
 
     Fails if attaching a list changes the number of rows or of distinct ids.
     """
-    names = ("primary_title", "original_title")
-    tidy = (substitute_chars(F.lower(name), presets.TITLE_SUBSTITUTIONS).alias(name) for name in names)
-    titles = read_table(spark, data_dir, "titles").select("row_id", "split_name", "tconst", *tidy)
-    credited = attach_credit_lists(titles, read_credits(spark, data_dir), Outputs(spark, output_dir))
-    return credited.select(*titles.columns, "writers", "directors")
+    titles = read_table(spark, data_dir, "titles").select("row_id", "split_name", "tconst", *_tidy_names())
+    return attach_credit_lists(titles, read_credits(spark, data_dir), Outputs(spark, output_dir))
+
+
+def clean_delivered_titles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
+) -> DataFrame:
+    """The cleaning job straight from raw files: training shards in CSV, and credits in both JSON layouts.
+
+    People are listed by the name of their credits file, then by their place or row key in it.
+    """
+    outputs = Outputs(spark, output_dir)
+    delivered = read_delivered_rows(spark, data_dir, landing_dir)
+    titles = checkpoint(delivered.select(F.struct("file_name", "record_no").alias("row_id"), "tconst", *_tidy_names()))
+    writers = json_records_scan(spark, data_dir, outputs.folder.path, landing_dir=landing_dir)
+    directors = json_columns_scan(spark, data_dir, outputs.folder.path, landing_dir=landing_dir)
+    credits = {
+        "writer": writers.selectExpr("struct(file_name, entry_no) AS entry_no", "tconst", "writer AS person_id"),
+        "director": directors.selectExpr(
+            "struct(file_name, length(row_key), row_key) AS entry_no", "tconst", "director AS person_id"
+        ),
+    }
+    return attach_credit_lists(titles, credits, outputs).select("row_id.*", "*").drop("row_id")
 
 
 def credit_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,5 +140,10 @@ def person_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _tidy_names() -> list[Column]:
+    names = ("primary_title", "original_title")
+    return [substitute_chars(F.lower(name), presets.TITLE_SUBSTITUTIONS).alias(name) for name in names]
+
+
 def _names_a_person() -> Column:
     return F.isnotnull("person_id") & (F.col("person_id") != presets.MISSING_MARK)

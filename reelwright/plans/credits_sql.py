@@ -1,5 +1,6 @@
 """The results of ``credits`` in DuckDB's SQL."""
 
+from reelwright.plans.ingest_sql import ACCEPTED_TITLE_RECORDS, JSON_COLUMNS_SCAN, JSON_RECORDS_SCAN
 from reelwright.plans.titles_sql import TITLES_WITH_NUMBERS
 
 _CREDITS = """
@@ -8,14 +9,28 @@ UNION ALL
 SELECT 'director', entry_no, movie, director FROM directing
 """
 
-CLEAN_TITLES_WITH_CREDITS = """
-SELECT row_id, split_name, tconst,
-    translate(lower(primary_title), 'áéớú', 'aeou') AS primary_title,
-    translate(lower(original_title), 'áéớú', 'aeou') AS original_title,
-    writers, directors
+_TIDY_NAMES = """
+translate(lower(primary_title), 'áéớú', 'aeou') AS primary_title,
+translate(lower(original_title), 'áéớú', 'aeou') AS original_title
+"""
+
+CLEAN_TITLES_WITH_CREDITS = f"""
+SELECT row_id, split_name, tconst, {_TIDY_NAMES},
+    (SELECT list(writer ORDER BY entry_no) FROM writing WHERE movie = tconst) AS writers,
+    (SELECT list(director ORDER BY entry_no) FROM directing WHERE movie = tconst) AS directors
 FROM titles
-LEFT JOIN (SELECT movie AS tconst, list(writer ORDER BY entry_no) AS writers FROM writing GROUP BY 1) USING (tconst)
-LEFT JOIN (SELECT movie AS tconst, list(director ORDER BY entry_no) AS directors FROM directing GROUP BY 1) USING (tconst)
+"""
+
+CLEAN_DELIVERED_TITLES = f"""
+WITH writing AS (
+    SELECT tconst, list(writer ORDER BY file_name, entry_no) AS writers FROM ({JSON_RECORDS_SCAN}) GROUP BY tconst
+), directing AS (
+    SELECT tconst, list(director ORDER BY file_name, length(row_key), row_key) AS directors
+    FROM ({JSON_COLUMNS_SCAN}) GROUP BY tconst
+)
+SELECT file_name, record_no, tconst, {_TIDY_NAMES}, writers, directors
+FROM ({ACCEPTED_TITLE_RECORDS}) LEFT JOIN writing USING (tconst) LEFT JOIN directing USING (tconst)
+WHERE split_name = 'train'
 """
 
 CREDIT_LINK_AUDIT = rf"""

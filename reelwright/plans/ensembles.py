@@ -9,6 +9,7 @@ from reelwright.functions.scores import decision, label_text, weighted_sum
 from reelwright.models.tabular import boosted_trees, fit_classifier, with_probability
 from reelwright.models.text import bootstrap_importance, fit_heads, mean_of_heads
 from reelwright.operators.checks import require_equal
+from reelwright.operators.correlation import pairwise_correlations
 from reelwright.operators.joins import attach
 from reelwright.operators.metrics import holdout_figures
 from reelwright.operators.services import Pacing
@@ -88,7 +89,7 @@ def stacked_submission(
     """
     outputs, learner = Outputs(spark, output_dir), learner or boosted_trees()
     titles = read_table(spark, data_dir, "titles")
-    rows = stacking_rows(spark, data_dir)
+    rows = _stacking_rows(spark, data_dir)
 
     trial = rows.where(is_labelled()).withColumn("p_text", F.col("trial_p_text"))
     trial_model = _fit_stack(titles, trial.where("NOT is_holdout"), learner)
@@ -101,7 +102,20 @@ def stacked_submission(
     return _submit(outputs, titles, scored, "p").drop("tconst")
 
 
-def stacking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every input of the stacked model with the label and with the text score, over the labelled rows.
+
+    An input that follows the label but not the text score is one that stacking can gain from.
+    """
+    labelled = _stacking_rows(spark, data_dir).where(is_labelled())
+    preparation = _fit_stack_preparation(read_table(spark, data_dir, "titles"), labelled)
+    variables = {name: F.col(name) for name in (*tree_inputs(preparation), "label")}
+    pairs = pairwise_correlations(preparation.transform(labelled), variables).where("name_a <> 'label'")
+    table = pairs.groupBy("name_a").pivot("name_b", ["label", "p_text"]).max("correlation")
+    return table.toDF("input_name", "with_label", "with_text_score")
+
+
+def _stacking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree rows with two leak-free text scores: ``p_text``, and ``trial_p_text``, which also ignores held-out labels.
 
     A row that trained some fold models takes the score of the one it didn't. Any other row takes their mean.
@@ -131,9 +145,13 @@ def _model_rows(titles: DataFrame, catalog: DataFrame, answers: DataFrame) -> Da
     return lay_out_titles(rows, titles)
 
 
-def _fit_stack(titles: DataFrame, examples: DataFrame, learner: Estimator) -> PipelineModel:
+def _fit_stack_preparation(titles: DataFrame, examples: DataFrame) -> PipelineModel:
     genres = [row.tag for row in rank_genres(examples).collect()]
-    preparation = fit_tree_preparation(titles, genres, extra_inputs=["p_text"])
+    return fit_tree_preparation(titles, genres, extra_inputs=["p_text"])
+
+
+def _fit_stack(titles: DataFrame, examples: DataFrame, learner: Estimator) -> PipelineModel:
+    preparation = _fit_stack_preparation(titles, examples)
     return PipelineModel([*preparation.stages, fit_classifier(learner, preparation.transform(examples))])
 
 

@@ -3,7 +3,7 @@
 Every job reads the ``delivered_files`` table, or the files of ``landing_dir`` if that is given.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.numbers import finite_number, nan_to_null, true_or_false
@@ -66,6 +66,13 @@ def titles_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("row_id", "file_name", "split_name", *TITLE_FIELDS)
 
 
+def read_delivered_rows(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    """The accepted train records, with the columns that say when and where each was delivered."""
+    accepted = title_rows(_train_records(spark, data_dir, landing_dir)).where("status = 'accepted'")
+    versioned = accepted.withColumns({"is_delivered": F.lit(True), "delivery_name": F.col("file_name")})
+    return versioned.select(*TITLE_FIELDS, "file_name", *_VERSION)
+
+
 def load_train_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:
@@ -113,7 +120,7 @@ def append_delivered_titles(spark: SparkSession, data_dir: str, *, landing_dir:
     Nothing is removed. All rows without an id count as one id.
     """
     stored = _stored_rows(spark, data_dir)
-    rows = checkpoint(stored.unionByName(_delivered_rows(spark, data_dir, landing_dir)))
+    rows = checkpoint(stored.unionByName(read_delivered_rows(spark, data_dir, landing_dir)))
     # Wrapped in a struct, the null id joins like any other.
     keyed = rows.withColumn("id", F.struct("tconst"))
     sizes = keyed.groupBy("id").agg(F.count("*").alias("n_same_id"))
@@ -133,7 +140,7 @@ def upsert_train_titles(
     """
     outputs = Outputs(spark, output_dir)
     has_id = F.isnotnull("tconst")
-    delivered = checkpoint(_delivered_rows(spark, data_dir, landing_dir))
+    delivered = checkpoint(read_delivered_rows(spark, data_dir, landing_dir))
     without_id = delivered.where(~has_id)
     if outputs.has("train_titles"):
         target = outputs.read_table("train_titles")
@@ -219,12 +226,6 @@ def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned.select(*TITLE_FIELDS, "file_name", *_VERSION)
 
 
-def _delivered_rows(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
-    accepted = title_rows(_train_records(spark, data_dir, landing_dir)).where("status = 'accepted'")
-    versioned = accepted.withColumns({"is_delivered": F.lit(True), "delivery_name": F.col("file_name")})
-    return versioned.select(*TITLE_FIELDS, "file_name", *_VERSION)
-
-
 def _store_credits(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
     status = F.when(F.col("is_readable"), "read").otherwise("unreadable")
     credits = rows.withColumn("status", status).drop("is_readable").withColumnRenamed("movie", "tconst")

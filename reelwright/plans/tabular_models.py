@@ -17,6 +17,7 @@ from reelwright.models.tabular import (
 )
 from reelwright.operators.assembling import InputVector
 from reelwright.operators.metrics import holdout_figures
+from reelwright.operators.scaling import tamed
 from reelwright.outputs import Outputs
 from reelwright.plans.features import fit_tree_preparation, read_baseline_rows, read_tree_rows, tree_inputs
 from reelwright.plans.score_files import POSITION, write_title_files
@@ -68,11 +69,10 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit six classifier families on the baseline inputs and rank them on the held-out third."""
-    # Votes and takings span many orders of magnitude. Logarithms suit the linear families and change nothing for trees.
-    compressed = {name: F.signum(name) * F.log1p(F.abs(F.col(name).cast("double"))) for name in presets.BASELINE_FILLS}
-    labelled = read_baseline_rows(spark, data_dir).where(is_labelled()).withColumns(compressed)
-    vectors = InputVector(inputCols=list(compressed)).transform(labelled).select("row_id", "label", "features")
-    rows = lay_out_titles(vectors, read_table(spark, data_dir, "titles"))
+    inputs = list(presets.BASELINE_FILLS)
+    labelled = read_baseline_rows(spark, data_dir).where(is_labelled()).select("row_id", "label", *inputs)
+    rows = lay_out_titles(labelled, read_table(spark, data_dir, "titles"))
+    rows = InputVector(inputCols=inputs).transform(rows.withColumns(tamed(rows.where(~in_random_third()), inputs)))
     board = leaderboard(rows.where(~in_random_third()), rows.where(in_random_third()), standard_families())
     n_labelled = F.lit(rows.count()).cast("bigint").alias("n_labelled")
     return board.select("family", "rank_no", n_labelled, "n_holdout", "accuracy", "balanced_accuracy", "f1", "roc_auc")

@@ -13,7 +13,7 @@ from random import Random
 from reelwright import presets
 
 NAMES = [
-    *(None, "", " ", "Untitled", "UNTITLED", "Úntitled", "Úntitled", " Untitled", "Amélie", "AMÉLIE"),
+    *(None, "", " ", "Untitled", "UNTITLED", "Úntitled", "U\u0301ntitled", " Untitled", "Amélie", "AME\u0301LIE"),
     *("Straße", "STRASSE", "Ǣsir Ǿ", "aesir o", "Łódź", "Þór", "Fớx", "Йод", "アグ", "\\N", "{year} 100%s", "a,b"),
     *('say "hi"', '"', "two\nlines", "two\r\nlines", "back\\", "🎬", "#1", "x" * 5000),
 ]

@@ -2,9 +2,11 @@ import os
 
 import pytest
 
+from reelwright.outputs import Outputs
+from reelwright.plans.titles import shuffled_split
 from reelwright.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import copy_with, table_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,33 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def held_out(spark, sample_dir):
+    """The labels of the sample's held-out fifth, by row id."""
+    return {row.row_id: row.label for row in shuffled_split(spark, sample_dir).where("is_holdout").collect()}
+
+
+@pytest.fixture(scope="session")
+def flipped_dir(tmp_path_factory, sample_dir, held_out):
+    """The sample in another order, with every held-out label reversed."""
+    titles = table_rows(sample_dir, "titles")
+    flipped = [{**row, "label": not row["label"]} if row["row_id"] in held_out else row for row in titles]
+    return copy_with(sample_dir, tmp_path_factory.mktemp("flipped"), titles=flipped)
+
+
+@pytest.fixture(scope="session")
+def exam_dir(tmp_path_factory, sample_dir, held_out):
+    """The sample with the held-out fifth moved to a test file, without its labels."""
+    moved = {"split_name": "test", "file_name": "test-9.csv", "label": None}
+    titles = [{**row, **moved} if row["row_id"] in held_out else row for row in table_rows(sample_dir, "titles")]
+    return copy_with(sample_dir, tmp_path_factory.mktemp("exam"), titles=titles)
+
+
+@pytest.fixture
+def outputs(spark, tmp_path):
+    return Outputs(spark, tmp_path / "out")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

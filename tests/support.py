@@ -1,6 +1,7 @@
 """Building small data folders, and comparing results."""
 
 import math
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -21,9 +22,19 @@ _ARROW_TYPES = {
 }
 
 
+def title(row_id: int, **values) -> dict:
+    """A train row, unless ``values`` say otherwise."""
+    return {"row_id": row_id, "file_name": "train-1.csv", "split_name": "train", **values}
+
+
+def call(call_id: int, **values) -> dict:
+    """A logged call. By default, higher ids are later."""
+    return {"call_id": call_id, "called_at": datetime(2023, 3, 1) + timedelta(seconds=call_id), **values}
+
+
 def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     """Add one Parquet file to a table. Columns that a row lacks are null."""
-    columns = (column.split() for column in SCHEMAS[table].split(", "))
+    columns = (declared.split() for declared in SCHEMAS[table].split(", "))
     schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in columns])
     table_folder = Path(folder, f"{table}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
@@ -44,6 +55,11 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 
 
+def copy_with(data_dir: str, folder: Path, **replaced: list[dict]) -> str:
+    """Copy a data folder with some tables replaced. All rows land in another order and in other files."""
+    return write_tables(folder, **{table: (replaced.get(table) or table_rows(data_dir, table))[::-1] for table in SCHEMAS})
+
+
 def rows_of(df: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in df.collect()]
 
@@ -55,6 +71,11 @@ def by_key(df: DataFrame, key: str = "row_id") -> dict:
     return keyed
 
 
+def column(rows: dict, name: str) -> dict:
+    """One column of keyed rows."""
+    return {key: row[name] for key, row in rows.items()}
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -81,14 +102,28 @@ def file_lines(folder: str) -> dict[str, list[str]]:
     return lines
 
 
+def expected_lines(data_dir: str, values: dict) -> dict[str, list]:
+    """Arrange values, given by row id, as the lines of their title files."""
+    lines = {}
+    for row in sorted(table_rows(data_dir, "titles"), key=lambda row: row["row_id"]):
+        if row["row_id"] in values:
+            lines.setdefault(row["file_name"], []).append(values[row["row_id"]])
+    return lines
+
+
+def hidden_ids(data_dir: str) -> set[int]:
+    return {row["row_id"] for row in table_rows(data_dir, "titles") if row["split_name"] != "train"}
+
+
 def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def lead_over_majority(labels: list[bool], predictions: list[bool]) -> float:
-    """By how much the predictions beat always naming the more frequent class."""
-    n_correct = sum(label == prediction for label, prediction in zip(labels, predictions, strict=True))
-    return (n_correct - max(labels.count(True), labels.count(False))) / len(labels)
+def lead_over_majority(labels: dict[int, bool], p: dict[int, float]) -> float:
+    """By how much the probabilities beat always naming the more frequent class, on the rows of ``labels``."""
+    assert all(0 <= value <= 1 for value in p.values())
+    n_correct, n_true = sum((p[key] > 0.5) == label for key, label in labels.items()), sum(labels.values())
+    return (n_correct - max(n_true, len(labels) - n_true)) / len(labels)
 
 
 def _sort_key(row: dict) -> tuple:
