@@ -4,23 +4,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.joins import attach_summary
+from reelwright.operators.stages import Stage
 
 _FILL_RULES = {"mean": F.avg, "min": F.min}
 
 
-class _FillAndScaleParams(Params, DefaultParamsReadable, DefaultParamsWritable):
+class _FillAndScaleParams(Stage):
     fills = Param(Params._dummy(), "fills", "rule per integer column: 'mean' (truncated toward zero) or 'min'")
     scaled = Param(Params._dummy(), "scaled", "name of the standardised copy, per filled column that gets one")
 
     def __init__(self, **params):
-        super().__init__()
+        super().__init__(**params)
         self._setDefault(scaled={})
-        self._set(**params)
 
 
 class FillAndScale(_FillAndScaleParams, Estimator):

@@ -6,19 +6,19 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelwright.storage import checkpoint
 
-_TEXTS_PER_CALL = 256
-
 
 @dataclass(frozen=True)
 class Subwords:
     """A ``tokenizers`` vocabulary file and its special ids.
 
+    The vocabulary must split at white space and drop it, as WordPiece and word-level BPE do.
     ``folder`` defaults to the environment variable ``TOKENIZER_DIR``. Executors need no copy of the file.
     """
 
@@ -40,12 +40,8 @@ class Subwords:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_str(definition.value)
             tokenizer.encode_special_tokens = True
-            for batch in batches:
-                texts, ids = batch.fill_null("").to_pylist(), []
-                for start in range(0, len(texts), _TEXTS_PER_CALL):
-                    some = tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-                    ids.extend(encoding.ids for encoding in some)
-                yield pa.array(ids, pa.list_(pa.int32()))
+            for texts in batches:
+                yield _encode_by_word(tokenizer, texts.fill_null(""))
 
         return subword_ids(text)
 
@@ -72,3 +68,12 @@ def encoder_inputs(df: DataFrame, ids: str, subwords: Subwords, window: int) ->
             "attention_mask": F.concat(F.array_repeat(F.lit(1), "n_tokens"), F.array_repeat(F.lit(0), n_padding)),
         }
     )
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """Tokenise each distinct word of a batch once, and put every text together from its words' ids."""
+    words = pc.split_pattern(texts, " ")
+    coded = words.flatten().dictionary_encode()
+    encodings = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
+    ids_by_word = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())).take(coded.indices)
+    return pa.ListArray.from_arrays(ids_by_word.offsets.take(words.offsets), ids_by_word.values)

@@ -6,7 +6,7 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -15,6 +15,7 @@ from reelwright.functions.basics import array_literal, record
 from reelwright.functions.tags import indicator_names, without_tags
 from reelwright.operators.joins import attach
 from reelwright.operators.positions import number_sorted
+from reelwright.operators.stages import Stage, StageWriter
 from reelwright.storage import checkpoint
 
 # Up to this size a vocabulary is compiled into the plan. A larger one stays a table and is joined.
@@ -33,29 +34,24 @@ def tag_indicators(tags: Column, wanted: Sequence[str], prefix: str) -> dict[str
     return {name: F.array_contains(tags, tag).cast("int") for name, tag in zip(names, wanted)}
 
 
-class TagIndicators(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+class TagIndicators(Stage, Transformer, HasInputCol):
     """Adds a 0/1 column for each of a fixed list of tags, whether or not any row has it."""
 
     tags = Param(Params._dummy(), "tags", "the tags that get a column", TypeConverters.toListString)
     prefix = Param(Params._dummy(), "prefix", "first word of the column names", TypeConverters.toString)
 
-    def __init__(self, **params):
-        super().__init__()
-        self._set(**params)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         tags = F.col(self.getInputCol())
         return dataset.withColumns(tag_indicators(tags, self.getOrDefault("tags"), self.getOrDefault("prefix")))
 
 
-class _VocabularyParams(HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+class _VocabularyParams(Stage, HasInputCol):
     keyCol = Param(Params._dummy(), "keyCol", "a column that identifies a row", TypeConverters.toString)
     stopTags = Param(Params._dummy(), "stopTags", "tags to leave out", TypeConverters.toListString)
 
     def __init__(self, **params):
-        super().__init__()
+        super().__init__(**params)
         self._setDefault(inputCol="tags", keyCol="row_id", stopTags=[])
-        self._set(**params)
 
 
 class TagVocabulary(_VocabularyParams, Estimator):
@@ -115,7 +111,7 @@ class TagVocabularyModel(_VocabularyParams, Model):
         encoded = attach(rows, encodings, [tags], spread_by=self.getOrDefault("keyCol"))
         return encoded.withColumns({name: F.coalesce(name, F.array()) for name in ("hot_indices", "known_tags")})
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         return _VocabularyWriter(self)
 
     @classmethod
@@ -123,10 +119,10 @@ class TagVocabularyModel(_VocabularyParams, Model):
         return _VocabularyReader(cls)
 
 
-class _VocabularyWriter(DefaultParamsWriter):
+class _VocabularyWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.table.write.parquet(f"{path}/data")
+        self.stage.table.write.parquet(f"{path}/data")
 
 
 class _VocabularyReader(DefaultParamsReader):

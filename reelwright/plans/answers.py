@@ -129,8 +129,10 @@ def enrich_with_client(
     return enriched.select("row_id", "plot", "awards", "n_failed")
 
 
-def enrich_resumable(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, chunks: int = 2) -> DataFrame:
-    """Collect each film's answers in saved chunks. After a stop, run it again: stored answers aren't asked for twice."""
+def enrich_resumable(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, chunks: int = 2
+) -> DataFrame:
+    """Collect each film's answers in saved chunks. After a stop, a rerun asks only for what isn't stored."""
     titles, completions = (read_table(spark, data_dir, name) for name in ("titles", "completions"))
     return resume_answers(titles, completions, Outputs(spark, output_dir), chunks)
 

@@ -56,12 +56,13 @@ def awards_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = responses.select("tconst", F.when(F.isnotnull("awards"), has_win()).alias("lookup_flag"))
     counts = {"n_rows": F.count("*"), "n_labelled": F.count("label"), "n_true": F.count_if("label")}
     films = titles.groupBy("tconst").agg(*(count.alias(name) for name, count in counts.items()))
-    judged = films.join(model, "tconst", "left").join(lookup, "tconst", "left")
+    classified = films.join(model, "tconst", "left").join(lookup, "tconst", "left")
 
     def verdict(flag: str) -> Column:
         return F.when(F.col(flag) == 1, "yes").when(F.col(flag) == 0, "no").otherwise("missing")
 
-    seen = judged.select(verdict("model_flag").alias("model_says"), verdict("lookup_flag").alias("lookup_says"), *counts)
+    verdicts = (verdict(f"{side}_flag").alias(f"{side}_says") for side in ("model", "lookup"))
+    seen = classified.select(*verdicts, *counts)
     zeros = dict.fromkeys(counts, 0)
     every_cell = one_row_each(record(model=a, lookup=b, **zeros) for a, b in product(_VERDICTS, repeat=2))
     cells = seen.union(spark.range(1, numPartitions=1).select(every_cell)).groupBy("model_says", "lookup_says")
@@ -77,7 +78,7 @@ def retry_wait_audit(
 ) -> DataFrame:
     """Per task and day: retries, those made too soon after the failure, and calls repeated after a success.
 
-    One film may hold much of the log, so its calls are never sorted together. They are judged
+    One film may hold much of the log, so its calls are never sorted together. They are compared
     within each minute first. A second pass, over one summary per minute, settles what depends on
     earlier minutes.
     """
@@ -87,14 +88,14 @@ def retry_wait_audit(
     failed_at = F.when(F.col("failed"), F.col("called_at"))
 
     in_minute = Window.partitionBy("tconst", "task", "minute").orderBy(*CALL_ORDER)
-    judged = calls.withColumn("minute", minute_start(F.col("called_at"))).withColumns(
+    classified = calls.withColumn("minute", minute_start(F.col("called_at"))).withColumns(
         {
             "since_failure": F.col("called_at") - F.lag(failed_at).over(in_minute),
             "after_success": F.max(~F.col("failed")).over(in_minute.rowsBetween(Window.unboundedPreceding, -1)),
             "is_last": F.isnull(F.lead("call_id").over(in_minute)),
         }
     )
-    minutes = judged.groupBy("tconst", "task", "minute").agg(
+    minutes = classified.groupBy("tconst", "task", "minute").agg(
         F.count("*").alias("n_calls"),
         F.count("since_failure").alias("n_retries"),
         F.count_if(F.col("since_failure") < wait).alias("n_too_soon"),

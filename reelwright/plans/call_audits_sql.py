@@ -19,7 +19,7 @@ GROUP BY split_name, service
 """
 
 AWARDS_AGREEMENT = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT row_id, label,
         CASE awards WHEN 1 THEN 'yes' WHEN 0 THEN 'no' ELSE 'missing' END AS model_says,
         CASE WHEN awards_text IS NULL THEN 'missing' WHEN has_win = 1 THEN 'yes' ELSE 'no' END AS lookup_says
@@ -29,7 +29,7 @@ WITH judged AS (
     FROM (SELECT unnest(['yes', 'no', 'missing']) AS model_says)
 )
 SELECT model_says, lookup_says, count(row_id) AS n_rows, count(label) AS n_labelled, avg(label::INTEGER) AS share_true
-FROM cells LEFT JOIN judged USING (model_says, lookup_says) GROUP BY model_says, lookup_says
+FROM cells LEFT JOIN classified USING (model_says, lookup_says) GROUP BY model_says, lookup_says
 """
 
 RETRY_WAIT_AUDIT = """

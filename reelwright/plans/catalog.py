@@ -163,8 +163,8 @@ def catalog_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnotnull("years"), "other_year")
         .otherwise("absent")
     )
-    judged = groups.join(names, "title_key", "left").groupBy("split_name", outcome.alias("outcome"))
-    counts = judged.agg(F.sum("count").alias("n_rows"))
+    classified = groups.join(names, "title_key", "left").groupBy("split_name", outcome.alias("outcome"))
+    counts = classified.agg(F.sum("count").alias("n_rows"))
     return counts.withColumn("share_of_split", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("split_name")))
 
 

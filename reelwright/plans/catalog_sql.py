@@ -53,7 +53,7 @@ GROUP BY row_id
 """
 
 CATALOG_MATCH_REPORT = f"""
-WITH entries AS ({_ENTRIES}), judged AS (
+WITH entries AS ({_ENTRIES}), classified AS (
     SELECT split_name, CASE
         WHEN title_key IS NULL OR start_year IS NULL THEN 'no_key'
         WHEN entry_no IS NOT NULL THEN 'matched'
@@ -65,7 +65,7 @@ WITH entries AS ({_ENTRIES}), judged AS (
 )
 SELECT split_name, outcome, count(*) AS n_rows,
     count(*) / sum(count(*)) OVER (PARTITION BY split_name) AS share_of_split
-FROM judged GROUP BY split_name, outcome
+FROM classified GROUP BY split_name, outcome
 """
 
 DISTINCT_GENRES = f"""

@@ -72,7 +72,8 @@ def classify_end_to_end(
     )
 
     p_text = mean_of_heads(replicas.score(spark, F.col("tokens")))
-    scored = with_probability(rows.where(~is_train()), trees, "p_tree").select("row_id", p_text.alias("p_text"), "p_tree")
+    scored = with_probability(rows.where(~is_train()), trees, "p_tree")
+    scored = scored.select("row_id", p_text.alias("p_text"), "p_tree")
     scored = scored.withColumn("score", weighted_sum([F.col("p_text"), F.col("p_tree")], [0.5, 0.5]))
     return _submit(outputs, titles, scored, "score")
 

@@ -120,12 +120,13 @@ WITH files AS (
         (document -> 'movie')::MAP(VARCHAR, VARCHAR) AS movies,
         (document -> 'director')::MAP(VARCHAR, VARCHAR) AS directors
     FROM ({_JSON_DOCUMENTS})
-    WHERE file_name LIKE 'directing-%.json' AND json_type(document) = 'OBJECT'
-        AND coalesce(json_type(document, '$.movie'), 'NULL') IN ('OBJECT', 'NULL')
-        AND coalesce(json_type(document, '$.director'), 'NULL') IN ('OBJECT', 'NULL')
+    WHERE file_name LIKE 'directing-%.json'
+        AND json_type(document, '$.movie') = 'OBJECT' AND json_type(document, '$.director') = 'OBJECT'
 )
 SELECT file_name, row_key, tconst, director
 FROM (SELECT file_name, unnest(map_keys(movies)) AS row_key, unnest(map_values(movies)) AS tconst FROM files)
-FULL JOIN (SELECT file_name, unnest(map_keys(directors)) AS row_key, unnest(map_values(directors)) AS director FROM files)
+FULL JOIN (
+    SELECT file_name, unnest(map_keys(directors)) AS row_key, unnest(map_values(directors)) AS director FROM files
+)
 USING (file_name, row_key)
 """

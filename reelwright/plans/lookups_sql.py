@@ -22,7 +22,8 @@ QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY called_at DESC, call_id
 """
 
 ENRICH_LOOKUP = f"""
-SELECT row_id, tconst, call_id IS NULL AS failed, {_ATTRIBUTES} FROM titles LEFT JOIN ({LATEST_RESPONSES}) USING (tconst)
+SELECT row_id, tconst, call_id IS NULL AS failed, {_ATTRIBUTES}
+FROM titles LEFT JOIN ({LATEST_RESPONSES}) USING (tconst)
 """
 
 EXPAND_LOOKUP_FIELDS = f"""

@@ -148,7 +148,12 @@ def model_agreement(spark: SparkSession, data_dir: str, *, scores_dir: str | Non
         mean_abs_diff=lambda a, b: np.abs(a - b),
     )
     return pairs.where("name_a < name_b AND n_pairs > 0").selectExpr(
-        "name_a AS model_a", "name_b AS model_b", "n_pairs AS n_shared", "share_same_class", "mean_abs_diff", "correlation"
+        "name_a AS model_a",
+        "name_b AS model_b",
+        "n_pairs AS n_shared",
+        "share_same_class",
+        "mean_abs_diff",
+        "correlation",
     )
 
 

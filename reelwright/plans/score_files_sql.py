@@ -62,7 +62,8 @@ WITH cases AS (
 )
 SELECT scorer, count(*) AS n_cases, avg(((p > 0.5) = label)::INTEGER) AS accuracy,
     avg(-ln(greatest(CASE WHEN label THEN p ELSE 1 - p END, 1e-15))) AS log_loss,
-    (avg(midrank) FILTER (label) - (count(*) FILTER (label) + 1) / 2) / nullif(count(*) FILTER (NOT label), 0) AS roc_auc
+    (avg(midrank) FILTER (label) - (count(*) FILTER (label) + 1) / 2)
+        / nullif(count(*) FILTER (NOT label), 0) AS roc_auc
 FROM ranked GROUP BY scorer
 """
 

@@ -59,7 +59,7 @@ def random_forest_holdout(
 
 
 def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the linear baseline, and show how one standard deviation of each tree input moves the odds of a high rating."""
+    """Fit the linear baseline: how does one standard deviation of each tree input move the odds of a high rating?"""
     titles = read_table(spark, data_dir, "titles")
     preparation = fit_tree_preparation(titles)
     inputs = tree_inputs(preparation)

@@ -69,7 +69,8 @@ def tokenize_plots(
 def text_classifier_holdout(spark: SparkSession, data_dir: str, *, hashing: WordHashing = FIXED_WINDOW) -> DataFrame:
     """Train the plot classifier on four fifths of the labelled rows, and score them all, the held-out fifth too."""
     labelled = read_table(spark, data_dir, "titles").where(is_labelled())
-    rows = _examples(data_dir, labelled, hashing.tokens(F.col("plot"))).withColumn("is_holdout", in_last_fifth(labelled))
+    rows = _examples(data_dir, labelled, hashing.tokens(F.col("plot")))
+    rows = rows.withColumn("is_holdout", in_last_fifth(labelled))
     p = fit_heads(rows.where("NOT is_holdout"), hashing).score(spark, F.col("tokens"))[0]
     return rows.select("row_id", "label", "is_holdout", p.alias("p")).withColumn("prediction", decision(F.col("p")))
 

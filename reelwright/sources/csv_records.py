@@ -76,7 +76,8 @@ def _with_fields(records: DataFrame) -> DataFrame:
     record = F.col("record")
     with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquoted)
     fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-    return records.withColumn("record_no", F.col("record_no").cast("bigint")).withColumn("fields", evaluated_once(fields))
+    numbered = records.withColumn("record_no", F.col("record_no").cast("bigint"))
+    return numbered.withColumn("fields", evaluated_once(fields))
 
 
 def _records_from_lines(text_scan: DataFrame) -> DataFrame:

@@ -25,14 +25,10 @@ def json_record_rows(files: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def json_column_rows(files: DataFrame, left: str, right: str) -> DataFrame:
     """Rows of files like ``{"a": {"0": ...}, "b": {"0": ...}}``. Values pair up by ``row_key``."""
-    no_values = F.create_map().cast("map<string,string>")
-    pairs = F.map_zip_with(
-        F.coalesce(F.col("document")[left], no_values),
-        F.coalesce(F.col("document")[right], no_values),
-        lambda _, a, b: F.struct(a.alias(left), b.alias(right)),
-    )
+    lefts, rights = F.col("document")[left], F.col("document")[right]
+    pairs = F.map_zip_with(lefts, rights, lambda _, a, b: F.struct(a.alias(left), b.alias(right)))
     layout = f"struct<`{left}` map<string,string>, `{right}` map<string,string>>"
-    entries = _explode_documents(files, layout, F.explode_outer(pairs), F.lit(True))
+    entries = _explode_documents(files, layout, F.explode_outer(pairs), lefts.isNotNull() & rights.isNotNull())
     return entries.select("file_name", "is_readable", F.col("place").alias("row_key"), "entry.*")
 
 

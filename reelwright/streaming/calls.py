@@ -9,6 +9,7 @@ from reelwright.outputs import Outputs
 from reelwright.plans.lookups import CALL_ORDER, complete_responses, is_complete, parse_responses
 from reelwright.sources.tables import stream_table
 from reelwright.streaming.running import Cadence, run_stream
+from reelwright.streaming.state import drop_copies
 from reelwright.streaming.tables import KeyedTable
 
 
@@ -41,7 +42,7 @@ def stream_call_failures(
         F.lit("lookup").alias("service"), "call_id", "called_at", (~is_complete()).alias("failed")
     )
     calls = calls.union(completions.selectExpr("'completion:' || task", "call_id", "called_at", "answer IS NULL"))
-    counted = calls.dropDuplicates(["service", "call_id"]).select(
+    counted = drop_copies(calls, ["service", "call_id"]).select(
         "service",
         hour_start(F.col("called_at")).alias("hour_start"),
         F.lit(1).cast("bigint").alias("n_calls"),

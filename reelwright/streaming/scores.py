@@ -1,15 +1,11 @@
 """Scoring plots, and blending scores, as they arrive."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelwright import presets
-from reelwright.functions.basics import array_literal
 from reelwright.functions.scores import decision, label_text
 from reelwright.functions.text import flatten_newlines
 from reelwright.models.text import TextModel
@@ -19,9 +15,7 @@ from reelwright.plans.score_files import POSITION, parse_scores
 from reelwright.plans.text_models import fit_text_model
 from reelwright.sources.tables import stream_table
 from reelwright.streaming.running import Cadence, append_to_table
-
-# Waiting scores are kept for blocks of 2 ** _BLOCK_BITS neighbouring lines.
-_BLOCK_BITS = 10
+from reelwright.streaming.state import drop_copies, gather_as_completed
 
 
 def stream_plot_scores(
@@ -38,9 +32,9 @@ def stream_plot_scores(
 
     calls = stream_table(spark, data_dir, "completions", cadence.files_per_batch)
     plots = calls.where("task = 'plot' AND answer IS NOT NULL")
-    # Scoring before dropping repeats keeps the texts out of the shuffle.
+    # Scoring before dropping copies keeps the texts out of the shuffle.
     scored = plots.select("call_id", "tconst", model.score(spark, flatten_newlines(F.col("answer"))).alias("p"))
-    once = scored.dropDuplicates(["call_id"]).withColumn("prediction", decision(F.col("p")))
+    once = drop_copies(scored, ["call_id"]).withColumn("prediction", decision(F.col("p")))
     return append_to_table(once, outputs, "plot_scores", cadence)
 
 
@@ -54,49 +48,6 @@ def stream_score_blend(
 ) -> DataFrame:
     """Append a position's blend to ``blended_scores`` as soon as every member's score for it has arrived."""
     scores = parse_scores(stream_table(spark, data_dir, "score_lines", cadence.files_per_batch))
-    blended = _gather_as_completed(scores, list(weights)).select(*POSITION, blend(weights).alias("score"))
+    blended = gather_as_completed(scores, list(weights)).select(*POSITION, blend(weights).alias("score"))
     decided = blended.withColumn("prediction", label_text(decision(F.col("score"))))
     return append_to_table(decided, Outputs(spark, output_dir), "blended_scores", cadence)
-
-
-def _gather_as_completed(scores: DataFrame, models: Sequence[str]) -> DataFrame:
-    """Emit a position's ``member_scores`` once they are complete, and forget it.
-
-    A streaming aggregation would keep finished positions forever. Here the state holds only waiting
-    scores, and grouping by block of lines bounds a group's size, however long a file is.
-    """
-    n_models, block_size = len(models), 2**_BLOCK_BITS
-
-    def fill_block(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        file_name, block = key
-        grid = np.full((block_size, n_models), np.nan)
-        if state.exists:
-            cells, values = state.get
-            grid.flat[list(cells)] = values
-        for arrived in arrivals:
-            grid[arrived["line"], arrived["member"]] = arrived["p"]
-        lines = np.flatnonzero(~np.isnan(grid).any(axis=1))
-        if len(lines):
-            positions = {"file_name": file_name, "line_no": block * block_size + lines}
-            yield pd.DataFrame({**positions, "member_scores": list(grid[lines])})
-        grid[lines] = np.nan
-        waiting = np.flatnonzero(~np.isnan(grid))
-        if len(waiting):
-            state.update((waiting.tolist(), grid.flat[waiting].tolist()))
-        else:
-            state.remove()
-
-    placed = scores.where(F.col("model_name").isin(models) & F.isnotnull("p")).select(
-        "file_name",
-        F.shiftright("line_no", _BLOCK_BITS).alias("block"),
-        F.pmod("line_no", F.lit(block_size)).alias("line"),
-        (F.array_position(array_literal(models), F.col("model_name")) - 1).alias("member"),
-        "p",
-    )
-    return placed.groupBy("file_name", "block").applyInPandasWithState(
-        fill_block,
-        outputStructType="file_name string, line_no bigint, member_scores array<double>",
-        stateStructType="cells array<int>, scores array<double>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )

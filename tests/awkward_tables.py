@@ -28,6 +28,7 @@ GENRES = [
 ]
 FILMS = [None, "", "tt1", "tt1", "tt1", "tt1", "TT1", " tt1", *(f"tt{number}" for number in range(2, 16))]
 PEOPLE = [None, "\\N", "", "nm1", "nm1", "nm2", "NM2", "nm3"]
+TASKS = ["plot", "plot", "awards", "lookup"]
 ANSWERS = [None, None, None, "", " ", "Yes.", "yes", "No.", "Eyes Yes", "\n\nA plot.\r\nMore 🎬", "word " * 300]
 SCORE_TEXTS = [None, "", "nan", "-0.1", "1.5", "1d", "0x1p-1", "0.5\n", " 0.25 ", "5e-1", ".5", "1.", "-0"]
 SCORE_TEXTS += ["0", "1", "0.5", "0.89", "0.07", "0.29", "0.57", "0.58", "0.5000001", "1e-20"] * 6
@@ -92,7 +93,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             "entry_no", draw(60, release_year=[None, 1950, 1950, 1950, 2010], title=NAMES, genre=GENRES, plot=NAMES)
         ),
         "lookup_calls": log(draw(70, tconst=[*FILMS, "tt99"], http_status=[None, 200, 500], body=BODIES)),
-        "completions": log(draw(120, tconst=[*FILMS, "tt99"], task=["plot", "plot", "awards", "lookup"], answer=ANSWERS)),
+        "completions": log(draw(120, tconst=[*FILMS, "tt99"], task=TASKS, answer=ANSWERS)),
         "score_lines": [
             {"model_name": model, "file_name": name, "line_no": line, "line_text": random.choice(SCORE_TEXTS)}
             for model in [*presets.ENSEMBLE_WEIGHTS, "Other"]
@@ -136,7 +137,7 @@ _SPECIAL_FILES = {
     "writing-6.json": '[{"movie": "tt1"}, 3]',
     "writing-7.json": "[]",
     "writing-8.json": "",
-    "directing-1.json": '{"director": {"1": "nm1", "01": null, "": "\\\\N"}, "x": 1, "movie": {"2": "tt2", "1": "tt1"}}',
+    "directing-1.json": '{"director": {"1": "nm1", "01": null, "": "\\\\N"}, "x": 1, "movie": {"2": "a", "1": "tt1"}}',
     "directing-2.json": '{"movie": {"0": "tt1"}, "director": {"0": "nm',
     "directing-3.json": '{"movie": {"0": "tt1"}}',
     "directing-4.json": '{"movie": {"0": "tt1"}, "director": ["nm1"]}',

@@ -57,7 +57,8 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
 
 def copy_with(data_dir: str, folder: Path, **replaced: list[dict]) -> str:
     """Copy a data folder with some tables replaced. All rows land in another order and in other files."""
-    return write_tables(folder, **{table: (replaced.get(table) or table_rows(data_dir, table))[::-1] for table in SCHEMAS})
+    tables = {table: replaced.get(table) or table_rows(data_dir, table) for table in SCHEMAS}
+    return write_tables(folder, **{table: rows[::-1] for table, rows in tables.items()})
 
 
 def rows_of(df: DataFrame) -> list[dict]:

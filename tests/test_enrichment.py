@@ -66,7 +66,8 @@ def test_a_task_waits_after_a_failure(spark, calls):
 
 def test_replies_that_are_no_text_count_as_failures(spark):
     outcomes = client_service(lambda number: ["", None, 7, "\ud83d"][number], ["id"])(spark.range(4))
-    assert sorted(outcomes.collect()) == [(0, "", None), (1, None, "NoReply"), (2, None, "AttributeError"), (3, "?", None)]
+    expected = [(0, "", None), (1, None, "NoReply"), (2, None, "AttributeError"), (3, "?", None)]
+    assert sorted(outcomes.collect()) == expected
 
 
 def test_a_stopped_run_resumes_from_its_finished_chunks(spark, tmp_path):
@@ -77,7 +78,8 @@ def test_a_stopped_run_resumes_from_its_finished_chunks(spark, tmp_path):
     def stop_in_third_chunk(chunk):
         chunks_started.append(chunk)
         if len(chunks_started) == 3:
-            answer(chunk).withColumn("reply", F.lit("half-written")).write.parquet(str(tmp_path / "store/001002-stopped"))
+            half_written = answer(chunk).withColumn("reply", F.lit("half-written"))
+            half_written.write.parquet(str(tmp_path / "store/001002-stopped"))
             raise InterruptedError
         return answer(chunk)
 

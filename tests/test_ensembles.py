@@ -8,7 +8,16 @@ from reelwright.outputs import Outputs
 from reelwright.plans import ensembles
 from reelwright.plans.features import top_correlated_genres
 from reelwright.plans.text_models import out_of_fold_text_scores
-from tests.support import by_key, column, expected_lines, file_lines, hidden_ids, lead_over_majority, table_rows, write_tables
+from tests.support import (
+    by_key,
+    column,
+    expected_lines,
+    file_lines,
+    hidden_ids,
+    lead_over_majority,
+    table_rows,
+    write_tables,
+)
 
 
 def test_main_job_predicts_well_and_restarts_from_its_stored_answers(spark, exam_dir, held_out, tmp_path, outputs):

@@ -95,7 +95,8 @@ def test_glob_matches_whole_names_literally(check):
 
 def test_strict_json_takes_only_whole_documents(check):
     # Damaged on purpose.
-    damaged = [None, "", "null", '{"a": "b"} x', '{"a": "b"}]', '{"a": 1},{}', '{"a": "b', "{'a': 1}", '{"a": NaN}', "[{}]"]
+    damaged = [None, "", "null", '{"a": "b"} x', '{"a": "b"}]', '{"a": 1},{}', '{"a": "b']
+    damaged += ["{'a': 1}", '{"a": NaN}', "[{}]"]
     whole = {' {"a": 1, "b": null, "c": [true]}\n': {"a": "1", "b": None, "c": "[true]"}, "{}": {}}
     check(lambda body: strict_json(body, "map<string,string>"), {**whole, **dict.fromkeys(damaged)})
 

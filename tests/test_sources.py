@@ -79,13 +79,14 @@ def test_a_stray_quote_spoils_no_other_record(spark, tmp_path, monkeypatch, whol
 
 def test_a_long_line_file_is_written_and_read_in_parallel(spark, tmp_path, settings, tiny_blocks):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(5000).selectExpr("'long.csv' AS file", "id").union(spark.range(3).selectExpr("'short.csv'", "id"))
+    rows = spark.range(5003).selectExpr("IF(id < 5000, 'long.csv', 'short.csv') AS file", "id % 5000 AS id")
     folder = str(tmp_path / "lines")
     write_lines(rows.orderBy(F.hash("id")), folder, ["file"], "id", F.col("id"), lines_per_part=500)
     assert file_lines(folder) == {"long.csv": [str(line) for line in range(5000)], "short.csv": ["0", "1", "2"]}
     assert len(list(Path(folder).glob("file=long.csv/part-*"))) > 4
     assert len(list(Path(folder).glob("file=short.csv/part-*"))) == 1
-    assert sorted(read_lines(spark, folder, ["file"]).collect()) == sorted((*row, str(row.id)) for row in rows.collect())
+    expected = [(row.file, row.id, str(row.id)) for row in rows.collect()]
+    assert sorted(read_lines(spark, folder, ["file"]).collect()) == expected
 
 
 def test_lines_keep_their_places_under_any_file_name(spark, tmp_path):

@@ -43,7 +43,8 @@ def test_vocabulary_is_frozen_at_fit_time(spark, monkeypatch, inline_limit):
     assert sorted(model.table.collect()) == [("Z", 0, 1), ("a", 1, 1), ("b", 2, 2)]
     encoded = model.transform(tagged(spark, ["b", "new", "Z", "b"], ["new"], []))
     rows = by_key(encoded.withColumns(model.indicators("tag")))
-    assert [(rows[key].known_tags, rows[key].hot_indices) for key in range(3)] == [(["Z", "b"], [0, 2]), ([], []), ([], [])]
+    assert [rows[key].known_tags for key in range(3)] == [["Z", "b"], [], []]
+    assert [rows[key].hot_indices for key in range(3)] == [[0, 2], [], []]
     if model.inline_tags:
         assert (rows[0].tag_z, rows[0].tag_a, rows[0].tag_b) == (1, 0, 1)
     else:
@@ -52,7 +53,8 @@ def test_vocabulary_is_frozen_at_fit_time(spark, monkeypatch, inline_limit):
 
 
 def test_stages_compose_into_a_pipeline_that_survives_saving(spark, tmp_path):
-    rows = spark.createDataFrame([(1, 10, ["a"]), (2, None, ["sci-fi"]), (3, 40, [])], "row_id int, x int, tags array<string>")
+    values = [(1, 10, ["a"]), (2, None, ["sci-fi"]), (3, 40, [])]
+    rows = spark.createDataFrame(values, "row_id int, x int, tags array<string>")
     stages = [
         FillAndScale(fills={"x": "mean"}, scaled={"x": "z"}),
         TagVocabulary(),

@@ -20,10 +20,12 @@ def test_correlations_skip_nulls_per_pair(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     random = np.random.default_rng(0)
     x = np.sort(random.normal(size=200))
-    frame = pd.DataFrame({"x": x, "far": 2e9 + np.round(3 * x + random.normal(size=200)), "constant": 0.1, "none": np.nan})
+    far_from_zero = 2e9 + np.round(3 * x + random.normal(size=200))
+    frame = pd.DataFrame({"x": x, "far": far_from_zero, "constant": 0.1, "none": np.nan})
     frame["late"] = np.where(x > 0.5, random.normal(size=200), np.nan)
     frame["constant_where_late"] = np.where(x > 0.5, 0.1, x)
-    pairs = pairwise_correlations(spark.createDataFrame(frame).coalesce(3), {name: F.col(name) for name in frame}).collect()
+    variables = {name: F.col(name) for name in frame}
+    pairs = pairwise_correlations(spark.createDataFrame(frame).coalesce(3), variables).collect()
     assert sorted((row.name_a, row.name_b) for row in pairs) == sorted(product(frame, repeat=2))
     for a, b, n_pairs, correlation in pairs:
         both = frame[[a, b]].dropna().to_numpy()
@@ -50,7 +52,8 @@ def test_roc_auc_equals_counting_all_pairs(spark, settings):
 
 
 def test_class_scores_worked_by_hand(spark):
-    cases = spark.createDataFrame([(True, True), (True, True), (False, True), (False, False)], "label boolean, guess boolean")
+    pairs = [(True, True), (True, True), (False, True), (False, False)]
+    cases = spark.createDataFrame(pairs, "label boolean, guess boolean")
     figures = metrics.holdout_figures(cases, F.col("guess"))
     assert figures["accuracy"] == 0.75
     assert [cell["n_cases"] for cell in figures["confusion_matrix"]] == [1, 1, 0, 2]

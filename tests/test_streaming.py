@@ -26,7 +26,9 @@ def forget_last_commit(output_dir: str) -> None:
         path.unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", ["stream_shard_ingest", "stream_lookup_upsert", "stream_call_failures", "stream_score_blend"])
+@pytest.mark.parametrize(
+    "name", ["stream_shard_ingest", "stream_lookup_upsert", "stream_call_failures", "stream_score_blend"]
+)
 def test_shuffled_arrival_with_a_crash_in_between(spark, awkward_dir, tmp_path, outputs, name):
     tables = {table: Random(1).sample(rows, len(rows)) for table, rows in awkward_tables().items()}
     data_dir = write_tables(tmp_path / "data", **{table: rows[::2] for table, rows in tables.items()})

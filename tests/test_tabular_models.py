@@ -100,7 +100,8 @@ def test_leaderboard_copes_with_extreme_values(spark, awkward_dir):
 def test_baseline_scores_every_title_and_writes_hidden_labels(spark, sample_dir, outputs):
     rows = by_key(tabular_models.baseline_submission(spark, sample_dir, outputs.folder.path))
     sides = column(by_key(random_split(spark, sample_dir)), "is_holdout")
-    assert column(rows, "is_holdout") == {row["row_id"]: sides.get(row["row_id"]) for row in table_rows(sample_dir, "titles")}
+    row_ids = [row["row_id"] for row in table_rows(sample_dir, "titles")]
+    assert column(rows, "is_holdout") == {key: sides.get(key) for key in row_ids}
     assert lead_over_majority({key: row.label for key, row in rows.items() if row.is_holdout}, column(rows, "p")) > 0.1
     hidden = {key: rows[key].prediction for key in hidden_ids(sample_dir)}
     assert file_lines(outputs.current("labels")) == expected_lines(sample_dir, hidden)

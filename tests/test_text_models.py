@@ -83,7 +83,8 @@ def test_task_results_are_weighted_by_their_examples(spark):
 
 
 def test_the_last_word_of_a_long_text_counts_unless_a_window_is_set(spark):
-    texts = spark.range(400).selectExpr("id % 2 = 0 AS label", "repeat('so ', 500) || IF(id % 2 = 0, 'GOOD', 'bad') AS text")
+    labels = spark.range(400).selectExpr("id % 2 = 0 AS label")
+    texts = labels.selectExpr("label", "repeat('so ', 500) || IF(label, 'GOOD', 'bad') AS text")
 
     def p_by_label(hashing):
         heads = fit_heads(texts.withColumn("tokens", hashing.tokens(F.col("text"))), hashing)
@@ -106,7 +107,8 @@ def test_replicas_differ_but_agree(spark, exam_dir, held_out):
     replicas = [{row.row_id: row.p for row in rows if row.replica_no == number} for number in (1, 2, 3, 4)]
     assert len(rows) == 4 * len(table_rows(exam_dir, "titles"))
     assert all(lead_over_majority(held_out, p) > 0.1 for p in replicas)
-    assert all(0.5 < np.corrcoef(list(a.values()), list(b.values()))[0, 1] < 0.999 for a, b in combinations(replicas, 2))
+    for a, b in combinations(replicas, 2):
+        assert 0.5 < np.corrcoef(list(a.values()), list(b.values()))[0, 1] < 0.999
 
 
 def test_out_of_fold_scores_ignore_the_labels_of_their_fold(spark, sample_dir, tmp_path):

@@ -29,12 +29,14 @@ def test_transliteration_extends_the_match_key(spark, sample_dir):
     keys = column(by_key(title_match_keys(spark, sample_dir)), "title_key")
     spelled = column(by_key(transliterate_titles(spark, sample_dir)), "title_ascii")
     assert all(spelled[row] == key for row, key in keys.items() if key is None or key.isascii())
-    assert all(spelled[row].strip() and spelled[row].isascii() for row, key in keys.items() if key and not key.isascii())
+    foreign = [spelled[row] for row, key in keys.items() if key and not key.isascii()]
+    assert foreign and all(name.strip() and name.isascii() for name in foreign)
 
 
 def test_matching_bridges_scripts_and_apostrophes(spark, tmp_path):
     names = [("Москва", "1950"), ("Ann's Day", "1950"), ("Москва", "1951"), (None, "1950"), ("🎬", "1950")]
     titles = [title(number, primary_title=name, start_year=year) for number, (name, year) in enumerate(names)]
-    entries = [{"entry_no": n, "title": name, "release_year": 1950} for n, name in enumerate(["MOSKVA", "Ann’s Day", "🎥"])]
+    listed = ["MOSKVA", "Ann’s Day", "🎥"]
+    entries = [{"entry_no": number, "title": name, "release_year": 1950} for number, name in enumerate(listed)]
     matched = attach_genres_transliterated(spark, write_tables(tmp_path, titles=titles, film_catalog=entries))
     assert column(by_key(matched), "entry_no") == {0: 0, 1: 1, 2: None, 3: None, 4: None}
