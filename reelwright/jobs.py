@@ -111,6 +111,7 @@ TOPICS = {
         ensembles.stacked_input_correlations,
     ],
     "Evaluating models trained elsewhere": [
+        text_models.score_with_exported_encoder,
         logits.logits_to_scores,
         logits.epoch_metrics,
         logits.confusion_matrix,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import io
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.models.passes import TaskPass, average_over_tasks, slices
+from reelwright.models.passes import TaskPass, as_lists, as_matrix, average_over_tasks, slices
 from reelwright.storage import Location
 
 _SCORED_TEXTS_PER_STEP = 512
@@ -93,26 +93,27 @@ class BagModel(ABC):
         def head_probabilities(texts: pa.Array) -> pa.Array:
             model = family(shared.value)
             steps = slices(texts, _SCORED_TEXTS_PER_STEP)
-            p = np.vstack([model.probabilities(Bags(some).pool(model.weights)) for some in steps])
-            return pa.FixedSizeListArray.from_arrays(p.ravel(), p.shape[1]).cast(pa.list_(pa.float64()))
+            return as_lists(np.vstack([model.probabilities(Bags(some).pool(model.weights)) for some in steps]))
 
         return head_probabilities(tokens)
 
-    def epochs(self, examples: DataFrame, schedule: Schedule) -> Iterator[Self]:
+    def epochs(self, examples: DataFrame, schedule: Schedule, importance: Sequence[Column] = ()) -> Iterator[Self]:
         """Train on from these weights, and yield the model after each epoch.
 
-        Examples have ``tokens``, a boolean ``label`` and ``importance``, an array with the example's
-        weight for each head. They should come from ``lay_out``.
+        Examples have ``tokens`` and a boolean ``label``, and should come from ``lay_out``. A model with
+        several heads needs an ``importance`` for each, which says how much an example counts for it.
         """
-        examples = examples.select("tokens", F.col("label").cast("double"), "importance")
+        by_head = F.array(*(importance or [F.lit(1)])).cast("array<double>")
+        examples = examples.select("tokens", F.col("label").cast("double"), by_head.alias("importance"))
         family, weights = type(self), self.weights
         for epoch in range(schedule.epochs):
             descend = _descent(family, schedule.learning_rate * (1 - epoch / schedule.epochs), schedule.damping)
             weights = weights + average_over_tasks(examples, weights, descend, schedule.batch_size)
             yield family(weights)
 
-    def fit(self, examples: DataFrame, schedule: Schedule) -> Self:
-        *_, model = self.epochs(examples, schedule)
+    def fit(self, examples: DataFrame, schedule: Schedule, importance: Sequence[Column] = ()) -> Self:
+        """The model after the last of the ``epochs``."""
+        *_, model = self.epochs(examples, schedule, importance)
         return model
 
     def save(self, folder: Location) -> None:
@@ -132,9 +133,8 @@ def _descent(family: type[BagModel], rate: float, damping: float) -> TaskPass:
         for batch in batches:
             bags = Bags(batch["tokens"])
             pooled = bags.pool(model.weights)
-            importance = batch["importance"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            errors = importance * (model.probabilities(pooled) - batch["label"].to_numpy()[:, None])
-            by_pooled, by_top_rows = model.gradients(pooled, errors)
+            errors = model.probabilities(pooled) - batch["label"].to_numpy()[:, None]
+            by_pooled, by_top_rows = model.gradients(pooled, errors * as_matrix(batch["importance"]))
             for rows, gradient in (bags.spread(by_pooled), (slice(-len(by_top_rows), None), by_top_rows)):
                 squares[rows] += gradient**2
                 model.weights[rows] -= rate * gradient / np.sqrt(squares[rows])

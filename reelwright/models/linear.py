@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.basics import array_literal
 from reelwright.functions.numbers import is_finite
 from reelwright.functions.scores import margin_probability
-from reelwright.models.passes import average_over_tasks
+from reelwright.models.passes import as_matrix, average_over_tasks
 
 # The loss is the mean log loss plus this times the sum of squared weights. The intercept is free.
 RIDGE_PENALTY = 0.005
@@ -89,7 +89,7 @@ def _loss_derivatives(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) ->
     totals, n_rows = np.zeros((len(weights) + 2, len(weights))), 0
     for batch in batches:
         label = batch["label"].to_numpy()
-        x = np.column_stack([batch["inputs"].flatten().to_numpy().reshape(len(label), -1), np.ones(len(label))])
+        x = np.column_stack([as_matrix(batch["inputs"]), np.ones(len(label))])
         margin = x @ weights
         p = np.exp(-np.logaddexp(0, -margin))
         totals[:-2] += (x.T * (p * (1 - p))) @ x

@@ -64,3 +64,13 @@ def average_over_tasks(
 
 def slices(rows: pa.Array | pa.RecordBatch, size: int) -> Iterator:
     return (rows.slice(start, size) for start in range(0, len(rows), size))
+
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    values = pa.array(matrix.ravel())
+    return pa.FixedSizeListArray.from_arrays(values, matrix.shape[1]).cast(pa.list_(values.type))

@@ -6,7 +6,7 @@ weigh the examples differently, so they are all trained, and later scored, in th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,11 @@ class LogisticHeads(BagModel):
     """Each column of the weights is a logistic model, with its intercept in the last row."""
 
     @classmethod
-    def side_by_side(cls, models: Iterable[LogisticHeads]) -> LogisticHeads:
+    def untrained(cls, hashing: WordHashing, n_heads: int = 1) -> LogisticHeads:
+        return cls(np.zeros((hashing.n_buckets + 1, n_heads)))
+
+    @classmethod
+    def combined(cls, models: Iterable[LogisticHeads]) -> LogisticHeads:
         """One model with the heads of all, to score with them in one pass."""
         return cls(np.hstack([model.weights for model in models]))
 
@@ -68,31 +72,9 @@ class TextModel:
         return cls(WordHashing(**(folder / "hashing.json").read_json()), LogisticHeads.load(folder))
 
 
-def train_heads(
-    examples: DataFrame,
-    hashing: WordHashing,
-    importance: Sequence[Column] | None = None,
-    schedule: Schedule = Schedule(),
-) -> Iterator[LogisticHeads]:
-    """Train on ``tokens`` and ``label``, and yield the model after each epoch.
-
-    There is one head for each expression in ``importance``, which says how much an example counts
-    for it. By default a single head counts all alike.
-    """
-    importance = importance or [F.lit(1.0)]
-    untrained = LogisticHeads(np.zeros((hashing.n_buckets + 1, len(importance))))
-    return untrained.epochs(examples.withColumn("importance", F.array(*importance).cast("array<double>")), schedule)
-
-
-def fit_heads(
-    examples: DataFrame,
-    hashing: WordHashing,
-    importance: Sequence[Column] | None = None,
-    schedule: Schedule = Schedule(),
-) -> LogisticHeads:
-    """The last model of ``train_heads``."""
-    *_, heads = train_heads(examples, hashing, importance, schedule)
-    return heads
+def fit_heads(examples: DataFrame, hashing: WordHashing, importance: Sequence[Column] = ()) -> LogisticHeads:
+    """Train one head per ``importance`` on ``tokens`` and ``label``, or a single head that counts all rows alike."""
+    return LogisticHeads.untrained(hashing, len(importance) or 1).fit(examples, Schedule(), importance)
 
 
 def bootstrap_importance(key: str, replicas: int) -> list[Column]:

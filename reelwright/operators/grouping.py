@@ -1,6 +1,7 @@
-"""Reducing the rows of a key to one row."""
+"""Bringing rows together: one row per key, and one table out of several."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def ordered_lists(df: DataFrame, key: str, value: str, order: str, name: str) ->
     return df.groupBy(key).agg(entries[value].alias(name))
 
 
+def stack_named(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Append tables by column name, keeping duplicates, with a first column that says where a row is from."""
+    return reduce(DataFrame.unionByName, (df.select(F.lit(key).alias(name), "*") for key, df in tables.items()))
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     df: DataFrame,

@@ -30,12 +30,14 @@ class Pacing:
     """How hard a job may press a service.
 
     ``calls_per_second`` limits the whole job: its ``tasks`` (by default one per core) get equal
-    shares. After a failed call, a task waits ``failure_wait_seconds``.
+    shares. After a failed call, a task waits ``failure_wait_seconds``. Replies are saved in
+    ``chunks`` steps, and a stop loses the calls of one step at most.
     """
 
     calls_per_second: float | None = None
     failure_wait_seconds: float = 0.0
     tasks: int | None = None
+    chunks: int = 1
 
 
 def client_service(client: Callable[..., str | None], arguments: Sequence[str], pacing: Pacing = Pacing()) -> Service:
@@ -121,12 +123,11 @@ class ReplyStore:
             paths.append(self.commits.add(outcomes.write.partitionBy("answered").parquet, number))
         return self._read(paths)
 
-    def resume(self, requests: DataFrame, service: Service, chunks: int = 1) -> DataFrame:
-        """Send those requests that have no stored reply, and return the merged store."""
+    def resume(self, requests: DataFrame, service: Service, chunks: int = 1) -> None:
+        """Send those requests that have no stored reply."""
         self.run(self.unanswered(requests), service, chunks)
-        return self.merged()
 
-    def retry(self, requests: DataFrame, service: Service) -> DataFrame:
+    def retry(self, requests: DataFrame, service: Service, chunks: int = 1) -> DataFrame:
         """Run again and again on the failures, until none is left or a run brings no reply.
 
         Returns the requests that are still open. Each run reads the one before it from storage, so
@@ -134,7 +135,7 @@ class ReplyStore:
         """
         pending = self.unanswered(requests)
         while True:
-            attempts = self.run(pending, service)
+            attempts = self.run(pending, service, chunks)
             n_asked, n_answered = attempts.agg(F.count("*"), F.count("reply")).first()
             pending = attempts.where(F.isnull("reply")).select(*self.keys)
             if n_answered in (0, n_asked):

@@ -19,7 +19,10 @@ from reelwright.operators.stages import Stage, StageWriter
 from reelwright.storage import checkpoint
 
 # Up to this size a vocabulary is compiled into the plan. A larger one stays a table and is joined.
-MAX_INLINE_TAGS = 512
+MAX_INLINE_TAGS = 1000
+
+# Every indicator column costs every row its time, so more tags than this share one sparse vector.
+MAX_INDICATOR_COLUMNS = 200
 
 
 def tag_counts(df: DataFrame, tags: str, stop_tags: Iterable[str], **aggregates: Column) -> DataFrame:
@@ -83,7 +86,7 @@ class TagVocabularyModel(_VocabularyParams, Model):
 
     def indicators(self, prefix: str) -> dict[str, Column]:
         """A 0/1 indicator per tag for transformed rows: named columns, or one sparse vector if there are many."""
-        if self.inline_tags is not None:
+        if self.inline_tags is not None and len(self.inline_tags) <= MAX_INDICATOR_COLUMNS:
             return tag_indicators(F.col("known_tags"), self.inline_tags, prefix)
         ones = F.array_repeat(F.lit(1.0), F.size("hot_indices"))
         sparse = record(type=0, size=self.getOrDefault("size"), indices=F.col("hot_indices"), values=ones)

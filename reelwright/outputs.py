@@ -99,6 +99,10 @@ class Outputs:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name), recursiveFileLookup=True)
 
+    def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table, which is built and written only if no earlier run has done so."""
+        return self.read_table(name) if self.has(name) else self.write_table(name, build())
+
     def write_report(self, name: str, figures: Any) -> None:
         """Log a few figures and store them as JSON."""
         logger.info("%s: %s", name, json.dumps(figures))

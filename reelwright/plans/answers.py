@@ -17,7 +17,7 @@ from reelwright.operators.joins import attach
 from reelwright.operators.services import Pacing, ReplyStore, client_service, recorded_service
 from reelwright.outputs import Outputs
 from reelwright.plans.lookups import CALL_ORDER, film_ids
-from reelwright.plans.titles import with_typed_numbers
+from reelwright.plans.titles import typed_numbers
 from reelwright.sources.tables import read_table
 from reelwright.storage import checkpoint
 
@@ -49,23 +49,19 @@ def read_answers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 def with_prompts(titles: DataFrame) -> DataFrame:
     """Add ``plot_prompt`` and ``awards_prompt`` to raw titles."""
-    typed = with_typed_numbers(titles.withColumn("raw", F.struct("*")))
+    numbers = typed_numbers()
+    facts = {"year": numbers["start_year"], "runtime": numbers["runtime_minutes"]}
     names = {"plot": F.col("primary_title"), "awards": F.coalesce("primary_title", "original_title")}
-    facts = {"year": F.col("start_year"), "runtime": F.col("runtime_minutes")}
-    prompts = (
-        render_template(template, title=names[task], **facts).alias(f"{task}_prompt")
-        for task, template in presets.PROMPTS.items()
+    return titles.withColumns(
+        {f"{task}_prompt": render_template(text, title=names[task], **facts) for task, text in presets.PROMPTS.items()}
     )
-    return typed.select("raw.*", *prompts)
 
 
-def ask_model(
-    titles: DataFrame, client: ModelClient, outputs: Outputs, pacing: Pacing = Pacing(), chunks: int = 1
-) -> DataFrame:
+def ask_model(titles: DataFrame, client: ModelClient, outputs: Outputs, pacing: Pacing = Pacing()) -> DataFrame:
     """Add ``plot``, ``awards`` and ``n_failed`` to raw titles by sending each distinct prompt once.
 
-    Replies and errors are kept in ``model_replies``, in ``chunks`` steps. Reading the result makes
-    no calls, and a rerun asks only for what has no reply yet.
+    Replies and errors are kept in ``model_replies``. Reading the result makes no calls, and a rerun
+    asks only for what has no reply yet.
     """
     prompted = with_prompts(titles)
     asks = (record(task=task, prompt=F.col(f"{task}_prompt")) for task in presets.PROMPTS)
@@ -73,7 +69,7 @@ def ask_model(
     settings = {task: {**presets.GENERATION_SETTINGS, "max_tokens": n} for task, n in presets.MAX_REPLY_TOKENS.items()}
     service = client_service(lambda task, prompt: client(prompt, **settings[task]), ["task", "prompt"], pacing)
     store = ReplyStore(outputs.commits("model_replies"), requests.schema)
-    store.run(store.unanswered(requests), service, chunks)
+    store.resume(requests, service, pacing.chunks)
 
     enriched = prompted
     for task in presets.PROMPTS:
@@ -95,7 +91,8 @@ def resume_answers(titles: DataFrame, completions: DataFrame, outputs: Outputs,
     answered = completions.dropna(subset=["tconst", "answer"]).withColumnRenamed("answer", "reply")
     earliest = checkpoint(keep_first(answered, items.columns, CALL_ORDER))
     store = ReplyStore(outputs.commits("film_answers"), items.schema)
-    return store.resume(items, recorded_service(earliest, items.columns), chunks).withColumnRenamed("reply", "answer")
+    store.resume(items, recorded_service(earliest, items.columns), chunks)
+    return store.merged().withColumnRenamed("reply", "answer")
 
 
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +112,11 @@ def enrich_plots_awards(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def enrich_with_client(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    client: ModelClient,
-    pacing: Pacing = Pacing(),
-    chunks: int = 1,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, client: ModelClient, pacing: Pacing = Pacing()
 ) -> DataFrame:
     """Ask a live language model for every title's plot and awards, under a rate limit."""
     titles = read_table(spark, data_dir, "titles")
-    enriched = ask_model(titles, client, Outputs(spark, output_dir), pacing, chunks)
+    enriched = ask_model(titles, client, Outputs(spark, output_dir), pacing)
     return enriched.select("row_id", "plot", "awards", "n_failed")
 
 

@@ -9,9 +9,9 @@ from reelwright import presets
 from reelwright.functions.basics import one_row_each, record
 from reelwright.functions.text import substitute_chars
 from reelwright.operators.checks import require_equal
-from reelwright.operators.grouping import ordered_lists
+from reelwright.operators.grouping import ordered_lists, stack_named
 from reelwright.operators.joins import attach
-from reelwright.operators.profiling import key_counts, stack_named
+from reelwright.operators.profiling import key_counts
 from reelwright.outputs import Outputs
 from reelwright.plans.ingest import json_columns_scan, json_records_scan, read_delivered_rows
 from reelwright.plans.titles import with_typed_numbers

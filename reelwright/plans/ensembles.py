@@ -54,14 +54,12 @@ def classify_end_to_end(
     else:
         catalog = read_table(spark, data_dir, "film_catalog")
     if client:
-        enriched = ask_model(titles, client, outputs, pacing)
-        answers = enriched.select("row_id", "plot", "awards")
-    elif outputs.has("answers"):
-        answers = outputs.read_table("answers")
+        answers, answer_key = ask_model(titles, client, outputs, pacing), "row_id"
     else:
-        answers = outputs.write_table("answers", read_answers(spark, data_dir, "plot", "awards"))
+        answers = outputs.table_once("answers", lambda: read_answers(spark, data_dir, "plot", "awards"))
+        answer_key = "tconst"
 
-    rows = fit_tree_preparation(titles).transform(_model_rows(titles, catalog, answers))
+    rows = fit_tree_preparation(titles).transform(_model_rows(titles, catalog, answers, answer_key))
     labelled = rows.where(is_labelled())
     replicas, trees = side_by_side(
         spark,
@@ -122,7 +120,7 @@ def _stacking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     A row that trained some fold models takes the score of the one it didn't. Any other row takes their mean.
     """
     titles, catalog = (read_table(spark, data_dir, name) for name in ("titles", "film_catalog"))
-    rows = _model_rows(titles, catalog, read_answers(spark, data_dir, "plot", "awards"))
+    rows = _model_rows(titles, catalog, read_answers(spark, data_dir, "plot", "awards"), "tconst")
     rows = rows.withColumns({"fold_no": fold_no(), "is_holdout": in_last_fifth(titles)})
     in_trial = is_labelled() & ~F.col("is_holdout")
     folds = outside_each_fold()
@@ -137,9 +135,8 @@ def _stacking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(scored.withColumns(scores).drop("tokens", "by_head"))
 
 
-def _model_rows(titles: DataFrame, catalog: DataFrame, answers: DataFrame) -> DataFrame:
-    """All that text and tree models read, laid out for training. ``answers`` are keyed by their first column."""
-    key = answers.columns[0]
+def _model_rows(titles: DataFrame, catalog: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """All that text and tree models read, laid out for training. ``answers`` have one row per ``key``."""
     readings = answers.select(key, "awards", WHOLE_PLOT.tokens(F.col("plot")).alias("tokens"))
     joined = attach(tag_titles(titles, last_entry_per_title(catalog)), readings, [key], keys_like=titles)
     rows = with_fixed_inputs(joined).select("row_id", "split_name", "tconst", "label", "tokens", *TREE_ROW)

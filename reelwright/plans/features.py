@@ -17,7 +17,7 @@ from reelwright.operators.scaling import FillAndScale, fill_and_scale_per_group
 from reelwright.operators.vocabulary import TagIndicators, TagVocabulary, TagVocabularyModel, tag_counts
 from reelwright.outputs import Outputs
 from reelwright.plans.answers import read_answers
-from reelwright.plans.catalog import read_tagged_titles
+from reelwright.plans.catalog import prepare_catalog, read_tagged_titles, tag_titles
 from reelwright.plans.lookups import has_win, latest_responses
 from reelwright.plans.titles import is_labelled, is_train, with_typed_numbers
 from reelwright.sources.tables import read_table
@@ -63,11 +63,13 @@ def feature_rows(tagged: DataFrame, preparation: PipelineModel) -> DataFrame:
     return prepared.withColumns(compact).select(*FEATURE_ROW, *indicators)
 
 
-def read_tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tagged titles with the model's awards answer: all that the tree inputs are made from."""
+def read_tree_rows(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Tagged titles, or those ``where`` a condition holds, with the awards answer: what tree inputs are made from."""
     titles = read_table(spark, data_dir, "titles")
-    awards = read_answers(spark, data_dir, "awards")
-    return with_fixed_inputs(attach(read_tagged_titles(spark, data_dir), awards, ["tconst"], keys_like=titles))
+    if where is not None:
+        titles = titles.where(where)
+    tagged = tag_titles(titles, prepare_catalog(spark, data_dir))
+    return with_fixed_inputs(attach(tagged, read_answers(spark, data_dir, "awards"), ["tconst"], keys_like=titles))
 
 
 def with_fixed_inputs(rows: DataFrame) -> DataFrame:
@@ -211,7 +213,7 @@ def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair among the tree inputs, the year and the label, over the train rows."""
     preparation = fit_tree_preparation(read_table(spark, data_dir, "titles"))
-    train = preparation.transform(read_tree_rows(spark, data_dir).where(is_train()))
+    train = preparation.transform(read_tree_rows(spark, data_dir, is_train()))
     variables = {name: F.col(name) for name in (*tree_inputs(preparation), "label", "start_year")}
     return pairwise_correlations(train, variables).withColumnsRenamed({"name_a": "column_a", "name_b": "column_b"})
 

@@ -25,7 +25,8 @@ TRAIN_SHARDS = "train-*.csv"
 TEXT_FIELDS = ("tconst", "primary_title", "original_title", "start_year", "end_year", "runtime_minutes")
 TITLE_FIELDS = (*TEXT_FIELDS, "num_votes", "label")
 
-# Later versions of a film win. Stored rows count as older than any delivery.
+# What makes one version of a film newer than another. Stored rows are older than any delivery,
+# and differ among themselves only in ``record_no``, which is their row id.
 _VERSION = ("is_delivered", "modified_at", "delivery_name", "record_no")
 
 
@@ -78,8 +79,8 @@ def load_train_shards(
 ) -> DataFrame:
     """Read all training shards under one schema and store them as one table.
 
-    Writes ``train_records``, with accepted and rejected records in separate folders, and
-    ``shard_counts``, the row counts per shard and in total. Returns the accepted rows.
+    Writes ``train_records``, with accepted records, rejected ones and headers in separate folders,
+    and ``shard_counts``, the row counts per shard and in total. Returns the accepted rows.
     """
     outputs = Outputs(spark, output_dir)
     parsed = parse_title_records(_train_records(spark, data_dir, landing_dir))

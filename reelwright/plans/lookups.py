@@ -76,8 +76,9 @@ def enrich_lookup(
     titles = read_table(spark, data_dir, "titles")
     if client:
         ids = film_ids(titles)
-        replies = ReplyStore(outputs.commits("lookup_replies"), ids.schema).resume(ids, _live_lookups(client, pacing))
-        responses = parse_responses(replies.where(F.isnotnull("reply")), "reply")
+        store = ReplyStore(outputs.commits("lookup_replies"), ids.schema)
+        store.resume(ids, _live_lookups(client, pacing), pacing.chunks)
+        responses = parse_responses(store.replies(), "reply")
     else:
         responses = latest_responses(read_table(spark, data_dir, "lookup_calls"))
     found = responses.select("tconst", F.lit(False).alias("failed"), *ATTRIBUTES)
@@ -106,7 +107,7 @@ def enrich_retry_rounds(
     else:
         service = _replayed_lookups(read_table(spark, data_dir, "lookup_calls"))
     store = ReplyStore(outputs.commits("lookup_replies"), ids.schema)
-    outputs.write_table("pending_ids", store.retry(ids, service))
+    outputs.write_table("pending_ids", store.retry(ids, service, pacing.chunks))
     by_run = store.attempts().groupBy(F.col("run_no").alias("round_no"))
     return by_run.agg(
         F.count("*").alias("n_asked"),

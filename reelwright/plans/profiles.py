@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright import presets
 from reelwright.operators import profiling
+from reelwright.operators.grouping import stack_named
 from reelwright.operators.joins import attach
 from reelwright.operators.positions import first_rows
 from reelwright.plans.answers import read_answers
@@ -24,7 +25,7 @@ _PERSON_IDS = (("writing", "writer"), ("directing", "director"))
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare total with distinct film ids in every table that has them, and find the largest group."""
     audits = {table: profiling.key_counts(read_table(spark, data_dir, table), key) for table, key in _FILM_IDS}
-    return profiling.stack_named(audits, "source_table")
+    return stack_named(audits, "source_table")
 
 
 def approx_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def approx_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{table}.{key}": profiling.approx_key_counts(read_table(spark, data_dir, table), key)
         for table, key in (*_FILM_IDS, *_PERSON_IDS)
     }
-    return profiling.stack_named(audits, "id_column")
+    return stack_named(audits, "id_column")
 
 
 def repeated_title_ids(spark: SparkSession, data_dir: str) -> DataFrame:

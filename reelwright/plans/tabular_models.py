@@ -63,7 +63,7 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = read_table(spark, data_dir, "titles")
     preparation = fit_tree_preparation(titles)
     inputs = tree_inputs(preparation)
-    labelled = preparation.transform(read_tree_rows(spark, data_dir).where(is_labelled()))
+    labelled = preparation.transform(read_tree_rows(spark, data_dir, is_labelled()))
     return odds_ratios(lay_out_titles(labelled.select("row_id", "label", *inputs), titles), inputs, "label")
 
 
@@ -123,13 +123,13 @@ def model_roundtrip(
 def score_with_saved_model(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
     """Score the hidden titles with the model that ``model_roundtrip`` saved in ``model_dir``. Needs no train rows."""
     model = PipelineModel.load(Outputs(spark, model_dir).current("tree_model"))
-    hidden = read_tree_rows(spark, data_dir).where(~is_train())
+    hidden = read_tree_rows(spark, data_dir, ~is_train())
     return with_probability(hidden, model).select("row_id", "tconst", "p")
 
 
 def _score_holdout(spark: SparkSession, data_dir: str, outputs: Outputs, learner: Estimator) -> DataFrame:
     titles = read_table(spark, data_dir, "titles")
-    labelled = fit_tree_preparation(titles).transform(read_tree_rows(spark, data_dir).where(is_labelled()))
+    labelled = fit_tree_preparation(titles).transform(read_tree_rows(spark, data_dir, is_labelled()))
     rows = labelled.select("row_id", "label", in_last_fifth(titles).alias("is_holdout"), "features")
     rows = lay_out_titles(rows, titles)
     scored = with_probability(rows, fit_classifier(learner, rows.where("NOT is_holdout"))).drop("features")

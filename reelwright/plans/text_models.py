@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from reelwright import presets
 from reelwright.functions.basics import one_row_each, record
-from reelwright.functions.scores import decision, label_text, log_loss
+from reelwright.functions.scores import decision, label_text, log_loss, logit_margin, margin_probability
 from reelwright.models.bags import Schedule
 from reelwright.models.encoder import FINE_TUNING, Encoder, embeddings_from_table, pretrain_embeddings
-from reelwright.models.text import (
-    LogisticHeads,
-    TextModel,
-    WordHashing,
-    bootstrap_importance,
-    fit_heads,
-    train_heads,
-)
+from reelwright.models.exported import exported_logits
+from reelwright.models.text import LogisticHeads, TextModel, WordHashing, bootstrap_importance, fit_heads
 from reelwright.operators.joins import attach
 from reelwright.operators.metrics import holdout_figures
 from reelwright.operators.splits import grouped_fold
@@ -97,7 +91,7 @@ def text_learning_curve(spark: SparkSession, data_dir: str, *, epochs: int = 3)
     labelled = read_table(spark, data_dir, "titles").where(is_labelled())
     rows, held_out = _examples(data_dir, labelled, WHOLE_PLOT.tokens(F.col("plot"))), in_last_fifth(labelled)
     train = rows.where(~held_out)
-    history = LogisticHeads.side_by_side(train_heads(train, WHOLE_PLOT, schedule=Schedule(epochs=epochs)))
+    history = LogisticHeads.combined(LogisticHeads.untrained(WHOLE_PLOT).epochs(train, Schedule(epochs=epochs)))
     scored = rows.where(held_out).select("label", history.score(spark, F.col("tokens")).alias("by_epoch"))
     n_train, label = F.lit(train.count()).cast("bigint"), F.col("label")
 
@@ -160,8 +154,7 @@ def fine_tune_text_encoder(
         embeddings = embeddings_from_table(spark.read.parquet(embeddings_path), subwords.size)
     else:
         embeddings = pretrain_embeddings(rows.where(is_train()).where("is_holdout IS NOT TRUE"), subwords.size)
-    examples = rows.where("NOT is_holdout").withColumn("importance", F.array(F.lit(1.0)))
-    encoder = Encoder.from_embeddings(embeddings).fit(examples, schedule)
+    encoder = Encoder.from_embeddings(embeddings).fit(rows.where("NOT is_holdout"), schedule)
     outputs.publish("encoder", lambda path: encoder.save(Location(spark, path)))
 
     p = encoder.score(spark, F.col("tokens"))[0]
@@ -171,6 +164,21 @@ def fine_tune_text_encoder(
     return predictions
 
 
+def score_with_exported_encoder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_path: str,
+    subwords: Subwords = Subwords(),
+    window: int = presets.TOKEN_WINDOW,
+) -> DataFrame:
+    """Score every title's plot with a two-class encoder from an ONNX file, such as a fine-tuned transformer."""
+    inputs = tokenize_plots(spark, data_dir, subwords=subwords, window=window)
+    margin = logit_margin(F.col("logits"))
+    scored = inputs.select("row_id", exported_logits(spark, model_path).alias("logits"))
+    return scored.withColumns({"p": margin_probability(margin), "prediction": margin > 0})
+
+
 def _examples(data_dir: str, rows: DataFrame, tokens: Column, carried: Sequence[str] = ()) -> DataFrame:
     """Title ``rows`` laid out for training, with the ``tokens`` of their plot. Each film's plot is tokenised once."""
     spark = rows.sparkSession

@@ -25,17 +25,19 @@ def is_labelled() -> Column:
     return is_train() & F.isnotnull("label")
 
 
-def with_typed_numbers(titles: DataFrame) -> DataFrame:
-    """Turn the four numeric fields into integers. A start year marked as missing is taken from the end year."""
+def typed_numbers() -> dict[str, Column]:
+    """The four numeric fields as integers. A start year marked as missing is taken from the end year."""
     start, end = F.col("start_year"), F.col("end_year")
-    return titles.withColumns(
-        {
-            "start_year": whole_number(F.when(start != presets.MISSING_MARK, start).otherwise(end)),
-            "end_year": whole_number(end),
-            "runtime_minutes": whole_number(F.col("runtime_minutes")),
-            "num_votes": truncated_int(F.col("num_votes")),
-        }
-    )
+    return {
+        "start_year": whole_number(F.when(start != presets.MISSING_MARK, start).otherwise(end)),
+        "end_year": whole_number(end),
+        "runtime_minutes": whole_number(F.col("runtime_minutes")),
+        "num_votes": truncated_int(F.col("num_votes")),
+    }
+
+
+def with_typed_numbers(titles: DataFrame) -> DataFrame:
+    return titles.withColumns(typed_numbers())
 
 
 def with_line_numbers(titles: DataFrame) -> DataFrame:

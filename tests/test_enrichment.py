@@ -36,7 +36,7 @@ def test_each_distinct_prompt_is_sent_once_and_failures_are_isolated(spark, tmp_
 
     titles = [title(number, primary_title=name) for number, name in enumerate(["Twin", "Twin", "Cursed", None])]
     data_dir, output_dir = write_tables(tmp_path / "data", titles=titles), str(tmp_path / "out")
-    result = enrich_with_client(spark, data_dir, output_dir, client=client, chunks=2)
+    result = enrich_with_client(spark, data_dir, output_dir, client=client, pacing=Pacing(chunks=2))
     expected = [(0, "A plot", 1, 0), (1, "A plot", 1, 0), (2, None, 1, 1), (3, "A plot", 1, 0)]
     assert sorted(result.collect()) == sorted(result.select("*").collect()) == expected
     assert len(logged(calls)) == len(set(logged(calls))) == 6
@@ -89,7 +89,8 @@ def test_a_stopped_run_resumes_from_its_finished_chunks(spark, tmp_path):
     with pytest.raises(InterruptedError):
         new_store().resume(requests, stop_in_third_chunk, chunks=4)
     saved = {row.id for chunk in chunks_started[:2] for row in chunk.collect()}
-    merged = new_store().resume(requests, answer)
+    new_store().resume(requests, answer)
+    merged = new_store().merged()
     assert 0 < len(saved) < 60
     assert sorted(merged.collect()) == [(number, "ok", 1 if number in saved else 2, 1) for number in range(60)]
 

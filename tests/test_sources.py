@@ -15,6 +15,7 @@ from tests.support import file_lines
 
 
 def troublesome_texts(count: int, alphabet: str) -> list[str]:
+    """Short texts made up from characters that CSV treats specially."""
     random = Random(0)
     return ["".join(random.choices(alphabet, k=random.randrange(7))) for _ in range(count)]
 

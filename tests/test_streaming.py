@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reelwright.jobs import JOBS
 from reelwright.models.text import TextModel
-from reelwright.operators.grouping import keep_last
 from reelwright.sources.tables import read_table
 from reelwright.streaming import final_tables_sql
 from reelwright.streaming.arrivals import stream_feature_rows, stream_shard_ingest
@@ -92,13 +91,16 @@ def test_finished_positions_leave_the_blend_state(spark, tmp_path, outputs):
     assert [row.value.groupState.scores for row in state.collect()] == [[0.75]]
 
 
-def test_a_keyed_table_reads_only_its_snapshot_and_later_batches(spark, outputs):
-    def batch(*rows):
-        return spark.createDataFrame(rows, "key string, version int")
+def test_a_keyed_table_counts_each_batch_once_through_its_rollups(spark, outputs):
+    def batch(amount: int):
+        return spark.range(1).selectExpr("'key' AS key", f"{amount}L AS amount")
 
-    table = KeyedTable(outputs, "t", batch().schema, lambda df: keep_last(df, ["key"], ["version"]), snapshot_every=2)
-    for batch_id, rows in [(0, [("a", 2), ("b", 1)]), (1, [("a", 1)]), (1, [("replayed", 9)]), (2, [("b", 3)])]:
-        table.add(batch(*rows), batch_id)
-    assert sorted(table.read().collect()) == [("a", 2), ("b", 3)]
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    table = KeyedTable(outputs, "totals", batch(0).schema, add_up, fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 4, 5, 6):
+        table.add(batch(10**batch_id), batch_id)
+    assert table.read().collect() == [("key", 1111111)]
     folders = {(Path(file).parts[-3], int(Path(file).parts[-2][:6])) for file in table.read().inputFiles()}
-    assert folders == {("snapshots", 1), ("batches", 2)}
+    assert folders == {("rollups", 3), ("rollups", 5), ("batches", 6)}
