@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run the actions at once and return their results in order.
 
-    An iterative learner leaves the cluster idle between its many short stages, and others can use
-    those gaps. The threads inherit the caller's job group, so cancelling it stops them all.
+    A chain of short stages, such as an iterative learner's, leaves gaps in which the cluster is free
+    for others. The threads inherit the caller's job group, so cancelling it stops them all.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

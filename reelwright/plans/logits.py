@@ -1,13 +1,18 @@
 """Raw outputs of text encoders trained elsewhere: probabilities, metrics per epoch, and score files."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwright.concurrency import side_by_side
 from reelwright.functions.basics import array_literal
+from reelwright.functions.numbers import probability
 from reelwright.functions.scores import label_text, logit_margin, margin_log_loss, margin_probability
 from reelwright.operators import metrics
+from reelwright.operators.joins import attach_summary
 from reelwright.outputs import Outputs
-from reelwright.plans.score_files import POSITION, SCORE_FILE, scan_score_files
+from reelwright.plans.score_files import POSITION, SCORE_FILE
 from reelwright.plans.titles import is_train, with_line_numbers
 from reelwright.sources.line_files import read_lines, write_lines
 from reelwright.sources.tables import read_table
@@ -55,25 +60,37 @@ def score_file_sink(spark: SparkSession, data_dir: str, output_dir: str | None =
     title is an empty line. ``keyed_scores`` has the same by ``row_id``.
     """
     outputs = Outputs(spark, output_dir)
+    keyed = outputs.write_table("keyed_scores", _final_scores(spark, data_dir))
+
+    def write_and_read(name: str, column: str) -> DataFrame:
+        folder = outputs.publish(name, lambda path: write_lines(keyed, path, SCORE_FILE, "line_no", F.col(column)))
+        return read_lines(spark, folder, SCORE_FILE).withColumnsRenamed({"pos": "line_no", "text": column})
+
+    line = [*SCORE_FILE, "line_no"]
+    scores, labels = side_by_side(
+        spark, [partial(write_and_read, "scores", "p"), partial(write_and_read, "labels", "prediction")]
+    )
+    hidden = scores.join(labels, line).join(keyed.where(is_train()), line, "left_anti")
+    return hidden.select(
+        *line, probability(F.col("p")).alias("p"), F.nullif("prediction", F.lit("")).alias("prediction")
+    )
+
+
+def _final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per encoder and line of the title files with hidden rows. A train row in such a file stays unscored."""
+    titles = read_table(spark, data_dir, "titles")
+    files = titles.groupBy("file_name").agg(F.max(~is_train()).alias("has_hidden"))
+    lines = attach_summary(with_line_numbers(titles), files, ["file_name"]).where("has_hidden")
+
     # One entry per encoder.
     last_epochs = dict(read_table(spark, data_dir, "epoch_logits").groupBy("model_name").max("epoch_no").collect())
     last_epoch_of = F.map_from_arrays(array_literal(last_epochs), array_literal(last_epochs.values(), "int"))
     margins = _read_margins(spark, data_dir).where(F.col("epoch_no") == F.try_element_at(last_epoch_of, "model_name"))
-    hidden = with_line_numbers(read_table(spark, data_dir, "titles")).where(~is_train())
-    slots = hidden.select("row_id", *POSITION, F.explode(array_literal(last_epochs)).alias("model_name"))
-    scored = slots.join(margins, ["row_id", "model_name"], "left").select(
+    slots = lines.select("row_id", "split_name", *POSITION, F.explode(array_literal(last_epochs)).alias("model_name"))
+    scored = slots.join(margins, ["row_id", "model_name"], "left")
+    return scored.withColumn("margin", F.when(~is_train(), F.col("margin"))).select(
         *slots.columns, margin_probability(F.col("margin")).alias("p"), label_text(_predicts_true()).alias("prediction")
     )
-    keyed = outputs.write_table("keyed_scores", scored)
-
-    def publish(name: str, column: str) -> str:
-        return outputs.publish(name, lambda path: write_lines(keyed, path, SCORE_FILE, "line_no", F.col(column)))
-
-    scores = scan_score_files(spark, publish("scores", "p"))
-    labels = read_lines(spark, publish("labels", "prediction"), SCORE_FILE)
-    return scores.join(labels, [*SCORE_FILE, "pos"]).select(
-        *SCORE_FILE, F.col("pos").alias("line_no"), "p", F.nullif("text", F.lit("")).alias("prediction")
-    )
 
 
 def _read_margins(spark: SparkSession, data_dir: str) -> DataFrame:
