@@ -47,6 +47,7 @@ def random_forest(**settings) -> RandomForestClassifier:
 
 
 def standard_families() -> dict[str, Estimator]:
+    """The learners that a leaderboard compares, by name."""
     return {
         "logistic": LogisticRegression(regParam=0.01, maxIter=30),
         "linear_svm": LinearSVC(regParam=0.01, maxIter=15),

@@ -77,9 +77,9 @@ def fit_heads(examples: DataFrame, hashing: WordHashing, importance: Sequence[Co
     return LogisticHeads.untrained(hashing, len(importance) or 1).fit(examples, Schedule(), importance)
 
 
-def bootstrap_importance(key: str, replicas: int) -> list[Column]:
+def bootstrap_importance(key: str, replicas: int, seed: int = 0) -> list[Column]:
     """Random example weights with mean 1 for each replica (Rubin's Bayesian bootstrap). No row is left out."""
-    return [-F.log(seeded_uniform(F.struct(key, F.lit(replica)), 0)) for replica in range(replicas)]
+    return [-F.log(seeded_uniform(F.struct(key, F.lit(replica)), seed)) for replica in range(replicas)]
 
 
 def mean_of_heads(probabilities: Column) -> Column:

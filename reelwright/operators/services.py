@@ -95,6 +95,7 @@ class ReplyStore:
         self.schema = _with_outcome(StructType(list(request_schema)).add("run_no", "integer"))
 
     def attempts(self) -> DataFrame:
+        """Every request sent in a finished chunk, with its reply or error."""
         return self._read(list(self.commits.paths().values()))
 
     def replies(self) -> DataFrame:

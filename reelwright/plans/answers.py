@@ -44,6 +44,7 @@ def latest_answers(completions: DataFrame, *columns: str) -> DataFrame:
 
 
 def read_answers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``latest_answers`` from the log in a data folder."""
     return latest_answers(read_table(spark, data_dir, "completions"), *columns)
 
 

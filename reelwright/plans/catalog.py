@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwright import presets
 from reelwright.functions.tags import canonical_tags, only_tags, split_tags
@@ -11,10 +12,10 @@ from reelwright.functions.text import match_key
 from reelwright.operators.checks import require_equal
 from reelwright.operators.grouping import keep_last
 from reelwright.operators.joins import attach
-from reelwright.operators.positions import number_sorted
 from reelwright.operators.transliteration import fit_transliteration
 from reelwright.outputs import Outputs, writer_per
 from reelwright.plans.titles import is_train, with_typed_numbers
+from reelwright.sources.csv_records import read_records
 from reelwright.sources.csv_tables import read_csv, write_csv
 from reelwright.sources.tables import SCHEMAS, read_table
 from reelwright.storage import checkpoint
@@ -32,6 +33,7 @@ def catalog_entries(catalog: DataFrame, key: KeyFunction = match_key) -> DataFra
 
 
 def last_entry_per_title(catalog: DataFrame, key: KeyFunction = match_key) -> DataFrame:
+    """The entry with the highest number for each name, whatever its year, and how many share that name."""
     return keep_last(catalog_entries(catalog, key), ["title_key"], ["entry_no"], n_entries=F.count("*"))
 
 
@@ -54,21 +56,23 @@ def tag_titles(titles: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def read_tagged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``tag_titles`` on the titles and the prepared catalog of a data folder."""
     return tag_titles(read_table(spark, data_dir, "titles"), prepare_catalog(spark, data_dir))
 
 
-def catalog_from_csv(spark: SparkSession, path: str, schema: str = SCHEMAS["film_catalog"]) -> DataFrame:
-    """Read a catalog from CSV files with a header.
+def catalog_from_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a catalog from a CSV file with a header, or a folder of them. Large files are read by many tasks.
 
     ``schema`` declares the files' columns in order and must name ``release_year``, ``title`` and
-    ``genre``. If it has no ``entry_no``, entries are numbered in file order.
+    ``genre``. If it has no ``entry_no``, an entry's place in the files serves as that.
     """
-    catalog = read_csv(spark, path, schema)
-    if "entry_no" in catalog.columns:
-        return catalog
-    place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    placed = checkpoint(catalog.select("release_year", "title", "genre", place.alias("place")))
-    return number_sorted(placed, ["place"], "entry_no")[0].drop("place")
+    records = read_records(spark, path, "*.csv").where("record_no > 0")
+    values = {
+        field.name: F.nullif(F.get("fields", place), F.lit("")).try_cast(field.dataType)
+        for place, field in enumerate(StructType.fromDDL(schema))
+    }
+    catalog = records.withColumns({"entry_no": F.struct("file_name", "record_no"), **values})
+    return catalog.select("entry_no", "release_year", "title", "genre")
 
 
 def prepare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def catalog_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
     """
     catalog = read_table(spark, data_dir, "film_catalog")
     export = Outputs(spark, output_dir).publish("catalog_csv", lambda path: write_csv(catalog.write, path))
-    return catalog_from_csv(spark, export)
+    return read_csv(spark, export, SCHEMAS["film_catalog"])
 
 
 def attach_catalog_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,6 +157,7 @@ def catalog_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = with_typed_numbers(read_table(spark, data_dir, "titles"))
     groups = titles.groupBy("split_name", match_key(F.col("primary_title")).alias("title_key"), "start_year").count()
     entries = catalog_entries(read_table(spark, data_dir, "film_catalog"))
+    # Both sides are reduced to a name's distinct years first, so a frequent name weighs no more than a rare one.
     names = entries.groupBy("title_key").agg(
         F.max_by("start_year", "entry_no").alias("kept_year"), F.collect_set("start_year").alias("years")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelwright.concurrency import side_by_side
 from reelwright.functions.scores import decision, label_text, weighted_sum
 from reelwright.models.tabular import boosted_trees, fit_classifier, with_probability
-from reelwright.models.text import bootstrap_importance, fit_heads, mean_of_heads
+from reelwright.models.text import TextModel, bootstrap_importance, fit_heads, mean_of_heads
 from reelwright.operators.checks import require_equal
 from reelwright.operators.correlation import pairwise_correlations
 from reelwright.operators.joins import attach
@@ -20,7 +20,7 @@ from reelwright.plans.features import TREE_ROW, fit_tree_preparation, rank_genre
 from reelwright.plans.ingest import titles_from_files
 from reelwright.plans.score_files import POSITION, write_title_files
 from reelwright.plans.text_models import N_FOLDS, N_REPLICAS, WHOLE_PLOT, fold_no, outside_each_fold
-from reelwright.plans.titles import in_last_fifth, is_labelled, is_train, lay_out_titles, with_line_numbers
+from reelwright.plans.titles import as_examples, in_last_fifth, is_labelled, is_train, with_line_numbers
 from reelwright.sources.tables import SCHEMAS, read_table
 from reelwright.storage import checkpoint
 
@@ -44,8 +44,8 @@ def classify_end_to_end(
     and awards come from the ``completions`` log or from a live ``client``. Either way they are
     stored in the output folder once, and a restart reuses them.
 
-    Checks that every hidden title has exactly one prediction, then writes the keyed ``predictions``
-    and the ``labels`` files.
+    Saves ``text_model`` and ``tree_model``, checks that every hidden title has exactly one
+    prediction, and writes the keyed ``predictions`` and the ``labels`` files.
     """
     outputs = Outputs(spark, output_dir)
     titles = titles_from_files(spark, titles_dir) if titles_dir else read_table(spark, data_dir, "titles")
@@ -59,18 +59,22 @@ def classify_end_to_end(
         answers = outputs.table_once("answers", lambda: read_answers(spark, data_dir, "plot", "awards"))
         answer_key = "tconst"
 
-    rows = fit_tree_preparation(titles).transform(_model_rows(titles, catalog, answers, answer_key))
-    labelled = rows.where(is_labelled())
-    replicas, trees = side_by_side(
-        spark,
-        [
-            lambda: fit_heads(labelled, WHOLE_PLOT, bootstrap_importance("row_id", N_REPLICAS)),
-            lambda: fit_classifier(learner or boosted_trees(), labelled),
-        ],
-    )
-
-    p_text = mean_of_heads(replicas.score(spark, F.col("tokens")))
-    scored = with_probability(rows.where(~is_train()), trees, "p_tree")
+    rows = _model_rows(titles, catalog, answers, answer_key)
+    examples = as_examples(rows.where(is_labelled()), titles)
+
+    def train_text_models() -> TextModel:
+        model = TextModel(WHOLE_PLOT, fit_heads(examples, WHOLE_PLOT, bootstrap_importance("row_id", N_REPLICAS)))
+        outputs.publish("text_model", lambda path: model.save(spark, path))
+        return model
+
+    def train_tree_model() -> PipelineModel:
+        model = _with_trees(fit_tree_preparation(titles), examples, learner or boosted_trees())
+        outputs.publish("tree_model", model.save)
+        return model
+
+    text_model, tree_model = side_by_side(spark, [train_text_models, train_tree_model])
+    p_text = mean_of_heads(text_model.heads.score(spark, F.col("tokens")))
+    scored = with_probability(rows.where(~is_train()), tree_model, "p_tree")
     scored = scored.select("row_id", p_text.alias("p_text"), "p_tree")
     scored = scored.withColumn("score", weighted_sum([F.col("p_text"), F.col("p_tree")], [0.5, 0.5]))
     return _submit(outputs, titles, scored, "score")
@@ -88,17 +92,18 @@ def stacked_submission(
     """
     outputs, learner = Outputs(spark, output_dir), learner or boosted_trees()
     titles = read_table(spark, data_dir, "titles")
-    rows = _stacking_rows(spark, data_dir)
+    rows = _read_model_rows(spark, data_dir, titles)
+    examples, p_text = _cross_fit_text(rows, titles)
 
-    trial = rows.where(is_labelled()).withColumn("p_text", F.col("trial_p_text"))
+    trial = examples.withColumn("p_text", F.col("trial_p_text"))
     trial_model = _fit_stack(titles, trial.where("NOT is_holdout"), learner)
     tried = with_probability(trial.where("is_holdout"), trial_model)
     outputs.write_report("holdout_report", holdout_figures(tried, decision(F.col("p"))))
 
-    model = _fit_stack(titles, rows.where(is_labelled()), learner)
+    model = _fit_stack(titles, examples, learner)
     outputs.write_report("model_inputs", tree_inputs(model))
-    scored = with_probability(rows.where(~is_train()), model).select("row_id", "p_text", "p")
-    return _submit(outputs, titles, scored, "p").drop("tconst")
+    scored = with_probability(rows.where(~is_train()).withColumn("p_text", p_text), model)
+    return _submit(outputs, titles, scored.select("row_id", "p_text", "p"), "p").drop("tconst")
 
 
 def stacked_input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,41 +111,45 @@ def stacked_input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An input that follows the label but not the text score is one that stacking can gain from.
     """
-    labelled = _stacking_rows(spark, data_dir).where(is_labelled())
-    preparation = _fit_stack_preparation(read_table(spark, data_dir, "titles"), labelled)
+    titles = read_table(spark, data_dir, "titles")
+    examples, _ = _cross_fit_text(_read_model_rows(spark, data_dir, titles.where(is_labelled())), titles)
+    preparation = _fit_stack_preparation(titles, examples)
     variables = {name: F.col(name) for name in (*tree_inputs(preparation), "label")}
-    pairs = pairwise_correlations(preparation.transform(labelled), variables).where("name_a <> 'label'")
+    pairs = pairwise_correlations(preparation.transform(examples), variables).where("name_a <> 'label'")
     table = pairs.groupBy("name_a").pivot("name_b", ["label", "p_text"]).max("correlation")
     return table.toDF("input_name", "with_label", "with_text_score")
 
 
-def _stacking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tree rows with two leak-free text scores: ``p_text``, and ``trial_p_text``, which also ignores held-out labels.
+def _model_rows(titles: DataFrame, catalog: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """All that text and tree models read, computed once. ``answers`` have one row per ``key``."""
+    readings = answers.select(key, "awards", WHOLE_PLOT.tokens(F.col("plot")).alias("tokens"))
+    joined = attach(tag_titles(titles, last_entry_per_title(catalog)), readings, [key], keys_like=titles)
+    return checkpoint(with_fixed_inputs(joined).select("row_id", "split_name", "tconst", "label", "tokens", *TREE_ROW))
 
-    A row that trained some fold models takes the score of the one it didn't. Any other row takes their mean.
-    """
-    titles, catalog = (read_table(spark, data_dir, name) for name in ("titles", "film_catalog"))
-    rows = _model_rows(titles, catalog, read_answers(spark, data_dir, "plot", "awards"), "tconst")
-    rows = rows.withColumns({"fold_no": fold_no(), "is_holdout": in_last_fifth(titles)})
-    in_trial = is_labelled() & ~F.col("is_holdout")
-    folds = outside_each_fold()
-    heads = fit_heads(rows.where(is_labelled()), WHOLE_PLOT, [*folds, *(outside & in_trial for outside in folds)])
 
-    def leak_free(first_head: int, took_part: Column) -> Column:
-        by_fold = F.slice("by_head", first_head + 1, N_FOLDS)
-        return F.when(took_part, F.get(by_fold, "fold_no")).otherwise(mean_of_heads(by_fold))
+def _read_model_rows(spark: SparkSession, data_dir: str, titles: DataFrame) -> DataFrame:
+    answers = read_answers(spark, data_dir, "plot", "awards")
+    return _model_rows(titles, read_table(spark, data_dir, "film_catalog"), answers, "tconst")
 
-    scored = rows.withColumn("by_head", heads.score(spark, F.col("tokens")))
-    scores = {"p_text": leak_free(0, is_labelled()), "trial_p_text": leak_free(N_FOLDS, in_trial)}
-    return checkpoint(scored.withColumns(scores).drop("tokens", "by_head"))
 
+def _cross_fit_text(rows: DataFrame, titles: DataFrame) -> tuple[DataFrame, Column]:
+    """Train one text model per fold, and another per fold that also ignores the held-out rows.
 
-def _model_rows(titles: DataFrame, catalog: DataFrame, answers: DataFrame, key: str) -> DataFrame:
-    """All that text and tree models read, laid out for training. ``answers`` have one row per ``key``."""
-    readings = answers.select(key, "awards", WHOLE_PLOT.tokens(F.col("plot")).alias("tokens"))
-    joined = attach(tag_titles(titles, last_entry_per_title(catalog)), readings, [key], keys_like=titles)
-    rows = with_fixed_inputs(joined).select("row_id", "split_name", "tconst", "label", "tokens", *TREE_ROW)
-    return lay_out_titles(rows, titles)
+    Returns the labelled rows with a leak-free score from each set, ``p_text`` and ``trial_p_text``,
+    and an expression that scores hidden rows. A row that trained some models of a set takes the
+    score of the one it didn't. Any other row takes their mean.
+    """
+    examples = as_examples(rows.where(is_labelled()), titles)
+    examples = examples.withColumns({"fold_no": fold_no(), "is_holdout": in_last_fifth(titles)})
+    folds, is_holdout = outside_each_fold(), F.col("is_holdout")
+    heads = fit_heads(examples, WHOLE_PLOT, [*folds, *(outside & ~is_holdout for outside in folds)])
+    by_head = heads.score(rows.sparkSession, F.col("tokens"))
+    final, trial = F.slice(by_head, 1, N_FOLDS), F.slice(by_head, N_FOLDS + 1, N_FOLDS)
+    scores = {
+        "p_text": F.get(final, "fold_no"),
+        "trial_p_text": F.when(is_holdout, mean_of_heads(trial)).otherwise(F.get(trial, "fold_no")),
+    }
+    return checkpoint(examples.withColumns(scores).drop("tokens")), mean_of_heads(final)
 
 
 def _fit_stack_preparation(titles: DataFrame, examples: DataFrame) -> PipelineModel:
@@ -149,7 +158,10 @@ def _fit_stack_preparation(titles: DataFrame, examples: DataFrame) -> PipelineMo
 
 
 def _fit_stack(titles: DataFrame, examples: DataFrame, learner: Estimator) -> PipelineModel:
-    preparation = _fit_stack_preparation(titles, examples)
+    return _with_trees(_fit_stack_preparation(titles, examples), examples, learner)
+
+
+def _with_trees(preparation: PipelineModel, examples: DataFrame, learner: Estimator) -> PipelineModel:
     return PipelineModel([*preparation.stages, fit_classifier(learner, preparation.transform(examples))])
 
 

@@ -42,6 +42,7 @@ def is_complete() -> Column:
 
 
 def complete_responses(calls: DataFrame, attributes: Iterable[str] = ATTRIBUTES) -> DataFrame:
+    """The calls, of a table or a stream, that have an id and a complete response."""
     complete = parse_responses(calls.where(F.isnotnull("tconst"))).where(is_complete())
     return complete.select("tconst", "call_id", "called_at", *attributes)
 
@@ -56,6 +57,7 @@ def has_win() -> Column:
 
 
 def film_ids(titles: DataFrame) -> DataFrame:
+    """The distinct ids that a service can be asked about."""
     return titles.select("tconst").dropna().distinct()
 
 

@@ -22,14 +22,15 @@ from reelwright.outputs import Outputs
 from reelwright.plans.features import fit_tree_preparation, read_baseline_rows, read_tree_rows, tree_inputs
 from reelwright.plans.score_files import POSITION, write_title_files
 from reelwright.plans.titles import (
+    as_examples,
     in_last_fifth,
     in_random_third,
     is_labelled,
     is_train,
-    lay_out_titles,
     with_line_numbers,
 )
 from reelwright.sources.tables import read_table
+from reelwright.storage import checkpoint
 
 
 def boosted_trees_holdout(
@@ -64,14 +65,14 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation = fit_tree_preparation(titles)
     inputs = tree_inputs(preparation)
     labelled = preparation.transform(read_tree_rows(spark, data_dir, is_labelled()))
-    return odds_ratios(lay_out_titles(labelled.select("row_id", "label", *inputs), titles), inputs, "label")
+    return odds_ratios(as_examples(labelled.select("row_id", "label", *inputs), titles), inputs, "label")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit six classifier families on the baseline inputs and rank them on the held-out third."""
     inputs = list(presets.BASELINE_FILLS)
     labelled = read_baseline_rows(spark, data_dir).where(is_labelled()).select("row_id", "label", *inputs)
-    rows = lay_out_titles(labelled, read_table(spark, data_dir, "titles"))
+    rows = as_examples(labelled, read_table(spark, data_dir, "titles"))
     rows = InputVector(inputCols=inputs).transform(rows.withColumns(tamed(rows.where(~in_random_third()), inputs)))
     board = leaderboard(rows.where(~in_random_third()), rows.where(in_random_third()), standard_families())
     n_labelled = F.lit(rows.count()).cast("bigint").alias("n_labelled")
@@ -89,9 +90,9 @@ def baseline_submission(
     outputs = Outputs(spark, output_dir)
     vectors = InputVector(inputCols=list(presets.BASELINE_FILLS)).transform(read_baseline_rows(spark, data_dir))
     is_holdout = F.when(is_labelled(), in_random_third()).alias("is_holdout")
-    rows = vectors.select("row_id", "file_name", "split_name", "label", is_holdout, "features")
-    rows = lay_out_titles(rows, read_table(spark, data_dir, "titles"))
-    model = fit_classifier(learner or boosted_trees(), rows.where("NOT is_holdout"))
+    rows = checkpoint(vectors.select("row_id", "file_name", "split_name", "label", is_holdout, "features"))
+    examples = as_examples(rows.where(is_labelled()), read_table(spark, data_dir, "titles"))
+    model = fit_classifier(learner or boosted_trees(), examples.where("NOT is_holdout"))
 
     scored = with_line_numbers(with_probability(rows, model).drop("features"))
     predictions = outputs.write_table("predictions", scored.withColumn("prediction", label_text(decision(F.col("p")))))
@@ -111,8 +112,8 @@ def model_roundtrip(
     titles = read_table(spark, data_dir, "titles")
     preparation = fit_tree_preparation(titles)
     vectors = preparation.transform(read_tree_rows(spark, data_dir)).select("row_id", "split_name", "label", "features")
-    rows = lay_out_titles(vectors, titles)
-    trees = fit_classifier(learner or boosted_trees(), rows.where(is_labelled()))
+    rows = checkpoint(vectors)
+    trees = fit_classifier(learner or boosted_trees(), as_examples(rows.where(is_labelled()), titles))
     outputs.publish("tree_model", PipelineModel([*preparation.stages, trees]).save)
 
     before = with_probability(rows.where(~is_train()), trees, "p_before")
@@ -131,7 +132,7 @@ def _score_holdout(spark: SparkSession, data_dir: str, outputs: Outputs, learner
     titles = read_table(spark, data_dir, "titles")
     labelled = fit_tree_preparation(titles).transform(read_tree_rows(spark, data_dir, is_labelled()))
     rows = labelled.select("row_id", "label", in_last_fifth(titles).alias("is_holdout"), "features")
-    rows = lay_out_titles(rows, titles)
+    rows = as_examples(rows, titles)
     scored = with_probability(rows, fit_classifier(learner, rows.where("NOT is_holdout"))).drop("features")
     scored = scored.withColumn("prediction", decision(F.col("p")))
     outputs.write_report("holdout_report", holdout_figures(scored.where("is_holdout"), F.col("prediction")))

@@ -1,6 +1,6 @@
 """Learning the label from the plot alone. A title without a plot counts as having an empty one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from reelwright.operators.subwords import Subwords, encoder_inputs
 from reelwright.outputs import Outputs
 from reelwright.plans.answers import read_answers
 from reelwright.plans.score_files import POSITION, write_title_files
-from reelwright.plans.titles import in_last_fifth, is_labelled, is_train, lay_out_titles, with_line_numbers
+from reelwright.plans.titles import as_examples, in_last_fifth, is_labelled, is_train, with_line_numbers
 from reelwright.sources.tables import read_table
-from reelwright.storage import Location
+from reelwright.storage import Location, checkpoint
 
 N_REPLICAS = 4
 N_FOLDS = 5
@@ -44,8 +44,7 @@ def outside_each_fold() -> list[Column]:
 
 def fit_text_model(spark: SparkSession, data_dir: str, hashing: WordHashing = FIXED_WINDOW) -> TextModel:
     """The stand-alone plot classifier, trained on all labelled rows."""
-    labelled = read_table(spark, data_dir, "titles").where(is_labelled())
-    return TextModel(hashing, fit_heads(_examples(data_dir, labelled, hashing.tokens(F.col("plot"))), hashing))
+    return TextModel(hashing, fit_heads(_read_examples(spark, data_dir, hashing), hashing))
 
 
 def tokenize_plots(
@@ -62,34 +61,31 @@ def tokenize_plots(
 
 def text_classifier_holdout(spark: SparkSession, data_dir: str, *, hashing: WordHashing = FIXED_WINDOW) -> DataFrame:
     """Train the plot classifier on four fifths of the labelled rows, and score them all, the held-out fifth too."""
-    labelled = read_table(spark, data_dir, "titles").where(is_labelled())
-    rows = _examples(data_dir, labelled, hashing.tokens(F.col("plot")))
-    rows = rows.withColumn("is_holdout", in_last_fifth(labelled))
+    rows = _read_examples(spark, data_dir, hashing).withColumn("is_holdout", _held_out(spark, data_dir))
     p = fit_heads(rows.where("NOT is_holdout"), hashing).score(spark, F.col("tokens"))[0]
     return rows.select("row_id", "label", "is_holdout", p.alias("p")).withColumn("prediction", decision(F.col("p")))
 
 
-def text_classifier_replicas(spark: SparkSession, data_dir: str, *, replicas: int = N_REPLICAS) -> DataFrame:
+def text_classifier_replicas(
+    spark: SparkSession, data_dir: str, *, replicas: int = N_REPLICAS, seed: int = 0
+) -> DataFrame:
     """Train plot classifiers that differ only in a seeded resampling of the rows, and score every title with each."""
-    titles = read_table(spark, data_dir, "titles")
-    rows = _examples(data_dir, titles, WHOLE_PLOT.tokens(F.col("plot")), ["split_name"])
-    heads = fit_heads(rows.where(is_labelled()), WHOLE_PLOT, bootstrap_importance("row_id", replicas))
+    rows, examples = _read_rows_and_examples(spark, data_dir, WHOLE_PLOT.tokens)
+    heads = fit_heads(examples, WHOLE_PLOT, bootstrap_importance("row_id", replicas, seed))
     scored = rows.select("row_id", "label", F.posexplode(heads.score(spark, F.col("tokens"))).alias("head", "p"))
     return scored.selectExpr("row_id", "head + 1 AS replica_no", "label", "p")
 
 
 def out_of_fold_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each labelled row with a plot classifier that never saw its film, for use as a stacking input."""
-    labelled = read_table(spark, data_dir, "titles").where(is_labelled())
-    rows = _examples(data_dir, labelled, WHOLE_PLOT.tokens(F.col("plot")), ["tconst"]).withColumn("fold_no", fold_no())
+    rows = _read_examples(spark, data_dir, WHOLE_PLOT).withColumn("fold_no", fold_no())
     by_fold = fit_heads(rows, WHOLE_PLOT, outside_each_fold()).score(spark, F.col("tokens"))
     return rows.select("row_id", "tconst", "label", "fold_no", F.get(by_fold, "fold_no").alias("p"))
 
 
 def text_learning_curve(spark: SparkSession, data_dir: str, *, epochs: int = 3) -> DataFrame:
     """Train one plot classifier epoch by epoch, and report its loss and accuracy on the held-out fifth after each."""
-    labelled = read_table(spark, data_dir, "titles").where(is_labelled())
-    rows, held_out = _examples(data_dir, labelled, WHOLE_PLOT.tokens(F.col("plot"))), in_last_fifth(labelled)
+    rows, held_out = _read_examples(spark, data_dir, WHOLE_PLOT), _held_out(spark, data_dir)
     train = rows.where(~held_out)
     history = LogisticHeads.combined(LogisticHeads.untrained(WHOLE_PLOT).epochs(train, Schedule(epochs=epochs)))
     scored = rows.where(held_out).select("label", history.score(spark, F.col("tokens")).alias("by_epoch"))
@@ -117,13 +113,13 @@ def text_model_submission(
     and ``labels`` files for every title file.
     """
     outputs = Outputs(spark, output_dir)
-    titles = with_line_numbers(read_table(spark, data_dir, "titles"))
-    rows = _examples(data_dir, titles, hashing.tokens(F.col("plot")), ["split_name", *POSITION, "has_plot"])
-    outputs.write_table("titles_without_plot", rows.where("NOT has_plot").select("row_id", *POSITION))
-    model = TextModel(hashing, fit_heads(rows.where(is_labelled()), hashing))
+    rows, examples = _read_rows_and_examples(spark, data_dir, hashing.tokens)
+    outputs.write_table("titles_without_plot", rows.where(F.isnull("tokens")).drop("label", "tokens"))
+    model = TextModel(hashing, fit_heads(examples, hashing))
     reloaded = TextModel.load(spark, outputs.publish("text_model", lambda path: model.save(spark, path)))
 
-    scored = rows.select("row_id", *POSITION, "label", reloaded.heads.score(spark, F.col("tokens"))[0].alias("p"))
+    scored = rows.withColumn("p", reloaded.heads.score(spark, F.col("tokens"))[0])
+    scored = with_line_numbers(scored).select("row_id", *POSITION, "label", "p")
     predictions = outputs.write_table("predictions", scored.withColumn("prediction", label_text(decision(F.col("p")))))
     write_title_files(outputs, "scores", predictions, "p")
     write_title_files(outputs, "labels", predictions, "prediction")
@@ -147,14 +143,14 @@ def fine_tune_text_encoder(
     a label. Writes the ``encoder`` and a ``holdout_report``.
     """
     outputs = Outputs(spark, output_dir)
-    titles = read_table(spark, data_dir, "titles")
-    rows = _examples(data_dir, titles, F.array_distinct(subwords.ids(spark, F.col("plot"))), ["split_name"])
-    rows = rows.withColumn("is_holdout", F.when(is_labelled(), in_last_fifth(titles)))
+    rows, examples = _read_rows_and_examples(spark, data_dir, lambda plot: F.array_distinct(subwords.ids(spark, plot)))
+    held_out = _held_out(spark, data_dir)
+    rows = rows.withColumn("is_holdout", F.when(is_labelled(), held_out))
     if embeddings_path:
         embeddings = embeddings_from_table(spark.read.parquet(embeddings_path), subwords.size)
     else:
         embeddings = pretrain_embeddings(rows.where(is_train()).where("is_holdout IS NOT TRUE"), subwords.size)
-    encoder = Encoder.from_embeddings(embeddings).fit(rows.where("NOT is_holdout"), schedule)
+    encoder = Encoder.from_embeddings(embeddings).fit(examples.where(~held_out), schedule)
     outputs.publish("encoder", lambda path: encoder.save(Location(spark, path)))
 
     p = encoder.score(spark, F.col("tokens"))[0]
@@ -179,10 +175,27 @@ def score_with_exported_encoder(
     return scored.withColumns({"p": margin_probability(margin), "prediction": margin > 0})
 
 
-def _examples(data_dir: str, rows: DataFrame, tokens: Column, carried: Sequence[str] = ()) -> DataFrame:
-    """Title ``rows`` laid out for training, with the ``tokens`` of their plot. Each film's plot is tokenised once."""
-    spark = rows.sparkSession
+def _with_tokens(titles: DataFrame, data_dir: str, tokenize: Callable[[Column], Column]) -> DataFrame:
+    """Add the ``tokens`` of each title's plot, null without one. A film's plot is tokenised once for all its rows."""
+    plots = read_answers(titles.sparkSession, data_dir, "plot")
+    tokenised = attach(titles, plots.select("tconst", tokenize(F.col("plot")).alias("tokens")), ["tconst"])
+    return tokenised.select("row_id", "file_name", "split_name", "tconst", "label", "tokens")
+
+
+def _read_examples(spark: SparkSession, data_dir: str, hashing: WordHashing) -> DataFrame:
+    """The labelled rows with their tokens, laid out for training."""
+    labelled = read_table(spark, data_dir, "titles").where(is_labelled())
+    return as_examples(_with_tokens(labelled, data_dir, hashing.tokens).drop("file_name", "split_name"), labelled)
+
+
+def _read_rows_and_examples(
+    spark: SparkSession, data_dir: str, tokenize: Callable[[Column], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """All titles with their tokens, for scoring, and the labelled ones among them, laid out for training."""
     titles = read_table(spark, data_dir, "titles")
-    plots = read_answers(spark, data_dir, "plot").select("tconst", tokens.alias("tokens"))
-    joined = attach(rows, plots, ["tconst"], keys_like=titles).withColumn("has_plot", F.isnotnull("tokens"))
-    return lay_out_titles(joined.select("row_id", "label", "tokens", *carried), titles)
+    rows = checkpoint(_with_tokens(titles, data_dir, tokenize))
+    return rows, as_examples(rows.where(is_labelled()).select("row_id", "label", "tokens"), titles)
+
+
+def _held_out(spark: SparkSession, data_dir: str) -> Column:
+    return in_last_fifth(read_table(spark, data_dir, "titles"))

@@ -48,9 +48,9 @@ def with_line_numbers(titles: DataFrame) -> DataFrame:
     return number_rows(titles, ["file_name"], "row_id", "line_no")
 
 
-def lay_out_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
-    """Lay out rows made from ``titles`` for training. Hidden rows have no say in where labelled ones go."""
-    return lay_out(rows, "row_id", titles.where(is_labelled()).count())
+def as_examples(labelled: DataFrame, titles: DataFrame) -> DataFrame:
+    """Lay out the labelled rows of ``titles``, with whatever was joined to them, for training."""
+    return lay_out(labelled, "row_id", titles.where(is_labelled()).count())
 
 
 def in_last_fifth(titles: DataFrame) -> Column:
@@ -58,9 +58,9 @@ def in_last_fifth(titles: DataFrame) -> Column:
     return exact_holdout(titles.where(is_labelled()), "row_id", presets.TRAIN_SHARE, presets.SHUFFLE_SEED)
 
 
-def in_random_third(seed: int = presets.RANDOM_SPLIT_SEED) -> Column:
+def in_random_third() -> Column:
     """The holdout of ``random_split``, as a condition for labelled rows."""
-    return random_holdout("row_id", presets.RANDOM_HOLDOUT_SHARE, seed)
+    return random_holdout("row_id", presets.RANDOM_HOLDOUT_SHARE, presets.RANDOM_SPLIT_SEED)
 
 
 def typed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +93,21 @@ def transliterate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shuffled_split(spark: SparkSession, data_dir: str, *, seed: int = presets.SHUFFLE_SEED) -> DataFrame:
+def shuffled_split(
+    spark: SparkSession, data_dir: str, *, train_share: float = presets.TRAIN_SHARE, seed: int = presets.SHUFFLE_SEED
+) -> DataFrame:
     """Shuffle and renumber the labelled rows, and hold out exactly the last fifth. All models share this split."""
     labelled = read_table(spark, data_dir, "titles").where(is_labelled()).select("row_id", "label")
-    return shuffle_and_split(labelled, "row_id", presets.TRAIN_SHARE, seed)
+    return shuffle_and_split(labelled, "row_id", train_share, seed)
 
 
-def random_split(spark: SparkSession, data_dir: str, *, seed: int = presets.RANDOM_SPLIT_SEED) -> DataFrame:
+def random_split(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout_share: float = presets.RANDOM_HOLDOUT_SHARE,
+    seed: int = presets.RANDOM_SPLIT_SEED,
+) -> DataFrame:
     """Hold out about a third of the labelled rows. A row stays on its side as the table grows."""
     labelled = read_table(spark, data_dir, "titles").where(is_labelled())
-    return labelled.select("row_id", "label", in_random_third(seed).alias("is_holdout"))
+    return labelled.select("row_id", "label", random_holdout("row_id", holdout_share, seed).alias("is_holdout"))

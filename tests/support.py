@@ -39,7 +39,9 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     table_folder = Path(folder, f"{table}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), table_folder / f"part-{number}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(rows, schema), table_folder / "_arriving")
+    (table_folder / "_arriving").rename(table_folder / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

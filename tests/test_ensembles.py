@@ -7,6 +7,7 @@ from reelwright.models.tabular import boosted_trees
 from reelwright.outputs import Outputs
 from reelwright.plans import ensembles
 from reelwright.plans.features import top_correlated_genres
+from reelwright.plans.tabular_models import score_with_saved_model
 from reelwright.plans.text_models import out_of_fold_text_scores
 from tests.support import (
     by_key,
@@ -28,6 +29,8 @@ def test_main_job_predicts_well_and_restarts_from_its_stored_answers(spark, exam
     assert all(row.prediction == str(row.score > 0.5) for row in rows.values())
     assert file_lines(outputs.current("labels")) == expected_lines(exam_dir, column(rows, "prediction"))
     assert all(lines == list(range(len(lines))) for lines in expected_lines(exam_dir, column(rows, "line_no")).values())
+    rescored = by_key(score_with_saved_model(spark, exam_dir, model_dir=outputs.folder.path))
+    assert column(rescored, "p") == column(rows, "p_tree")
 
     # Neither the log nor the other hidden rows are needed to get the same scores again.
     titles = [row for row in table_rows(exam_dir, "titles") if row["row_id"] in held_out or row["row_id"] not in rows]

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batch size, and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -11,11 +13,23 @@ from reelwright.models.text import TextModel
 from reelwright.sources.tables import read_table
 from reelwright.streaming import final_tables_sql
 from reelwright.streaming.arrivals import stream_feature_rows, stream_shard_ingest
+from reelwright.streaming.calls import stream_lookup_upsert
 from reelwright.streaming.running import Cadence
 from reelwright.streaming.scores import stream_plot_scores, stream_score_blend
 from reelwright.streaming.tables import KeyedTable
-from tests.awkward_tables import awkward_tables
-from tests.support import add_file, assert_same_rows, by_key, column, rows_of, run_sql, table_rows, title, write_tables
+from tests.awkward_tables import awkward_tables, lookup_body
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    by_key,
+    call,
+    column,
+    rows_of,
+    run_sql,
+    table_rows,
+    title,
+    write_tables,
+)
 
 
 def forget_last_commit(output_dir: str) -> None:
@@ -104,3 +118,24 @@ def test_a_keyed_table_counts_each_batch_once_through_its_rollups(spark, outputs
     assert table.read().collect() == [("key", 1111111)]
     folders = {(Path(file).parts[-3], int(Path(file).parts[-2][:6])) for file in table.read().inputFiles()}
     assert folders == {("rollups", 3), ("rollups", 5), ("batches", 6)}
+
+
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, tmp_path, outputs):
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (outputs.folder / f"film_responses_progress/commits/{batch_id}").exists():
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    data_dir = write_tables(tmp_path / "data", lookup_calls=[call(1, tconst="tt1", body=lookup_body())])
+    with ThreadPoolExecutor() as pool:
+        cadence = Cadence(interval="1 second")
+        job = pool.submit(stream_lookup_upsert, spark, data_dir, outputs.folder.path, cadence=cadence)
+        try:
+            wait_for_batch(0)
+            add_file(data_dir, "lookup_calls", [call(2, tconst="tt1", body=lookup_body())])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row.call_id for row in job.result().collect()] == [2]
