@@ -1,15 +1,9 @@
-"""Truncating timestamps that have no time zone.
-
-``date_trunc`` would pass them through the session's zone, which moves times that daylight saving skips.
-"""
+"""Timestamps that have no time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def hour_start(timestamp: Column) -> Column:
+    """Truncate to the hour. ``date_trunc`` would use the session's zone, and move times that daylight saving skips."""
     return F.timestamp_add("HOUR", F.hour(timestamp), timestamp.cast("date").cast("timestamp_ntz"))
-
-
-def minute_start(timestamp: Column) -> Column:
-    return F.timestamp_add("MINUTE", F.minute(timestamp), hour_start(timestamp))

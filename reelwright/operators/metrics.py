@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.basics import record
 from reelwright.functions.numbers import ratio_or_zero
+from reelwright.operators.positions import sorted_blocks
 
 # Cell names by actual and predicted class.
 CELLS = {(0, 0): "true_neg", (0, 1): "false_pos", (1, 0): "false_neg", (1, 1): "true_pos"}
 
 _CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 
-# A range holds at most 2 ** _RANGE_BITS distinct scores.
-_RANGE_BITS = 16
-
 
 def confusion_counts(cases: DataFrame, by: Sequence[str], prediction: Column) -> DataFrame:
     """One row per model with a column for each of the four cells. The expressions below build on it."""
@@ -84,8 +82,8 @@ def score_metrics(cases: DataFrame, by: Sequence[str], score: str, **means: Colu
 
     ``roc_auc`` is the share of (true, false) pairs in which the true case scores higher, ties
     counting half, and null if a class is absent. No pair is formed. Equal scores are merged, the
-    distinct scores are sorted and cut into short ranges, pairs within a range are counted by a
-    running total, and pairs across ranges from the ranges' totals.
+    distinct scores are sorted and cut into blocks, pairs within a block are counted by a
+    running total, and pairs across blocks from the blocks' totals.
     """
     totals = [F.sum(name).alias(name) for name in ("n_true", "n_false", *means)]
 
@@ -100,14 +98,9 @@ def score_metrics(cases: DataFrame, by: Sequence[str], score: str, **means: Colu
         F.count_if(~F.col("label")).alias("n_false"),
         *(F.sum(value.cast("double")).alias(name) for name, value in means.items()),
     )
-    ranged = ties.orderBy(*by, score).withColumns(
-        {
-            "range_no": F.shiftright(F.monotonically_increasing_id(), _RANGE_BITS),
-            "wins": F.col("n_true") * 0.5 * F.col("n_false"),
-        }
-    )
+    blocks = sorted_blocks(ties, [*by, score]).withColumn("wins", F.col("n_true") * 0.5 * F.col("n_false"))
     size = F.col("n_true") + F.col("n_false")
-    return pooled(pooled(ranged, [*by, "range_no"], score), by, "range_no").select(
+    return pooled(pooled(blocks, [*by, "block"], score), by, "block").select(
         *by,
         size.alias("n_cases"),
         *((F.col(name) / size).alias(name) for name in means),

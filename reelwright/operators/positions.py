@@ -60,6 +60,15 @@ def number_sorted(df: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return ordered.withColumn(name, position).drop("_id"), offsets[-1]
 
 
+def sorted_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows that differ in ``order``, and cut them into stretches of bounded size with a rising ``block`` number.
+
+    Anything that depends on earlier rows can then be worked out within each block, and finished on
+    the blocks' summaries.
+    """
+    return df.orderBy(*order).withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
+
+
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, name: str, start: int = 1) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from ``start``. Each task keeps only that many."""
     number = F.row_number().over(Window.orderBy(*order)) + (start - 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright import presets
 from reelwright.functions.basics import one_row_each, record
-from reelwright.functions.times import minute_start
+from reelwright.operators.positions import sorted_blocks
 from reelwright.plans.answers import read_answers
 from reelwright.plans.lookups import CALL_ORDER, has_win, is_complete, latest_responses, parse_responses
 from reelwright.sources.tables import read_table
@@ -78,24 +78,26 @@ def retry_wait_audit(
 ) -> DataFrame:
     """Per task and day: retries, those made too soon after the failure, and calls repeated after a success.
 
-    One film may hold much of the log, so its calls are never sorted together. They are compared
-    within each minute first. A second pass, over one summary per minute, settles what depends on
-    earlier minutes.
+    One film may hold much of the log, so its calls never meet in one task. They are compared within
+    stretches of bounded length first. A second pass, over one summary per stretch, settles what
+    depends on earlier stretches.
     """
     calls = read_table(spark, data_dir, "completions").where(F.isnotnull("tconst"))
     calls = calls.select("tconst", "task", *CALL_ORDER, F.isnull("answer").alias("failed")).distinct()
     wait = F.make_dt_interval(secs=F.lit(wait_seconds))
     failed_at = F.when(F.col("failed"), F.col("called_at"))
 
-    in_minute = Window.partitionBy("tconst", "task", "minute").orderBy(*CALL_ORDER)
-    classified = calls.withColumn("minute", minute_start(F.col("called_at"))).withColumns(
+    film, stretch = ["tconst", "task"], ["block", "call_date"]
+    in_stretch = Window.partitionBy(*film, *stretch).orderBy(*CALL_ORDER)
+    dated = sorted_blocks(calls, [*film, *CALL_ORDER]).withColumn("call_date", F.col("called_at").cast("date"))
+    compared = dated.withColumns(
         {
-            "since_failure": F.col("called_at") - F.lag(failed_at).over(in_minute),
-            "after_success": F.max(~F.col("failed")).over(in_minute.rowsBetween(Window.unboundedPreceding, -1)),
-            "is_last": F.isnull(F.lead("call_id").over(in_minute)),
+            "since_failure": F.col("called_at") - F.lag(failed_at).over(in_stretch),
+            "after_success": F.max(~F.col("failed")).over(in_stretch.rowsBetween(Window.unboundedPreceding, -1)),
+            "is_last": F.isnull(F.lead("call_id").over(in_stretch)),
         }
     )
-    minutes = classified.groupBy("tconst", "task", "minute").agg(
+    stretches = compared.groupBy(*film, *stretch).agg(
         F.count("*").alias("n_calls"),
         F.count("since_failure").alias("n_retries"),
         F.count_if(F.col("since_failure") < wait).alias("n_too_soon"),
@@ -105,15 +107,15 @@ def retry_wait_audit(
         F.max(~F.col("failed")).alias("has_success"),
     )
 
-    in_film = Window.partitionBy("tconst", "task").orderBy("minute")
-    linked = minutes.withColumns(
+    in_film = Window.partitionBy(*film).orderBy(*stretch)
+    linked = stretches.withColumns(
         {
             "since_failure": F.col("first_call_at") - F.lag("closing_failure_at").over(in_film),
             "after_success": F.max("has_success").over(in_film.rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
     n_after_success = F.when(F.col("after_success"), F.col("n_calls")).otherwise(F.col("n_after_success"))
-    return linked.groupBy("task", F.col("minute").cast("date").alias("call_date")).agg(
+    return linked.groupBy("task", "call_date").agg(
         F.sum("n_calls").alias("n_calls"),
         (F.sum("n_retries") + F.count("since_failure")).alias("n_retries"),
         (F.sum("n_too_soon") + F.count_if(F.col("since_failure") < wait)).alias("n_too_soon"),

@@ -40,9 +40,11 @@ JOBS_WITH_LARGE_INPUT_PATHS = [
     "attach_scores",
     "clean_delivered_titles",
     "enrich_retry_rounds",
+    "ensemble_evaluation",
     "feature_table",
     "impute_and_scale_per_split",
     "person_label_rates",
+    "retry_wait_audit",
     "score_file_audit",
     "tree_features",
 ]

@@ -115,4 +115,3 @@ def test_exactly_one_half_is_false(check):
 def test_truncation_ignores_daylight_saving(check):
     skipped = datetime(2023, 3, 12, 2, 30, 59, 999)
     check(times.hour_start, {skipped: datetime(2023, 3, 12, 2)}, "timestamp_ntz")
-    check(times.minute_start, {skipped: datetime(2023, 3, 12, 2, 30)}, "timestamp_ntz")
