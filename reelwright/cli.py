@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from reelwright.jobs import JOBS, TOPICS
-from reelwright.outputs import Outputs
 from reelwright.session import build_session
+from reelwright.sources.csv_tables import write_csv
 
 # Options whose value is a Python object, given as ``package.module:name``.
 _OBJECT_OPTIONS = ("client", "learner")
@@ -19,17 +19,18 @@ _OBJECT_OPTIONS = ("client", "learner")
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
-    name, data_dir, output_dir, master = (options.pop(key) for key in ("job", "data", "output", "master"))
+    name, data_dir, master = (options.pop(key) for key in ("job", "data", "master"))
+    parquet_path, csv_path = options.pop("to_parquet"), options.pop("to_csv")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelwright").setLevel(logging.INFO)
 
-    job, spark = JOBS[name], build_session(master)
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = output_dir
-    result = job(spark, data_dir, **options)
-    if output_dir:
-        result = Outputs(spark, output_dir).write_table(f"results/{name}", result)
-    result.show()
+    result = JOBS[name](build_session(master), data_dir, **options)
+    if parquet_path:
+        result.write.parquet(parquet_path)
+    elif csv_path:
+        write_csv(result.write, csv_path)
+    else:
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,10 +40,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
         command.add_argument("--data", default=".", help="folder of the input tables (default: the current one)")
-        command.add_argument("--output", help="folder for the result and whatever else the job writes")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        destination = command.add_mutually_exclusive_group()
+        destination.add_argument("--to-parquet", metavar="DIR", help="write the result to a new folder, not the screen")
+        destination.add_argument("--to-csv", metavar="DIR", help="the same as CSV, for results without lists")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
+            if parameter.name == "output_dir":
+                command.add_argument("--output", dest="output_dir", required=True, help="the job's output folder")
+            elif parameter.kind is parameter.KEYWORD_ONLY:
                 read, hint = _option_reader(parameter)
                 flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
                 command.add_argument(flag, type=read, default=argparse.SUPPRESS, required=required, help=hint)

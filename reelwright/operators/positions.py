@@ -64,7 +64,7 @@ def sorted_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows that differ in ``order``, and cut them into stretches of bounded size with a rising ``block`` number.
 
     Anything that depends on earlier rows can then be worked out within each block, and finished on
-    the blocks' summaries.
+    the blocks' summaries. Use the result in one place only, as a second sort could cut other blocks.
     """
     return df.orderBy(*order).withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
 

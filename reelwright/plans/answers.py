@@ -82,18 +82,18 @@ def ask_model(titles: DataFrame, client: ModelClient, outputs: Outputs, pacing:
     return enriched.select(*titles.columns, *presets.PROMPTS, n_failed.alias("n_failed"))
 
 
-def resume_answers(titles: DataFrame, completions: DataFrame, outputs: Outputs, chunks: int = 2) -> DataFrame:
+def resume_answers(titles: DataFrame, completions: DataFrame, outputs: Outputs, chunks: int = 2) -> ReplyStore:
     """One run of a resumable enrichment: ask for each film and task that ``film_answers`` lacks.
 
     ``completions`` plays the service with its earliest answer. Successes are saved in ``chunks``
-    steps, and a stored answer never changes. Returns the merged store, one row per film and task.
+    steps, and a stored answer never changes.
     """
     items = film_ids(titles).withColumn("task", F.explode(array_literal(presets.PROMPTS)))
     answered = completions.dropna(subset=["tconst", "answer"]).withColumnRenamed("answer", "reply")
     earliest = checkpoint(keep_first(answered, items.columns, CALL_ORDER))
     store = ReplyStore(outputs.commits("film_answers"), items.schema)
     store.resume(items, recorded_service(earliest, items.columns), chunks)
-    return store.merged().withColumnRenamed("reply", "answer")
+    return store
 
 
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +124,14 @@ def enrich_with_client(
 def enrich_resumable(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, chunks: int = 2
 ) -> DataFrame:
-    """Collect each film's answers in saved chunks. After a stop, a rerun asks only for what isn't stored."""
+    """Collect each film's answers in saved chunks. After a stop, a rerun asks only for what isn't stored.
+
+    A run that gets to its end merges the chunks of ``film_answers`` into the table ``merged_answers``.
+    """
+    outputs = Outputs(spark, output_dir)
     titles, completions = (read_table(spark, data_dir, name) for name in ("titles", "completions"))
-    return resume_answers(titles, completions, Outputs(spark, output_dir), chunks)
+    store = resume_answers(titles, completions, outputs, chunks)
+    return outputs.write_table("merged_answers", store.merged().withColumnRenamed("reply", "answer"))
 
 
 def missing_plots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Learning the label from the plot alone. A title without a plot counts as having an empty one."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright import presets
+from reelwright.concurrency import side_by_side
 from reelwright.functions.basics import one_row_each, record
 from reelwright.functions.scores import decision, label_text, log_loss, logit_margin, margin_probability
 from reelwright.models.bags import Schedule
@@ -121,8 +123,8 @@ def text_model_submission(
     scored = rows.withColumn("p", reloaded.heads.score(spark, F.col("tokens"))[0])
     scored = with_line_numbers(scored).select("row_id", *POSITION, "label", "p")
     predictions = outputs.write_table("predictions", scored.withColumn("prediction", label_text(decision(F.col("p")))))
-    write_title_files(outputs, "scores", predictions, "p")
-    write_title_files(outputs, "labels", predictions, "prediction")
+    files = {"scores": "p", "labels": "prediction"}
+    side_by_side(spark, (partial(write_title_files, outputs, name, predictions, text) for name, text in files.items()))
     return predictions
 
 

@@ -2,6 +2,7 @@ import pytest
 
 from reelwright.cli import main
 from reelwright.jobs import JOBS
+from reelwright.sources.csv_tables import read_csv
 
 
 @pytest.fixture(autouse=True)
@@ -9,16 +10,18 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr("reelwright.cli.build_session", lambda master: spark)
 
 
-def test_a_job_runs_with_options_and_stores_its_result(awkward_dir, outputs, capsys):
-    main(["preview_rows", "--data", awkward_dir, "--output", outputs.folder.path, "--start", "3", "--stop", "5"])
-    assert sorted(row.pos for row in outputs.read_table("results/preview_rows").collect()) == [3, 4]
-    assert "primary_title" in capsys.readouterr().out
+def test_a_job_takes_options_and_writes_its_result_where_asked(spark, awkward_dir, tmp_path):
+    page = ["preview_rows", "--data", awkward_dir, "--start", "3", "--stop", "5"]
+    main([*page, "--to-parquet", str(tmp_path / "parquet")])
+    main([*page, "--to-csv", str(tmp_path / "csv")])
+    for written in (spark.read.parquet(str(tmp_path / "parquet")), read_csv(spark, str(tmp_path / "csv"))):
+        assert sorted(row.pos for row in written.collect()) == [3, 4]
 
 
-def test_structured_options_are_given_as_json(awkward_dir, outputs):
+def test_structured_options_are_given_as_json(awkward_dir, outputs, capsys):
     options = ["--weights", '{"tree": 1.0}', "--cadence", '{"files_per_batch": 1}']
     main(["stream_score_blend", "--data", awkward_dir, "--output", outputs.folder.path, *options])
-    assert outputs.read_table("results/stream_score_blend").count() > 0
+    assert "True" in capsys.readouterr().out
     assert (outputs.folder / "blended_scores_progress/commits/1").exists()
 
 
