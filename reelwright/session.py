@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from adaptive joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Joins skip both sorts when every partition of one side has measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
