@@ -42,6 +42,9 @@ def attach(
     Hot keys are looked for in a sample of ``rows``, or of ``keys_like`` if that table has the same
     keys and is cheaper to compute. The sample affects only the balance, never the result.
     """
+    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(row_types[key] != lookup_types[key] for key in on):
+        raise TypeError(f"The keys {list(on)} must have the same types on both sides, or their hashes would differ")
     salts = hot_key_salts(rows if keys_like is None else keys_like, on)
     if not salts:
         return rows.join(lookup, list(on), how)

@@ -72,7 +72,7 @@ def catalog_from_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         for place, field in enumerate(StructType.fromDDL(schema))
     }
     catalog = records.withColumns({"entry_no": F.struct("file_name", "record_no"), **values})
-    return catalog.select("entry_no", "release_year", "title", "genre")
+    return catalog.select("entry_no", F.col("release_year").try_cast("int"), "title", "genre")
 
 
 def prepare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

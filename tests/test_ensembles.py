@@ -58,7 +58,7 @@ def test_main_job_runs_from_csv_files_with_a_live_client(spark, tmp_path, output
         outputs.folder.path,
         titles_dir=str(tmp_path),
         catalog_csv=str(tmp_path / "catalog.csv"),
-        catalog_schema="release_year int, title string, genre string",
+        catalog_schema="release_year bigint, title string, genre string",
         client=lambda prompt, **settings: "A bright tale" if "Sün" in prompt else "A dull tale",
         learner=boosted_trees(maxIter=2),
     )

@@ -38,7 +38,12 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(skewed, lookup, shuffled_jo
     assert max(size for _, size in sizes) < N_ROWS / 4
 
 
-def test_only_hot_keys_are_copied(spark, skewed):
+def test_keys_of_different_types_are_refused(skewed, lookup):
+    with pytest.raises(TypeError):
+        attach(skewed, lookup.withColumn("key", F.col("key").cast("int")), ["key"])
+
+
+def test_only_hot_keys_are_copied(skewed):
     salts = hot_key_salts(skewed, ["key"])
     assert len(salts) == 2
     assert hot_key_salts(skewed, ["row_id"]) == {}

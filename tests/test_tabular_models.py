@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from reelwright.models.linear import RIDGE_PENALTY, score_embeddings
-from reelwright.models.tabular import boosted_trees
+from reelwright.models.tabular import boosted_trees, leaderboard, standard_families
+from reelwright.operators.assembling import InputVector
 from reelwright.plans import tabular_models
 from reelwright.plans.features_sql import TREE_FEATURES
 from reelwright.plans.titles import random_split
@@ -93,6 +94,19 @@ def test_leaderboard_ranks_six_families(spark, sample_dir):
     assert all(0.6 < row[name] < 1 for row in board for name in ("accuracy", "balanced_accuracy", "f1", "roc_auc"))
 
 
+def test_leaderboard_metrics_worked_by_hand(spark):
+    def vectors(pairs):
+        return InputVector(inputCols=["x"]).transform(spark.createDataFrame(pairs, "x int, label boolean"))
+
+    train = vectors([(0, False), (1, True)] * 30)
+    holdout = vectors([(1, True)] * 3 + [(0, True), (0, False), (1, False)])
+    families = {name: standard_families()[name] for name in ("linear_svm", "decision_tree")}
+    board = leaderboard(train, holdout, families).orderBy("rank_no").collect()
+    assert [row.family for row in board] == ["decision_tree", "linear_svm"]
+    for row in board:
+        assert (row.accuracy, row.balanced_accuracy, row.f1, row.roc_auc) == pytest.approx((4 / 6, 0.625, 4 / 6, 0.625))
+
+
 def test_leaderboard_copes_with_extreme_values(spark, awkward_dir):
     assert all(0 <= row.roc_auc <= 1 for row in tabular_models.model_leaderboard(spark, awkward_dir).collect())
 
