@@ -84,5 +84,6 @@ def render_template(template: str, null_text: str = "None", **values: Column) ->
 
 
 def matches_glob(name: Column, pattern: str) -> Column:
-    """Whether the whole name matches a case-sensitive pattern in which ``*`` stands for any text."""
-    return name.like(re.sub(r"([%_\\])", r"\\\1", pattern).replace("*", "%"))
+    """Whether the whole name matches a case-sensitive file pattern: ``*`` is any text, and ``{a,b}`` either one."""
+    wildcards = {"*": ".*", "{": "(?:", ",": "|", "}": ")"}
+    return name.rlike(r"(?s)\A" + "".join(wildcards.get(char) or re.escape(char) for char in pattern) + r"\z")

@@ -7,6 +7,7 @@ from reelwright.plans import (
     credits,
     ensembles,
     features,
+    importing,
     ingest,
     logits,
     lookups,
@@ -28,6 +29,7 @@ TOPICS = {
         tabular_models.score_with_saved_model,
     ],
     "Loading files": [
+        importing.import_delivered_files,
         ingest.load_train_shards,
         ingest.shard_shapes,
         ingest.shard_column_types,

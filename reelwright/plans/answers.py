@@ -18,7 +18,7 @@ from reelwright.operators.services import Pacing, ReplyStore, client_service, re
 from reelwright.outputs import Outputs
 from reelwright.plans.lookups import CALL_ORDER, film_ids
 from reelwright.plans.titles import typed_numbers
-from reelwright.sources.tables import read_table
+from reelwright.sources.tables import append_calls, read_table
 from reelwright.storage import checkpoint
 
 ModelClient = Callable[..., str | None]
@@ -59,7 +59,7 @@ def with_prompts(titles: DataFrame) -> DataFrame:
 
 
 def ask_model(titles: DataFrame, client: ModelClient, outputs: Outputs, pacing: Pacing = Pacing()) -> DataFrame:
-    """Add ``plot``, ``awards`` and ``n_failed`` to raw titles by sending each distinct prompt once.
+    """Add ``plot`` and ``awards``, their raw replies and ``n_failed`` to raw titles, sending each prompt once.
 
     Replies and errors are kept in ``model_replies``. Reading the result makes no calls, and a rerun
     asks only for what has no reply yet.
@@ -74,12 +74,12 @@ def ask_model(titles: DataFrame, client: ModelClient, outputs: Outputs, pacing:
 
     enriched = prompted
     for task in presets.PROMPTS:
-        prompt, (_, read) = f"{task}_prompt", _ANSWER_COLUMNS[task]
-        replies = store.replies().where(F.col("task") == task)
-        answers = replies.select(F.col("prompt").alias(prompt), read(F.col("reply")).alias(task))
-        enriched = attach(enriched, answers, [prompt], keys_like=prompted)
-    n_failed = sum(F.isnull(task).cast("int") for task in presets.PROMPTS)
-    return enriched.select(*titles.columns, *presets.PROMPTS, n_failed.alias("n_failed"))
+        prompt, reply = f"{task}_prompt", f"{task}_reply"
+        replies = store.replies().where(F.col("task") == task).select("prompt", "reply").toDF(prompt, reply)
+        _, read = _ANSWER_COLUMNS[task]
+        enriched = attach(enriched, replies, [prompt], keys_like=prompted).drop(prompt)
+        enriched = enriched.withColumn(task, read(F.col(reply)))
+    return enriched.withColumn("n_failed", sum(F.isnull(task).cast("int") for task in presets.PROMPTS))
 
 
 def resume_answers(titles: DataFrame, completions: DataFrame, outputs: Outputs, chunks: int = 2) -> ReplyStore:
@@ -113,11 +113,23 @@ def enrich_plots_awards(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def enrich_with_client(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, client: ModelClient, pacing: Pacing = Pacing()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    client: ModelClient,
+    pacing: Pacing = Pacing(),
+    log_dir: str | None = None,
 ) -> DataFrame:
-    """Ask a live language model for every title's plot and awards, under a rate limit."""
+    """Ask a live language model for every title's plot and awards, under a rate limit.
+
+    With ``log_dir``, the replies are also added to ``completions`` in that data folder, where the other jobs find them.
+    """
     titles = read_table(spark, data_dir, "titles")
     enriched = ask_model(titles, client, Outputs(spark, output_dir), pacing)
+    if log_dir:
+        answers = one_row_each(record(task=task, answer=F.col(f"{task}_reply")) for task in presets.PROMPTS)
+        append_calls(enriched.select("tconst", answers), log_dir, "completions")
     return enriched.select("row_id", "plot", "awards", "n_failed")
 
 

@@ -13,7 +13,7 @@ from reelwright.operators.grouping import ordered_lists, stack_named
 from reelwright.operators.joins import attach
 from reelwright.operators.profiling import key_counts
 from reelwright.outputs import Outputs
-from reelwright.plans.ingest import json_columns_scan, json_records_scan, read_delivered_rows
+from reelwright.plans.ingest import read_delivered_credits, read_delivered_rows
 from reelwright.plans.titles import with_typed_numbers
 from reelwright.sources.tables import read_table
 from reelwright.storage import checkpoint
@@ -71,14 +71,7 @@ def clean_delivered_titles(
     outputs = Outputs(spark, output_dir)
     delivered = read_delivered_rows(spark, data_dir, landing_dir)
     titles = checkpoint(delivered.select(F.struct("file_name", "record_no").alias("row_id"), "tconst", *_tidy_names()))
-    writers = json_records_scan(spark, data_dir, outputs.folder.path, landing_dir=landing_dir)
-    directors = json_columns_scan(spark, data_dir, outputs.folder.path, landing_dir=landing_dir)
-    credits = {
-        "writer": writers.selectExpr("struct(file_name, entry_no) AS entry_no", "tconst", "writer AS person_id"),
-        "director": directors.selectExpr(
-            "struct(file_name, length(row_key), row_key) AS entry_no", "tconst", "director AS person_id"
-        ),
-    }
+    credits = read_delivered_credits(spark, data_dir, outputs, landing_dir)
     return attach_credit_lists(titles, credits, outputs).select("row_id.*", "*").drop("row_id")
 
 

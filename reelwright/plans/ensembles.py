@@ -48,7 +48,7 @@ def classify_end_to_end(
     prediction, and writes the keyed ``predictions`` and the ``labels`` files.
     """
     outputs = Outputs(spark, output_dir)
-    titles = titles_from_files(spark, titles_dir) if titles_dir else read_table(spark, data_dir, "titles")
+    titles = titles_from_files(spark, data_dir, titles_dir) if titles_dir else read_table(spark, data_dir, "titles")
     if catalog_csv:
         catalog = catalog_from_csv(spark, catalog_csv, catalog_schema)
     else:

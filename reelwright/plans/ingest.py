@@ -20,6 +20,7 @@ from reelwright.sources.tables import read_table
 from reelwright.storage import checkpoint
 
 TRAIN_SHARDS = "train-*.csv"
+TITLE_FILES = "{train,validation,test}{-,_}*.csv"
 
 # A record starts with a leftover row index, followed by these. Only train files have the label.
 TEXT_FIELDS = ("tconst", "primary_title", "original_title", "start_year", "end_year", "runtime_minutes")
@@ -55,25 +56,39 @@ def title_rows(records: DataFrame) -> DataFrame:
     return parse_title_records(records).where("record_no > 0").drop("fields")
 
 
-def titles_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the title table from a folder of ``train*.csv``, ``validation*.csv`` and ``test*.csv`` files.
+def titles_from_files(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    """Build the title table from CSV files named after their split, such as ``train-1.csv`` or ``test_new.csv``.
 
     A rejected record stays as a row of nulls, so that files of predictions keep one line per record.
     """
-    rows = title_rows(read_records(spark, folder, "{train,validation,test}{[-_]*,}.csv"))
+    rows = title_rows(_read_records(spark, data_dir, landing_dir, TITLE_FILES))
     values = (F.when(F.col("status") == "accepted", F.col(name)).alias(name) for name in TITLE_FIELDS)
-    kept = rows.select("file_name", "record_no", "split_name", *values)
+    kept = checkpoint(rows.select("file_name", "record_no", "split_name", *values))
     numbered, _ = number_sorted(kept, ["file_name", "record_no"], "row_id")
     return numbered.select("row_id", "file_name", "split_name", *TITLE_FIELDS)
 
 
 def read_delivered_rows(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
     """The accepted train records, with the columns that say when and where each was delivered."""
-    accepted = title_rows(_train_records(spark, data_dir, landing_dir)).where("status = 'accepted'")
+    accepted = title_rows(_read_records(spark, data_dir, landing_dir)).where("status = 'accepted'")
     versioned = accepted.withColumns({"is_delivered": F.lit(True), "delivery_name": F.col("file_name")})
     return versioned.select(*TITLE_FIELDS, "file_name", *_VERSION)
 
 
+def read_delivered_credits(
+    spark: SparkSession, data_dir: str, outputs: Outputs, landing_dir: str | None
+) -> dict[str, DataFrame]:
+    """Each role's credits as ``tconst``, ``person_id`` and an ``entry_no`` that sorts by file and place in it."""
+    writers = json_records_scan(spark, data_dir, outputs.folder.path, landing_dir=landing_dir)
+    directors = json_columns_scan(spark, data_dir, outputs.folder.path, landing_dir=landing_dir)
+    return {
+        "writer": writers.selectExpr("struct(file_name, entry_no) AS entry_no", "tconst", "writer AS person_id"),
+        "director": directors.selectExpr(
+            "struct(file_name, length(row_key), row_key) AS entry_no", "tconst", "director AS person_id"
+        ),
+    }
+
+
 def load_train_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
 ) -> DataFrame:
@@ -83,7 +98,7 @@ def load_train_shards(
     and ``shard_counts``, the row counts per shard and in total. Returns the accepted rows.
     """
     outputs = Outputs(spark, output_dir)
-    parsed = parse_title_records(_train_records(spark, data_dir, landing_dir))
+    parsed = parse_title_records(_read_records(spark, data_dir, landing_dir))
     stored = outputs.write_table("train_records", _with_width(parsed).drop("fields"), per="status")
     outputs.write_table("shard_counts", _shapes(stored))
     return stored.where("status = 'accepted'").select("file_name", *TITLE_FIELDS)
@@ -91,7 +106,7 @@ def load_train_shards(
 
 def shard_shapes(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Count each training shard's rows, rejected records and columns, with a total row named ``ALL``."""
-    return _shapes(_with_width(parse_title_records(_train_records(spark, data_dir, landing_dir))))
+    return _shapes(_with_width(parse_title_records(_read_records(spark, data_dir, landing_dir))))
 
 
 def shard_column_types(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
@@ -99,7 +114,7 @@ def shard_column_types(spark: SparkSession, data_dir: str, *, landing_dir: str |
 
     Where they differ, reading the shards one by one with inferred schemas would give clashing tables.
     """
-    accepted = parse_title_records(_train_records(spark, data_dir, landing_dir)).where("status = 'accepted'")
+    accepted = parse_title_records(_read_records(spark, data_dir, landing_dir)).where("status = 'accepted'")
     fields = accepted.select("file_name", F.posexplode("fields").alias("column_no", "field"))
     per_shard = checkpoint(
         fields.groupBy("file_name", "column_no").agg(
@@ -168,7 +183,7 @@ def json_records_scan(
 
     Writes ``writer_credits``, where files that could not be read are listed in a folder of their own.
     """
-    rows = json_record_rows(_delivered(spark, data_dir, landing_dir, "writing-*.json"), ["movie", "writer"])
+    rows = json_record_rows(_read_files(spark, data_dir, landing_dir, "writing-*.json"), ["movie", "writer"])
     return _store_credits(Outputs(spark, output_dir), "writer_credits", rows)
 
 
@@ -179,20 +194,22 @@ def json_columns_scan(
 
     Writes ``director_credits``, where files that could not be read are listed in a folder of their own.
     """
-    rows = json_column_rows(_delivered(spark, data_dir, landing_dir, "directing-*.json"), "movie", "director")
+    rows = json_column_rows(_read_files(spark, data_dir, landing_dir, "directing-*.json"), "movie", "director")
     return _store_credits(Outputs(spark, output_dir), "director_credits", rows)
 
 
-def _delivered(spark: SparkSession, data_dir: str, landing_dir: str | None, pattern: str) -> DataFrame:
+def _read_files(spark: SparkSession, data_dir: str, landing_dir: str | None, pattern: str) -> DataFrame:
     if landing_dir:
         return read_folder(spark, landing_dir, pattern)
     return read_table(spark, data_dir, "delivered_files").where(matches_glob(F.col("file_name"), pattern))
 
 
-def _train_records(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+def _read_records(
+    spark: SparkSession, data_dir: str, landing_dir: str | None, pattern: str = TRAIN_SHARDS
+) -> DataFrame:
     if landing_dir:
-        return read_records(spark, landing_dir, TRAIN_SHARDS)
-    return split_records(_delivered(spark, data_dir, None, TRAIN_SHARDS))
+        return read_records(spark, landing_dir, pattern)
+    return split_records(_read_files(spark, data_dir, None, pattern))
 
 
 def _with_width(parsed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from reelwright.operators.grouping import keep_first, keep_last
 from reelwright.operators.joins import attach
 from reelwright.operators.services import Pacing, ReplyStore, Service, client_service, recorded_service
 from reelwright.outputs import Outputs
-from reelwright.sources.tables import read_table
+from reelwright.sources.tables import append_calls, read_table
 from reelwright.storage import checkpoint
 
 LookupClient = Callable[[str], str | None]
@@ -68,11 +68,13 @@ def enrich_lookup(
     *,
     client: LookupClient | None = None,
     pacing: Pacing = Pacing(),
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Add twelve looked-up attributes to every title. A failed lookup keeps its row, with nulls.
 
     Each distinct id is looked up once. A ``client``'s responses are kept in ``lookup_replies``, so a
-    rerun asks only for the ids that failed. Writes ``titles_with_lookup``, one folder per split.
+    rerun asks only for the ids that failed. With ``log_dir`` they are also added to ``lookup_calls``
+    in that data folder, where the other jobs find them. Writes ``titles_with_lookup``, one folder per split.
     """
     outputs = Outputs(spark, output_dir)
     titles = read_table(spark, data_dir, "titles")
@@ -81,6 +83,8 @@ def enrich_lookup(
         store = ReplyStore(outputs.commits("lookup_replies"), ids.schema)
         store.resume(ids, _live_lookups(client, pacing), pacing.chunks)
         responses = parse_responses(store.replies(), "reply")
+        if log_dir:
+            append_calls(store.replies().selectExpr("tconst", "reply AS body"), log_dir, "lookup_calls")
     else:
         responses = latest_responses(read_table(spark, data_dir, "lookup_calls"))
     found = responses.select("tconst", F.lit(False).alias("failed"), *ATTRIBUTES)

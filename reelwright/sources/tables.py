@@ -4,9 +4,11 @@ A data folder holds each table as ``<name>.parquet`` or ``<name>.csv``, either a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwright.sources.csv_tables import read_csv
-from reelwright.storage import Location
+from reelwright.storage import Location, checkpoint
 
 SCHEMAS = {
     "titles": (
@@ -34,6 +36,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(parquet.path)
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a new input table under its declared schema. Columns that ``rows`` lack are null."""
+    _in_schema(rows, name).write.parquet(f"{data_dir}/{name}.parquet")
+
+
+def append_calls(calls: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to a call log, with new ids and the current time. The log is created if need be."""
+    spark, path = calls.sparkSession, f"{data_dir}/{name}.parquet"
+    last_id = 0
+    if Location(spark, path).exists():
+        last_id = read_table(spark, data_dir, name).agg(F.max("call_id")).first()[0] or 0
+    stamps = {"call_id": F.monotonically_increasing_id() + last_id + 1, "called_at": F.localtimestamp()}
+    # The checkpoint fixes the order of the rows, so that a retried task hands out the same ids.
+    _in_schema(checkpoint(calls).withColumns(stamps), name).write.parquet(path, mode="append")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream that picks up every Parquet file added to it."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(files_per_batch))
@@ -47,3 +65,7 @@ def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return options
+
+
+def _in_schema(rows: DataFrame, name: str) -> DataFrame:
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.services import Pacing, ReplyStore, client_service, recorded_service
 from reelwright.outputs import Outputs
-from reelwright.plans.answers import enrich_resumable, enrich_with_client
-from reelwright.plans.lookups import enrich_lookup, enrich_retry_rounds
+from reelwright.plans.answers import enrich_plots_awards, enrich_resumable, enrich_with_client
+from reelwright.plans.lookups import award_keyword_flag, enrich_lookup, enrich_retry_rounds
 from tests.awkward_tables import lookup_body
-from tests.support import add_file, by_key, call, title, write_tables
+from tests.support import add_file, by_key, call, table_rows, title, write_tables
 
 
 @pytest.fixture
@@ -121,6 +121,18 @@ def test_a_lookup_client_replaces_the_log(spark, tmp_path, calls):
     assert logged(calls) == ["tt1", "tt2", "tt3"]
 
 
+def test_live_replies_can_feed_the_call_logs(spark, tmp_path):
+    data_dir, body = str(tmp_path), lookup_body(Awards="2 wins")
+    add_file(data_dir, "titles", [title(1, tconst="tt1")])
+    enrich_lookup(spark, data_dir, client=lambda film: body, log_dir=data_dir)
+    assert award_keyword_flag(spark, data_dir).collect() == [(1, "2 wins", 1)]
+
+    enrich_with_client(spark, data_dir, client=lambda prompt, **settings: "No", log_dir=data_dir)
+    enrich_with_client(spark, data_dir, client=lambda prompt, **settings: "Yes\n", log_dir=data_dir)
+    assert enrich_plots_awards(spark, data_dir).collect() == [(1, "tt1", "Yes ", 1)]
+    assert len({row["call_id"] for row in table_rows(data_dir, "completions")}) == 4
+
+
 def test_retries_end_when_a_pass_brings_nothing(spark, tmp_path, calls):
     complete = lookup_body()
 

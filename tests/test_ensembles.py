@@ -46,7 +46,7 @@ def test_main_job_runs_from_csv_files_with_a_live_client(spark, tmp_path, output
     header = ",tconst,primaryTitle,originalTitle,startYear,endYear,runtimeMinutes,numVotes"
     files = {
         "train-1.csv": [f"{header},label", *(f"{record(number)},{number % 2 == 1}" for number in range(100))],
-        "test_hidden.csv": [header, record(101), "cut,short", record(104), record(103)],
+        "test_new.csv": [header, record(101), "cut,short", record(104), record(103)],
         "testimonials.csv": [header, record(1)],
         "catalog.csv": ["Year,Name,Kind", *(f'1999,"SUN, PART {number}",Comedy' for number in range(1, 105, 2))],
     }
@@ -62,7 +62,7 @@ def test_main_job_runs_from_csv_files_with_a_live_client(spark, tmp_path, output
         client=lambda prompt, **settings: "A bright tale" if "Sün" in prompt else "A dull tale",
         learner=boosted_trees(maxIter=2),
     )
-    assert file_lines(outputs.current("labels")) == {"test_hidden.csv": ["True", "False", "False", "True"]}
+    assert file_lines(outputs.current("labels")) == {"test_new.csv": ["True", "False", "False", "True"]}
 
 
 def test_stacking_predicts_well_with_the_most_correlated_genres(spark, exam_dir, held_out, outputs):

@@ -91,6 +91,7 @@ def test_words_of_any_script(check):
 def test_glob_matches_whole_names_literally(check):
     cases = {"a_1.csv": True, "a_\n.csv": True, "ab1.csv": False, "a_1.csv.bak": False, "A_1.csv": False}
     check(lambda name: text.matches_glob(name, "a_*.csv"), cases)
+    check(lambda name: text.matches_glob(name, "{a,b}-*"), {"a-1": True, "b-": True, "ab-1": False})
 
 
 def test_strict_json_takes_only_whole_documents(check):
