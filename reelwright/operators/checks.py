@@ -1,6 +1,6 @@
-"""Checks that stop a job before it publishes a wrong table."""
+"""Checks that stop a job before it publishes a wrong table, or collects a large one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from reelwright.operators.profiling import key_counts
 
@@ -17,3 +17,11 @@ def require_equal(what: str, expected: object, found: object) -> None:
 def require_unique(df: DataFrame, key: str) -> None:
     counts = key_counts(df, key).first()
     require_equal(f"Distinct values of {key}", counts.n_rows, counts.n_distinct)
+
+
+def collect_few(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that ought to be short. Fails instead of collecting more than ``limit``."""
+    rows = df.take(limit + 1)
+    if len(rows) > limit:
+        raise DataCheckError(f"Expected at most {limit} {what}, found more")
+    return rows

@@ -10,9 +10,10 @@ from reelwright.functions.basics import array_literal
 from reelwright.functions.numbers import probability
 from reelwright.functions.scores import label_text, logit_margin, margin_log_loss, margin_probability
 from reelwright.operators import metrics
+from reelwright.operators.checks import collect_few
 from reelwright.operators.joins import attach_summary
 from reelwright.outputs import Outputs
-from reelwright.plans.score_files import POSITION, SCORE_FILE
+from reelwright.plans.score_files import MAX_MODELS, POSITION, SCORE_FILE
 from reelwright.plans.titles import is_train, with_line_numbers
 from reelwright.sources.line_files import read_lines, write_lines
 from reelwright.sources.tables import read_table
@@ -82,8 +83,8 @@ def _final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     files = titles.groupBy("file_name").agg(F.max(~is_train()).alias("has_hidden"))
     lines = attach_summary(with_line_numbers(titles), files, ["file_name"]).where("has_hidden")
 
-    # One entry per encoder.
-    last_epochs = dict(read_table(spark, data_dir, "epoch_logits").groupBy("model_name").max("epoch_no").collect())
+    by_encoder = read_table(spark, data_dir, "epoch_logits").groupBy("model_name")
+    last_epochs = dict(collect_few(by_encoder.max("epoch_no"), MAX_MODELS, "encoders"))
     last_epoch_of = F.map_from_arrays(array_literal(last_epochs), array_literal(last_epochs.values(), "int"))
     margins = _read_margins(spark, data_dir).where(F.col("epoch_no") == F.try_element_at(last_epoch_of, "model_name"))
     slots = lines.select("row_id", "split_name", *POSITION, F.explode(array_literal(last_epochs)).alias("model_name"))

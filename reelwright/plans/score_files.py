@@ -16,6 +16,7 @@ from reelwright.functions.numbers import probability
 from reelwright.functions.scores import decision, label_text, log_loss
 from reelwright.operators import metrics
 from reelwright.operators.blending import blend, count_scores, gather_scores, member_scores
+from reelwright.operators.checks import collect_few
 from reelwright.operators.correlation import pairwise_correlations
 from reelwright.operators.joins import attach_summary
 from reelwright.outputs import Outputs
@@ -26,6 +27,9 @@ from reelwright.sources.tables import read_table
 POSITION = ["file_name", "line_no"]
 SCORE_FILE = ["model_name", "file_name"]
 
+# Jobs that give a row per pair of models, or per model and title, take more names than this for a damaged table.
+MAX_MODELS = 1000
+
 
 def parse_scores(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by ``p``, which is null unless the line is a probability."""
@@ -140,7 +144,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, *, scores_dir: str | Non
 def model_agreement(spark: SparkSession, data_dir: str, *, scores_dir: str | None = None) -> DataFrame:
     """How alike each two models score the same titles. Members that agree too well add little to a blend."""
     scores = _read_scores(spark, data_dir, scores_dir)
-    models = sorted(row.model_name for row in scores.select("model_name").distinct().collect())
+    models = sorted(name for (name,) in collect_few(scores.select("model_name").distinct(), MAX_MODELS, "models"))
     pairs = pairwise_correlations(
         gather_scores(scores, POSITION, models),
         member_scores(models),

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelwright.operators.checks import DataCheckError, require_unique
+from reelwright.operators.checks import DataCheckError, collect_few, require_unique
 from reelwright.outputs import Outputs
 from reelwright.storage import checkpoint, shared_folder
 
@@ -40,6 +40,12 @@ def test_a_table_that_fails_its_check_is_not_published(spark, tmp_path):
         outputs.read_table("ids")
 
 
+def test_collecting_fails_rather_than_cutting_rows_off(spark):
+    assert len(collect_few(spark.range(3), 3, "ids")) == 3
+    with pytest.raises(DataCheckError):
+        collect_few(spark.range(4), 3, "ids")
+
+
 def test_any_value_can_name_a_subfolder(spark, tmp_path):
     values = [("",), ("007",), ("a/b=c",), ("tést 1+%",), (None,)]
     stored = Outputs(spark, tmp_path).write_table("rows", spark.createDataFrame(values, "split string"), per="split")
