@@ -1,7 +1,7 @@
 """Small building blocks for other expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def array_literal(values: Iterable, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def map_literal(entries: Mapping, key_type: str, value_type: str) -> Column:
+    """A constant map with its entries in the given order."""
+    return F.map_from_arrays(array_literal(entries, key_type), array_literal(entries.values(), value_type))
+
+
 def evaluated_once(value: Column) -> Column:
     """Select ``value`` so that later filters use its result instead of computing it again.
 

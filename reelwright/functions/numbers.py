@@ -1,4 +1,4 @@
-"""Numbers and booleans out of dirty text. Junk gives null, never an error."""
+"""Numbers and booleans out of dirty text, and arithmetic on them. Junk gives null, never an error."""
 
 import math
 
@@ -50,6 +50,12 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def total(value: Column | str, where: Column | None = None) -> Column:
+    """The sum of a column over a group, or over its rows ``where`` a condition holds. 0 if there are none."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
 def in_range_flag(value: Column, low: int, high: int) -> Column:
     """1 if ``value`` lies from ``low`` to ``high``, both included, else 0, also for null."""
     return F.when(value.between(low, high), 1).otherwise(0)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.basics import array_literal
+from reelwright.functions.basics import array_literal, map_literal
 from reelwright.functions.numbers import is_finite
 from reelwright.functions.scores import margin_probability
 from reelwright.models.passes import as_matrix, average_over_tasks
@@ -62,7 +62,7 @@ def odds_ratios(examples: DataFrame, inputs: Sequence[str], label: str) -> DataF
     ]
     fitted = fit_ridge_logistic(examples, F.array(*standardised), len(inputs), label)
     weights = dict(zip([*inputs, "intercept"], fitted or []))
-    terms = F.explode(F.map_from_arrays(array_literal(weights), array_literal(weights.values(), "double")))
+    terms = F.explode(map_literal(weights, "string", "double"))
     listed = examples.sparkSession.range(1, numPartitions=1).select(terms.alias("term", "weight"))
     return listed.select("term", F.exp("weight").alias("odds_ratio"))
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.basics import array_literal
+from reelwright.functions.basics import map_literal
 from reelwright.functions.hashing import seeded_bucket
 from reelwright.storage import checkpoint
 
@@ -48,7 +48,7 @@ def attach(
     salts = hot_key_salts(rows if keys_like is None else keys_like, on)
     if not salts:
         return rows.join(lookup, list(on), how)
-    salts_by_hash = F.map_from_arrays(array_literal(salts, "bigint"), array_literal(salts.values(), "int"))
+    salts_by_hash = map_literal(salts, "bigint", "int")
     n_salts = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*on)), F.lit(1))
     salted = rows.withColumn("_salt", seeded_bucket(spread_by, 0, n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.basics import record
-from reelwright.functions.numbers import ratio_or_zero
+from reelwright.functions.numbers import ratio_or_zero, total
 from reelwright.operators.positions import sorted_blocks
 
 # Cell names by actual and predicted class.
@@ -53,12 +53,12 @@ def class_scores() -> dict[str, dict[str, Column]]:
             "f1_score": ratio_or_zero(2 * hits, support + predictions),
             "support": support,
         }
-    zero, one, total = rows["0"], rows["1"], n_cases()
+    zero, one, n_all = rows["0"], rows["1"], n_cases()
     macro = {name: (zero[name] + one[name]) / 2 for name in _CLASS_SCORES}
     weighted = {
-        name: ratio_or_zero(zero[name] * zero["support"] + one[name] * one["support"], total) for name in _CLASS_SCORES
+        name: ratio_or_zero(zero[name] * zero["support"] + one[name] * one["support"], n_all) for name in _CLASS_SCORES
     }
-    return {**rows, "macro": {**macro, "support": total}, "weighted": {**weighted, "support": total}}
+    return {**rows, "macro": {**macro, "support": n_all}, "weighted": {**weighted, "support": n_all}}
 
 
 def report_rows() -> Column:
@@ -118,8 +118,5 @@ def threshold_counts(cases: DataFrame, by: Sequence[str], p: Column) -> DataFram
     counts = cases.groupBy(*by, "label", highest_passed.alias("highest_passed")).count()
     swept = counts.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
     actual, predicted = F.col("label").cast("int"), F.expr("int(highest_passed >= threshold_pct)")
-    cells = [
-        F.sum(F.when((actual == a) & (predicted == b), F.col("count")).otherwise(0)).alias(name)
-        for (a, b), name in CELLS.items()
-    ]
+    cells = [total("count", (actual == a) & (predicted == b)).alias(name) for (a, b), name in CELLS.items()]
     return swept.groupBy(*by, "threshold_pct").agg(*cells)

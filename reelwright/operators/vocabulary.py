@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reelwright.functions.basics import array_literal, record
+from reelwright.functions.basics import array_literal, map_literal, record
 from reelwright.functions.tags import indicator_names, without_tags
 from reelwright.operators.joins import attach
 from reelwright.operators.positions import number_sorted
@@ -79,9 +79,12 @@ class TagVocabularyModel(_VocabularyParams, Model):
     inline_tags: list[str] | None
 
     def with_table(self, table: DataFrame) -> "TagVocabularyModel":
-        is_short = self.getOrDefault("size") <= MAX_INLINE_TAGS
-        self.table = table
-        self.inline_tags = sorted(row.tag for row in table.select("tag").collect()) if is_short else None
+        """Give the model its vocabulary, after fitting or loading."""
+        self.table, self.inline_tags = table, None
+        if self.getOrDefault("size") <= MAX_INLINE_TAGS:
+            # Spark searches a map from its start, so frequent tags go first.
+            self._indices = {row.tag: row.tag_index for row in sorted(table.collect(), key=lambda row: -row.n_rows)}
+            self.inline_tags = sorted(self._indices)
         return self
 
     def indicators(self, prefix: str) -> dict[str, Column]:
@@ -90,16 +93,18 @@ class TagVocabularyModel(_VocabularyParams, Model):
             return tag_indicators(F.col("known_tags"), self.inline_tags, prefix)
         ones = F.array_repeat(F.lit(1.0), F.size("hot_indices"))
         sparse = record(type=0, size=self.getOrDefault("size"), indices=F.col("hot_indices"), values=ones)
+        # A struct can't be cast to a vector, but JSON can be parsed as one, which keeps this in the JVM.
         return {f"{prefix}_indicators": F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self._encode_by_join(dataset) if self.inline_tags is None else self._encode_inline(dataset)
 
     def _encode_inline(self, dataset: DataFrame) -> DataFrame:
-        vocabulary = array_literal(self.inline_tags)
-        indices = F.transform(self.getInputCol(), lambda tag: F.array_position(vocabulary, tag).cast("int") - 1)
-        encoded = dataset.withColumn("hot_indices", F.sort_array(F.array_except(indices, F.array(F.lit(-1)))))
-        return encoded.withColumn("known_tags", F.transform("hot_indices", lambda index: F.get(vocabulary, index)))
+        index_of = map_literal(self._indices, "string", "int")
+        indices = F.array_compact(F.transform(self.getInputCol(), lambda tag: F.try_element_at(index_of, tag)))
+        known_tags = F.transform("hot_indices", lambda index: F.get(array_literal(self.inline_tags), index))
+        encoded = dataset.withColumn("hot_indices", F.sort_array(F.array_distinct(indices)))
+        return encoded.withColumn("known_tags", known_tags)
 
     def _encode_by_join(self, dataset: DataFrame) -> DataFrame:
         """Encode each distinct list of tags once, then join the encodings to the rows."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright import presets
 from reelwright.functions.basics import one_row_each, record
+from reelwright.functions.numbers import total
 from reelwright.operators.positions import sorted_blocks
 from reelwright.plans.answers import read_answers
 from reelwright.plans.lookups import CALL_ORDER, has_win, is_complete, latest_responses, parse_responses
@@ -32,16 +33,14 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     rows_per_film = read_table(spark, data_dir, "titles").groupBy("split_name", "tconst").count()
 
     def coverage(service: str) -> Column:
-        def rows_where_success_is(outcome: bool | None) -> Column:
-            return F.sum(F.when(F.col(f"{service}_succeeded").eqNullSafe(outcome), F.col("count")).otherwise(0))
-
+        succeeded = F.col(f"{service}_succeeded")
         return record(
             service=service,
-            n_rows=F.sum("count"),
-            n_answered=rows_where_success_is(True),
-            n_failed=rows_where_success_is(False),
-            n_never_asked=rows_where_success_is(None),
-            n_calls=F.coalesce(F.sum(f"{service}_calls"), F.lit(0)),
+            n_rows=total("count"),
+            n_answered=total("count", succeeded),
+            n_failed=total("count", ~succeeded),
+            n_never_asked=total("count", succeeded.isNull()),
+            n_calls=total(f"{service}_calls"),
         )
 
     films = rows_per_film.join(calls_per_film, "tconst", "left")

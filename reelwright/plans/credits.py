@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright import presets
 from reelwright.functions.basics import one_row_each, record
+from reelwright.functions.numbers import total
 from reelwright.functions.text import substitute_chars
 from reelwright.operators.checks import require_equal
 from reelwright.operators.grouping import ordered_lists, stack_named
@@ -84,9 +85,6 @@ def credit_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     credits = {role: entries.drop("entry_no") for role, entries in read_credits(spark, data_dir).items()}
     pairs = stack_named({"title": titles, **credits}, "source").groupBy("source", "tconst", "person_id").count()
 
-    def total(weight: str | Column, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col(weight) if isinstance(weight, str) else weight)), F.lit(0))
-
     source = F.col("source")
     figures = [total("count", source == "title").alias("n_titles")]
     for role in credits:
@@ -98,14 +96,14 @@ def credit_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     films = pairs.groupBy("tconst").agg(*figures)
 
     def audit(role: str) -> Column:
-        entries, no_id, everywhere = F.col(f"{role}_entries"), F.isnull("tconst"), F.lit(True)
+        entries, no_id = F.col(f"{role}_entries"), F.isnull("tconst")
         return record(
             credit_role=role,
-            n_entries=total(entries, everywhere),
+            n_entries=total(entries),
             n_no_film=total(entries, no_id),
             n_unknown_film=total(entries, ~no_id & (F.col("n_titles") == 0)),
-            n_no_person=total(f"{role}_nameless", everywhere),
-            n_repeats=total(entries - F.col(f"{role}_pairs"), everywhere),
+            n_no_person=total(f"{role}_nameless"),
+            n_repeats=total(entries - F.col(f"{role}_pairs")),
             n_titles_without=total("n_titles", no_id | (entries == 0)),
         )
 
@@ -126,7 +124,7 @@ def person_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     filmographies = attach(credits.distinct(), films, ["tconst"], spread_by="person_id", keys_like=credits)
     return filmographies.groupBy("credit_role", "person_id").agg(
         F.count("*").alias("n_films"),
-        F.coalesce(F.sum("n_labelled"), F.lit(0)).alias("n_labelled"),
+        total("n_labelled").alias("n_labelled"),
         F.try_divide(F.sum("n_true"), F.sum("n_labelled")).alias("share_true"),
         F.min("first_year").alias("first_year"),
         F.max("last_year").alias("last_year"),

@@ -6,7 +6,7 @@ Every job reads the ``delivered_files`` table, or the files of ``landing_dir`` i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.numbers import finite_number, nan_to_null, true_or_false
+from reelwright.functions.numbers import finite_number, nan_to_null, total, true_or_false
 from reelwright.functions.text import matches_glob
 from reelwright.operators.checks import require_unique
 from reelwright.operators.grouping import keep_last
@@ -226,7 +226,7 @@ def _shapes(parsed: DataFrame) -> DataFrame:
             F.max(F.when(status == "header", F.col("n_fields"))).alias("n_columns"),
         )
     )
-    sums = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_files", "n_rows", "n_rejected"))
+    sums = map(total, ["n_files", "n_rows", "n_rejected"])
     return shards.union(shards.select(F.lit("ALL"), *sums, F.lit(len(TITLE_FIELDS))))
 
 

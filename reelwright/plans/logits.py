@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwright.concurrency import side_by_side
-from reelwright.functions.basics import array_literal
+from reelwright.functions.basics import array_literal, map_literal
 from reelwright.functions.numbers import probability
 from reelwright.functions.scores import label_text, logit_margin, margin_log_loss, margin_probability
 from reelwright.operators import metrics
@@ -85,7 +85,7 @@ def _final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_encoder = read_table(spark, data_dir, "epoch_logits").groupBy("model_name")
     last_epochs = dict(collect_few(by_encoder.max("epoch_no"), MAX_MODELS, "encoders"))
-    last_epoch_of = F.map_from_arrays(array_literal(last_epochs), array_literal(last_epochs.values(), "int"))
+    last_epoch_of = map_literal(last_epochs, "string", "int")
     margins = _read_margins(spark, data_dir).where(F.col("epoch_no") == F.try_element_at(last_epoch_of, "model_name"))
     slots = lines.select("row_id", "split_name", *POSITION, F.explode(array_literal(last_epochs)).alias("model_name"))
     scored = slots.join(margins, ["row_id", "model_name"], "left")

@@ -91,6 +91,7 @@ def _records_from_lines(text_scan: DataFrame) -> DataFrame:
     quotes = F.regexp_count(F.replace("text", F.lit('""')), F.lit(_QUOTE_AT_FIELD_EDGE))
     lines = lines.withColumn("odd", F.when(F.col("text").contains('"'), quotes % 2).otherwise(0))
     lines = total_before(lines, ["file_name"], "pos", F.col("odd"), "odd_before")
+    # A whole record is known by its position, and the k-th cut record by -1 - k.
     record_id = F.expr("if(odd = 0 AND odd_before % 2 = 0, pos, -1 - odd_before div 2)")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "text")))["text"], "\n")
     records = checkpoint(

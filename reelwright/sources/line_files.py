@@ -46,6 +46,7 @@ def read_lines(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame
     in_parts = F.element_at(steps, -2).startswith(f"{keys[-1]}=")
 
     def key_value(levels_up: int, key: str) -> Column:
+        """Undo two layers of escapes: Spark's for folder names, and that of ``write_lines`` for non-ASCII text."""
         value = F.substr(F.try_element_at(steps, F.lit(-levels_up - 1)), F.lit(len(key) + 2))
         decoded = F.when(value == "__HIVE_DEFAULT_PARTITION__", "").otherwise(F.url_decode(uri_to_path(value)))
         return F.when(in_parts, decoded).otherwise(F.element_at(steps, -levels_up))
@@ -71,6 +72,7 @@ def number_lines(text_scan: DataFrame, file_keys: dict[str, Column]) -> DataFram
     )
     block = ["uri", "block_start"]
     blocks = lines.groupBy(*block, "modified_at").agg(F.count("*").alias("size"), F.min("line_id").alias("first_id"))
+    # Shorter names come first, so that part 100000 follows part 99999.
     so_far = Window.partitionBy(*file_keys).orderBy(F.length("uri"), *block)
     shift = F.sum("size").over(so_far) - F.col("size") - F.col("first_id")
     shifts = blocks.withColumns(file_keys).select(*block, *file_keys, shift.alias("shift"))
