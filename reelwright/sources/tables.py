@@ -26,6 +26,9 @@ SCHEMAS = {
     "delivered_files": "file_name string, modified_at timestamp_ntz, file_text string",
 }
 
+# A stream works off a backlog in batches of this size, so that a stop loses no more than one.
+_BATCH_BYTES = 512 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, from Parquet or else from CSV."""
@@ -59,12 +62,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+def file_stream_options(files_per_batch: int | None) -> dict[str, str | int]:
     """Options of a file stream. By default Spark would skip files a week older than the newest."""
-    options = {"maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return options
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+    return {"maxFileAge": "36500d", **batch_size}
 
 
 def _in_schema(rows: DataFrame, name: str) -> DataFrame:

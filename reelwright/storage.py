@@ -25,6 +25,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def holds(self, other: str) -> bool:
+        """Whether a fully qualified path is this folder or lies in it."""
+        file_system, path = self._resolve()
+        return f"{other}/".startswith(file_system.makeQualified(path).toString().rstrip("/") + "/")
+
     def folders_holding(self, file_name: str, prefix: str = "") -> list[str]:
         """Sorted names of the direct subfolders that start with ``prefix`` and contain ``file_name``."""
         file_system, pattern = (self / f"{prefix}*" / file_name)._resolve()
@@ -58,14 +63,17 @@ def shared_folder(spark: SparkSession) -> Location:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
+    in_use = context.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not path:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="reelwright-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return Location(spark, folder)
+        path = tempfile.mkdtemp(prefix="reelwright-")
+    folder = Location(spark, path)
+    # Spark reads the setting only when the context starts, and a later session may name another folder.
+    if not (in_use and folder.holds(in_use)):
+        context.setCheckpointDir(path)
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

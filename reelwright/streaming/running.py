@@ -24,7 +24,7 @@ _STATE_SETTINGS = {
 class Cadence:
     """How a stream is read.
 
-    By default a job takes all files that are waiting, as one batch, and ends. With an ``interval``
+    By default a job takes all files that are waiting, in large batches, and ends. With an ``interval``
     such as ``"1 minute"`` it keeps running until it is stopped.
     """
 

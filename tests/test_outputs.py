@@ -59,6 +59,16 @@ def test_intermediates_go_to_the_configured_folder(spark):
     assert str(configured) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_later_session_may_name_another_folder(spark, tmp_path):
+    later = spark.newSession()
+    later.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    later.conf.set("spark.checkpoint.dir", f"{tmp_path}/")
+    for _ in range(2):
+        checkpoint(later.range(3))
+    (used,) = tmp_path.iterdir()
+    assert len(list(used.glob("rdd-*"))) > 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
