@@ -42,8 +42,7 @@ def match_titles(titles: DataFrame, entries: DataFrame, key: KeyFunction = match
 
     ``entries`` must hold no name and year twice.
     """
-    keyed = with_typed_numbers(titles).withColumn("title_key", key(F.col("primary_title")))
-    return attach(keyed, entries, _MATCH_ON)
+    return attach(_with_match_columns(titles, key), entries, _MATCH_ON)
 
 
 def canonical_genre() -> Column:
@@ -122,13 +121,12 @@ def attach_genres_keep_remakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``recovered`` marks the rows that get a match only this way.
     """
-    matched = match_titles(read_table(spark, data_dir, "titles"), _last_entry_per_release(spark, data_dir))
-    return matched.select(
+    return _with_candidates(spark, data_dir, "genre").select(
         "row_id",
         F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
         "entry_no",
         "genre",
-        F.coalesce(~F.col("is_last_of_title"), F.lit(False)).alias("recovered"),
+        F.coalesce(F.col("entry_no") != F.col("kept_entry_no"), F.lit(False)).alias("recovered"),
     )
 
 
@@ -154,22 +152,15 @@ def catalog_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A title has ``no_key``, is ``matched``, was ``lost_to_dedup`` to a later entry of its name, is
     known only for an ``other_year``, or is ``absent``.
     """
-    titles = with_typed_numbers(read_table(spark, data_dir, "titles"))
-    groups = titles.groupBy("split_name", match_key(F.col("primary_title")).alias("title_key"), "start_year").count()
-    entries = catalog_entries(read_table(spark, data_dir, "film_catalog"))
-    # Both sides are reduced to a name's distinct years first, so a frequent name weighs no more than a rare one.
-    names = entries.groupBy("title_key").agg(
-        F.max_by("start_year", "entry_no").alias("kept_year"), F.collect_set("start_year").alias("years")
-    )
     outcome = (
         F.when(F.isnull("title_key") | F.isnull("start_year"), "no_key")
-        .when(F.col("start_year") == F.col("kept_year"), "matched")
-        .when(F.array_contains("years", F.col("start_year")), "lost_to_dedup")
-        .when(F.isnotnull("years"), "other_year")
+        .when(F.col("entry_no") == F.col("kept_entry_no"), "matched")
+        .when(F.isnotnull("entry_no"), "lost_to_dedup")
+        .when(F.isnotnull("kept_entry_no"), "other_year")
         .otherwise("absent")
     )
-    classified = groups.join(names, "title_key", "left").groupBy("split_name", outcome.alias("outcome"))
-    counts = classified.agg(F.sum("count").alias("n_rows"))
+    classified = _with_candidates(spark, data_dir).groupBy("split_name", outcome.alias("outcome"))
+    counts = classified.agg(F.count("*").alias("n_rows"))
     return counts.withColumn("share_of_split", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("split_name")))
 
 
@@ -187,9 +178,15 @@ def kept_genre_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("row_id", F.size("kept").alias("n_kept"), *slots)
 
 
-def _last_entry_per_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_match_columns(titles: DataFrame, key: KeyFunction = match_key) -> DataFrame:
+    return with_typed_numbers(titles).withColumn("title_key", key(F.col("primary_title")))
+
+
+def _with_candidates(spark: SparkSession, data_dir: str, *entry_columns: str) -> DataFrame:
+    """Titles with the last entry of their name and year, and ``kept_entry_no``, the last one of their name."""
+    titles = _with_match_columns(read_table(spark, data_dir, "titles"))
     entries = catalog_entries(read_table(spark, data_dir, "film_catalog"))
+    entries = entries.select(*_MATCH_ON, "entry_no", *entry_columns)
     releases = keep_last(entries, _MATCH_ON, ["entry_no"], n_candidates=F.count("*"))
-    # The window sees one row per year of a title, however many entries the title has.
-    last_of_title = F.max("entry_no").over(Window.partitionBy("title_key"))
-    return releases.withColumn("is_last_of_title", F.col("entry_no") == last_of_title)
+    names = entries.groupBy("title_key").agg(F.max("entry_no").alias("kept_entry_no"))
+    return attach(attach(titles, releases, _MATCH_ON), names, ["title_key"], keys_like=titles)
