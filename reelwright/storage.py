@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import tempfile
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -80,3 +84,47 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table in the shared folder, and return that table.
+
+    Unlike a checkpoint, the table is compressed, is read by column, and has a size the planner knows.
+    """
+    return Scratch(df.sparkSession).store(df)
+
+
+class Scratch:
+    """A new folder of working tables in the shared folder. A ``with`` block removes it at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = shared_folder(spark) / f"scratch-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, path = self._folder._resolve()
+        file_system.delete(path, True)
+
+    def new_path(self) -> str:
+        return (self._folder / uuid.uuid4().hex).path
+
+    def store(self, df: DataFrame, per: str | None = None) -> DataFrame:
+        """Write a working table, with a subfolder for each value of ``per``, and return the stored rows."""
+        spark, path = df.sparkSession, self.new_path()
+        with shuffles_released(spark):
+            df.write.parquet(path, partitionBy=per, compression="zstd")
+        return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
