@@ -4,12 +4,19 @@ The folder holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, tex
 (vec_id, embedding) as Parquet. The operators' own docstrings say what becomes of odd rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.llm import byte_pairs, sharding
+from reelwright.llm import byte_pairs, personal_data, secret_scan, sharding
 from reelwright.llm.decontamination import find_contamination
+from reelwright.llm.findings import Rule
+from reelwright.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from reelwright.llm.line_dedup import mark_repeated_lines
+from reelwright.llm.near_duplicates import mark_near_duplicates
+from reelwright.llm.neighbours import PermutationIndex
+from reelwright.llm.repeated_spans import mark_repeated_spans
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +42,24 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "n_lines", "n_dropped", _sha256(_or_empty("clean_text")).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing three quarters of their five-word shingles."""
+    return mark_near_duplicates(_texts(spark, data_dir)).drop("text")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find credentials by rule, learn their formats from these, and find more by format."""
+    docs = _texts(spark, data_dir)
+    return _span_report(secret_scan.find_secrets(docs, secret_scan.fit_secret_model(docs)), secret_scan.RULES)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Search all embeddings for the nearest of those whose id is a multiple of ``query_every``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index, queries = PermutationIndex.build(vectors), vectors.where(F.col("vec_id") % query_every == 0)
+    return index.search(queries, k, index.share_for_recall(queries, k))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 8) -> DataFrame:
     """Give every document a slot in one of several shards of nearly equal bytes, with equal texts side by side."""
     measured = _texts(spark, data_dir).select(
@@ -51,16 +76,60 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 8) ->
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, *, ranks_file: str | None = None) -> DataFrame:
     """Encode every document into byte-level BPE ids and decode them again."""
     encoded = byte_pairs.encode(_texts(spark, data_dir), byte_pairs.Vocabulary.read(ranks_file), round_trip=True)
-    return encoded.select("doc_id", *token_digests())
+    return encoded.withColumns(token_digests()).drop("text", "token_ids", "decoded")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data by rule, train a skip-chain field on these, and find more with it."""
+    docs = _texts(spark, data_dir)
+    model = personal_data.fit_personal_data_model(personal_data.label_by_rules(docs))
+    return _span_report(personal_data.find_personal_data(docs, model), personal_data.RULES)
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 50 bytes that a document with a smaller id also has, and digest what is left."""
+    marked = mark_repeated_spans(_texts(spark, data_dir))
+    n_spans, digest = F.size("spans").cast("long"), _sha256(F.col("kept_bytes"))
+    return marked.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
 
 
-def token_digests() -> list[Column]:
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that has not seen the held-out quarter."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    judged = identify_languages(docs, fit_without_holdout(docs))
+    return judged.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def fit_without_holdout(docs: DataFrame) -> LanguageModel:
+    return fit_language_model(docs.where(~_is_held_out()))
+
+
+def token_digests() -> dict[str, Column]:
     """The number of ``token_ids``, their digest, and that of the bytes ``decoded`` from them."""
-    return [
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(F.col("decoded")).alias("decoded_sha256"),
-    ]
+    return {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")),
+        "decoded_sha256": _sha256(F.col("decoded")),
+    }
+
+
+def _is_held_out() -> Column:
+    """A fixed quarter of the ids. A null id is not held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per document: the number of each rule's spans, a digest of them all, and these with the model's as text."""
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = _sha256(listed(by_rule)).alias("base_sha256")
+    return found.select("doc_id", *(count(rule.kind) for rule in rules), digest, listed("spans").alias("spans"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
