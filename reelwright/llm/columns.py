@@ -43,8 +43,9 @@ def boxed(df: DataFrame, *working: Column) -> DataFrame:
 def unboxed(boxes: DataFrame, original: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns that were ``boxed`` from ``original``, followed by the added ones."""
     added = added or {}
-    kept = [F.col("row")[name].alias(name) for name in other_columns(original, added)]
-    return boxes.select(*kept, *(value.alias(name) for name, value in added.items()))
+    kept = other_columns(original, added)
+    # Names come last, or an added value could take a caller's column for the working one of that name.
+    return boxes.select(*(F.col("row")[name] for name in kept), *added.values()).toDF(*kept, *added)
 
 
 def valid_text(text: Column | str) -> Column:

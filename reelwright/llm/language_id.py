@@ -63,9 +63,9 @@ class Vectors:
         return np.array([np.bincount(self.rows, self.weights * own[self.features], len(self.lengths)) for own in dense])
 
     def sums(self, groups: np.ndarray, n_groups: int) -> np.ndarray:
-        """The dense sum of each group of rows."""
+        """The dense sum of each group of rows. Those of group ``n_groups`` are left out."""
         cells = groups[self.rows] * N_FEATURES + self.features
-        return np.bincount(cells, self.weights, n_groups * N_FEATURES).reshape(-1, N_FEATURES)[:n_groups]
+        return np.bincount(cells, self.weights, (n_groups + 1) * N_FEATURES).reshape(-1, N_FEATURES)[:-1]
 
 
 @dataclass(frozen=True)

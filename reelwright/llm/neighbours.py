@@ -28,6 +28,7 @@ SAMPLE_PER_PIVOT = 8
 
 _CANDIDATES_PER_NEIGHBOUR = 20
 _VECTORS_AT_ONCE = 1024
+_SAME_DIRECTION = 1 - 1e-6
 
 
 @dataclass(frozen=True)
@@ -169,7 +170,7 @@ def _with_nearest_pivots(rows: DataFrame, pivots: np.ndarray, prefix: int) -> Da
 def _spread_out(candidates: np.ndarray, count: int) -> np.ndarray:
     """Pick each next pivot as far as can be from the earlier ones, so that no dense cluster takes many."""
     chosen, closeness = [], np.full(len(candidates), -np.inf)
-    for _ in range(min(count, len(candidates))):
+    while len(chosen) < count and closeness.min(initial=1) < _SAME_DIRECTION:
         chosen.append(closeness.argmin())
         closeness = np.maximum(closeness, candidates @ candidates[chosen[-1]])
     return candidates[chosen]

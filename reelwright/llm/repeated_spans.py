@@ -250,12 +250,14 @@ def _cut(search: SpanSearch, text_col: str, chunk: pa.Table, parcels: pa.Table)
     starts, ends = block.runs(is_removed)
     span_bounds = np.searchsorted(starts, block.bounds)
     removed_bounds = bounds_of(ends - starts)[span_bounds]
+    origins = block.bounds[block.rows_of(starts)]
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     return pa.table(
         {
             "row": rows,
             "n_bytes": np.diff(block.bounds),
             "n_removed": np.diff(removed_bounds),
-            "spans": pa.ListArray.from_arrays(span_bounds, pa.StructArray.from_arrays([starts, ends], ["start", "end"])),
+            "spans": pa.ListArray.from_arrays(span_bounds, spans),
             "kept_bytes": binary_array(block.data[~is_removed], block.bounds - removed_bounds).cast(pa.binary()),
         }
     )

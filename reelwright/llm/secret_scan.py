@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import TextBlock, bounds_of, byte_mask, text_slices
+from reelwright.llm.arrays import TextBlock, byte_mask, expand_ranges, text_slices
 from reelwright.llm.columns import valid_text
 from reelwright.llm.findings import Places, Rule, Span, SpansByRow, add_findings, rule_spans
 from reelwright.llm.sampling import bounded_sample
@@ -145,8 +145,10 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ending_at = {(places.rows[no], places.ends[no]): tokens[no].as_py() for no in np.flatnonzero(is_secret)}
         examples = {(span.kind, ending_at.get((row, span.end))) for row, spans in found.items() for span in spans}
         yield pa.RecordBatch.from_pylist([{"kind": kind, "value": value} for kind, value in examples], schema)
-        ordinary = TextBlock(tokens.filter(~is_secret))
-        symbols = np.insert(SYMBOL_OF_BYTE[ordinary.data], bounds_of((ends - starts)[~is_secret]), END).astype(np.int32)
+        symbols = SYMBOL_OF_BYTE[block.data]
+        symbols[expand_ranges(starts[is_secret], (ends - starts)[is_secret])] = END
+        symbols = np.insert(symbols, block.bounds, END).astype(np.int16)
         pair_counts += np.bincount(symbols[:-1] * (END + 1) + symbols[1:], minlength=len(pair_counts))
-    counted = [{"pair": pair, "n": pair_counts[pair]} for pair in np.flatnonzero(pair_counts)]
+    # The last pair is that of two separators, which would be an empty token.
+    counted = [{"pair": pair, "n": pair_counts[pair]} for pair in np.flatnonzero(pair_counts[:-1])]
     yield pa.RecordBatch.from_pylist(counted, schema)

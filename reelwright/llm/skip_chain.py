@@ -45,7 +45,7 @@ class SkipChainField:
         self._propagate(graph, scores)
         return _normalised(scores)
 
-    def fit(self, graph: Graph, labels: np.ndarray, steps: int = 40, rate: float = 0.4, decay: float = 0.1) -> None:
+    def fit(self, graph: Graph, labels: np.ndarray, steps: int = 60, rate: float = 0.7, decay: float = 0.5) -> None:
         """Raise the labels' conditional likelihood by AdaGrad, with expectations from belief propagation."""
         truth = np.eye(len(self.weights), dtype=np.float32)[:, labels]
         parameters = (self.weights, self.pair_weights)

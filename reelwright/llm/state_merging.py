@@ -24,6 +24,9 @@ _CLASS_OF_SYMBOL = [*(number for number, members in enumerate(_CLASSES) for _ in
 # Pseudo-counts: for a class that a state never saw, and for each character within its class.
 _CLASS_PRIOR, _CHARACTER_PRIOR = 0.01, 0.5
 
+# So many pairs are added after each symbol, in the proportions of all symbols, lest a rare one be memorised.
+_CHAIN_PRIOR = 200
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -46,7 +49,8 @@ class Automaton:
 
 def chain_automaton(pair_counts: np.ndarray) -> Automaton:
     """The automaton that remembers only the last symbol, from counts of symbol pairs. ``END`` also starts."""
-    counts = np.roll(pair_counts, 1, axis=0) + _CHARACTER_PRIOR
+    singles = pair_counts.sum(axis=0) + _CHARACTER_PRIOR
+    counts = np.roll(pair_counts, 1, axis=0) + _CHAIN_PRIOR * singles / singles.sum()
     successors = np.tile(np.roll(np.arange(END + 1), -1), (END + 1, 1))
     return Automaton(successors, np.log2(counts / counts.sum(axis=1, keepdims=True)))
 
