@@ -3,29 +3,30 @@
 Spark's CSV reader pads or cuts records to the schema and forgets their order. Here a record keeps
 its text, its place in the file and its own number of fields. Lines end in LF or CRLF, quoted fields
 may hold commas, line feeds and doubled quotes, backslashes are ordinary, and empty lines are skipped.
+A quote opens a field only at its start, and only if a later quote closes it. Any other is ordinary text.
 
 Rows have ``file_name``, ``modified_at``, ``record_no`` (0 for the header, then rising), ``record``
 and ``fields``. A file without any record gives one row in which the last three are null.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.basics import evaluated_once
 from reelwright.functions.numbers import true_or_false
+from reelwright.operators import positions
 from reelwright.operators.joins import attach_summary
-from reelwright.operators.positions import total_before
 from reelwright.sources.folders import read_folder, uri_to_path
 from reelwright.sources.line_files import number_lines
 from reelwright.storage import checkpoint
 
-# Larger files are read line by line, by many tasks.
+# Larger files are read line by line, by many tasks, into the same records.
 WHOLE_FILE_BYTES = 32 << 20
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_QUOTE_AT_FIELD_EDGE = r'(?<![^,])"|"(?![^,\r])'
+_LINE_LEFT_OPEN = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 # A field sets the bit of every type it fits. A column has the first type that all its fields fit.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
@@ -33,7 +34,9 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
 
 def split_records(files: DataFrame) -> DataFrame:
     """The records of a table, or stream, with one row per file."""
-    records = F.array_remove(F.regexp_extract_all("file_text", F.lit(_RECORD), 1), "")
+    # As in Spark's line reader, a byte order mark is skipped and the last line needs no line feed.
+    text = F.concat(F.regexp_replace("file_text", "\\A\ufeff", ""), F.lit("\n"))
+    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     numbered = F.posexplode_outer(records).alias("record_no", "record")
     return _with_fields(files.select("file_name", "modified_at", numbered))
 
@@ -83,14 +86,12 @@ def _with_fields(records: DataFrame) -> DataFrame:
 def _records_from_lines(text_scan: DataFrame) -> DataFrame:
     """Rejoin the lines that a quoted line feed has cut apart.
 
-    A line with an odd number of quotes opens or closes such a record, so the count of odd lines
-    before a line tells whether it lies in one, and in which.
+    A line is *odd* if it opens or closes such a record, so the count of odd lines before a line tells
+    whether it lies in one, and in which.
     """
     file_name = F.substring_index(uri_to_path(F.col("uri")), "/", -1)
     lines = number_lines(text_scan, {"file_name": file_name, "modified_at": F.col("modified_at")})
-    quotes = F.regexp_count(F.replace("text", F.lit('""')), F.lit(_QUOTE_AT_FIELD_EDGE))
-    lines = lines.withColumn("odd", F.when(F.col("text").contains('"'), quotes % 2).otherwise(0))
-    lines = total_before(lines, ["file_name"], "pos", F.col("odd"), "odd_before")
+    lines = positions.total_before(checkpoint(_mark_odd_lines(lines)), ["file_name"], "pos", F.col("odd"), "odd_before")
     # A whole record is known by its position, and the k-th cut record by -1 - k.
     record_id = F.expr("if(odd = 0 AND odd_before % 2 = 0, pos, -1 - odd_before div 2)")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "text")))["text"], "\n")
@@ -99,6 +100,47 @@ def _records_from_lines(text_scan: DataFrame) -> DataFrame:
         .agg(F.min("pos").alias("pos"), F.regexp_replace(text, r"\r\z", "").alias("record"))
         .where(F.col("record") != "")
     )
-    headers = records.groupBy("file_name").agg(F.min("pos").alias("header_pos"))
-    numbered = attach_summary(records, headers, ["file_name"], spread_by="pos")
-    return _with_fields(numbered.selectExpr("file_name", "modified_at", "pos - header_pos AS record_no", "record"))
+    numbered = positions.number_rows(records, ["file_name"], "pos", "record_no")
+    return _with_fields(numbered.select("file_name", "modified_at", "record_no", "record"))
+
+
+def _mark_odd_lines(lines: DataFrame) -> DataFrame:
+    """Add ``odd``, which is 1 if a line starts inside quotes and ends outside, or the other way round.
+
+    Each line is parsed for both states that it could start in. Its end state is then either ``fixed``,
+    or that start state with or without a ``flip``. Such effects combine, first within blocks of lines
+    and then over the blocks of a file.
+    """
+    text = F.col("text")
+    last_quotes = lines.where(text.contains('"')).groupBy("file_name").agg(F.max("pos").alias("last_quote"))
+    # Quotes that nothing closes are ordinary text.
+    can_close = F.coalesce(F.col("pos") < F.col("last_quote"), F.lit(False))
+    from_outside, from_inside = (
+        (can_close & F.concat(F.lit(state), text).rlike(_LINE_LEFT_OPEN)).cast("int") for state in ("", '"')
+    )
+    parsed = attach_summary(lines, last_quotes, ["file_name"], spread_by="pos").withColumns(
+        {"from_outside": from_outside, "from_inside": from_inside, "block": F.shiftright("pos", positions.BLOCK_BITS)}
+    )
+    effects = parsed.selectExpr(
+        "*", "if(from_outside = from_inside, from_outside, NULL) AS fixed", "int(from_outside > from_inside) AS flip"
+    )
+    block = ["file_name", "block"]
+    within = _effects_so_far(effects, block, "pos")
+    totals = within.groupBy(*block).agg(*(F.max_by(name, "pos").alias(name) for name in ("fixed", "flip")))
+    entry = F.lag(_end_state(F.lit(0)), 1, 0).over(Window.partitionBy("file_name").orderBy("block"))
+    entries = _effects_so_far(totals, ["file_name"], "block").select(*block, entry.alias("entry"))
+    end = _end_state(F.col("entry"))
+    start = F.coalesce(F.lag(end).over(Window.partitionBy(*block).orderBy("pos")), "entry")
+    return within.join(entries, block).select(*lines.columns, (start != end).cast("int").alias("odd"))
+
+
+def _effects_so_far(effects: DataFrame, by: list[str], order: str) -> DataFrame:
+    """Replace each row's ``fixed`` and ``flip`` by those of all rows up to it."""
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = effects.withColumn("flips", F.sum("flip").over(so_far))
+    fixed = F.last(F.col("fixed") + F.col("flip") - F.col("flips"), ignorenulls=True).over(so_far)
+    return summed.withColumns({"fixed": fixed, "flip": F.col("flips")}).drop("flips")
+
+
+def _end_state(start: Column) -> Column:
+    return F.pmod(F.coalesce("fixed", start) + F.col("flip"), F.lit(2))

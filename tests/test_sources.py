@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from reelwright.operators import positions
 from reelwright.sources import csv_records
 from reelwright.sources.csv_records import read_records
 from reelwright.sources.csv_tables import read_csv, write_csv
@@ -73,9 +74,21 @@ def test_records_equal_those_of_a_standard_reader(spark, tmp_path, monkeypatch,
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 1], ids=["as whole files", "line by line"])
 def test_a_stray_quote_spoils_no_other_record(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", whole_file_bytes)
-    (tmp_path / "a.csv").write_text('h\n1,a 5" nail\n2,"b"\n')
+    (tmp_path / "a.csv").write_text('h\n1,a 5" nail\n2,Single 12",x\n3,"Weird" Title\n4,"b\nc"\n5,"open\n6,end')
     records = read_records(spark, str(tmp_path), "*.csv").orderBy("record_no")
-    assert [row.fields for row in records.collect()] == [["h"], ["1", 'a 5" nail'], ["2", "b"]]
+    titles = [['a 5" nail'], ['Single 12"', "x"], ['"Weird" Title'], ["b\nc"], ['"open'], ["end"]]
+    assert [row.fields[1:] for row in records.collect()] == [[], *titles]
+
+
+def test_even_broken_files_give_the_same_records_at_any_size(spark, tmp_path, monkeypatch, tiny_blocks):
+    random = Random(2)
+    for number in range(40):
+        text = "".join(random.choices('a,"\r\n', [4, 3, 1 + number % 4, 1, 3], k=random.choice([9, 60, 3000])))
+        (tmp_path / f"{number}.csv").write_bytes(("\ufeff" * (number % 2) + text).encode())
+    as_whole_files = set(read_records(spark, str(tmp_path), "*.csv").drop("fields").collect())
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(positions, "BLOCK_BITS", 5)
+    assert set(read_records(spark, str(tmp_path), "*.csv").drop("fields").collect()) == as_whole_files
 
 
 def test_a_long_line_file_is_written_and_read_in_parallel(spark, tmp_path, settings, tiny_blocks):
