@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.basics import map_literal
@@ -20,9 +21,14 @@ BROADCAST_BYTES = 16 << 20
 SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 20
 
-_MAX_HOT_KEYS = 200
+# A key is hot if it would fill more than one part in so many of a shuffle partition.
+_HOT_KEYS_PER_PARTITION = 4
 _SALTS_PER_PARTITION = 8
 
+# A session remembers its latest samples, so that the joins of one job don't each draw their own.
+_REMEMBERED_SAMPLES = 16
+_samples: WeakKeyDictionary[SparkSession, dict] = WeakKeyDictionary()
+
 
 def attach(
     rows: DataFrame,
@@ -48,10 +54,13 @@ def attach(
     salts = hot_key_salts(rows if keys_like is None else keys_like, on)
     if not salts:
         return rows.join(lookup, list(on), how)
-    salts_by_hash = map_literal(salts, "bigint", "int")
-    n_salts = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*on)), F.lit(1))
-    salted = rows.withColumn("_salt", seeded_bucket(spread_by, 0, n_salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # The threshold allows only a few hot keys per shuffle partition, so this table can be broadcast.
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    salt_table = F.broadcast(one_row.select(F.explode(map_literal(salts, "bigint", "int")).alias("_hash", "_n_salts")))
+    rows, lookup = (side.join(salt_table, F.xxhash64(*on) == F.col("_hash"), "left") for side in (rows, lookup))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = rows.withColumn("_salt", seeded_bucket(spread_by, 0, n_salts)).drop(*salt_table.columns)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(*salt_table.columns)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -81,14 +90,22 @@ def hot_key_salts(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if is_small(df):
         return {}
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = df.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    hashes = df.sample(fraction=SAMPLED_SHARE, seed=1).select(F.xxhash64(*keys).alias("key_hash"))
+    remembered, sample = _samples.get(df.sparkSession, {}), (hashes.semanticHash(), partitions)
+    if sample in remembered:
+        return remembered[sample]
+    # No more keys than this can pass the threshold.
+    most_keys = _HOT_KEYS_PER_PARTITION * partitions
+    frequent = hashes.rollup("key_hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    counts = dict(frequent.orderBy(F.desc("count")).take(most_keys + 1))
     total = counts.pop(None, 0)
-    return {
+    salts = {
         key_hash: math.ceil(_SALTS_PER_PARTITION * partitions * count / total)
         for key_hash, count in counts.items()
-        if count >= MIN_SAMPLED_ROWS and 4 * partitions * count > total
+        if most_keys * count > total
     }
+    _samples[df.sparkSession] = dict([*_samples.get(df.sparkSession, {}).items(), (sample, salts)][-_REMEMBERED_SAMPLES:])
+    return salts
 
 
 def is_small(df: DataFrame) -> bool:

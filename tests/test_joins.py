@@ -49,12 +49,23 @@ def test_only_hot_keys_are_copied(skewed):
     assert hot_key_salts(skewed, ["row_id"]) == {}
 
 
+def test_every_hot_key_is_split_and_a_table_is_sampled_once(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2000"})
+
+    def rows():
+        return spark.range(3_000_000).selectExpr("id AS row_id", "id % 300 AS key")
+
+    salts = hot_key_salts(rows(), ["key"])
+    assert len(salts) == 300 and min(salts.values()) > 20
+    assert hot_key_salts(rows(), ["key"]) is salts
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (10, False)])
 def test_a_summary_is_broadcast_only_if_it_measures_small(skewed, shuffled_joins, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     rows = skewed.withColumn("side", F.col("row_id") % 2)
     joined = attach_summary(rows, rows.groupBy("side").count(), ["side"])
-    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+    assert ("BroadcastHashJoin [side" in executed_plan(joined)) == is_broadcast
     assert dict(joined.groupBy("count").agg(F.count("*")).collect()) == {N_ROWS // 2: N_ROWS}
 
 
