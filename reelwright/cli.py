@@ -7,24 +7,27 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
-from reelwright.jobs import JOBS, TOPICS
+from reelwright.jobs import TOPICS
 from reelwright.session import build_session
 from reelwright.sources.csv_tables import write_csv
 
+Topics = Mapping[str, Sequence[Callable]]
+
 # Options whose value is a Python object, given as ``package.module:name``.
 _OBJECT_OPTIONS = ("client", "learner")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
-    name, data_dir, master = (options.pop(key) for key in ("job", "data", "master"))
+def main(argv: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
+    options = vars(_parser(topics).parse_args(argv))
+    job, data_dir, master = (options.pop(key) for key in ("job", "data", "master"))
     parquet_path, csv_path = options.pop("to_parquet"), options.pop("to_csv")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelwright").setLevel(logging.INFO)
 
-    result = JOBS[name](build_session(master), data_dir, **options)
+    result = job(build_session(master), data_dir, **options)
     if parquet_path:
         result.write.parquet(parquet_path)
     elif csv_path:
@@ -33,12 +36,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(topics: Topics) -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("reelwright", description=__doc__, epilog=_job_list(), formatter_class=as_written)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
+    listed = _job_list(topics)
+    parser = argparse.ArgumentParser("reelwright", description=__doc__, epilog=listed, formatter_class=as_written)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in chain.from_iterable(topics.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=as_written)
+        command.set_defaults(job=job)
         command.add_argument("--data", default=".", help="folder of the input tables (default: the current one)")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         destination = command.add_mutually_exclusive_group()
@@ -66,8 +71,8 @@ def _option_reader(parameter: inspect.Parameter) -> tuple[Callable[[str], Any],
     return str, default and f"default: {default}"
 
 
-def _job_list() -> str:
+def _job_list(topics: Topics) -> str:
     lines = []
-    for topic, jobs in TOPICS.items():
+    for topic, jobs in topics.items():
         lines += ["", f"{topic}:", *(f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)]
     return "\n".join(lines)

@@ -17,11 +17,14 @@ from reelwright.plans import (
     text_models,
     titles,
 )
-from reelwright.streaming import arrivals, calls, scores
+from reelwright.streaming import arrivals, calls, labelling, scores
 
 TOPICS = {
     "Predicting": [
         ensembles.classify_end_to_end,
+        ensembles.score_titles,
+        ensembles.score_with_saved_blend,
+        ensembles.choose_best_submission,
         ensembles.stacked_submission,
         text_models.text_model_submission,
         tabular_models.baseline_submission,
@@ -67,6 +70,7 @@ TOPICS = {
         answers.render_prompts,
         answers.enrich_plots_awards,
         answers.enrich_with_client,
+        answers.enrich_client_restart,
         answers.enrich_resumable,
         answers.missing_plots,
         call_audits.enrichment_coverage,
@@ -85,6 +89,7 @@ TOPICS = {
     ],
     "Building features": [
         features.feature_table,
+        features.retag_with_custom_rules,
         features.tree_features,
         features.baseline_features,
         features.year_range_indicators,
@@ -104,7 +109,6 @@ TOPICS = {
         text_models.text_classifier_replicas,
         text_models.out_of_fold_text_scores,
         text_models.text_learning_curve,
-        text_models.fine_tune_text_encoder,
         tabular_models.boosted_trees_holdout,
         tabular_models.random_forest_holdout,
         tabular_models.logistic_weights,
@@ -128,6 +132,7 @@ TOPICS = {
     "Streaming": [
         arrivals.stream_shard_ingest,
         arrivals.stream_feature_rows,
+        labelling.stream_label_files,
         calls.stream_lookup_upsert,
         calls.stream_call_failures,
         scores.stream_plot_scores,

@@ -13,7 +13,11 @@ from reelwright.storage import checkpoint
 # Takes the shared weights and a task's batches of examples.
 TaskPass = Callable[[np.ndarray, Iterator[pa.RecordBatch]], np.ndarray]
 
-_MAX_PARTITION_ROWS = 2_000_000
+# The session setting for how many examples a training task gets, and its default. On a large table, raise
+# it to a few hundred thousand: each task of each pass sends back its share of the weights.
+ROWS_PER_TASK_SETTING = "spark.reelwright.training.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 4000
+
 _ORDER_SEED = 1
 
 
@@ -22,9 +26,10 @@ def lay_out(df: DataFrame, key: str, n_examples: int) -> DataFrame:
 
     Learners sample and step through each partition in order. With a fixed layout, the same examples
     give the same model whatever the input files and the cluster, and after any lost executor.
-    Partitions grow in number and in size alike, up to a size that fits an executor's memory.
+    The number of partitions grows in proportion to the rows, by ``ROWS_PER_TASK_SETTING``.
     """
-    partitions = max(1, math.ceil(math.sqrt(n_examples) / 64), math.ceil(n_examples / _MAX_PARTITION_ROWS))
+    rows_per_task = int(df.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    partitions = max(1, math.ceil(n_examples / rows_per_task))
     return checkpoint(df.repartition(partitions, key).sortWithinPartitions(seeded_hash(key, _ORDER_SEED)))
 
 

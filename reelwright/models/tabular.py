@@ -20,15 +20,22 @@ from pyspark.sql import functions as F
 
 from reelwright.concurrency import side_by_side
 from reelwright.functions.basics import one_row_each, record
+from reelwright.functions.hashing import seeded_uniform
 from reelwright.functions.scores import decision, margin_probability
 from reelwright.operators import metrics
 from reelwright.operators.positions import first_rows
-from reelwright.storage import checkpoint
 
 logger = logging.getLogger(__name__)
 
 _SEED = 42
 
+# A guard against a learner that never settles. Each is meant to stop long before, by its own test.
+MAX_ITERATIONS = 1000
+
+# The share of its examples by which boosting judges each new tree. The seed differs from those of all splits.
+VALIDATION_SHARE = 0.15
+_VALIDATION_SEED = 7
+
 # Declaring both classes saves MLlib a pass, and keeps its output the same shape if one is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -36,9 +43,10 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def boosted_trees(**settings) -> GBTClassifier:
     """Gradient-boosted trees, with any of MLlib's ``settings`` changed.
 
-    Every level of every tree is a pass over the data, so the default is few shallow trees and large steps.
+    Trees are added until one no longer lowers the loss on a validation part of the training examples.
     """
-    return GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, minInstancesPerNode=20, seed=_SEED).setParams(**settings)
+    trees = GBTClassifier(maxIter=MAX_ITERATIONS, maxDepth=3, stepSize=0.3, minInstancesPerNode=20, seed=_SEED)
+    return trees.setParams(validationIndicatorCol="is_validation", validationTol=1e-4).setParams(**settings)
 
 
 def random_forest(**settings) -> RandomForestClassifier:
@@ -49,8 +57,8 @@ def random_forest(**settings) -> RandomForestClassifier:
 def standard_families() -> dict[str, Estimator]:
     """The learners that a leaderboard compares, by name."""
     return {
-        "logistic": LogisticRegression(regParam=0.01, maxIter=30),
-        "linear_svm": LinearSVC(regParam=0.01, maxIter=15),
+        "logistic": LogisticRegression(regParam=0.01, maxIter=MAX_ITERATIONS),
+        "linear_svm": LinearSVC(regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-5),
         "naive_bayes": NaiveBayes(modelType="gaussian"),
         "decision_tree": DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=20, seed=_SEED),
         "random_forest": random_forest(),
@@ -58,14 +66,32 @@ def standard_families() -> dict[str, Estimator]:
     }
 
 
-def fit_classifier(learner: Estimator, examples: DataFrame) -> Model:
-    """Fit on the examples. Without any, the model gives one half for everything."""
-    if examples.isEmpty():
+def fit_classifier(learner: Estimator, examples: DataFrame, key: str = "row_id") -> Model:
+    """Fit on the examples. Without any, the model gives one half for everything.
+
+    A learner that validates gets rows for that by a hash of their ``key``. If they are too few to
+    spare any, or all of one class, it grows a single tree.
+    """
+    validates = learner.hasParam("validationIndicatorCol") and learner.isSet("validationIndicatorCol")
+    is_validation = seeded_uniform(key, _VALIDATION_SEED) < VALIDATION_SHARE if validates else F.lit(False)
+    kinds = examples.select("label", is_validation).distinct().collect()
+    if not kinds:
         logger.warning("%s has no examples to learn from", type(learner).__name__)
         size = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
         undecided = [(Vectors.dense([value] * size), label) for value in (0, 1) for label in (False, True)]
         examples = examples.sparkSession.createDataFrame(undecided, ["features", "label"])
-    return learner.fit(examples.select("features", F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)))
+    columns = ["features", F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)]
+    if validates and len(kinds) == 4:
+        columns.append(is_validation.alias(learner.getValidationIndicatorCol()))
+    elif validates:
+        learner = learner.copy({learner.validationIndicatorCol: "", learner.maxIter: 1})
+    return learner.copy().fit(examples.select(*columns))
+
+
+def training_figures(model: Model, examples: DataFrame) -> dict:
+    """For a job's report. A model that ``is_untrained`` had no examples, and its labels mean nothing."""
+    n_examples = examples.count()
+    return {"n_examples": n_examples, "is_untrained": not n_examples, "n_trees": getattr(model, "getNumTrees", None)}
 
 
 def with_probability(rows: DataFrame, model: Model, name: str = "p") -> DataFrame:
@@ -84,17 +110,21 @@ def leaderboard(train: DataFrame, holdout: DataFrame, families: Mapping[str, Est
     models = side_by_side(spark, (partial(fit_classifier, learner, train) for learner in families.values()))
     for family, model in zip(families, models):
         holdout = with_probability(holdout, model, family)
-    cases = checkpoint(holdout.select("label", one_row_each(record(family=name, p=F.col(name)) for name in families)))
+    cases = holdout.select("label", one_row_each(record(family=name, p=F.col(name)) for name in families))
 
+    actual, predicted = F.col("label").cast("int"), decision(F.col("p")).cast("int")
+    shares = {name: (actual == a) & (predicted == p) for (a, p), name in metrics.CELLS.items()}
+    counts = {name: F.round(F.col(name) * F.col("n_cases")) for name in shares}
     scores = metrics.class_scores()
-    decided = metrics.confusion_counts(cases, ["family"], decision(F.col("p"))).select(
+    measured = metrics.score_metrics(cases, ["family"], "p", **shares).withColumns(counts)
+    measured = measured.select(
         "family",
-        metrics.n_cases().alias("n_holdout"),
+        F.col("n_cases").alias("n_holdout"),
         metrics.accuracy().alias("accuracy"),
         scores["macro"]["recall_score"].alias("balanced_accuracy"),
         scores["weighted"]["f1_score"].alias("f1"),
+        "roc_auc",
     )
-    ranked = metrics.score_metrics(cases, ["family"], "p").select("family", "roc_auc")
     names = spark.range(1, numPartitions=1).select(one_row_each(record(family=name) for name in families))
-    board = names.join(decided.join(ranked, "family"), "family", "left").fillna(0)
+    board = names.join(measured, "family", "left").fillna(0)
     return first_rows(board, [F.desc("balanced_accuracy"), "family"], len(families), "rank_no")

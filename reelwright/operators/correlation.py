@@ -1,6 +1,6 @@
 """Pearson correlations that skip nulls pair by pair and give null, not an error, for constants."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.basics import array_literal
 
-PairMeasure = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products", "low_a", "low_b", "high_a", "high_b")
 
 
@@ -20,34 +18,37 @@ def flag_correlation(n_rows: Column, n_a: Column, n_b: Column, n_both: Column) -
     return F.try_divide(n * n_both - a * b, F.sqrt(a * (n - a) * b * (n - b)))
 
 
-def pairwise_correlations(df: DataFrame, variables: Mapping[str, Column], **measures: PairMeasure) -> DataFrame:
+def correlation(a: Column, b: Column) -> Column:
+    """An aggregate: the correlation of two variables without nulls."""
+    ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+
+
+def pairwise_correlations(df: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
     """One row per ordered pair of variables: ``name_a``, ``name_b``, ``n_pairs`` and ``correlation``.
 
-    Each of ``measures`` is an element-wise numpy function of both values, and adds a column with its
-    mean. Every task reduces its rows to moment matrices with a few matrix products, so the shuffle
-    holds one row per task and pair, however many rows there are.
+    Every task reduces its rows to moment matrices with a few matrix products, so the shuffle holds one
+    row per task and pair, however many rows there are.
     """
     values = df.select(*(value.cast("double").alias(f"v{index}") for index, value in enumerate(variables.values())))
     width = len(variables)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = _PairSums(width, measures)
+        sums = _PairSums(width)
         for batch in batches:
             sums.add(batch.to_numpy(dtype=float))
         yield sums.moments()
 
-    schema = ", ".join(["a int, b int, n bigint", *(f"{name} double" for name in (*_MOMENTS, *measures))])
-    return _merge(values.mapInPandas(summarise, schema), list(variables), list(measures))
+    schema = ", ".join(["a int, b int, n bigint", *(f"{name} double" for name in _MOMENTS)])
+    return _merge(values.mapInPandas(summarise, schema), list(variables))
 
 
 class _PairSums:
     """Sums in which entry (a, b) covers the rows where both a and b are present."""
 
-    def __init__(self, width: int, measures: Mapping[str, PairMeasure]):
-        self.measures = measures
+    def __init__(self, width: int):
         self.origin = np.full(width, np.nan)
         self.n, self.sums, self.squares, self.products = np.zeros((4, width, width))
-        self.measured = np.zeros((len(measures), width, width))
         self.low, self.high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
 
     def add(self, values: np.ndarray) -> None:
@@ -64,8 +65,6 @@ class _PairSums:
             rows = values if present[:, b].all() else values[present[:, b]]
             self.low[:, b] = np.fmin(self.low[:, b], np.fmin.reduce(rows))
             self.high[:, b] = np.fmax(self.high[:, b], np.fmax.reduce(rows))
-            for total, measure in zip(self.measured, self.measures.values()):
-                total[:, b] += np.sum(measure(rows, rows[:, [b]]), axis=0, where=~np.isnan(rows))
 
     def moments(self) -> pd.DataFrame:
         offsets = self.sums / np.maximum(self.n, 1)
@@ -73,13 +72,12 @@ class _PairSums:
         squares = self.squares - self.sums * offsets
         products = self.products - self.sums * offsets.T
         matrices = (means, means.T, squares, squares.T, products, self.low, self.low.T, self.high, self.high.T)
-        named = {**dict(zip(_MOMENTS, matrices)), **dict(zip(self.measures, self.measured))}
         a, b = np.nonzero(np.triu(self.n))
-        cells = {name: matrix[a, b] for name, matrix in named.items()}
+        cells = {name: matrix[a, b] for name, matrix in zip(_MOMENTS, matrices)}
         return pd.DataFrame({"a": a, "b": b, "n": self.n[a, b].astype(np.int64), **cells})
 
 
-def _merge(partials: DataFrame, names: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _merge(partials: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pool the tasks' moments of each pair with a <= b, and mirror the result."""
     width = len(names)
     every_pair = partials.sparkSession.range(width * width, numPartitions=1).selectExpr(
@@ -95,17 +93,16 @@ def _merge(partials: DataFrame, names: Sequence[str], measures: Sequence[str]) -
         squares = F.sum(F.col(f"squares_{side}") + n * F.col(f"gap_{side}") ** 2)
         return F.when(F.min(f"low_{side}") < F.max(f"high_{side}"), squares)
 
-    correlation = F.try_divide(F.expr("sum(products + n * gap_a * gap_b)"), F.sqrt(spread("a") * spread("b")))
+    ratio = F.try_divide(F.expr("sum(products + n * gap_a * gap_b)"), F.sqrt(spread("a") * spread("b")))
     pooled = (
         partials.unionByName(every_pair.where("a <= b"), allowMissingColumns=True)
         .withColumns({"gap_a": gap("a"), "gap_b": gap("b")})
         .groupBy("a", "b")
         .agg(
             F.sum(n).alias("n_pairs"),
-            F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
-            *(F.try_divide(F.sum(name), F.sum(n)).alias(name) for name in measures),
+            F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias("correlation"),
         )
     )
     mirrored = pooled.withColumn("ends", F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))))
     name_a, name_b = (F.get(array_literal(names), F.col("ends")[end]) for end in (0, 1))
-    return mirrored.select(name_a.alias("name_a"), name_b.alias("name_b"), "n_pairs", "correlation", *measures)
+    return mirrored.select(name_a.alias("name_a"), name_b.alias("name_b"), "n_pairs", "correlation")

@@ -73,3 +73,13 @@ def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, name: s
     """The first ``count`` rows in ``order``, numbered from ``start``. Each task keeps only that many."""
     number = F.row_number().over(Window.orderBy(*order)) + (start - 1)
     return df.orderBy(*order).limit(count).withColumn(name, number)
+
+
+def rows_between(df: DataFrame, order: str, start: int, stop: int, name: str) -> DataFrame:
+    """The rows with a 0-based rank from ``start`` up to ``stop``, by a unique integer.
+
+    An early page is cut from each task's first rows. For a deep one those would be too many for one task.
+    """
+    is_early = stop <= 2**BLOCK_BITS
+    numbered = first_rows(df, [order], stop, name, start=0) if is_early else number_rows(df, [], order, name)
+    return numbered.where(F.col(name).between(start, stop - 1))

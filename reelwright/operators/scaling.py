@@ -81,13 +81,28 @@ def _statistics(df: DataFrame, by: Sequence[str], fills: Mapping[str, str], scal
             n_rows, n_given = F.count("*"), F.count(column)
             filled_share = F.try_divide(n_rows - n_given, n_rows)
             distance = fill - F.avg(column)
-            squares = n_given * (F.var_pop(column) + filled_share * distance * distance)
+            squares = n_given * (_variance(df, column) + filled_share * distance * distance)
             deviation = F.when(F.min(column) < F.max(column), F.sqrt(F.try_divide(squares, n_rows - 1)))
             figures.append((F.avg(column) + filled_share * distance).alias(f"{column}_mean"))
             figures.append(deviation.alias(f"{column}_sd"))
     return df.groupBy(*by).agg(*figures)
 
 
+def _variance(df: DataFrame, column: str) -> Column:
+    """The population variance. For integers it comes from exact sums, whatever the order of the rows.
+
+    Its last bit can decide on which side of a tree's threshold a value falls.
+    """
+    if dict(df.dtypes)[column] != "int":
+        return F.var_pop(column)
+    value, n = F.col(column).cast("decimal(14)"), F.count(column)
+    total = F.sum(value)
+    origin = F.floor(F.try_divide(total, n))
+    excess = total - origin * n
+    squares = F.sum(value * value) - origin * (total + excess)
+    return F.try_divide(squares.cast("double"), n) - F.try_divide(excess.cast("double"), n) ** 2
+
+
 def _apply(
     df: DataFrame, statistics: Mapping[str, Column], fills: Mapping[str, str], scaled: Mapping[str, str]
 ) -> DataFrame:

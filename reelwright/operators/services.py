@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.functions.hashing import seeded_bucket
 from reelwright.outputs import Commits, read_parquet
-from reelwright.storage import checkpoint
+from reelwright.sources.tables import append_rows, stamp_calls
+from reelwright.storage import Location, Scratch
 
 Service = Callable[[DataFrame], DataFrame]
 
@@ -31,13 +32,15 @@ class Pacing:
 
     ``calls_per_second`` limits the whole job: its ``tasks`` (by default one per core) get equal
     shares. After a failed call, a task waits ``failure_wait_seconds``. Replies are saved in
-    ``chunks`` steps, and a stop loses the calls of one step at most.
+    ``chunks`` steps, and a stop loses the calls of one step at most. To limit what one run spends, it
+    can be ended after ``max_chunks`` of them; the next run goes on from there.
     """
 
     calls_per_second: float | None = None
     failure_wait_seconds: float = 0.0
     tasks: int | None = None
-    chunks: int = 1
+    chunks: int = 8
+    max_chunks: int | None = None
 
 
 def client_service(client: Callable[..., str | None], arguments: Sequence[str], pacing: Pacing = Pacing()) -> Service:
@@ -86,13 +89,13 @@ class ReplyStore:
     """What a service has answered so far, in chunks that survive a stop.
 
     Every chunk has an ``answered=true`` folder with its replies and an ``answered=false`` folder that
-    logs its failures. Rows carry the request's columns, ``run_no``, ``reply`` and ``error``.
+    logs its failures. Rows carry the request's columns, ``run_no``, ``chunk_no``, ``reply`` and ``error``.
     """
 
     def __init__(self, commits: Commits, request_schema: StructType):
         self.commits = commits
         self.keys = request_schema.names
-        self.schema = _with_outcome(StructType(list(request_schema)).add("run_no", "integer"))
+        self.schema = _with_outcome(StructType(list(request_schema)).add("run_no", "integer").add("chunk_no", "integer"))
 
     def attempts(self) -> DataFrame:
         """Every request sent in a finished chunk, with its reply or error."""
@@ -105,30 +108,36 @@ class ReplyStore:
     def unanswered(self, requests: DataFrame) -> DataFrame:
         return requests.join(self.replies(), self.keys, "left_anti")
 
-    def run(self, requests: DataFrame, service: Service, chunks: int = 1) -> DataFrame:
-        """Send the distinct ``requests`` and return this run's attempts.
+    def run(self, requests: DataFrame, service: Service, pacing: Pacing) -> tuple[DataFrame, int, int]:
+        """Send the distinct ``requests``. Returns this run's attempts, their number and that of the replies.
 
-        Each chunk is committed before the next starts, so a stop loses the calls of one at most.
+        A request is in the same chunk in every run. Each chunk is committed before the next starts, so
+        a stop loses the calls of one at most.
         """
-        if not 1 <= chunks <= _CHUNK_SLOTS:
-            raise ValueError(f"chunks must be from 1 to {_CHUNK_SLOTS}")
+        if not 1 <= pacing.chunks < _CHUNK_SLOTS:
+            raise ValueError(f"chunks must be from 1 to {_CHUNK_SLOTS - 1}")
         run_no = max(self.commits.paths(), default=0) // _CHUNK_SLOTS + 1
-        work = requests.select(*self.keys, F.lit(run_no).alias("run_no"))
-        parts = [work]
-        if chunks > 1:
-            work, chunk_no = checkpoint(work), seeded_bucket(F.struct(*self.keys), 0, chunks)
-            parts = [work.where(chunk_no == number) for number in range(chunks)]
-        paths = []
-        for number, part in enumerate(parts, run_no * _CHUNK_SLOTS):
-            outcomes = service(part).withColumn("answered", F.isnotnull("reply"))
-            paths.append(self.commits.add(outcomes.write.partitionBy("answered").parquet, number))
-        return self._read(paths)
-
-    def resume(self, requests: DataFrame, service: Service, chunks: int = 1) -> None:
+        chunk_no = seeded_bucket(F.struct(*self.keys), 0, pacing.chunks) + 1
+        work, numbers = requests.select(*self.keys, chunk_no.alias("chunk_no")), [1]
+        paths, n_asked, n_answered = [], 0, 0
+        with Scratch(requests.sparkSession) as scratch:
+            if pacing.chunks > 1:
+                work = scratch.store(work, per="chunk_no")
+                numbers = sorted(number for (number,) in work.select("chunk_no").distinct().collect())
+            for number in numbers[: pacing.max_chunks]:
+                part = work.where(F.col("chunk_no") == number).withColumn("run_no", F.lit(run_no))
+                counts = Observation()
+                outcomes = service(part).observe(counts, F.count("*").alias("asked"), F.count("reply").alias("answered"))
+                writer = outcomes.withColumn("answered", F.isnotnull("reply")).write.partitionBy("answered")
+                paths.append(self.commits.add(writer.parquet, run_no * _CHUNK_SLOTS + number))
+                n_asked, n_answered = n_asked + counts.get["asked"], n_answered + counts.get["answered"]
+        return self._read(paths), n_asked, n_answered
+
+    def resume(self, requests: DataFrame, service: Service, pacing: Pacing = Pacing()) -> None:
         """Send those requests that have no stored reply."""
-        self.run(self.unanswered(requests), service, chunks)
+        self.run(self.unanswered(requests), service, pacing)
 
-    def retry(self, requests: DataFrame, service: Service, chunks: int = 1) -> DataFrame:
+    def retry(self, requests: DataFrame, service: Service, pacing: Pacing = Pacing()) -> DataFrame:
         """Run again and again on the failures, until none is left or a run brings no reply.
 
         Returns the requests that are still open. Each run reads the one before it from storage, so
@@ -136,18 +145,39 @@ class ReplyStore:
         """
         pending = self.unanswered(requests)
         while True:
-            attempts = self.run(pending, service, chunks)
-            n_asked, n_answered = attempts.agg(F.count("*"), F.count("reply")).first()
-            pending = attempts.where(F.isnull("reply")).select(*self.keys)
+            attempts, n_asked, n_answered = self.run(pending, service, pacing)
             if n_answered in (0, n_asked):
-                return pending
+                return self.unanswered(requests)
+            pending = attempts.where(F.isnull("reply")).select(*self.keys)
+
+    def log(self, as_calls: Callable[[DataFrame], DataFrame], data_dir: str, table: str) -> None:
+        """Add every attempt that isn't logged yet, failures included, to a call log. ``as_calls`` makes its rows.
+
+        Calls get their ids in a copy beside the store. If a stop makes that copy be added twice, the
+        log holds equal rows under one id, which all its readers count once.
+        """
+        spark, path = self.commits.folder.spark, self.commits.folder.path
+        stamped, added = (Commits(Location(spark, f"{path}_{step}")) for step in ("calls", "logged"))
+
+        def add_stamped() -> None:
+            done = added.paths()
+            for number, calls in stamped.paths().items():
+                if number not in done:
+                    added.add(lambda _: append_rows(spark.read.parquet(calls), data_dir, table), number)
+
+        add_stamped()
+        last_stamped = max(stamped.paths(), default=0)
+        if new := {number: chunk for number, chunk in self.commits.paths().items() if number > last_stamped}:
+            stamped.add(stamp_calls(as_calls(self._read(list(new.values()))), data_dir, table).write.parquet, max(new))
+            add_stamped()
 
     def merged(self) -> DataFrame:
-        """One row per request ever sent: ``reply`` and ``stored_in_run``, null without success, and ``times_asked``."""
+        """Per request ever sent: ``reply`` and ``stored_in_run`` (null without success), chunk and ``times_asked``."""
         answered_in = F.when(F.isnotnull("reply"), F.col("run_no"))
         by_request = self.attempts().groupBy(*self.keys)
         return by_request.agg(
             F.min_by("reply", answered_in).alias("reply"),
+            F.max_by("chunk_no", "run_no").alias("chunk_no"),
             F.min(answered_in).alias("stored_in_run"),
             F.count("*").cast("int").alias("times_asked"),
         )

@@ -31,6 +31,8 @@ class Subwords:
 
     def ids(self, spark: SparkSession, text: Column) -> Column:
         """All subword ids of a text. Null reads as empty, and special-token strings are ordinary text."""
+        if not (self.folder or "TOKENIZER_DIR" in os.environ):
+            raise ValueError(f"Name the folder that holds {self.file_name}, or set TOKENIZER_DIR to it")
         path = Path(self.folder or os.environ["TOKENIZER_DIR"], self.file_name)
         definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 

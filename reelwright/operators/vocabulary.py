@@ -3,16 +3,14 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from reelwright.functions.basics import array_literal, map_literal, record
-from reelwright.functions.tags import indicator_names, without_tags
+from reelwright.functions.basics import array_literal, map_literal
+from reelwright.functions.tags import canonical_tags, indicator_names, split_tags, without_tags
 from reelwright.operators.joins import attach
 from reelwright.operators.positions import number_sorted
 from reelwright.operators.stages import Stage, StageWriter
@@ -21,9 +19,6 @@ from reelwright.storage import checkpoint
 # Up to this size a vocabulary is compiled into the plan. A larger one stays a table and is joined.
 MAX_INLINE_TAGS = 1000
 
-# Every indicator column costs every row its time, so more tags than this share one sparse vector.
-MAX_INDICATOR_COLUMNS = 200
-
 
 def tag_counts(df: DataFrame, tags: str, stop_tags: Iterable[str], **aggregates: Column) -> DataFrame:
     """One row per tag, with ``aggregates`` over the rows that have it. A row counts once per tag."""
@@ -37,6 +32,17 @@ def tag_indicators(tags: Column, wanted: Sequence[str], prefix: str) -> dict[str
     return {name: F.array_contains(tags, tag).cast("int") for name, tag in zip(names, wanted)}
 
 
+class TagRules(Stage, Transformer, HasInputCol, HasOutputCol):
+    """Rewrites a free text by ordered literal rules, and splits it into tags."""
+
+    rules = Param(Params._dummy(), "rules", "pairs of a text and its replacement", TypeConverters.toList)
+    ifNull = Param(Params._dummy(), "ifNull", "the text that stands for null", TypeConverters.toString)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        canonical = canonical_tags(F.col(self.getInputCol()), self.getOrDefault("rules"), self.getOrDefault("ifNull"))
+        return dataset.withColumn(self.getOutputCol(), split_tags(canonical))
+
+
 class TagIndicators(Stage, Transformer, HasInputCol):
     """Adds a 0/1 column for each of a fixed list of tags, whether or not any row has it."""
 
@@ -87,15 +93,6 @@ class TagVocabularyModel(_VocabularyParams, Model):
             self.inline_tags = sorted(self._indices)
         return self
 
-    def indicators(self, prefix: str) -> dict[str, Column]:
-        """A 0/1 indicator per tag for transformed rows: named columns, or one sparse vector if there are many."""
-        if self.inline_tags is not None and len(self.inline_tags) <= MAX_INDICATOR_COLUMNS:
-            return tag_indicators(F.col("known_tags"), self.inline_tags, prefix)
-        ones = F.array_repeat(F.lit(1.0), F.size("hot_indices"))
-        sparse = record(type=0, size=self.getOrDefault("size"), indices=F.col("hot_indices"), values=ones)
-        # A struct can't be cast to a vector, but JSON can be parsed as one, which keeps this in the JVM.
-        return {f"{prefix}_indicators": F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]}
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self._encode_by_join(dataset) if self.inline_tags is None else self._encode_inline(dataset)
 

@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_COMMITTED"
 
+# A version of a table may list in this file the unchanged parts that it takes over from earlier ones.
+CARRIED_PARTS = "_CARRIED_PARTS.json"
+
 
 class Commits:
     """The numbered, finished writes in one folder: versions of a table, or chunks of it.
@@ -97,7 +100,10 @@ class Outputs:
         return read_parquet(self.spark, [self.publish(name, write)], df.schema)
 
     def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current(name), recursiveFileLookup=True)
+        current = Location(self.spark, self.current(name))
+        carried = (current / CARRIED_PARTS).read_json() if (current / CARRIED_PARTS).exists() else []
+        paths = [current.path, *((self.folder / name / part).path for part in carried)]
+        return self.spark.read.parquet(*paths, recursiveFileLookup=True)
 
     def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, which is built and written only if no earlier run has done so."""

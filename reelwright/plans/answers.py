@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwright import presets
 from reelwright.functions.basics import array_literal, one_row_each, record
@@ -15,20 +16,21 @@ from reelwright.functions.text import flatten_newlines, render_template, yes_fla
 from reelwright.operators.grouping import keep_first
 from reelwright.operators.joins import attach
 from reelwright.operators.services import Pacing, ReplyStore, client_service, recorded_service
-from reelwright.outputs import Outputs
+from reelwright.outputs import Outputs, read_parquet
 from reelwright.plans.lookups import CALL_ORDER, film_ids
 from reelwright.plans.titles import typed_numbers
-from reelwright.sources.tables import append_calls, read_table
+from reelwright.sources.tables import read_table
 from reelwright.storage import checkpoint
 
 ModelClient = Callable[..., str | None]
 
 # Columns that can be made from a film's answers: the task, and how its answer is read.
 _ANSWER_COLUMNS = {
-    "plot": ("plot", flatten_newlines),
+    "plot": ("plot", lambda answer: answer),
     "plot_length": ("plot", F.length),
     "awards": ("awards", yes_flag),
 }
+_REQUEST = StructType().add("task", "string").add("prompt", "string")
 
 
 def latest_answers(completions: DataFrame, *columns: str) -> DataFrame:
@@ -40,7 +42,30 @@ def latest_answers(completions: DataFrame, *columns: str) -> DataFrame:
         F.max_by(read(F.col("answer")), F.when(task == task_name, F.struct(*CALL_ORDER))).alias(name)
         for name, (task_name, read) in wanted.items()
     ]
-    return answered.groupBy("tconst").agg(*newest)
+    latest = answered.groupBy("tconst").agg(*newest)
+    return latest.withColumn("plot", flatten_newlines(F.col("plot"))) if "plot" in wanted else latest
+
+
+def keep_answers(completions: DataFrame, outputs: Outputs) -> DataFrame:
+    """Each film's ``plot`` and ``awards``, kept in ``answers``.
+
+    A stored answer never changes. Each run adds, as a new chunk, those of the log that are still missing.
+    """
+    tasks, chunks = list(presets.PROMPTS), outputs.commits("answers")
+    logged = latest_answers(completions, *tasks)
+
+    def kept() -> DataFrame:
+        paths = list(chunks.paths().values())
+        rows = read_parquet(outputs.spark, paths, logged.schema)
+        return rows if len(paths) == 1 else rows.groupBy("tconst").agg(*(F.max(task).alias(task) for task in tasks))
+
+    missing = logged
+    if chunks.paths():
+        known = kept().select("tconst", *(F.isnotnull(task).alias(f"has_{task}") for task in tasks))
+        unknown = (F.when(~F.col(f"has_{task}").eqNullSafe(True), F.col(task)).alias(task) for task in tasks)
+        missing = logged.join(known, "tconst", "left").select("tconst", *unknown).dropna(how="all", subset=tasks)
+    chunks.add(missing.write.parquet)
+    return kept()
 
 
 def read_answers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -59,26 +84,22 @@ def with_prompts(titles: DataFrame) -> DataFrame:
 
 
 def ask_model(titles: DataFrame, client: ModelClient, outputs: Outputs, pacing: Pacing = Pacing()) -> DataFrame:
-    """Add ``plot`` and ``awards``, their raw replies and ``n_failed`` to raw titles, sending each prompt once.
+    """Add ``plot``, ``awards`` and ``n_failed`` to raw titles, sending each prompt once.
 
     Replies and errors are kept in ``model_replies``. Reading the result makes no calls, and a rerun
     asks only for what has no reply yet.
     """
     prompted = with_prompts(titles)
-    asks = (record(task=task, prompt=F.col(f"{task}_prompt")) for task in presets.PROMPTS)
-    requests = prompted.select(one_row_each(asks)).distinct()
     settings = {task: {**presets.GENERATION_SETTINGS, "max_tokens": n} for task, n in presets.MAX_REPLY_TOKENS.items()}
     service = client_service(lambda task, prompt: client(prompt, **settings[task]), ["task", "prompt"], pacing)
-    store = ReplyStore(outputs.commits("model_replies"), requests.schema)
-    store.resume(requests, service, pacing.chunks)
+    store = _model_replies(outputs)
+    store.resume(_requests(prompted).drop("tconst").distinct(), service, pacing)
 
     enriched = prompted
-    for task in presets.PROMPTS:
-        prompt, reply = f"{task}_prompt", f"{task}_reply"
-        replies = store.replies().where(F.col("task") == task).select("prompt", "reply").toDF(prompt, reply)
-        _, read = _ANSWER_COLUMNS[task]
+    for task, read in {"plot": flatten_newlines, "awards": yes_flag}.items():
+        prompt = f"{task}_prompt"
+        replies = store.replies().where(F.col("task") == task).select("prompt", read(F.col("reply"))).toDF(prompt, task)
         enriched = attach(enriched, replies, [prompt], keys_like=prompted).drop(prompt)
-        enriched = enriched.withColumn(task, read(F.col(reply)))
     return enriched.withColumn("n_failed", sum(F.isnull(task).cast("int") for task in presets.PROMPTS))
 
 
@@ -92,7 +113,7 @@ def resume_answers(titles: DataFrame, completions: DataFrame, outputs: Outputs,
     answered = completions.dropna(subset=["tconst", "answer"]).withColumnRenamed("answer", "reply")
     earliest = checkpoint(keep_first(answered, items.columns, CALL_ORDER))
     store = ReplyStore(outputs.commits("film_answers"), items.schema)
-    store.resume(items, recorded_service(earliest, items.columns), chunks)
+    store.resume(items, recorded_service(earliest, items.columns), Pacing(chunks=chunks))
     return store
 
 
@@ -123,16 +144,36 @@ def enrich_with_client(
 ) -> DataFrame:
     """Ask a live language model for every title's plot and awards, under a rate limit.
 
-    With ``log_dir``, the replies are also added to ``completions`` in that data folder, where the other jobs find them.
+    With ``log_dir``, every call is also logged, once, in ``completions`` of that data folder, where the
+    other jobs find it. A prompt that several films share is one call, logged under the smallest id.
     """
-    titles = read_table(spark, data_dir, "titles")
-    enriched = ask_model(titles, client, Outputs(spark, output_dir), pacing)
+    outputs, titles = Outputs(spark, output_dir), read_table(spark, data_dir, "titles")
+    enriched = ask_model(titles, client, outputs, pacing)
     if log_dir:
-        answers = one_row_each(record(task=task, answer=F.col(f"{task}_reply")) for task in presets.PROMPTS)
-        append_calls(enriched.select("tconst", answers), log_dir, "completions")
+        films = _requests(with_prompts(titles)).groupBy(*_REQUEST.names).agg(F.min("tconst").alias("tconst"))
+
+        def as_calls(attempts: DataFrame) -> DataFrame:
+            return attempts.join(films, _REQUEST.names, "left").withColumnRenamed("reply", "answer")
+
+        _model_replies(outputs).log(as_calls, log_dir, "completions")
     return enriched.select("row_id", "plot", "awards", "n_failed")
 
 
+def enrich_client_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, client: ModelClient, pacing: Pacing = Pacing()
+) -> DataFrame:
+    """Start or continue a paid enrichment in saved chunks, and list what each request has cost so far.
+
+    Open work is found from the titles and ``model_replies`` alone, which logs every attempt. Writes
+    ``titles_with_answers``, one folder per split. Returns each request's ``reply``, its ``chunk_no``,
+    the run that stored it, and ``times_sent``.
+    """
+    outputs = Outputs(spark, output_dir)
+    enriched = ask_model(read_table(spark, data_dir, "titles"), client, outputs, pacing)
+    outputs.write_table("titles_with_answers", enriched.drop("n_failed"), per="split_name")
+    return _model_replies(outputs).merged().withColumnRenamed("times_asked", "times_sent")
+
+
 def enrich_resumable(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, chunks: int = 2
 ) -> DataFrame:
@@ -143,7 +184,7 @@ def enrich_resumable(
     outputs = Outputs(spark, output_dir)
     titles, completions = (read_table(spark, data_dir, name) for name in ("titles", "completions"))
     store = resume_answers(titles, completions, outputs, chunks)
-    return outputs.write_table("merged_answers", store.merged().withColumnRenamed("reply", "answer"))
+    return outputs.write_table("merged_answers", store.merged().drop("chunk_no").withColumnRenamed("reply", "answer"))
 
 
 def missing_plots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +196,12 @@ def missing_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = attach(read_table(spark, data_dir, "titles"), films, ["tconst"]).fillna(0, ["n_calls", "n_answers"])
     reason = F.when(F.isnull("tconst"), "no_id").when(F.col("n_calls") == 0, "never_asked").otherwise("failed")
     return titles.where("n_answers = 0").select("row_id", "split_name", "tconst", "n_calls", reason.alias("reason"))
+
+
+def _model_replies(outputs: Outputs) -> ReplyStore:
+    return ReplyStore(outputs.commits("model_replies"), _REQUEST)
+
+
+def _requests(prompted: DataFrame) -> DataFrame:
+    asks = (record(task=task, prompt=F.col(f"{task}_prompt")) for task in presets.PROMPTS)
+    return prompted.select("tconst", one_row_each(asks))

@@ -1,6 +1,7 @@
 """The outside film catalog. It shares no id with the titles, so films are matched by name and year."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from pyspark.sql.types import StructType
 from reelwright import presets
 from reelwright.functions.tags import canonical_tags, only_tags, split_tags
 from reelwright.functions.text import match_key
+from reelwright.functions.transliteration import transliterate
 from reelwright.operators.checks import require_equal
 from reelwright.operators.grouping import keep_last
 from reelwright.operators.joins import attach
-from reelwright.operators.transliteration import fit_transliteration
 from reelwright.outputs import Outputs, writer_per
 from reelwright.plans.titles import is_train, with_typed_numbers
 from reelwright.sources.csv_records import read_records
@@ -25,6 +26,19 @@ KeyFunction = Callable[[Column], Column]
 _MATCH_ON = ("title_key", "start_year")
 
 
+@dataclass(frozen=True)
+class Genres:
+    """How genre texts become features.
+
+    ``rules`` are ordered literal rewrites into comma-separated tags. ``stop_tags`` never enter the
+    vocabulary, and the ``named`` tags get a 0/1 column of their own.
+    """
+
+    rules: Sequence[Sequence[str]] = presets.GENRE_RULES
+    stop_tags: Sequence[str] = presets.STOP_TAGS
+    named: Sequence[str] = presets.KEPT_GENRES
+
+
 def catalog_entries(catalog: DataFrame, key: KeyFunction = match_key) -> DataFrame:
     """The entries that have a title, under the title table's column names."""
     return catalog.where(F.isnotnull("title")).select(
@@ -45,18 +59,24 @@ def match_titles(titles: DataFrame, entries: DataFrame, key: KeyFunction = match
     return attach(_with_match_columns(titles, key), entries, _MATCH_ON)
 
 
-def canonical_genre() -> Column:
-    return canonical_tags(F.col("genre"), presets.GENRE_RULES, presets.UNKNOWN_GENRE)
+def entries_named_in(entries: DataFrame, titles: DataFrame) -> DataFrame:
+    """The entries that a few titles could match. A left join would shuffle the whole catalog for them."""
+    names = titles.select(match_key(F.col("primary_title")).alias("title_key")).distinct()
+    return entries.join(names, "title_key", "left_semi")
+
 
+def canonical_genre(genres: Genres = Genres()) -> Column:
+    return canonical_tags(F.col("genre"), genres.rules, presets.UNKNOWN_GENRE)
 
-def tag_titles(titles: DataFrame, entries: DataFrame) -> DataFrame:
+
+def tag_titles(titles: DataFrame, entries: DataFrame, genres: Genres = Genres()) -> DataFrame:
     """``match_titles`` plus the genre's ``tags``. A title without a genre has the tag ``unknown``."""
-    return match_titles(titles, entries).withColumn("tags", split_tags(canonical_genre()))
+    return match_titles(titles, entries).withColumn("tags", split_tags(canonical_genre(genres)))
 
 
-def read_tagged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_tagged_titles(spark: SparkSession, data_dir: str, genres: Genres = Genres()) -> DataFrame:
     """``tag_titles`` on the titles and the prepared catalog of a data folder."""
-    return tag_titles(read_table(spark, data_dir, "titles"), prepare_catalog(spark, data_dir))
+    return tag_titles(read_table(spark, data_dir, "titles"), prepare_catalog(spark, data_dir), genres)
 
 
 def catalog_from_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -86,9 +106,10 @@ def catalog_title_search(spark: SparkSession, data_dir: str, *, text: str = "Ún
     return found.withColumn("is_kept", F.col("entry_no") == found.agg(F.max("entry_no")).scalar())
 
 
-def catalog_genre_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_genre_tags(spark: SparkSession, data_dir: str, *, genres: Genres = Genres()) -> DataFrame:
     """Rewrite each entry's free-text genre by the genre rules and split it into tags."""
-    rewritten = read_table(spark, data_dir, "film_catalog").select("entry_no", canonical_genre().alias("canonical"))
+    catalog = read_table(spark, data_dir, "film_catalog")
+    rewritten = catalog.select("entry_no", canonical_genre(genres).alias("canonical"))
     return rewritten.withColumn("tags", split_tags(F.col("canonical")))
 
 
@@ -137,10 +158,9 @@ def attach_genres_transliterated(spark: SparkSession, data_dir: str) -> DataFram
     name of which nothing is left, such as one made of emoji, matches nothing.
     """
     titles, catalog = (read_table(spark, data_dir, name) for name in ("titles", "film_catalog"))
-    to_ascii = fit_transliteration(titles.select("primary_title").union(catalog.select("title")))
 
     def key(name: Column) -> Column:
-        return F.nullif(to_ascii(name), F.lit(""))
+        return F.explode_outer(F.array_remove(F.array(transliterate(name)), ""))
 
     matched = match_titles(titles, checkpoint(last_entry_per_title(catalog, key)), key)
     return matched.select("row_id", "tconst", *_MATCH_ON, "entry_no", "genre")

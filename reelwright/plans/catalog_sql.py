@@ -5,11 +5,13 @@ from functools import reduce
 from reelwright import presets
 from reelwright.plans.titles_sql import TITLES_WITH_NUMBERS, match_key
 
-_CANONICAL_GENRE = reduce(
-    lambda text, rule: f"replace({text}, '{rule[0]}', '{rule[1]}')",
-    presets.GENRE_RULES,
-    "coalesce(lower(genre), 'unknown')",
-)
+
+def canonical_genre(rules: tuple[tuple[str, str], ...]) -> str:
+    lowered = "coalesce(lower(genre), 'unknown')"
+    return reduce(lambda text, rule: f"replace({text}, '{rule[0]}', '{rule[1]}')", rules, lowered)
+
+
+_CANONICAL_GENRE = canonical_genre(presets.GENRE_RULES)
 
 _ENTRIES = f"""
 SELECT {match_key("title")} AS title_key, entry_no, release_year AS start_year, genre

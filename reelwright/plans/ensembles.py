@@ -1,28 +1,34 @@
-"""The jobs that combine text and tree models into the final predictions: by blending, and by stacking."""
+"""The jobs that give the final predictions: by blending, by stacking, by the best approach, or by a saved one."""
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.concurrency import side_by_side
-from reelwright.functions.scores import decision, label_text, weighted_sum
-from reelwright.models.tabular import boosted_trees, fit_classifier, with_probability
-from reelwright.models.text import TextModel, bootstrap_importance, fit_heads, mean_of_heads
+from reelwright.functions.basics import map_literal
+from reelwright.functions.scores import decision, label_text
+from reelwright.models.classifier import Classifier
+from reelwright.models.tabular import boosted_trees, training_figures
+from reelwright.models.text import TextModel, fit_heads
 from reelwright.operators.checks import require_equal
 from reelwright.operators.correlation import pairwise_correlations
-from reelwright.operators.joins import attach
+from reelwright.operators.grouping import stack_named
 from reelwright.operators.metrics import holdout_figures
 from reelwright.operators.services import Pacing
 from reelwright.outputs import Outputs
-from reelwright.plans.answers import ModelClient, ask_model, read_answers
-from reelwright.plans.catalog import catalog_from_csv, last_entry_per_title, tag_titles
-from reelwright.plans.features import TREE_ROW, fit_tree_preparation, rank_genres, tree_inputs, with_fixed_inputs
+from reelwright.plans import approaches
+from reelwright.plans.answers import ModelClient, ask_model, keep_answers
+from reelwright.plans.approaches import load_classifier, read_model_rows, read_rows_for, save_classifier
+from reelwright.plans.catalog import Genres, catalog_from_csv, last_entry_per_title
+from reelwright.plans.features import fit_scaling, read_baseline_rows, tree_inputs
 from reelwright.plans.ingest import titles_from_files
-from reelwright.plans.score_files import POSITION, write_title_files
-from reelwright.plans.text_models import N_FOLDS, N_REPLICAS, WHOLE_PLOT, fold_no, outside_each_fold
+from reelwright.plans.score_files import POSITION, write_label_files
+from reelwright.plans.text_models import FIXED_WINDOW, fold_no, read_text_examples
 from reelwright.plans.titles import as_examples, in_last_fifth, is_labelled, is_train, with_line_numbers
 from reelwright.sources.tables import SCHEMAS, read_table
-from reelwright.storage import checkpoint
+from reelwright.storage import checkpoint, stored
 
 
 def classify_end_to_end(
@@ -35,6 +41,7 @@ def classify_end_to_end(
     catalog_schema: str = SCHEMAS["film_catalog"],
     client: ModelClient | None = None,
     pacing: Pacing = Pacing(),
+    genres: Genres = Genres(),
     learner: Estimator | None = None,
 ) -> DataFrame:
     """The main job: prepare and enrich all titles, train four text models and a tree model, and blend them evenly.
@@ -42,42 +49,66 @@ def classify_end_to_end(
     Titles and catalog are the tables in ``data_dir``, unless CSV files are given: ``titles_dir`` with
     the train, validation and test files, and ``catalog_csv`` laid out as ``catalog_schema``. Plots
     and awards come from the ``completions`` log or from a live ``client``. Either way they are
-    stored in the output folder once, and a restart reuses them.
+    stored in the output folder, and a later run adds only those that it lacks.
 
-    Saves ``text_model`` and ``tree_model``, checks that every hidden title has exactly one
-    prediction, and writes the keyed ``predictions`` and the ``labels`` files.
+    Saves ``blend_classifier`` and a ``training_report``, checks that every hidden title has exactly
+    one prediction, and writes the keyed ``predictions`` and the ``labels`` files.
     """
     outputs = Outputs(spark, output_dir)
-    titles = titles_from_files(spark, data_dir, titles_dir) if titles_dir else read_table(spark, data_dir, "titles")
+    if titles_dir:
+        titles = titles_from_files(spark, data_dir, outputs, titles_dir)
+    else:
+        titles = read_table(spark, data_dir, "titles")
     if catalog_csv:
         catalog = catalog_from_csv(spark, catalog_csv, catalog_schema)
     else:
         catalog = read_table(spark, data_dir, "film_catalog")
-    if client:
-        answers, answer_key = ask_model(titles, client, outputs, pacing), "row_id"
-    else:
-        answers = outputs.table_once("answers", lambda: read_answers(spark, data_dir, "plot", "awards"))
-        answer_key = "tconst"
 
-    rows = _model_rows(titles, catalog, answers, answer_key)
-    examples = as_examples(rows.where(is_labelled()), titles)
+    def enrich() -> DataFrame:
+        if client:
+            return ask_model(titles, client, outputs, pacing)
+        return keep_answers(read_table(spark, data_dir, "completions"), outputs)
+
+    entries, answers = side_by_side(spark, [lambda: stored(last_entry_per_title(catalog)), enrich])
+    rows = approaches.model_rows(titles, entries, answers, ["row_id" if client else "tconst"], genres=genres)
+    blend = _train_blend(outputs, titles, rows.where(is_labelled()), learner, genres)
+    scored = blend.score(rows.where(~is_train()))
+    return _submit(outputs, titles, scored.select("row_id", "p_text", "p_tree", "score"), "score")
+
+
+def train_blend(spark: SparkSession, data_dir: str, outputs: Outputs, learner: Estimator | None = None) -> Classifier:
+    """Fit the main job's five models on the tables of a data folder, and save them as ``blend_classifier``."""
+    titles, labelled = read_table(spark, data_dir, "titles"), read_model_rows(spark, data_dir, is_labelled())
+    return _train_blend(outputs, titles, labelled, learner, Genres())
+
 
-    def train_text_models() -> TextModel:
-        model = TextModel(WHOLE_PLOT, fit_heads(examples, WHOLE_PLOT, bootstrap_importance("row_id", N_REPLICAS)))
-        outputs.publish("text_model", lambda path: model.save(spark, path))
-        return model
+def score_titles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str, approach: str = "blend"
+) -> DataFrame:
+    """Score the hidden titles with a classifier that another job saved in ``model_dir``. Needs no train rows.
+
+    ``approach`` is ``blend``, ``stacked``, ``baseline`` or ``text``. A missing or half-saved classifier is
+    an error. Writes the keyed ``predictions`` and the ``labels`` files, as the main job does.
+    """
+    scored = _score_hidden(load_classifier(Outputs(spark, model_dir), approach), spark, data_dir)
+    return _submit(Outputs(spark, output_dir), read_table(spark, data_dir, "titles"), scored, "score")
 
-    def train_tree_model() -> PipelineModel:
-        model = _with_trees(fit_tree_preparation(titles), examples, learner or boosted_trees())
-        outputs.publish("tree_model", model.save)
-        return model
 
-    text_model, tree_model = side_by_side(spark, [train_text_models, train_tree_model])
-    p_text = mean_of_heads(text_model.heads.score(spark, F.col("tokens")))
-    scored = with_probability(rows.where(~is_train()), tree_model, "p_tree")
-    scored = scored.select("row_id", p_text.alias("p_text"), "p_tree")
-    scored = scored.withColumn("score", weighted_sum([F.col("p_text"), F.col("p_tree")], [0.5, 0.5]))
-    return _submit(outputs, titles, scored, "score")
+def score_with_saved_blend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, learner: Estimator | None = None
+) -> DataFrame:
+    """Train and save the blend, then score the hidden titles with the reloaded copy, next to their ``score_before``.
+
+    Writes ``blend_classifier``, which ``score_titles`` can apply to later titles, the keyed
+    ``predictions`` and the ``labels`` files.
+    """
+    outputs = Outputs(spark, output_dir)
+    trained = train_blend(spark, data_dir, outputs, learner)
+    reloaded = load_classifier(outputs, "blend")
+    before = trained.score(read_rows_for(reloaded, spark, data_dir, ~is_train()))
+    scored = reloaded.score(before.drop("p_text", "p_tree").withColumnRenamed("score", "score_before"))
+    scored = scored.select("row_id", "p_text", "p_tree", "score", "score_before")
+    return _submit(outputs, read_table(spark, data_dir, "titles"), scored, "score")
 
 
 def stacked_submission(
@@ -86,24 +117,28 @@ def stacked_submission(
     """Feed the text model's probability to boosted trees, next to the genres that correlate most with the label.
 
     Training rows get out-of-fold text scores, so the trees can't learn to trust a memorised plot.
-    The whole procedure is first tried on four fifths of the labelled rows, with its own text models
-    and choice of genres, for the ``holdout_report``. It is then repeated on all of them. Writes the
-    list of ``model_inputs``, the keyed ``predictions`` and the ``labels`` files.
+    The whole procedure is tried on four fifths of the labelled rows, with its own text models and
+    choice of genres, for the ``holdout_report``, and is also run on all of them. Writes that
+    ``stacked_classifier``, its ``model_inputs`` and ``training_report``, the keyed ``predictions`` and
+    the ``labels`` files.
     """
     outputs, learner = Outputs(spark, output_dir), learner or boosted_trees()
     titles = read_table(spark, data_dir, "titles")
-    rows = _read_model_rows(spark, data_dir, titles)
-    examples, p_text = _cross_fit_text(rows, titles)
+    preparing = [partial(_fold_examples, spark, data_dir), partial(fit_scaling, titles), partial(in_last_fifth, titles)]
+    examples, scaling, held_out = side_by_side(spark, preparing)
+    text, trial_text = approaches.fit_fold_models(examples, F.lit(True), ~held_out)
+    crossed = _with_text_scores(examples, p_text=text, trial_p_text=trial_text)
 
-    trial = examples.withColumn("p_text", F.col("trial_p_text"))
-    trial_model = _fit_stack(titles, trial.where("NOT is_holdout"), learner)
-    tried = with_probability(trial.where("is_holdout"), trial_model)
-    outputs.write_report("holdout_report", holdout_figures(tried, decision(F.col("p"))))
+    def try_on_holdout() -> None:
+        train = crossed.where(~held_out).withColumn("p_text", F.col("trial_p_text"))
+        tried = approaches.fit_stack(scaling, trial_text, train, learner).score(examples.where(held_out))
+        outputs.write_report("holdout_report", holdout_figures(tried, decision(F.col("score"))))
 
-    model = _fit_stack(titles, examples, learner)
-    outputs.write_report("model_inputs", tree_inputs(model))
-    scored = with_probability(rows.where(~is_train()).withColumn("p_text", p_text), model)
-    return _submit(outputs, titles, scored.select("row_id", "p_text", "p"), "p").drop("tconst")
+    stack, _ = side_by_side(spark, [partial(approaches.fit_stack, scaling, text, crossed, learner), try_on_holdout])
+    outputs.write_report("model_inputs", tree_inputs(stack.trees))
+    scored = _score_hidden(stack, spark, data_dir).select("row_id", "p_text", F.col("score").alias("p"))
+    finishing = [partial(_submit, outputs, titles, scored, "p"), partial(_save_and_report, outputs, stack, crossed)]
+    return side_by_side(spark, finishing)[0].drop("tconst")
 
 
 def stacked_input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,58 +146,90 @@ def stacked_input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An input that follows the label but not the text score is one that stacking can gain from.
     """
-    titles = read_table(spark, data_dir, "titles")
-    examples, _ = _cross_fit_text(_read_model_rows(spark, data_dir, titles.where(is_labelled())), titles)
-    preparation = _fit_stack_preparation(titles, examples)
+    examples = _fold_examples(spark, data_dir)
+    crossed = _with_text_scores(examples, p_text=approaches.fit_fold_models(examples, F.lit(True))[0])
+    preparation = approaches.stack_preparation(fit_scaling(read_table(spark, data_dir, "titles")), crossed)
     variables = {name: F.col(name) for name in (*tree_inputs(preparation), "label")}
-    pairs = pairwise_correlations(preparation.transform(examples), variables).where("name_a <> 'label'")
+    pairs = pairwise_correlations(preparation.transform(crossed), variables).where("name_a <> 'label'")
     table = pairs.groupBy("name_a").pivot("name_b", ["label", "p_text"]).max("correlation")
     return table.toDF("input_name", "with_label", "with_text_score")
 
 
-def _model_rows(titles: DataFrame, catalog: DataFrame, answers: DataFrame, key: str) -> DataFrame:
-    """All that text and tree models read, computed once. ``answers`` have one row per ``key``."""
-    readings = answers.select(key, "awards", WHOLE_PLOT.tokens(F.col("plot")).alias("tokens"))
-    joined = attach(tag_titles(titles, last_entry_per_title(catalog)), readings, [key], keys_like=titles)
-    return checkpoint(with_fixed_inputs(joined).select("row_id", "split_name", "tconst", "label", "tokens", *TREE_ROW))
+def choose_best_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, learner: Estimator | None = None
+) -> DataFrame:
+    """Fit all four approaches on four fifths of the labelled rows, and label the hidden titles with the best.
+
+    Each is saved as ``<approach>_classifier``, and only the reloaded copies are compared, on the other
+    fifth. Ties go to the first name. Writes each one's ``holdout_report`` entry, all ``scores``, and
+    the best one's ``predictions`` and ``labels`` files.
+    """
+    outputs, learner = Outputs(spark, output_dir), learner or boosted_trees()
+    titles = read_table(spark, data_dir, "titles")
+    examples, held_out = side_by_side(spark, [partial(_fold_examples, spark, data_dir), partial(in_last_fifth, titles)])
+    examples = examples.where(~held_out)
+
+    def text() -> Classifier:
+        heads = fit_heads(read_text_examples(spark, data_dir, FIXED_WINDOW).where(~held_out), FIXED_WINDOW)
+        return approaches.text_approach(TextModel(FIXED_WINDOW, heads))
+
+    def baseline() -> Classifier:
+        labelled = as_examples(read_baseline_rows(spark, data_dir).where(is_labelled()), titles)
+        return approaches.fit_baseline(labelled.where(~held_out), learner)
 
+    def stacked() -> Classifier:
+        [folds] = approaches.fit_fold_models(examples, F.lit(True))
+        return approaches.fit_stack(fit_scaling(titles), folds, _with_text_scores(examples, p_text=folds), learner)
 
-def _read_model_rows(spark: SparkSession, data_dir: str, titles: DataFrame) -> DataFrame:
-    answers = read_answers(spark, data_dir, "plot", "awards")
-    return _model_rows(titles, read_table(spark, data_dir, "film_catalog"), answers, "tconst")
+    def save_and_score(approach: str, fit) -> DataFrame:
+        save_classifier(fit(), outputs)
+        reloaded = load_classifier(outputs, approach)
+        scored = reloaded.score(read_rows_for(reloaded, spark, data_dir, ~is_train() | is_labelled() & held_out))
+        return scored.select("row_id", is_train().alias("is_holdout"), "label", F.col("score").alias("p"))
 
+    blend = partial(approaches.fit_blend, titles, examples, learner)
+    fits = {"baseline": baseline, "blend": blend, "stacked": stacked, "text": text}
+    scored = dict(zip(fits, side_by_side(spark, (partial(save_and_score, *entry) for entry in fits.items()))))
+    scores = outputs.write_table("scores", stack_named(scored, "approach").withColumn("prediction", decision(F.col("p"))))
+    own = {approach: scores.where(F.col("approach") == approach) for approach in fits}
+    report = {approach: holdout_figures(own[approach].where("is_holdout"), F.col("prediction")) for approach in fits}
+    outputs.write_report("holdout_report", report)
 
-def _cross_fit_text(rows: DataFrame, titles: DataFrame) -> tuple[DataFrame, Column]:
-    """Train one text model per fold, and another per fold that also ignores the held-out rows.
+    best = max(sorted(fits), key=lambda approach: report[approach]["accuracy"])
+    _submit(outputs, titles, own[best].select("row_id", "p"), "p")
+    accuracies = {approach: figures["accuracy"] for approach, figures in report.items() if figures["n_cases"]}
+    accuracy = F.try_element_at(map_literal(accuracies, "string", "double"), "approach")
+    return scores.withColumns({"accuracy": accuracy, "is_best": F.col("approach") == best})
 
-    Returns the labelled rows with a leak-free score from each set, ``p_text`` and ``trial_p_text``,
-    and an expression that scores hidden rows. A row that trained some models of a set takes the
-    score of the one it didn't. Any other row takes their mean.
-    """
-    examples = as_examples(rows.where(is_labelled()), titles)
-    examples = examples.withColumns({"fold_no": fold_no(), "is_holdout": in_last_fifth(titles)})
-    folds, is_holdout = outside_each_fold(), F.col("is_holdout")
-    heads = fit_heads(examples, WHOLE_PLOT, [*folds, *(outside & ~is_holdout for outside in folds)])
-    by_head = heads.score(rows.sparkSession, F.col("tokens"))
-    final, trial = F.slice(by_head, 1, N_FOLDS), F.slice(by_head, N_FOLDS + 1, N_FOLDS)
-    scores = {
-        "p_text": F.get(final, "fold_no"),
-        "trial_p_text": F.when(is_holdout, mean_of_heads(trial)).otherwise(F.get(trial, "fold_no")),
-    }
-    return checkpoint(examples.withColumns(scores).drop("tokens")), mean_of_heads(final)
+
+def _train_blend(
+    outputs: Outputs, titles: DataFrame, labelled: DataFrame, learner: Estimator | None, genres: Genres
+) -> Classifier:
+    examples = as_examples(labelled, titles)
+    blend = approaches.fit_blend(titles, examples, learner or boosted_trees(), genres)
+    _save_and_report(outputs, blend, examples)
+    return blend
+
+
+def _save_and_report(outputs: Outputs, classifier: Classifier, examples: DataFrame) -> None:
+    save_classifier(classifier, outputs)
+    outputs.write_report("training_report", training_figures(classifier.trees.stages[-1], examples))
 
 
-def _fit_stack_preparation(titles: DataFrame, examples: DataFrame) -> PipelineModel:
-    genres = [row.tag for row in rank_genres(examples).collect()]
-    return fit_tree_preparation(titles, genres, extra_inputs=["p_text"])
+def _fold_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = read_model_rows(spark, data_dir, is_labelled())
+    return as_examples(labelled, read_table(spark, data_dir, "titles")).withColumn("fold_no", fold_no())
 
 
-def _fit_stack(titles: DataFrame, examples: DataFrame, learner: Estimator) -> PipelineModel:
-    return _with_trees(_fit_stack_preparation(titles, examples), examples, learner)
+def _with_text_scores(examples: DataFrame, **models: TextModel) -> DataFrame:
+    """The examples with each model's out-of-fold score in place of their tokens, computed once."""
+    scores = {name: approaches.out_of_fold_score(model, examples.sparkSession) for name, model in models.items()}
+    return checkpoint(examples.withColumns(scores).drop("tokens"))
 
 
-def _with_trees(preparation: PipelineModel, examples: DataFrame, learner: Estimator) -> PipelineModel:
-    return PipelineModel([*preparation.stages, fit_classifier(learner, preparation.transform(examples))])
+def _score_hidden(classifier: Classifier, spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = classifier.score(read_rows_for(classifier, spark, data_dir, ~is_train()))
+    return scored.select("row_id", *(name for name in ("p_text", "p_tree", "score") if name in scored.columns))
 
 
 def _submit(outputs: Outputs, titles: DataFrame, scored: DataFrame, score: str) -> DataFrame:
@@ -170,11 +237,11 @@ def _submit(outputs: Outputs, titles: DataFrame, scored: DataFrame, score: str)
     hidden = with_line_numbers(titles).where(~is_train()).select("row_id", *POSITION, "tconst")
     decided = hidden.join(scored, "row_id", "left").withColumn("prediction", label_text(decision(F.col(score))))
 
-    def one_prediction_each(stored: DataFrame) -> None:
+    def one_prediction_each(written: DataFrame) -> None:
         n_hidden = titles.where(~is_train()).count()
-        found = tuple(stored.agg(F.count("*"), F.count("prediction")).first())
+        found = tuple(written.agg(F.count("*"), F.count("prediction")).first())
         require_equal("Hidden rows and their predictions", (n_hidden, n_hidden), found)
 
     predictions = outputs.write_table("predictions", decided, check=one_prediction_each)
-    write_title_files(outputs, "labels", predictions, "prediction")
+    write_label_files(outputs, titles, predictions)
     return predictions

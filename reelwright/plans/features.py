@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from reelwright import presets
 from reelwright.functions.numbers import in_range_flag, truncated_int, whole_number
-from reelwright.functions.tags import indicator_names, without_tags
+from reelwright.functions.tags import indicator_names, split_tags, without_tags
 from reelwright.operators.assembling import InputVector
 from reelwright.operators.correlation import flag_correlation, pairwise_correlations
 from reelwright.operators.joins import attach
 from reelwright.operators.positions import first_rows
-from reelwright.operators.scaling import FillAndScale, fill_and_scale_per_group
-from reelwright.operators.vocabulary import TagIndicators, TagVocabulary, TagVocabularyModel, tag_counts
+from reelwright.operators.scaling import FillAndScale, FillAndScaleModel, fill_and_scale_per_group
+from reelwright.operators.vocabulary import TagIndicators, TagRules, TagVocabulary, TagVocabularyModel, tag_counts
 from reelwright.outputs import Outputs
 from reelwright.plans.answers import read_answers
-from reelwright.plans.catalog import prepare_catalog, read_tagged_titles, tag_titles
+from reelwright.plans.catalog import Genres, canonical_genre, match_titles, prepare_catalog, read_tagged_titles, tag_titles
 from reelwright.plans.lookups import has_win, latest_responses
 from reelwright.plans.titles import is_labelled, is_train, with_typed_numbers
 from reelwright.sources.tables import read_table
@@ -49,18 +49,32 @@ def year_indicators() -> dict[str, Column]:
     return {name: in_range_flag(year, *bounds) for name, bounds in zip(YEAR_COLUMNS, presets.YEAR_RANGES)}
 
 
-def fit_preparation(tagged: DataFrame) -> PipelineModel:
-    """Fit fill values, scaling and the tag vocabulary on the train rows of tagged titles."""
-    stages = [FillAndScale(fills=_FILLS, scaled=_SCALED), TagVocabulary(stopTags=presets.STOP_TAGS)]
-    return Pipeline(stages=stages).fit(tagged.where(is_train()))
+def fit_preparation(matched: DataFrame, genres: Genres = Genres()) -> PipelineModel:
+    """Fit fill values, scaling and the tag vocabulary on the train rows of titles with a ``genre``.
 
+    The genre rules, stop tags and named tags are stages too, so a saved preparation needs no further settings.
+    """
+    stages = [
+        TagRules(inputCol="genre", outputCol="tags", rules=list(genres.rules), ifNull=presets.UNKNOWN_GENRE),
+        TagIndicators(inputCol="tags", tags=list(genres.named), prefix="genre"),
+        FillAndScale(fills=_FILLS, scaled=_SCALED),
+        TagVocabulary(stopTags=list(genres.stop_tags)),
+    ]
+    return Pipeline(stages=stages).fit(matched.where(is_train()))
+
+
+def feature_rows(matched: DataFrame, preparation: PipelineModel) -> DataFrame:
+    """The columns of ``FEATURE_ROW``, then the 0/1 indicators. Their columns don't depend on the data.
 
-def feature_rows(tagged: DataFrame, preparation: PipelineModel) -> DataFrame:
-    """The columns of ``FEATURE_ROW``, then a 0/1 indicator per year range and per vocabulary tag."""
-    indicators = {**year_indicators(), **preparation.stages[-1].indicators("genre")}
-    prepared = preparation.transform(tagged).withColumns(indicators)
+    Year ranges and named tags have one each. Those of the whole vocabulary are held sparsely: of
+    ``n_indicators`` in the order of the saved vocabulary, the ones at ``hot_indices`` are 1.
+    """
+    _, named, _, vocabulary = preparation.stages
+    prepared = preparation.transform(matched).withColumns(year_indicators())
     compact = {"label": F.col("label").cast("int"), "year_flags": F.array(*YEAR_COLUMNS), "tags": F.col("known_tags")}
-    return prepared.withColumns(compact).select(*FEATURE_ROW, *indicators)
+    n_indicators = F.lit(vocabulary.getOrDefault("size")).alias("n_indicators")
+    genre_columns = indicator_names(named.getOrDefault("tags"), "genre")
+    return prepared.withColumns(compact).select(*FEATURE_ROW, *YEAR_COLUMNS, *genre_columns, n_indicators, "hot_indices")
 
 
 def read_tree_rows(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
@@ -77,11 +91,20 @@ def with_fixed_inputs(rows: DataFrame) -> DataFrame:
     return rows.fillna({"awards": 0}).withColumns(year_indicators())
 
 
-def fit_tree_preparation(
-    titles: DataFrame, genres: Sequence[str] = presets.KEPT_GENRES, extra_inputs: Sequence[str] = ()
+def fit_scaling(titles: DataFrame) -> FillAndScaleModel:
+    """Fit the fill values and the scaling of votes on the train rows of raw titles."""
+    return FillAndScale(fills=_FILLS, scaled=_SCALED).fit(with_typed_numbers(titles).where(is_train()))
+
+
+def fit_tree_preparation(titles: DataFrame) -> PipelineModel:
+    """The usual ``tree_preparation``, fitted on raw titles."""
+    return tree_preparation(fit_scaling(titles), presets.KEPT_GENRES)
+
+
+def tree_preparation(
+    scaling: FillAndScaleModel, genres: Sequence[str], extra_inputs: Sequence[str] = ()
 ) -> PipelineModel:
-    """Fit, on raw titles, the stages that turn tree rows into named inputs and one ``features`` vector."""
-    scaling = FillAndScale(fills=_FILLS, scaled=_SCALED).fit(with_typed_numbers(titles).where(is_train()))
+    """The stages that turn tree rows into named inputs and one ``features`` vector."""
     inputs = ["runtime_minutes", "votes_scaled", "awards", *YEAR_COLUMNS, *indicator_names(genres, "genre")]
     assembler = InputVector(inputCols=[*inputs, *extra_inputs])
     return PipelineModel([scaling, TagIndicators(inputCol="tags", tags=list(genres), prefix="genre"), assembler])
@@ -129,9 +152,8 @@ def year_range_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing runtimes with the train mean and missing votes with the train minimum, and standardise votes."""
-    titles = with_typed_numbers(read_table(spark, data_dir, "titles"))
-    model = FillAndScale(fills=_FILLS, scaled=_SCALED).fit(titles.where(is_train()))
-    return model.transform(titles).select("row_id", *_FILLS, *_SCALED.values())
+    titles = read_table(spark, data_dir, "titles")
+    return fit_scaling(titles).transform(with_typed_numbers(titles)).select("row_id", *_FILLS, *_SCALED.values())
 
 
 def impute_and_scale_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,16 +163,16 @@ def impute_and_scale_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("row_id", "split_name", *_FILLS, *_SCALED.values())
 
 
-def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_vocabulary(spark: SparkSession, data_dir: str, *, genres: Genres = Genres()) -> DataFrame:
     """The genre tags of the train rows without stop tags, numbered in sorted order, with their frequency."""
-    return _fit_vocabulary(read_tagged_titles(spark, data_dir)).table
+    return _fit_vocabulary(read_tagged_titles(spark, data_dir, genres), genres).table
 
 
-def genre_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_multi_hot(spark: SparkSession, data_dir: str, *, genres: Genres = Genres()) -> DataFrame:
     """Encode every title's tags as indices into the train vocabulary, and count the tags it lacks."""
-    tagged = checkpoint(read_tagged_titles(spark, data_dir).select("row_id", "split_name", "tags"))
-    vocabulary = _fit_vocabulary(tagged)
-    n_unseen = F.size(without_tags(F.col("tags"), presets.STOP_TAGS)) - F.size("hot_indices")
+    tagged = checkpoint(read_tagged_titles(spark, data_dir, genres).select("row_id", "split_name", "tags"))
+    vocabulary = _fit_vocabulary(tagged, genres)
+    n_unseen = F.size(without_tags(F.col("tags"), genres.stop_tags)) - F.size("hot_indices")
     return vocabulary.transform(tagged).select(
         "row_id",
         F.lit(vocabulary.getOrDefault("size")).alias("n_indicators"),
@@ -164,11 +186,11 @@ def top_correlated_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_genres(read_tagged_titles(spark, data_dir).where(is_labelled()))
 
 
-def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_drift(spark: SparkSession, data_dir: str, *, genres: Genres = Genres()) -> DataFrame:
     """Compare each tag's frequency between train and hidden rows, and mark tags that training never saw."""
     sides = {"n_train": F.count_if(is_train()), "n_hidden": F.count_if(~is_train())}
     all_train, all_hidden = read_table(spark, data_dir, "titles").agg(*sides.values()).first()
-    counts = tag_counts(read_tagged_titles(spark, data_dir), "tags", presets.STOP_TAGS, **sides)
+    counts = tag_counts(read_tagged_titles(spark, data_dir, genres), "tags", genres.stop_tags, **sides)
     return counts.withColumns(
         {
             "share_train": F.try_divide("n_train", F.lit(all_train)),
@@ -178,17 +200,40 @@ def tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, genres: Genres = Genres()
+) -> DataFrame:
     """The whole preparation: repair, match, fill, scale and encode every title.
 
     Writes ``features``, one folder per split with the same columns, and the fitted ``preparation``.
     """
-    outputs = Outputs(spark, output_dir)
-    needed = ("row_id", "split_name", "tconst", "title_key", "start_year", *_FILLS, "label", "tags")
-    tagged = checkpoint(read_tagged_titles(spark, data_dir).select(*needed))
-    preparation = fit_preparation(tagged)
+    outputs, matched = Outputs(spark, output_dir), _read_matched(spark, data_dir)
+    preparation = fit_preparation(matched, genres)
     outputs.publish("preparation", preparation.save)
-    return outputs.write_table("features", feature_rows(tagged, preparation), per="split_name").select(*FEATURE_ROW)
+    return outputs.write_table("features", feature_rows(matched, preparation), per="split_name").select(*FEATURE_ROW)
+
+
+def retag_with_custom_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    genres: Genres = Genres(presets.EXAMPLE_GENRE_RULES, presets.EXAMPLE_STOP_TAGS),
+) -> DataFrame:
+    """Prepare the features with other genre rules and stop tags, and compare that vocabulary with the usual one.
+
+    The lists are saved in the ``preparation``, and the ``features`` are encoded by its reloaded copy.
+    Returns each tag's index and train rows under both, and its hidden rows under the new lists.
+    """
+    outputs, matched = Outputs(spark, output_dir), _read_matched(spark, data_dir)
+    preparation = PipelineModel.load(outputs.publish("preparation", fit_preparation(matched, genres).save))
+    features = outputs.write_table("features", feature_rows(matched, preparation), per="split_name")
+    old = _fit_vocabulary(matched.withColumn("tags", split_tags(canonical_genre())), Genres()).table
+    new = preparation.stages[-1].table
+    compared = old.toDF("tag", "old_index", "n_old").join(new.toDF("tag", "new_index", "n_new"), "tag", "full")
+    hidden = tag_counts(features.where(~is_train()), "tags", [], n_hidden=F.count("*"))
+    counts = ["n_old", "n_new", "n_hidden"]
+    return compared.join(hidden, "tag", "left").fillna(0, counts).select("tag", "old_index", "new_index", *counts)
 
 
 def tree_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -218,5 +263,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_correlations(train, variables).withColumnsRenamed({"name_a": "column_a", "name_b": "column_b"})
 
 
-def _fit_vocabulary(tagged: DataFrame) -> TagVocabularyModel:
-    return TagVocabulary(stopTags=presets.STOP_TAGS).fit(tagged.where(is_train()))
+def _fit_vocabulary(tagged: DataFrame, genres: Genres) -> TagVocabularyModel:
+    return TagVocabulary(stopTags=list(genres.stop_tags)).fit(tagged.where(is_train()))
+
+
+def _read_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a preparation reads of every title, computed once."""
+    matched = match_titles(read_table(spark, data_dir, "titles"), prepare_catalog(spark, data_dir))
+    needed = ("row_id", "split_name", "tconst", "title_key", "start_year", *_FILLS, "label", "genre")
+    return checkpoint(matched.select(*needed))

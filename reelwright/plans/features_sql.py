@@ -2,7 +2,7 @@
 
 from reelwright import presets
 from reelwright.plans.answers_sql import ENRICH_PLOTS_AWARDS
-from reelwright.plans.catalog_sql import TAGGED_TITLES
+from reelwright.plans.catalog_sql import TAGGED_TITLES, canonical_genre
 from reelwright.plans.lookups_sql import AWARD_KEYWORD_FLAG, ENRICH_LOOKUP
 from reelwright.plans.titles_sql import TITLES_WITH_NUMBERS, whole_number
 
@@ -49,6 +49,20 @@ SELECT tag, (row_number() OVER (ORDER BY tag) - 1)::INTEGER AS tag_index, count(
 FROM ({_ROW_TAGS}) WHERE split_name = 'train' GROUP BY tag
 """
 
+RETAG_WITH_CUSTOM_RULES = f"""
+WITH row_tags AS (
+    SELECT DISTINCT row_id, split_name, unnest(string_split({canonical_genre(presets.EXAMPLE_GENRE_RULES)}, ',')) AS tag
+    FROM ({TAGGED_TITLES})
+), retagged AS (
+    SELECT tag, (row_number() OVER (ORDER BY tag) - 1)::INTEGER AS new_index,
+        count(*) FILTER (split_name = 'train') AS n_new, count(*) FILTER (split_name <> 'train') AS n_hidden
+    FROM row_tags WHERE tag NOT IN {presets.EXAMPLE_STOP_TAGS} GROUP BY tag HAVING n_new > 0
+)
+SELECT tag, tag_index AS old_index, new_index, coalesce(n_rows, 0) AS n_old, coalesce(n_new, 0) AS n_new,
+    coalesce(n_hidden, 0) AS n_hidden
+FROM ({TAG_VOCABULARY}) FULL JOIN retagged USING (tag)
+"""
+
 _ENCODED_ROWS = f"""
 SELECT row_id,
     coalesce(list(tag_index ORDER BY tag_index) FILTER (tag_index IS NOT NULL), []) AS hot_indices,

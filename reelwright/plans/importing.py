@@ -10,7 +10,7 @@ from reelwright.outputs import Outputs
 from reelwright.plans.catalog import catalog_from_csv
 from reelwright.plans.credits import CREDIT_TABLES
 from reelwright.plans.ingest import read_delivered_credits, titles_from_files
-from reelwright.sources.tables import SCHEMAS, create_table, read_table
+from reelwright.sources.tables import SCHEMAS, create_table, has_table, read_table
 
 
 def import_delivered_files(
@@ -25,8 +25,9 @@ def import_delivered_files(
     """Make a new data folder out of delivered title and credit files, and return its title table.
 
     The output folder gets ``titles``, ``writing``, ``directing`` and, if ``catalog_csv`` is given,
-    ``film_catalog``. Rows are numbered from 0 by file name and place in the file. Tables that exist
-    already are not replaced.
+    ``film_catalog``. Rows are numbered from 0 by file name and place in the file. Records that don't fit
+    are listed in ``rejected_titles``. Each table appears only once it is complete and is never
+    replaced, so a second run makes just those that are missing.
     """
     outputs = Outputs(spark, output_dir)
 
@@ -35,10 +36,17 @@ def import_delivered_files(
             table, _ = number_sorted(table.withColumnRenamed("entry_no", "place"), ["place"], "entry_no")
         create_table(table, outputs.folder.path, name)
 
-    tables = {"titles": titles_from_files(spark, data_dir, landing_dir)}
-    for role, credits in read_delivered_credits(spark, data_dir, outputs, landing_dir).items():
-        tables[CREDIT_TABLES[role]] = credits.withColumnsRenamed({"tconst": "movie", "person_id": role})
-    if catalog_csv:
+    def lacks(name: str) -> bool:
+        return not has_table(spark, outputs.folder.path, name)
+
+    tables = {}
+    if lacks("titles"):
+        tables["titles"] = titles_from_files(spark, data_dir, outputs, landing_dir)
+    if roles := [role for role, name in CREDIT_TABLES.items() if lacks(name)]:
+        credits = read_delivered_credits(spark, data_dir, outputs, landing_dir)
+        for role in roles:
+            tables[CREDIT_TABLES[role]] = credits[role].withColumnsRenamed({"tconst": "movie", "person_id": role})
+    if catalog_csv and lacks("film_catalog"):
         tables["film_catalog"] = catalog_from_csv(spark, catalog_csv, catalog_schema)
     side_by_side(spark, (partial(store, name, table) for name, table in tables.items()))
     return read_table(spark, outputs.folder.path, "titles")

@@ -13,6 +13,7 @@ from reelwright.operators.grouping import keep_last
 from reelwright.operators.joins import attach
 from reelwright.operators.positions import number_sorted
 from reelwright.outputs import Outputs
+from reelwright.plans.titles import is_train
 from reelwright.sources.csv_records import fitting_types, narrowest_type, read_records, split_records
 from reelwright.sources.folders import read_folder
 from reelwright.sources.json_links import json_column_rows, json_record_rows
@@ -56,14 +57,17 @@ def title_rows(records: DataFrame) -> DataFrame:
     return parse_title_records(records).where("record_no > 0").drop("fields")
 
 
-def titles_from_files(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+def titles_from_files(spark: SparkSession, data_dir: str, outputs: Outputs, landing_dir: str | None) -> DataFrame:
     """Build the title table from CSV files named after their split, such as ``train-1.csv`` or ``test_new.csv``.
 
-    A rejected record stays as a row of nulls, so that files of predictions keep one line per record.
+    Rejected records are set aside in ``rejected_titles``, with their file and place. Those of train
+    files give no row. Any other stays as a row of nulls, so that files of predictions keep one line per record.
     """
-    rows = title_rows(_read_records(spark, data_dir, landing_dir, TITLE_FILES))
-    values = (F.when(F.col("status") == "accepted", F.col(name)).alias(name) for name in TITLE_FIELDS)
-    kept = checkpoint(rows.select("file_name", "record_no", "split_name", *values))
+    rows = checkpoint(title_rows(_read_records(spark, data_dir, landing_dir, TITLE_FILES)))
+    is_accepted = F.col("status") == "accepted"
+    outputs.write_table("rejected_titles", rows.where(~is_accepted).select("file_name", "record_no", "record"))
+    values = (F.when(is_accepted, F.col(name)).alias(name) for name in TITLE_FIELDS)
+    kept = rows.where(is_accepted | ~is_train()).select("file_name", "record_no", "split_name", *values)
     numbered, _ = number_sorted(kept, ["file_name", "record_no"], "row_id")
     return numbered.select("row_id", "file_name", "split_name", *TITLE_FIELDS)
 

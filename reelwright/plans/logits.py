@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwright.concurrency import side_by_side
-from reelwright.functions.basics import array_literal, map_literal
+from reelwright.functions.hashing import seeded_bucket
 from reelwright.functions.numbers import probability
 from reelwright.functions.scores import label_text, logit_margin, margin_log_loss, margin_probability
 from reelwright.operators import metrics
-from reelwright.operators.checks import collect_few
 from reelwright.operators.joins import attach_summary
 from reelwright.outputs import Outputs
-from reelwright.plans.score_files import MAX_MODELS, POSITION, SCORE_FILE
+from reelwright.plans.score_files import POSITION, SCORE_FILE
 from reelwright.plans.titles import is_train, with_line_numbers
 from reelwright.sources.line_files import read_lines, write_lines
 from reelwright.sources.tables import read_table
@@ -84,13 +83,19 @@ def _final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = attach_summary(with_line_numbers(titles), files, ["file_name"]).where("has_hidden")
 
     by_encoder = read_table(spark, data_dir, "epoch_logits").groupBy("model_name")
-    last_epochs = dict(collect_few(by_encoder.max("epoch_no"), MAX_MODELS, "encoders"))
-    last_epoch_of = map_literal(last_epochs, "string", "int")
-    margins = _read_margins(spark, data_dir).where(F.col("epoch_no") == F.try_element_at(last_epoch_of, "model_name"))
-    slots = lines.select("row_id", "split_name", *POSITION, F.explode(array_literal(last_epochs)).alias("model_name"))
-    scored = slots.join(margins, ["row_id", "model_name"], "left")
+    last_epochs = by_encoder.agg(F.max("epoch_no").alias("epoch_no"))
+    # Every encoder needs every line. Lines are dealt into lanes, and each lane gets its copy of the encoders.
+    n_lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    encoders = last_epochs.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    slots = lines.withColumn("lane", seeded_bucket("row_id", 0, n_lanes)).join(encoders, "lane")
+    scored = slots.join(_read_margins(spark, data_dir), ["row_id", *_EPOCH], "left")
     return scored.withColumn("margin", F.when(~is_train(), F.col("margin"))).select(
-        *slots.columns, margin_probability(F.col("margin")).alias("p"), label_text(_predicts_true()).alias("prediction")
+        "row_id",
+        "split_name",
+        *POSITION,
+        "model_name",
+        margin_probability(F.col("margin")).alias("p"),
+        label_text(_predicts_true()).alias("prediction"),
     )
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from reelwright import presets
 from reelwright.functions.basics import array_literal, evaluated_once
-from reelwright.functions.documents import strict_json
+from reelwright.functions.documents import json_fields
 from reelwright.functions.text import keyword_flag
 from reelwright.operators.grouping import keep_first, keep_last
 from reelwright.operators.joins import attach
 from reelwright.operators.services import Pacing, ReplyStore, Service, client_service, recorded_service
 from reelwright.outputs import Outputs
-from reelwright.sources.tables import append_calls, read_table
-from reelwright.storage import checkpoint
+from reelwright.sources.tables import read_table
+from reelwright.storage import Scratch, checkpoint
 
 LookupClient = Callable[[str], str | None]
 
@@ -30,7 +30,7 @@ CALL_ORDER = ("called_at", "call_id")
 
 def parse_responses(calls: DataFrame, body: str = "body") -> DataFrame:
     """Add the twelve attributes and ``n_keys``, the number of them present, null unless the body is a JSON object."""
-    parsed = calls.withColumn("response", evaluated_once(strict_json(F.col(body), "map<string,string>")))
+    parsed = calls.withColumn("response", evaluated_once(json_fields(F.col(body))))
     attributes = {name: F.try_element_at("response", F.lit(key)) for key, name in presets.LOOKUP_FIELDS.items()}
     present = F.array_intersect(F.map_keys("response"), array_literal(presets.LOOKUP_FIELDS))
     return parsed.withColumns({"n_keys": F.array_size(present), **attributes}).drop("response")
@@ -73,18 +73,18 @@ def enrich_lookup(
     """Add twelve looked-up attributes to every title. A failed lookup keeps its row, with nulls.
 
     Each distinct id is looked up once. A ``client``'s responses are kept in ``lookup_replies``, so a
-    rerun asks only for the ids that failed. With ``log_dir`` they are also added to ``lookup_calls``
-    in that data folder, where the other jobs find them. Writes ``titles_with_lookup``, one folder per split.
+    rerun asks only for the ids that failed. With ``log_dir`` every call is also logged, once, in ``lookup_calls``
+    of that data folder, where the other jobs find it. Writes ``titles_with_lookup``, one folder per split.
     """
     outputs = Outputs(spark, output_dir)
     titles = read_table(spark, data_dir, "titles")
     if client:
         ids = film_ids(titles)
         store = ReplyStore(outputs.commits("lookup_replies"), ids.schema)
-        store.resume(ids, _live_lookups(client, pacing), pacing.chunks)
+        store.resume(ids, _live_lookups(client, pacing), pacing)
         responses = parse_responses(store.replies(), "reply")
         if log_dir:
-            append_calls(store.replies().selectExpr("tconst", "reply AS body"), log_dir, "lookup_calls")
+            store.log(lambda attempts: attempts.selectExpr("tconst", "reply AS body"), log_dir, "lookup_calls")
     else:
         responses = latest_responses(read_table(spark, data_dir, "lookup_calls"))
     found = responses.select("tconst", F.lit(False).alias("failed"), *ATTRIBUTES)
@@ -111,9 +111,9 @@ def enrich_retry_rounds(
     if client:
         service = _live_lookups(client, pacing)
     else:
-        service = _replayed_lookups(read_table(spark, data_dir, "lookup_calls"))
+        service, pacing = _replayed_lookups(read_table(spark, data_dir, "lookup_calls")), Pacing(chunks=1)
     store = ReplyStore(outputs.commits("lookup_replies"), ids.schema)
-    outputs.write_table("pending_ids", store.retry(ids, service, pacing.chunks))
+    outputs.write_table("pending_ids", store.retry(ids, service, pacing))
     by_run = store.attempts().groupBy(F.col("run_no").alias("round_no"))
     return by_run.agg(
         F.count("*").alias("n_asked"),
@@ -164,7 +164,8 @@ def _live_lookups(client: LookupClient, pacing: Pacing) -> Service:
 def _replayed_lookups(calls: DataFrame) -> Service:
     """Answer an id's k-th request with its k-th logged call.
 
-    Only the first success matters, and its place is a count, so no id's calls need sorting.
+    Only the first success matters, and its place is a count, so no id's calls need sorting. The
+    replies are stored by that place, so that a pass skips the files of all others.
     """
     firsts = checkpoint(keep_first(complete_responses(calls, ["body"]), ["tconst"], CALL_ORDER))
     turns = calls.select("tconst", *CALL_ORDER)
@@ -173,4 +174,4 @@ def _replayed_lookups(calls: DataFrame) -> Service:
     up_to_success = compared.where(F.struct(*CALL_ORDER) <= F.col("success_at"))
     places = up_to_success.groupBy("tconst").agg(F.count("*").alias("run_no"))
     replies = firsts.join(places, "tconst").select("tconst", "run_no", F.col("body").alias("reply"))
-    return recorded_service(checkpoint(replies), ["tconst", "run_no"])
+    return recorded_service(Scratch(calls.sparkSession).store(replies.orderBy("run_no", "tconst")), ["tconst", "run_no"])

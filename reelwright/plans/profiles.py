@@ -7,7 +7,7 @@ from reelwright import presets
 from reelwright.operators import profiling
 from reelwright.operators.grouping import stack_named
 from reelwright.operators.joins import attach
-from reelwright.operators.positions import first_rows
+from reelwright.operators.positions import rows_between
 from reelwright.plans.answers import read_answers
 from reelwright.plans.titles import NUMBER_COLUMNS, is_train, with_typed_numbers
 from reelwright.sources.tables import read_table
@@ -80,7 +80,7 @@ def preview_rows(
 ) -> DataFrame:
     """One page of the titles in file order, numbered as ``pos``, with a range of columns taken by position."""
     titles = read_table(spark, data_dir, "titles")
-    page = first_rows(titles, ["row_id"], stop, "pos", start=0).where(F.col("pos") >= start)
+    page = rows_between(titles, "row_id", start, stop, "pos")
     return page.select(F.col("pos").cast("bigint"), *titles.columns[first_column : first_column + n_columns])
 
 

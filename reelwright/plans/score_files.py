@@ -6,7 +6,6 @@ Line k of a score file belongs to row k of the title file it is named after. The
 
 from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +15,8 @@ from reelwright.functions.numbers import probability
 from reelwright.functions.scores import decision, label_text, log_loss
 from reelwright.operators import metrics
 from reelwright.operators.blending import blend, count_scores, gather_scores, member_scores
-from reelwright.operators.checks import collect_few
-from reelwright.operators.correlation import pairwise_correlations
-from reelwright.operators.joins import attach_summary
+from reelwright.operators.correlation import correlation
+from reelwright.operators.joins import attach, attach_summary
 from reelwright.outputs import Outputs
 from reelwright.plans.titles import is_train, with_line_numbers
 from reelwright.sources.line_files import read_lines, write_lines
@@ -27,9 +25,6 @@ from reelwright.sources.tables import read_table
 POSITION = ["file_name", "line_no"]
 SCORE_FILE = ["model_name", "file_name"]
 
-# Jobs that give a row per pair of models, or per model and title, take more names than this for a damaged table.
-MAX_MODELS = 1000
-
 
 def parse_scores(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by ``p``, which is null unless the line is a probability."""
@@ -47,6 +42,16 @@ def write_title_files(outputs: Outputs, name: str, rows: DataFrame, text: str) -
     outputs.publish(name, lambda path: write_lines(rows, path, ["file_name"], "line_no", F.col(text)))
 
 
+def write_label_files(outputs: Outputs, titles: DataFrame, predictions: DataFrame) -> None:
+    """Publish the hidden titles' ``prediction`` as ``labels``. A train row in the same file leaves an empty line."""
+    lines = predictions.select(*POSITION, "prediction")
+    files = titles.groupBy("file_name").agg((F.min(is_train()) < F.max(is_train())).alias("is_mixed"))
+    if not (mixed := files.where("is_mixed")).isEmpty():
+        gaps = with_line_numbers(attach(titles, mixed, ["file_name"], how="left_semi")).where(is_train())
+        lines = lines.unionByName(gaps.select(*POSITION), allowMissingColumns=True)
+    write_title_files(outputs, "labels", lines, "prediction")
+
+
 def attach_scores(
     spark: SparkSession, data_dir: str, *, model: str = "text_1", scores_dir: str | None = None
 ) -> DataFrame:
@@ -69,15 +74,15 @@ def ensemble_submission(
     A title that lacks a member's score gets no prediction: it is listed in ``unscored_titles``, and
     its line stays empty.
     """
-    outputs = Outputs(spark, output_dir)
-    hidden = with_line_numbers(read_table(spark, data_dir, "titles")).where(~is_train())
+    outputs, titles = Outputs(spark, output_dir), read_table(spark, data_dir, "titles")
+    hidden = with_line_numbers(titles).where(~is_train())
     gathered = gather_scores(_read_scores(spark, data_dir, scores_dir), POSITION, weights)
     blended = hidden.join(gathered, POSITION, "left").select(
         "row_id", *POSITION, "tconst", count_scores().alias("n_scores"), blend(weights).alias("score")
     )
     blended = outputs.write_table("predictions", blended.withColumn("prediction", label_text(decision(F.col("score")))))
     outputs.write_table("unscored_titles", blended.where(F.isnull("score")).drop("score", "prediction"))
-    write_title_files(outputs, "labels", blended, "prediction")
+    write_label_files(outputs, titles, blended)
     return blended
 
 
@@ -143,21 +148,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str, *, scores_dir: str | Non
 
 def model_agreement(spark: SparkSession, data_dir: str, *, scores_dir: str | None = None) -> DataFrame:
     """How alike each two models score the same titles. Members that agree too well add little to a blend."""
-    scores = _read_scores(spark, data_dir, scores_dir)
-    models = sorted(name for (name,) in collect_few(scores.select("model_name").distinct(), MAX_MODELS, "models"))
-    pairs = pairwise_correlations(
-        gather_scores(scores, POSITION, models),
-        member_scores(models),
-        share_same_class=lambda a, b: (a > 0.5) == (b > 0.5),
-        mean_abs_diff=lambda a, b: np.abs(a - b),
-    )
-    return pairs.where("name_a < name_b AND n_pairs > 0").selectExpr(
-        "name_a AS model_a",
-        "name_b AS model_b",
-        "n_pairs AS n_shared",
-        "share_same_class",
-        "mean_abs_diff",
-        "correlation",
+    by_position = _read_scores(spark, data_dir, scores_dir).dropna().groupBy(*POSITION)
+    # A position has one score per model, and the result a row per pair of them.
+    gathered = by_position.agg(F.sort_array(F.collect_list(F.struct("model_name", "p"))).alias("scores"))
+    firsts = gathered.select("scores", F.posexplode("scores").alias("place", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("scores", F.col("place") + 2, F.size("scores"))).alias("b"))
+    a, b = F.col("a.p"), F.col("b.p")
+    return pairs.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
+        F.count("*").alias("n_shared"),
+        F.avg((decision(a) == decision(b)).cast("int")).alias("share_same_class"),
+        F.avg(F.abs(a - b)).alias("mean_abs_diff"),
+        correlation(a, b).alias("correlation"),
     )
 
 

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 from reelwright import presets
 from reelwright.functions.scores import decision, label_text
 from reelwright.models.linear import odds_ratios
+from reelwright.models.passes import lay_out
 from reelwright.models.tabular import (
     boosted_trees,
     fit_classifier,
     leaderboard,
     random_forest,
     standard_families,
+    training_figures,
     with_probability,
 )
 from reelwright.operators.assembling import InputVector
 from reelwright.operators.metrics import holdout_figures
 from reelwright.operators.scaling import tamed
 from reelwright.outputs import Outputs
+from reelwright.plans.approaches import fit_baseline, save_classifier
 from reelwright.plans.features import fit_tree_preparation, read_baseline_rows, read_tree_rows, tree_inputs
-from reelwright.plans.score_files import POSITION, write_title_files
+from reelwright.plans.score_files import POSITION, write_label_files
 from reelwright.plans.titles import (
     as_examples,
     in_last_fifth,
@@ -72,10 +75,11 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit six classifier families on the baseline inputs and rank them on the held-out third."""
     inputs = list(presets.BASELINE_FILLS)
     labelled = read_baseline_rows(spark, data_dir).where(is_labelled()).select("row_id", "label", *inputs)
-    rows = as_examples(labelled, read_table(spark, data_dir, "titles"))
+    n_rows = read_table(spark, data_dir, "titles").where(is_labelled()).count()
+    rows = lay_out(labelled, "row_id", n_rows)
     rows = InputVector(inputCols=inputs).transform(rows.withColumns(tamed(rows.where(~in_random_third()), inputs)))
     board = leaderboard(rows.where(~in_random_third()), rows.where(in_random_third()), standard_families())
-    n_labelled = F.lit(rows.count()).cast("bigint").alias("n_labelled")
+    n_labelled = F.lit(n_rows).cast("bigint").alias("n_labelled")
     return board.select("family", "rank_no", n_labelled, "n_holdout", "accuracy", "balanced_accuracy", "f1", "roc_auc")
 
 
@@ -84,20 +88,22 @@ def baseline_submission(
 ) -> DataFrame:
     """Fit boosted trees on the five baseline inputs of two thirds of the labelled rows, and score every title.
 
-    Writes the keyed ``predictions``, a ``holdout_report`` on the other third, and ``labels`` files
-    for the hidden titles.
+    Writes the ``baseline_classifier`` and its ``training_report``, the keyed ``predictions``, a
+    ``holdout_report`` on the other third, and ``labels`` files for the hidden titles.
     """
-    outputs = Outputs(spark, output_dir)
-    vectors = InputVector(inputCols=list(presets.BASELINE_FILLS)).transform(read_baseline_rows(spark, data_dir))
+    outputs, titles = Outputs(spark, output_dir), read_table(spark, data_dir, "titles")
     is_holdout = F.when(is_labelled(), in_random_third()).alias("is_holdout")
-    rows = checkpoint(vectors.select("row_id", "file_name", "split_name", "label", is_holdout, "features"))
-    examples = as_examples(rows.where(is_labelled()), read_table(spark, data_dir, "titles"))
-    model = fit_classifier(learner or boosted_trees(), examples.where("NOT is_holdout"))
-
-    scored = with_line_numbers(with_probability(rows, model).drop("features"))
+    columns = ("row_id", "file_name", "split_name", "label", is_holdout, *presets.BASELINE_FILLS)
+    rows = checkpoint(read_baseline_rows(spark, data_dir).select(*columns))
+    examples = as_examples(rows.where(is_labelled()), titles).where("NOT is_holdout")
+    baseline = fit_baseline(examples, learner or boosted_trees())
+    save_classifier(baseline, outputs)
+    outputs.write_report("training_report", training_figures(baseline.trees.stages[-1], examples))
+
+    scored = with_line_numbers(with_probability(rows, baseline.trees).drop(*presets.BASELINE_FILLS))
     predictions = outputs.write_table("predictions", scored.withColumn("prediction", label_text(decision(F.col("p")))))
     outputs.write_report("holdout_report", holdout_figures(predictions.where("is_holdout"), decision(F.col("p"))))
-    write_title_files(outputs, "labels", predictions.where(~is_train()), "prediction")
+    write_label_files(outputs, titles, predictions.where(~is_train()))
     return predictions.select("row_id", *POSITION, "label", "is_holdout", "p", "prediction")
 
 

@@ -11,19 +11,17 @@ from reelwright.concurrency import side_by_side
 from reelwright.functions.basics import one_row_each, record
 from reelwright.functions.scores import decision, label_text, log_loss, logit_margin, margin_probability
 from reelwright.models.bags import Schedule
-from reelwright.models.encoder import FINE_TUNING, Encoder, embeddings_from_table, pretrain_embeddings
 from reelwright.models.exported import exported_logits
 from reelwright.models.text import LogisticHeads, TextModel, WordHashing, bootstrap_importance, fit_heads
 from reelwright.operators.joins import attach
-from reelwright.operators.metrics import holdout_figures
 from reelwright.operators.splits import grouped_fold
 from reelwright.operators.subwords import Subwords, encoder_inputs
 from reelwright.outputs import Outputs
 from reelwright.plans.answers import read_answers
 from reelwright.plans.score_files import POSITION, write_title_files
-from reelwright.plans.titles import as_examples, in_last_fifth, is_labelled, is_train, with_line_numbers
+from reelwright.plans.titles import as_examples, in_last_fifth, is_labelled, with_line_numbers
 from reelwright.sources.tables import read_table
-from reelwright.storage import Location, checkpoint
+from reelwright.storage import checkpoint
 
 N_REPLICAS = 4
 N_FOLDS = 5
@@ -46,7 +44,7 @@ def outside_each_fold() -> list[Column]:
 
 def fit_text_model(spark: SparkSession, data_dir: str, hashing: WordHashing = FIXED_WINDOW) -> TextModel:
     """The stand-alone plot classifier, trained on all labelled rows."""
-    return TextModel(hashing, fit_heads(_read_examples(spark, data_dir, hashing), hashing))
+    return TextModel(hashing, fit_heads(read_text_examples(spark, data_dir, hashing), hashing))
 
 
 def tokenize_plots(
@@ -63,7 +61,7 @@ def tokenize_plots(
 
 def text_classifier_holdout(spark: SparkSession, data_dir: str, *, hashing: WordHashing = FIXED_WINDOW) -> DataFrame:
     """Train the plot classifier on four fifths of the labelled rows, and score them all, the held-out fifth too."""
-    rows = _read_examples(spark, data_dir, hashing).withColumn("is_holdout", _held_out(spark, data_dir))
+    rows = read_text_examples(spark, data_dir, hashing).withColumn("is_holdout", _held_out(spark, data_dir))
     p = fit_heads(rows.where("NOT is_holdout"), hashing).score(spark, F.col("tokens"))[0]
     return rows.select("row_id", "label", "is_holdout", p.alias("p")).withColumn("prediction", decision(F.col("p")))
 
@@ -80,14 +78,14 @@ def text_classifier_replicas(
 
 def out_of_fold_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each labelled row with a plot classifier that never saw its film, for use as a stacking input."""
-    rows = _read_examples(spark, data_dir, WHOLE_PLOT).withColumn("fold_no", fold_no())
+    rows = read_text_examples(spark, data_dir, WHOLE_PLOT).withColumn("fold_no", fold_no())
     by_fold = fit_heads(rows, WHOLE_PLOT, outside_each_fold()).score(spark, F.col("tokens"))
     return rows.select("row_id", "tconst", "label", "fold_no", F.get(by_fold, "fold_no").alias("p"))
 
 
 def text_learning_curve(spark: SparkSession, data_dir: str, *, epochs: int = 3) -> DataFrame:
     """Train one plot classifier epoch by epoch, and report its loss and accuracy on the held-out fifth after each."""
-    rows, held_out = _read_examples(spark, data_dir, WHOLE_PLOT), _held_out(spark, data_dir)
+    rows, held_out = read_text_examples(spark, data_dir, WHOLE_PLOT), _held_out(spark, data_dir)
     train = rows.where(~held_out)
     history = LogisticHeads.combined(LogisticHeads.untrained(WHOLE_PLOT).epochs(train, Schedule(epochs=epochs)))
     scored = rows.where(held_out).select("label", history.score(spark, F.col("tokens")).alias("by_epoch"))
@@ -128,40 +126,6 @@ def text_model_submission(
     return predictions
 
 
-def fine_tune_text_encoder(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    embeddings_path: str | None = None,
-    subwords: Subwords = Subwords(),
-    schedule: Schedule = FINE_TUNING,
-) -> DataFrame:
-    """Fine-tune a pretrained subword encoder on whole plots, and score every title with it.
-
-    The embeddings come from the Parquet table at ``embeddings_path`` (``token_id``, ``vector``), or
-    are first pretrained on the train plots without labels. Then embeddings and head are trained
-    together. The held-out fifth takes part in neither step; ``is_holdout`` is null for rows without
-    a label. Writes the ``encoder`` and a ``holdout_report``.
-    """
-    outputs = Outputs(spark, output_dir)
-    rows, examples = _read_rows_and_examples(spark, data_dir, lambda plot: F.array_distinct(subwords.ids(spark, plot)))
-    held_out = _held_out(spark, data_dir)
-    rows = rows.withColumn("is_holdout", F.when(is_labelled(), held_out))
-    if embeddings_path:
-        embeddings = embeddings_from_table(spark.read.parquet(embeddings_path), subwords.size)
-    else:
-        embeddings = pretrain_embeddings(rows.where(is_train()).where("is_holdout IS NOT TRUE"), subwords.size)
-    encoder = Encoder.from_embeddings(embeddings).fit(examples.where(~held_out), schedule)
-    outputs.publish("encoder", lambda path: encoder.save(Location(spark, path)))
-
-    p = encoder.score(spark, F.col("tokens"))[0]
-    scored = rows.select("row_id", "split_name", "label", "is_holdout", p.alias("p"))
-    predictions = outputs.write_table("predictions", scored.withColumn("prediction", decision(F.col("p"))))
-    outputs.write_report("holdout_report", holdout_figures(predictions.where("is_holdout"), F.col("prediction")))
-    return predictions
-
-
 def score_with_exported_encoder(
     spark: SparkSession,
     data_dir: str,
@@ -184,7 +148,7 @@ def _with_tokens(titles: DataFrame, data_dir: str, tokenize: Callable[[Column],
     return tokenised.select("row_id", "file_name", "split_name", "tconst", "label", "tokens")
 
 
-def _read_examples(spark: SparkSession, data_dir: str, hashing: WordHashing) -> DataFrame:
+def read_text_examples(spark: SparkSession, data_dir: str, hashing: WordHashing) -> DataFrame:
     """The labelled rows with their tokens, laid out for training."""
     labelled = read_table(spark, data_dir, "titles").where(is_labelled())
     return as_examples(_with_tokens(labelled, data_dir, hashing.tokens).drop("file_name", "split_name"), labelled)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reelwright import presets
 from reelwright.functions.numbers import truncated_int, whole_number
 from reelwright.functions.text import match_key
+from reelwright.functions.transliteration import transliterate
 from reelwright.models.passes import lay_out
 from reelwright.operators.positions import number_rows
 from reelwright.operators.splits import exact_holdout, random_holdout, shuffle_and_split
-from reelwright.operators.transliteration import fit_transliteration
 from reelwright.sources.tables import read_table
 
 NUMBER_COLUMNS = ("start_year", "end_year", "runtime_minutes", "num_votes")
@@ -83,13 +83,12 @@ def transliterate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     This goes further than the match key: ``Москва – “Río”`` becomes ``moskva - "rio"``.
     """
     titles = read_table(spark, data_dir, "titles")
-    to_ascii = fit_transliteration(titles.select("primary_title", "original_title"))
     return titles.select(
         "row_id",
         "primary_title",
-        to_ascii(F.col("primary_title")).alias("title_ascii"),
+        transliterate(F.col("primary_title")).alias("title_ascii"),
         "original_title",
-        to_ascii(F.col("original_title")).alias("original_ascii"),
+        transliterate(F.col("original_title")).alias("original_ascii"),
     )
 
 

@@ -35,6 +35,10 @@ UNKNOWN_GENRE = "unknown"
 # Leftovers of the rewrites that never become features.
 STOP_TAGS = ("", "&", "i", "on", "sf", "the", "jidaigeki", "drama[not", "given]")
 
+# A team's own lists, as an example: three synonyms before the usual rules, and one stop tag swapped.
+EXAMPLE_GENRE_RULES = (("science fiction", "sci-fi"), ("slasher", "horror"), ("coming of age", "youth"), *GENRE_RULES)
+EXAMPLE_STOP_TAGS = (*(tag for tag in STOP_TAGS if tag != "jidaigeki"), "film")
+
 # Genres that the tree model sees.
 KEPT_GENRES = ("biography", "comedy", "drama", "horror", "noir", "sci-fi", "unknown")
 

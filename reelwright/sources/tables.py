@@ -3,12 +3,14 @@
 A data folder holds each table as ``<name>.parquet`` or ``<name>.csv``, either a file or a folder.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.sources.csv_tables import read_csv
-from reelwright.storage import Location, checkpoint
+from reelwright.storage import Location
 
 SCHEMAS = {
     "titles": (
@@ -39,20 +41,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(parquet.path)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, f"{data_dir}/{name}.parquet").exists()
+
+
 def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Write a new input table under its declared schema. Columns that ``rows`` lack are null."""
-    _in_schema(rows, name).write.parquet(f"{data_dir}/{name}.parquet")
+    """Write a new input table under its declared schema. Columns that ``rows`` lack are null.
 
+    It gets its name only once it is complete, so a stop leaves no half table.
+    """
+    folder = Location(rows.sparkSession, str(data_dir))
+    draft = folder / f"_unfinished-{name}-{uuid.uuid4().hex[:8]}"
+    _in_schema(rows, name).write.parquet(draft.path)
+    draft.move_to(folder / f"{name}.parquet")
 
-def append_calls(calls: DataFrame, data_dir: str, name: str) -> None:
-    """Add rows to a call log, with new ids and the current time. The log is created if need be."""
-    spark, path = calls.sparkSession, f"{data_dir}/{name}.parquet"
-    last_id = 0
-    if Location(spark, path).exists():
+
+def stamp_calls(calls: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Rows for a call log, with ids above all that it has and the current time. Store them before any use."""
+    spark, last_id = calls.sparkSession, 0
+    if has_table(spark, data_dir, name):
         last_id = read_table(spark, data_dir, name).agg(F.max("call_id")).first()[0] or 0
     stamps = {"call_id": F.monotonically_increasing_id() + last_id + 1, "called_at": F.localtimestamp()}
-    # The checkpoint fixes the order of the rows, so that a retried task hands out the same ids.
-    _in_schema(checkpoint(calls).withColumns(stamps), name).write.parquet(path, mode="append")
+    return _in_schema(calls.withColumns(stamps), name)
+
+
+def append_rows(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to an input table, which is created if need be."""
+    _in_schema(rows, name).write.parquet(f"{data_dir}/{name}.parquet", mode="append")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

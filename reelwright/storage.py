@@ -39,6 +39,12 @@ class Location:
         file_system, pattern = (self / f"{prefix}*" / file_name)._resolve()
         return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
 
+    def move_to(self, target: Location) -> None:
+        """Give a finished folder its final name, which must be free."""
+        file_system, path = self._resolve()
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise FileExistsError(f"{self.path} could not become {target.path}")
+
     def write_bytes(self, content: bytes) -> None:
         """Create the file. Fails if it exists."""
         file_system, path = self._resolve()

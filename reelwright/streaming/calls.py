@@ -1,8 +1,11 @@
 """Following the call logs of the enrichment services."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.functions.hashing import seeded_bucket
 from reelwright.functions.times import hour_start
 from reelwright.operators.grouping import keep_last
 from reelwright.outputs import Outputs
@@ -14,15 +17,21 @@ from reelwright.streaming.tables import KeyedTable
 
 
 def stream_lookup_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cadence: Cadence = Cadence()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, parts: int = 16, cadence: Cadence = Cadence()
 ) -> DataFrame:
     """Keep ``film_responses``, each film's newest complete lookup response, up to date.
 
-    Failed, partial, older and repeated calls never displace it. The stream itself holds no state.
+    Failed, partial, older and repeated calls never displace it. The stream itself holds no state. The
+    table is cut by a hash of the id into the number of ``parts`` that its first run was given, and a
+    batch rewrites only those that it touches.
     """
     outputs = Outputs(spark, output_dir)
     responses = complete_responses(stream_table(spark, data_dir, "lookup_calls", cadence.files_per_batch))
-    table = KeyedTable(outputs, "film_responses", responses.schema, lambda df: keep_last(df, ["tconst"], CALL_ORDER))
+    if not outputs.has("film_responses_parts"):
+        outputs.write_report("film_responses_parts", parts)
+    part = seeded_bucket("tconst", 0, outputs.read_report("film_responses_parts"))
+    newest = partial(keep_last, keys=["tconst"], order=CALL_ORDER)
+    table = KeyedTable(outputs, "film_responses", responses.schema, newest, part)
     run_stream(responses.writeStream.foreachBatch(table.add), outputs, "film_responses", cadence)
     return table.read()
 
@@ -33,6 +42,7 @@ def stream_call_failures(
     """Keep ``hourly_calls``, each service's calls and failures per clock hour, up to date.
 
     The stream remembers the ids it has counted, so a call that is logged again doesn't count twice.
+    A batch rewrites only the weeks that it has calls for.
     """
     outputs = Outputs(spark, output_dir)
     lookups, completions = (
@@ -48,10 +58,13 @@ def stream_call_failures(
         F.lit(1).cast("bigint").alias("n_calls"),
         F.col("failed").cast("bigint").alias("n_failed"),
     )
-    table = KeyedTable(outputs, "hourly_calls", counted.schema, _sum_by_hour)
+    counted = counted.withColumn("failure_share", F.col("n_failed").cast("double"))
+    week = F.floor(F.unix_date(F.col("hour_start").cast("date")) / 7)
+    table = KeyedTable(outputs, "hourly_calls", counted.schema, _sum_by_hour, week)
     run_stream(counted.writeStream.foreachBatch(table.add), outputs, "hourly_calls", cadence)
-    return table.read().withColumn("failure_share", F.col("n_failed") / F.col("n_calls"))
+    return table.read()
 
 
 def _sum_by_hour(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("service", "hour_start").agg(*(F.sum(name).alias(name) for name in ("n_calls", "n_failed")))
+    sums = counts.groupBy("service", "hour_start").agg(*(F.sum(name).alias(name) for name in ("n_calls", "n_failed")))
+    return sums.withColumn("failure_share", F.col("n_failed") / F.col("n_calls"))

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.services import Pacing, ReplyStore, client_service, recorded_service
 from reelwright.outputs import Outputs
-from reelwright.plans.answers import enrich_plots_awards, enrich_resumable, enrich_with_client
+from reelwright.plans.answers import (
+    enrich_client_restart,
+    enrich_plots_awards,
+    enrich_resumable,
+    enrich_with_client,
+    keep_answers,
+)
+from reelwright.plans.call_audits import enrichment_coverage
 from reelwright.plans.lookups import award_keyword_flag, enrich_lookup, enrich_retry_rounds
+from reelwright.sources.tables import read_table
 from tests.awkward_tables import lookup_body
 from tests.support import add_file, by_key, call, table_rows, title, write_tables
 
@@ -76,10 +84,10 @@ def test_a_stopped_run_resumes_from_its_finished_chunks(spark, tmp_path):
     chunks_started = []
 
     def stop_in_third_chunk(chunk):
-        chunks_started.append(chunk)
+        chunks_started.append(chunk.collect())
         if len(chunks_started) == 3:
             half_written = answer(chunk).withColumn("reply", F.lit("half-written"))
-            half_written.write.parquet(str(tmp_path / "store/001002-stopped"))
+            half_written.write.parquet(str(tmp_path / "store/001003-stopped"))
             raise InterruptedError
         return answer(chunk)
 
@@ -87,10 +95,10 @@ def test_a_stopped_run_resumes_from_its_finished_chunks(spark, tmp_path):
         return ReplyStore(Outputs(spark, tmp_path).commits("store"), requests.schema)
 
     with pytest.raises(InterruptedError):
-        new_store().resume(requests, stop_in_third_chunk, chunks=4)
-    saved = {row.id for chunk in chunks_started[:2] for row in chunk.collect()}
+        new_store().resume(requests, stop_in_third_chunk, Pacing(chunks=4))
+    saved = {row.id for chunk in chunks_started[:2] for row in chunk}
     new_store().resume(requests, answer)
-    merged = new_store().merged()
+    merged = new_store().merged().drop("chunk_no")
     assert 0 < len(saved) < 60
     assert sorted(merged.collect()) == [(number, "ok", 1 if number in saved else 2, 1) for number in range(60)]
 
@@ -133,6 +141,54 @@ def test_live_replies_can_feed_the_call_logs(spark, tmp_path):
     assert len({row["call_id"] for row in table_rows(data_dir, "completions")}) == 4
 
 
+def test_the_call_logs_get_one_row_per_real_attempt(spark, tmp_path, outputs):
+    data_dir, bodies = str(tmp_path / "data"), {"tt1": lookup_body(), "tt2": lookup_body()}
+    add_file(data_dir, "titles", [title(number, tconst=f"tt{number}") for number in (1, 2, 3)])
+    options = {"log_dir": data_dir, "pacing": Pacing(chunks=2)}
+
+    def only_awards(prompt, **settings):
+        return "Yes" if prompt.startswith("Did") else None
+
+    for _ in range(2):
+        enrich_lookup(spark, data_dir, outputs.folder.path, client=bodies.get, **options)
+        enrich_with_client(spark, data_dir, outputs.folder.path, client=only_awards, **options)
+    assert sorted(enrichment_coverage(spark, data_dir).collect()) == [
+        ("train", "awards", 3, 1, 0, 2, 1),
+        ("train", "lookup", 3, 2, 1, 0, 4),
+        ("train", "plot", 3, 0, 1, 2, 2),
+    ]
+    assert [len(table_rows(data_dir, log)) for log in ("lookup_calls", "completions")] == [4, 3]
+
+
+def test_a_restart_pays_only_for_what_has_no_saved_reply(spark, tmp_path, calls, outputs):
+    def client(prompt, **settings):
+        (calls / uuid.uuid4().hex).write_text(prompt)
+        return None if "Odd" in prompt else "Yes"
+
+    titles = [title(number, primary_title=f"{'Odd' if number % 2 else 'Even'} {number % 12}") for number in range(24)]
+    data_dir = write_tables(tmp_path / "data", titles=titles)
+    for pacing in (Pacing(chunks=4, max_chunks=2, tasks=1), Pacing(chunks=4, tasks=1)):
+        rows = enrich_client_restart(spark, data_dir, outputs.folder.path, client=client, pacing=pacing).collect()
+    assert len(rows) == 24 and {row.chunk_no for row in rows} == {1, 2, 3, 4}
+    for row in rows:
+        first_run = 1 if row.chunk_no <= 2 else 2
+        expected = (None, None, 3 - first_run) if "Odd" in row.prompt else ("Yes", first_run, 1)
+        assert (row.reply, row.stored_in_run, row.times_sent) == expected
+    assert logged(calls) == sorted(row.prompt for row in rows for _ in range(row.times_sent))
+    assert outputs.read_table("titles_with_answers").where("awards = 1").count() == 12
+
+
+def test_later_runs_add_the_answers_that_are_missing(spark, tmp_path, outputs):
+    def kept_after(*answers):
+        logged_calls = [call(number, tconst=film, task=task, answer=text) for number, film, task, text in answers]
+        add_file(tmp_path, "completions", logged_calls)
+        return sorted(keep_answers(read_table(spark, tmp_path, "completions"), outputs).collect())
+
+    assert kept_after((1, "tt1", "plot", "first")) == [("tt1", "first", None)]
+    later = (2, "tt1", "plot", "second"), (3, "tt1", "awards", "Yes"), (4, "tt2", "plot", "a\nb")
+    assert kept_after(*later) == kept_after() == [("tt1", "first", 1), ("tt2", "a b", None)]
+
+
 def test_retries_end_when_a_pass_brings_nothing(spark, tmp_path, calls):
     complete = lookup_body()
 

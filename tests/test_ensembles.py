@@ -7,11 +7,12 @@ from reelwright.models.tabular import boosted_trees
 from reelwright.outputs import Outputs
 from reelwright.plans import ensembles
 from reelwright.plans.features import top_correlated_genres
-from reelwright.plans.tabular_models import score_with_saved_model
 from reelwright.plans.text_models import out_of_fold_text_scores
 from tests.support import (
     by_key,
+    call,
     column,
+    copy_with,
     expected_lines,
     file_lines,
     hidden_ids,
@@ -29,13 +30,25 @@ def test_main_job_predicts_well_and_restarts_from_its_stored_answers(spark, exam
     assert all(row.prediction == str(row.score > 0.5) for row in rows.values())
     assert file_lines(outputs.current("labels")) == expected_lines(exam_dir, column(rows, "prediction"))
     assert all(lines == list(range(len(lines))) for lines in expected_lines(exam_dir, column(rows, "line_no")).values())
-    rescored = by_key(score_with_saved_model(spark, exam_dir, model_dir=outputs.folder.path))
-    assert column(rescored, "p") == column(rows, "p_tree")
 
-    # Neither the log nor the other hidden rows are needed to get the same scores again.
+    # Without any train row, the saved classifier gives the same scores and files.
+    hidden = [row for row in table_rows(exam_dir, "titles") if row["row_id"] in rows]
+    hidden_dir, scoring = copy_with(exam_dir, tmp_path / "hidden", titles=hidden), Outputs(spark, tmp_path / "scoring")
+    assert by_key(ensembles.score_titles(spark, hidden_dir, scoring.folder.path, model_dir=outputs.folder.path)) == rows
+    assert file_lines(scoring.current("labels")) == file_lines(outputs.current("labels"))
+
+    # Neither the old log nor the other hidden rows are needed to get the same scores again. A new film gets its plot.
     titles = [row for row in table_rows(exam_dir, "titles") if row["row_id"] in held_out or row["row_id"] not in rows]
-    fewer_dir = write_tables(tmp_path / "fewer", titles=titles, film_catalog=table_rows(exam_dir, "film_catalog"))
-    again = by_key(ensembles.classify_end_to_end(spark, fewer_dir, outputs.folder.path))
+    plots = dict(outputs.read_table("answers").select("tconst", "plot").collect())
+    twin = next(row for row in hidden if row["row_id"] in held_out and plots.get(row["tconst"]))
+    later_dir = write_tables(
+        tmp_path / "later",
+        titles=[*titles, {**twin, "row_id": -1, "tconst": "new"}],
+        film_catalog=table_rows(exam_dir, "film_catalog"),
+        completions=[call(1, tconst="new", task="plot", answer=plots[twin["tconst"]])],
+    )
+    again = by_key(ensembles.classify_end_to_end(spark, later_dir, outputs.folder.path))
+    assert again.pop(-1).p_text == again[twin["row_id"]].p_text
     assert column(again, "score") == pytest.approx({key: rows[key].score for key in held_out}, abs=1e-12)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright.operators import positions
-from reelwright.operators.positions import first_rows, number_rows, number_sorted, total_before
+from reelwright.operators.positions import first_rows, number_rows, number_sorted, rows_between, total_before
 from tests.support import executed_plan
 
 ID_SETS = {
@@ -49,3 +49,10 @@ def test_first_rows_are_taken_without_a_full_sort(spark):
     top = first_rows(spark.range(1000), [F.desc("id")], 2, "rank")
     assert top.collect() == [(999, 1), (998, 2)]
     assert "TakeOrderedAndProject" in executed_plan(top)
+
+
+def test_early_and_deep_pages_are_alike(spark):
+    rows = spark.range(0, 600_000, 3)
+    for start in (5, 150_000):
+        page = rows_between(rows, "id", start, start + 2, "pos").collect()
+        assert sorted(page) == [(3 * start, start), (3 * start + 3, start + 1)]

@@ -42,14 +42,9 @@ def test_vocabulary_is_frozen_at_fit_time(spark, monkeypatch, inline_limit):
     model = TagVocabulary(stopTags=["the"]).fit(tagged(spark, ["b", "a", "b"], ["the", "b", "Z"]))
     assert sorted(model.table.collect()) == [("Z", 0, 1), ("a", 1, 1), ("b", 2, 2)]
     encoded = model.transform(tagged(spark, ["b", "new", "Z", "b"], ["new"], []))
-    rows = by_key(encoded.withColumns(model.indicators("tag")))
+    rows = by_key(encoded)
     assert [rows[key].known_tags for key in range(3)] == [["Z", "b"], [], []]
     assert [rows[key].hot_indices for key in range(3)] == [[0, 2], [], []]
-    if model.inline_tags:
-        assert (rows[0].tag_z, rows[0].tag_a, rows[0].tag_b) == (1, 0, 1)
-    else:
-        assert rows[0].tag_indicators.toArray().tolist() == [1, 0, 1]
-        assert rows[2].tag_indicators.toArray().tolist() == [0, 0, 0]
 
 
 def test_stages_compose_into_a_pipeline_that_survives_saving(spark, tmp_path):

@@ -24,6 +24,7 @@ from tests.support import (
     by_key,
     call,
     column,
+    forget_last_commit,
     rows_of,
     run_sql,
     table_rows,
@@ -32,13 +33,6 @@ from tests.support import (
 )
 
 
-def forget_last_commit(output_dir: str) -> None:
-    """Make the job look as if it had died after writing its last batch, but before recording that."""
-    last = max(Path(output_dir).glob("*_progress/commits/[0-9]*"), key=lambda path: int(path.stem))
-    for path in (last, last.with_name(f".{last.name}.crc")):
-        path.unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize(
     "name", ["stream_shard_ingest", "stream_lookup_upsert", "stream_call_failures", "stream_score_blend"]
 )
@@ -51,6 +45,8 @@ def test_shuffled_arrival_with_a_crash_in_between(spark, awkward_dir, tmp_path,
         add_file(data_dir, table, rows[1::2])
     result = JOBS[name](spark, data_dir, outputs.folder.path)
     assert_same_rows(rows_of(result), run_sql(awkward_dir, getattr(final_tables_sql, name.upper())))
+    if keyed_table := {"stream_lookup_upsert": "film_responses", "stream_call_failures": "hourly_calls"}.get(name):
+        assert_same_rows(rows_of(outputs.read_table(keyed_table)), rows_of(result))
 
 
 def test_feature_rows_keep_using_the_saved_preparation(spark, awkward_dir, tmp_path, outputs):
@@ -105,19 +101,22 @@ def test_finished_positions_leave_the_blend_state(spark, tmp_path, outputs):
     assert [row.value.groupState.scores for row in state.collect()] == [[0.75]]
 
 
-def test_a_keyed_table_counts_each_batch_once_through_its_rollups(spark, outputs):
-    def batch(amount: int):
-        return spark.range(1).selectExpr("'key' AS key", f"{amount}L AS amount")
+def test_a_keyed_table_counts_each_batch_once_and_rewrites_only_what_it_touches(spark, outputs):
+    def batch(*keys: int):
+        return spark.createDataFrame([(key, 1) for key in keys], "key int, amount bigint")
 
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    table = KeyedTable(outputs, "totals", batch(0).schema, add_up, fan_in=2)
-    for batch_id in (0, 1, 1, 2, 3, 4, 5, 6):
-        table.add(batch(10**batch_id), batch_id)
-    assert table.read().collect() == [("key", 1111111)]
-    folders = {(Path(file).parts[-3], int(Path(file).parts[-2][:6])) for file in table.read().inputFiles()}
-    assert folders == {("rollups", 3), ("rollups", 5), ("batches", 6)}
+    table = KeyedTable(outputs, "totals", batch().schema, add_up, F.col("key") % 3)
+    table.add(batch(), 0)
+    assert outputs.read_table("totals").collect() == []
+    for batch_id, keys in [(1, (0, 1, 1, 4)), (2, (1, 2)), (2, (1, 2)), (3, ()), (4, (2,))]:
+        table.add(batch(*keys), batch_id)
+    totals = outputs.read_table("totals")
+    assert sorted(totals.collect()) == sorted(table.read().collect()) == [(0, 1), (1, 3), (2, 2), (4, 1)]
+    folders = {(int(Path(file).parts[-3][:6]), Path(file).parts[-2]) for file in totals.inputFiles()}
+    assert folders == {(1, "part=0"), (2, "part=1"), (4, "part=2")}
 
 
 def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, tmp_path, outputs):

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from reelwright.models.linear import RIDGE_PENALTY, score_embeddings
-from reelwright.models.tabular import boosted_trees, leaderboard, standard_families
+from reelwright.models.tabular import MAX_ITERATIONS, boosted_trees, fit_classifier, leaderboard, standard_families
 from reelwright.operators.assembling import InputVector
 from reelwright.plans import tabular_models
 from reelwright.plans.features_sql import TREE_FEATURES
@@ -133,3 +133,15 @@ def test_a_saved_model_scores_alike_without_any_train_row(spark, sample_dir, tmp
     hidden_dir = copy_with(sample_dir, tmp_path / "hidden", titles=hidden)
     rescored = tabular_models.score_with_saved_model(spark.newSession(), hidden_dir, model_dir=outputs.folder.path)
     assert column(by_key(rescored), "p") == before
+
+
+def test_learners_stop_by_their_own_tests_not_at_a_limit(spark):
+    noise = [f"hash(id, {seed}) / 1e9 AS {name}" for seed, name in enumerate("xyz")]
+    rows = spark.range(3000, numPartitions=2).selectExpr("id AS row_id", *noise, "x + y > z AS label")
+    examples = InputVector(inputCols=["x", "y"]).transform(rows)
+    learners = standard_families()
+    for family in ("logistic", "linear_svm"):
+        assert 1 < fit_classifier(learners[family], examples)._java_obj.summary().totalIterations() < MAX_ITERATIONS
+    n_trees = fit_classifier(boosted_trees(), examples).getNumTrees
+    on_noise = fit_classifier(boosted_trees(), examples.withColumn("label", examples.z > 0)).getNumTrees
+    assert on_noise < 5 < n_trees < MAX_ITERATIONS

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelwright.models.bags import Bags
-from reelwright.models.encoder import Encoder, pretrain_embeddings
-from reelwright.models.passes import average_over_tasks
+from reelwright.models.passes import ROWS_PER_TASK_SETTING, average_over_tasks, lay_out
 from reelwright.models.text import LogisticHeads, TextModel, WordHashing, fit_heads
 from reelwright.plans import text_models
 from reelwright.plans.answers_sql import ENRICH_PLOTS_AWARDS
-from reelwright.storage import Location
 from tests.support import (
     by_key,
     call,
@@ -53,17 +51,16 @@ def test_tokenised_plots_equal_the_tokenizer_s_own_output(spark, tmp_path, plots
     ]
 
 
-@pytest.mark.parametrize("family, width, n_heads", [(LogisticHeads, 2, 2), (Encoder, 3, 1)])
-def test_gradients_equal_finite_differences(family, width, n_heads):
+def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    weights, labels = random.normal(size=(7, width)), random.integers(2, size=(4, n_heads))
+    weights, labels = random.normal(size=(7, 2)), random.integers(2, size=(4, 2))
     bags = Bags(pa.array([[0, 3], None, [3, 1, 4], []], pa.list_(pa.int32())))
 
     def loss(at):
-        logits = family(at).logits(bags.pool(at))
+        logits = LogisticHeads(at).logits(bags.pool(at))
         return np.sum(np.logaddexp(0, logits) - labels * logits)
 
-    model, pooled = family(weights), bags.pool(weights)
+    model, pooled = LogisticHeads(weights), bags.pool(weights)
     by_pooled, by_top_rows = model.gradients(pooled, model.probabilities(pooled) - labels)
     gradient = np.zeros_like(weights)
     tokens, by_token = bags.spread(by_pooled)
@@ -146,27 +143,8 @@ def test_submission_writes_model_and_files_for_every_split(spark, exam_dir, held
     assert TextModel.load(spark, outputs.current("text_model")).hashing == text_models.FIXED_WINDOW
 
 
-def test_pretraining_places_tokens_of_one_topic_together(spark):
-    random = np.random.default_rng(0)
-    texts = [((10 * (number % 2) + random.choice(10, 5, replace=False)).tolist(),) for number in range(400)]
-    embeddings = pretrain_embeddings(spark.createDataFrame(texts, "tokens array<int>"), n_tokens=21, width=2, passes=4)
-    directions = embeddings[:20] / np.linalg.norm(embeddings[:20], axis=1, keepdims=True)
-    assert directions @ directions.T == pytest.approx(np.kron(np.eye(2), np.ones((10, 10))), abs=0.05)
-    assert not embeddings[20].any()
-
-
-def test_fine_tuned_encoder_learns_and_never_sees_held_out_labels(spark, sample_dir, flipped_dir, held_out, outputs):
-    p = column(by_key(text_models.fine_tune_text_encoder(spark, sample_dir, outputs.folder.path)), "p")
-    assert len(p) == len(table_rows(sample_dir, "titles"))
+def test_tasks_grow_with_the_rows_and_their_average_still_learns(spark, sample_dir, held_out, settings):
+    settings({ROWS_PER_TASK_SETTING: "100"})
+    assert [lay_out(spark.range(size), "id", size).rdd.getNumPartitions() for size in (0, 300, 3000)] == [1, 3, 30]
+    p = column(by_key(text_models.text_classifier_holdout(spark, sample_dir)), "p")
     assert lead_over_majority(held_out, p) > 0.1
-    assert outputs.read_report("holdout_report")["n_cases"] == len(held_out)
-    assert column(by_key(text_models.fine_tune_text_encoder(spark, flipped_dir)), "p") == pytest.approx(p, abs=1e-9)
-
-
-def test_fine_tuning_starts_from_supplied_embeddings(spark, awkward_dir, tmp_path, outputs):
-    unused_token, path = 49406, str(tmp_path / "embeddings")
-    spark.createDataFrame([(unused_token, [0.5, -0.25])], "token_id int, vector array<float>").write.parquet(path)
-    text_models.fine_tune_text_encoder(spark, awkward_dir, outputs.folder.path, embeddings_path=path)
-    weights = Encoder.load(Location(spark, outputs.current("encoder"))).weights
-    assert weights[unused_token].tolist() == [0.5, -0.25]
-    assert weights[:unused_token].any()

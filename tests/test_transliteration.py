@@ -1,6 +1,6 @@
 from reelwright.plans.catalog import attach_genres_transliterated
 from reelwright.plans.titles import title_match_keys, transliterate_titles
-from tests.support import by_key, column, title, write_tables
+from tests.support import by_key, column, executed_plan, title, write_tables
 
 SPELLINGS = {
     "Plain ~ ASCII\n": "plain ~ ascii\n",
@@ -10,6 +10,9 @@ SPELLINGS = {
     "Йод и\N{COMBINING BREVE}од": "jod jod",
     "Οδός": "odos",
     "ゴジラ コ\N{COMBINING KATAKANA-HIRAGANA VOICED SOUND MARK}": "gojira go",
+    "Ουρανός Άγγελος": "ouranos angelos",
+    "ロッキー シャツ きょう マッチ ファン ｶﾞｯｺｳ": "rokki shatsu kyou matchi fan gakkou",
+    "नमस्ते दिलवाले": "namaste dilavale",
     "北京": "beijing",
     "서울": "seoul",
     "Ｗｉｄｅ ﬁlm’s 🎬": "wide film's ",
@@ -33,6 +36,11 @@ def test_transliteration_extends_the_match_key(spark, sample_dir):
     assert foreign and all(name.strip() and name.isascii() for name in foreign)
 
 
+def test_transliteration_is_one_scan_without_python(spark, sample_dir):
+    plan = executed_plan(transliterate_titles(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "Python" not in plan
+
+
 def test_matching_bridges_scripts_and_apostrophes(spark, tmp_path):
     names = [("Москва", "1950"), ("Ann's Day", "1950"), ("Москва", "1951"), (None, "1950"), ("🎬", "1950")]
     titles = [title(number, primary_title=name, start_year=year) for number, (name, year) in enumerate(names)]
