@@ -28,7 +28,7 @@ DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The query visits all of a word's rows once per merge. Longer words get the same merges from a heap.
-MAX_QUERY_WORD_BYTES = 1024
+MAX_QUERY_WORD_BYTES = 256
 _ROWS_PER_QUERY = 1 << 18
 
 _CONTRACT_PAIRS = f"""

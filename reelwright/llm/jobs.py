@@ -113,6 +113,14 @@ def token_digests() -> dict[str, Column]:
     }
 
 
+TOPICS = {
+    "Removing repeats": [repeated_lines, near_duplicates, repeated_spans],
+    "Screening": [document_languages, benchmark_contamination, secret_spans, personal_data_spans],
+    "Searching": [nearest_neighbours],
+    "Packing": [byte_pair_round_trip, balanced_shards],
+}
+
+
 def _is_held_out() -> Column:
     """A fixed quarter of the ids. A null id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
