@@ -6,7 +6,8 @@ full sets and returns only a spanning forest. That happens twice:
 
 1. Each node joins the one cell of its likeliest partner. This settles groups of copies of any size
    in linear work.
-2. Buckets that still span several groups are searched completely, block against block.
+2. Buckets that still span several groups are searched completely, block against block. Large ones,
+   which a common passage makes, first lose the nodes that provably have too many shingles of their own.
 """
 
 import math
@@ -33,6 +34,7 @@ _SCREEN_DEVIATIONS = 5
 # Partners with fewer common bands are unlikely, and are left to the second search.
 _LIKELY_BANDS = 3
 _MATRIX_CELLS = 1 << 22
+_SCREENED = ("band", "block", "partner", "node", "root", "n_shingles", "n_shared")
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,8 @@ class _Search:
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, matching: Matching, scratch: Scratch):
         self._matching, self._scratch, self._store = matching, scratch, scratch.store
+        # The share of a block that a node fills.
+        self._load = F.greatest(F.col("n_shingles") / matching.block_shingles, F.lit(1 / matching.block_documents))
         self._members = self._bucket_members(nodes)
         self._nodes = self._store(nodes.join(self._members.select("node").distinct(), "node").drop("fingerprint"))
         wanted = texts.join(self._nodes, ROW_KEY).select("node", "text")
@@ -132,54 +136,77 @@ class _Search:
         return connect(likely.unionByName(self._verified(self._remaining_cells(likely))))
 
     def _bucket_members(self, nodes: DataFrame) -> DataFrame:
-        """The nodes of every bucket that has several, with the share of a block that each fills."""
+        """The nodes of every bucket that has several. Its smallest is its ``pivot``."""
         matching, band_bytes = self._matching, 2 * self._matching.band_slots
-        load = F.greatest(F.col("n_shingles") / matching.block_shingles, F.lit(1 / matching.block_documents))
         band = F.explode(F.sequence(F.lit(0), F.lit(matching.bands - 1)))
         bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
-        banded = nodes.withColumn("band", band).select("node", "band", bucket.alias("bucket"), load.alias("load"))
+        banded = nodes.withColumn("band", band).select("node", "band", bucket.alias("bucket"), "n_shingles")
         sizes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
         return self._store(banded.join(self._store(sizes.where("size > 1").drop("size")), "bucket"))
 
     def _likely_cells(self) -> DataFrame:
         """Each node with the pivot that it has the most buckets in common with."""
-        votes = self._members.where("node != pivot").groupBy("node", "load", "pivot").count()
+        votes = self._members.where("node != pivot").groupBy("node", "n_shingles", "pivot").count()
         likeliest = F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("pivot")
-        chosen = self._store(votes.where(F.col("count") >= _LIKELY_BANDS).groupBy("node", "load").agg(likeliest))
-        sizes = self._store(chosen.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks")))
+        chosen = self._store(votes.where(F.col("count") >= _LIKELY_BANDS).groupBy("node", "n_shingles").agg(likeliest))
+        sizes = self._store(chosen.groupBy("pivot").agg(F.ceil(F.sum(self._load)).alias("n_blocks")))
         cell = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "n_blocks")).alias("cell")
         return chosen.join(sizes, "pivot").select(cell, F.explode(F.array("node", "pivot")).alias("node")).distinct()
 
     def _remaining_cells(self, roots: DataFrame) -> DataFrame:
-        """The nodes that share a bucket with a similar signature from another group.
-
-        A bucket's largest group fills its last blocks, which need not meet each other.
-        """
+        """The nodes that share a bucket with a similar signature from another group."""
         members = self._store(_with_root(self._members.drop("pivot"), roots))
-        groups = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
-        buckets = groups.groupBy("bucket").agg(
-            F.count("*").alias("n_groups"), F.sum("load").alias("load"), F.max(F.struct("load", "root")).alias("main")
-        )
-        is_split = F.col("load") > 1
-        n_mixed = F.greatest(F.ceil(F.col("load") - F.col("main.load")), F.lit(1))
-        layouts = buckets.where("n_groups > 1").select(
-            "bucket",
-            F.when(is_split, F.col("main.root")).alias("main_root"),
-            n_mixed.alias("n_mixed"),
-            F.when(is_split, F.ceil("main.load")).otherwise(0).alias("n_main"),
-        )
+        members, layouts = members.withColumn("n_shared", F.col("n_shingles")), self._layouts(members)
+        if not (large := layouts.where("n_main > 0")).isEmpty():
+            in_small = members.join(layouts.where("n_main = 0"), "bucket", "left_semi")
+            members = self._store(in_small.unionByName(self._linkable(members.drop("n_shared"), large)))
+            layouts = self._layouts(members)
         block = F.expr("if(root <=> main_root, n_mixed + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_mixed))")
         partner = F.expr("explode(sequence(0, n_mixed + if(block < n_mixed, n_main, 0) - 1))")
         cell = F.xxhash64("bucket", "band", F.least("block", "partner"), F.greatest("block", "partner"))
         cells = (
-            members.join(self._store(layouts), "bucket")
-            .join(self._nodes, "node")
+            members.join(layouts, "bucket")
+            .join(self._nodes.select("node", "signature"), "node")
             .withColumn("block", block)
             .withColumn("partner", partner)
-            .select(cell.alias("cell"), "band", "block", "partner", "node", "root", "n_shingles", "signature")
+            .select(cell.alias("cell"), *_SCREENED, "signature")
         )
         return _map_cells(cells, partial(_screen, self._matching), "cell bigint, node bigint").distinct()
 
+    def _layouts(self, members: DataFrame) -> DataFrame:
+        """The blocks of each bucket with several groups: ``n_mixed``, and after them ``n_main``.
+
+        The latter hold the largest group of a bucket too large for one block, and need not meet each other.
+        """
+        figures = [F.sum("load").alias("load"), F.min("smallest").alias("smallest")]
+        measured = members.withColumns({"load": self._load, "smallest": F.col("n_shingles")})
+        groups = measured.groupBy("bucket", "root").agg(*figures).groupBy("bucket")
+        buckets = groups.agg(*figures, F.count("*").alias("n_groups"), F.max(F.struct("load", "root")).alias("main"))
+        is_split = F.col("load") > 1
+        layouts = buckets.where("n_groups > 1").select(
+            "bucket",
+            "smallest",
+            F.when(is_split, F.col("main.root")).alias("main_root"),
+            F.greatest(F.ceil(F.col("load") - F.col("main.load")), F.lit(1)).alias("n_mixed"),
+            F.when(is_split, F.ceil("main.load")).otherwise(0).alias("n_main"),
+        )
+        return self._store(layouts)
+
+    def _linkable(self, members: DataFrame, layouts: DataFrame) -> DataFrame:
+        """Those members of some buckets that could still be linked to another group, with ``n_shared``.
+
+        That counts a node's shingles which another group in any of these buckets has too, so none of its
+        intersections there is larger. Finding it takes linear work, where the search it spares is quadratic.
+        """
+        members = members.join(layouts.select("bucket", "smallest"), "bucket")
+        texts = self._store(members.select("node", "root").distinct().join(self._texts, "node"))
+        shingles = texts.mapInArrow(partial(_list_shingles, self._matching), f"{LINKS}, shingle bigint")
+        holders = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
+        shared = shingles.join(self._store(holders.where("is_shared")), "shingle", "left_semi")
+        counted = members.join(self._store(shared.groupBy("node").agg(F.count("*").alias("n_shared"))), "node")
+        least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("n_shared"), F.lit(0))
+        return counted.where(100 * F.col("n_shared") >= self._matching.min_percent * least_union).drop("smallest")
+
     def _verified(self, cells: DataFrame) -> DataFrame:
         return _map_cells(cells.join(self._texts, "node"), partial(_verify, self._matching), LINKS)
 
@@ -207,14 +234,20 @@ def _sign(matching: Matching, batches: Iterator[pa.Array]) -> Iterator[list]:
         yield [[len(own) for own in sets], [xxhash.xxh3_128_digest(own) for own in sets], signed]
 
 
+def _list_shingles(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices_by_size(byte_sizes(batch["text"])):
+            sets = shingle_sets(batch["text"][part], matching.shingle_words)
+            holders = batch[part].select(["node", "root"]).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+            yield holders.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+
 def _screen(matching: Matching, cells: pa.RecordBatch) -> pa.RecordBatch:
     """Shrink cells to the clusters of nodes whose signatures call for a comparison of full sets.
 
     A pair counts only in the first band that it agrees in, so that it is verified once.
     """
-    band, block, partner, node, root, size = (
-        cells[name].to_numpy() for name in ("band", "block", "partner", "node", "root", "n_shingles")
-    )
+    band, block, partner, node, root, size, n_shared = (cells[name].to_numpy() for name in _SCREENED)
     slots = np.frombuffer(b"".join(cells["signature"].to_pylist()), "<u2").reshape(len(cells), -1)
     found = {"cell": [], "node": []}
     for start, stop in pairwise(run_bounds(cells["cell"].to_numpy())):
@@ -227,8 +260,9 @@ def _screen(matching: Matching, cells: pa.RecordBatch) -> pa.RecordBatch:
             continue
         left, right = lefts[pairs[0]], rights[pairs[1]]
         first_band = agrees[pairs].reshape(-1, matching.bands, matching.band_slots).all(axis=2).argmax(axis=1)
-        sizes = np.sort([size[left], size[right]], axis=0)
-        wanted = (first_band == band[start]) & (100 * sizes[0] >= matching.min_percent * sizes[1])
+        most_common = np.minimum(n_shared[left], n_shared[right])
+        could_link = 100 * most_common >= matching.min_percent * (size[left] + size[right] - most_common)
+        wanted = could_link & (first_band == band[start])
         clusters = union_find(len(rows), left[wanted] - start, right[wanted] - start)
         for cluster in np.flatnonzero(np.bincount(clusters) > 1):
             members = np.sort(node[rows[clusters == cluster]])
