@@ -4,6 +4,7 @@ Each operator takes a DataFrame and the names of the columns it reads. These rul
 
 - A column that an operator adds replaces an input column of the same name. All others pass through.
 - Repeated rows give repeated results, and an empty table gives an empty result with the usual columns.
-- Where the smaller document id wins, a null id counts as the largest.
+- Ids are integers. Where the smaller one wins, a null id counts as the largest.
+- No text is cut short. A task needs memory in proportion to its longest text, a few dozen bytes per byte.
 - Working tables are written to the folder in ``spark.checkpoint.dir``, so a lost executor costs only its tasks.
 """

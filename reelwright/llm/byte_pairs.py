@@ -235,7 +235,9 @@ def _phrase_cuts(block: TextBlock) -> np.ndarray:
 def _distinct(parts: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct byte strings of all parts, and each part as positions among them."""
     strings = pa.chunked_array(parts, pa.large_binary())
-    coded = strings.dictionary_encode().combine_chunks() if len(strings) else strings.combine_chunks().dictionary_encode()
+    if not len(strings):
+        return strings.combine_chunks(), [np.zeros(0, np.int32)] * len(parts)
+    coded = strings.dictionary_encode().combine_chunks()
     return coded.dictionary, np.split(coded.indices.to_numpy(), bounds_of([len(part) for part in parts])[1:-1])
 
 

@@ -77,7 +77,10 @@ def decontaminate(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Cut the spans of ``find_contamination`` out, and drop documents with over ``max_hit_share`` of their words hit."""
+    """Cut the spans of ``find_contamination`` out of the texts, and keep the documents' columns.
+
+    A document with over ``max_hit_share`` of its words hit is dropped. One without words stays.
+    """
     found = _matched(docs, items, limits, id_col, text_col).where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
     cleaned = F.col("row").withField(text_col, F.coalesce("cut", F.col("row")[text_col]))
     return unboxed(found.withColumn("row", cleaned), docs)

@@ -26,9 +26,6 @@ FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
 MAX_NGRAM = 3
 
-# The centroids are broadcast, at a quarter of a megabyte each.
-MAX_MODEL_BYTES = 1 << 30
-
 _TEXTS_PER_GROUP = 10
 _LENGTH_CLASSES = 8
 _KMEANS_STEPS = 10
@@ -101,6 +98,7 @@ def fit_language_model(
     *,
     centroids: int = 4,
     max_documents: int = 2000,
+    broadcast_bytes: int = 1 << 30,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
@@ -109,14 +107,15 @@ def fit_language_model(
     Document frequencies and each language's mean vector are taken from all of them. Up to
     ``centroids`` per language are then clustered, one language per task, from at most
     ``max_documents`` distinct texts of it. Texts that are nearer to another language's mean are taken
-    for mislabelled and left out of that.
+    for mislabelled and left out of that. The centroids take a quarter of a megabyte each, and must
+    together fit in ``broadcast_bytes``.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), valid_text(text_col).alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    most_languages = MAX_MODEL_BYTES // (4 * N_FEATURES * centroids)
+    most_languages = broadcast_bytes // (4 * N_FEATURES * centroids)
     sizes = sorted(labelled.groupBy("lang").count().take(most_languages + 1))
     if len(sizes) > most_languages:
-        raise ValueError(f"{lang_col} has over {most_languages} values, too many for {centroids} centroids each")
+        raise ValueError(f"{lang_col} has over {most_languages} values, so raise broadcast_bytes or lower centroids")
     names = [name for name, _ in sizes]
 
     counts = labelled.mapInArrow(partial(_count_features, names), "cell bigint, n_docs bigint, weight double")
@@ -129,10 +128,10 @@ def fit_language_model(
     sample = bounded_sample(labelled, max_documents, per="lang")
     schema = "name string, centroids array<float>, lengths array<double>, usual_cosines array<double>"
     fitted = sample.groupBy("lang").applyInArrow(lambda own: _cluster(own, names, means, idf, centroids), schema)
-    languages = [
-        Language(name.as_py(), np.array(own.values).reshape(-1, N_FEATURES), *(np.array(curve.values) for curve in rest))
-        for name, own, *rest in zip(*fitted.toArrow().sort_by("name").columns)
-    ]
+    languages = []
+    for name, *lists in zip(*fitted.toArrow().sort_by("name").columns):
+        flat_centroids, *curve = (np.array(own.values) for own in lists)
+        languages.append(Language(name.as_py(), flat_centroids.reshape(-1, N_FEATURES), *curve))
     return LanguageModel(idf, tuple(languages))
 
 
@@ -181,8 +180,8 @@ def _count_features(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in batches:
         for name in batch["lang"].unique():
             for texts in text_slices([batch["text"].filter(pc.equal(batch["lang"], name))]):
-                vectors = Vectors.of(texts)
-                totals[name.as_py()] += [np.bincount(vectors.features, by, N_FEATURES) for by in (None, vectors.weights)]
+                own = Vectors.of(texts)
+                totals[name.as_py()] += [np.bincount(own.features, by, N_FEATURES) for by in (None, own.weights)]
     for name, (n_docs, weights) in totals.items():
         seen = np.flatnonzero(n_docs)
         cells = names.index(name) * N_FEATURES + seen

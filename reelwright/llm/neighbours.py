@@ -78,7 +78,7 @@ class PermutationIndex:
         return self._search(_usable(queries, self.id_col, self.vector_col), k, rerank_share).drop("depth")
 
     def share_for_recall(self, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 200) -> float:
-        """The ``rerank_share`` at which up to ``max_queries`` of the queries find that part of their true neighbours."""
+        """The ``rerank_share`` at which a sample of ``max_queries`` finds that part of its true neighbours."""
         sample = bounded_sample(_usable(queries, self.id_col, self.vector_col), max_queries)
         depths = [row.depth for row in self._search(sample, k, 1.0).collect()]
         return float(np.quantile(depths, recall, method="higher")) if depths else 1.0

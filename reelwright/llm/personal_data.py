@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import TextBlock, byte_mask, hash_pieces, run_bounds, scramble, text_slices
+from reelwright.llm.arrays import TextBlock, binary_array, byte_mask, hash_pieces, run_bounds, scramble, text_slices
 from reelwright.llm.columns import add_computed, valid_text
 from reelwright.llm.findings import SPANS, Places, Rule, Span, SpansByRow, add_findings, rule_spans
 from reelwright.llm.sampling import bounded_sample
@@ -189,7 +189,8 @@ def _describe(forms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Tokens are similar if they are equal but for case and marks, or are numbers with the same last seven digits.
     """
-    layouts = pa.array([form.translate(_SHAPE_OF_BYTE) for form in forms.cast(pa.binary()).to_numpy(False)], pa.binary())
+    spelled = TextBlock(forms)
+    layouts = binary_array(np.frombuffer(_SHAPE_OF_BYTE, np.uint8)[spelled.data], spelled.bounds)
     coded = layouts.dictionary_encode()
     shapes = [xxhash.xxh3_64_intdigest(bytes(mark for mark, _ in groupby(own))) for own in coded.dictionary.to_pylist()]
     bare = pc.replace_substring_regex(pc.utf8_lower(forms), "[@._%+-]", "")

@@ -37,6 +37,9 @@ MIN_EXAMPLES = 5
 # A candidate may be so many bits per character less likely than the least likely twentieth of the examples.
 _TOLERANCE = 0.25
 
+# It may also be shorter or longer than all of them, by this factor.
+_STRETCH = 1.25
+
 _BODY_BYTES = byte_mask(ALPHABET.replace(".", "").replace("=", ""))
 
 
@@ -46,8 +49,8 @@ class Format:
 
     kind: str
     automaton: Automaton
-    shortest: int
-    longest: int
+    shortest: float
+    longest: float
     least_per_character: float
 
     @classmethod
@@ -55,7 +58,8 @@ class Format:
         automaton, block = infer_automaton(sorted(examples)), TextBlock(pa.array(examples))
         lengths = np.diff(block.bounds)
         rates = automaton.log_likelihood(block.data, block.bounds[:-1], block.bounds[1:]) / lengths
-        return cls(kind, automaton, lengths.min(), lengths.max(), np.quantile(rates, 0.05) - _TOLERANCE)
+        least_rate = np.quantile(rates, 0.05) - _TOLERANCE
+        return cls(kind, automaton, lengths.min() / _STRETCH, lengths.max() * _STRETCH, least_rate)
 
 
 @dataclass(frozen=True)

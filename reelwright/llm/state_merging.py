@@ -104,7 +104,8 @@ def _compatible(settled: _State, candidate: _State, width: float) -> bool:
             gaps = _dense(one.counts) / one.visits - _dense(other.counts) / other.visits
             if max(np.abs(gaps).max(), np.abs(np.bincount(_CLASS_OF_SYMBOL, gaps)).max()) > bound:
                 return False
-            pending += [(one.children[label], child) for label, child in other.children.items() if label in one.children]
+            common = one.children.keys() & other.children.keys()
+            pending += [(one.children[label], other.children[label]) for label in common]
     return True
 
 

@@ -144,7 +144,8 @@ def nearest(vectors, query_ids, k):
     for query_id in query_ids:
         own = ids == query_id
         cosines = (matrix * matrix[own]).sum(axis=1) / (norms * norms[own])
-        results[query_id] = [(ids[row], cosines[row]) for row in np.lexsort((ids, -cosines))[: k + 1] if not own[row]][:k]
+        order = [row for row in np.lexsort((ids, -cosines))[: k + 1] if not own[row]]
+        results[query_id] = [(ids[row], cosines[row]) for row in order[:k]]
     return results
 
 

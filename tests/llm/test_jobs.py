@@ -37,7 +37,8 @@ def test_a_job_equals_its_statement(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize(
-    "job, plain", [(jobs.secret_spans, brute_force.secret_spans), (jobs.personal_data_spans, brute_force.personal_spans)]
+    "job, plain",
+    [(jobs.secret_spans, brute_force.secret_spans), (jobs.personal_data_spans, brute_force.personal_spans)],
 )
 def test_span_reports_hold_the_rules_and_leave_clean_documents_alone(spark, sample_dir, documents, job, plain):
     report = by_key(job(spark, sample_dir), "doc_id")

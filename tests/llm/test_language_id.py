@@ -19,14 +19,14 @@ def model(spark):
 
 def test_unseen_texts_get_their_language(spark, model):
     cases = [(prose(seed, 4 + seed % 90, style), label) for seed in range(500, 560) for style, label in LABELS.items()]
-    results = in_turn(identify_languages(frame(spark, [(0, text) for text, _ in cases]), model), "lang_pred", "rejected")
-    assert results == [(label, False) for _, label in cases]
+    judged = identify_languages(frame(spark, [(0, text) for text, _ in cases]), model)
+    assert in_turn(judged, "lang_pred", "rejected") == [(label, False) for _, label in cases]
     assert [(own.name, len(own.centroids) > 1) for own in model.languages] == [("nn", True), ("ss", True), ("ww", True)]
 
 
 def test_texts_far_from_every_centroid_are_rejected(spark, model):
     docs = frame(spark, [(1, prose(1, 80, "island")), (2, "αβγ δεζ ηθι " * 20), (3, prose(700, 80)), (4, None)])
-    assert [rejected for (rejected,) in in_turn(identify_languages(docs, model), "rejected")] == [True, True, False, True]
+    assert in_turn(identify_languages(docs, model), "rejected") == [(True,), (True,), (False,), (True,)]
     kept = keep_known_languages(docs, model)
     assert (kept.columns, in_turn(kept, "doc_id")) == (docs.columns, [(3,)])
 

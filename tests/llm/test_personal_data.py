@@ -41,7 +41,8 @@ def added_spans(spark, model, texts):
 
 def test_a_label_reaches_a_distant_mention_of_an_unseen_name(spark, model):
     letters = [letter(seed) for seed in range(1000, 1030)]
-    added = added_spans(spark, model, [text for _, text in letters] + [text.replace("Dr.", "the") for _, text in letters])
+    texts = [text for _, text in letters]
+    added = added_spans(spark, model, texts + [text.replace("Dr.", "the") for text in texts])
     assert sum(found == [("name", name)] * 2 for found, (name, _) in zip(added, letters)) >= 27
     assert not any(added[30:])
 

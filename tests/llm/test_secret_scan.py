@@ -63,7 +63,7 @@ def test_merging_leaves_a_small_automaton_that_keeps_the_prefix():
     assert right > swapped + 15
 
 
-pieces = ["Token", "api_\N{KELVIN SIGN}ey", "apikey", "=", ":", " ", "'", "AKIA", "A1B2C3D4", "0123abcd", "é", ".", "\n"]
+pieces = ["Token", "api_\N{KELVIN SIGN}ey", "apikey", "AKIA", "A1B2C3D4", "0123abcd", *"=: 'é.\n"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
