@@ -9,6 +9,7 @@ columns pass through, and an empty table stays empty. ``sf_dir`` holds ``documen
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.cli import main
 from reelwright.llm import byte_pairs
 from reelwright.llm.columns import boxed, unboxed
 from reelwright.llm.decontamination import decontaminate
@@ -71,3 +72,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main(topics={"Preparing a corpus": [run]})
