@@ -104,7 +104,8 @@ def hot_key_salts(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         for key_hash, count in counts.items()
         if most_keys * count > total
     }
-    _samples[df.sparkSession] = dict([*_samples.get(df.sparkSession, {}).items(), (sample, salts)][-_REMEMBERED_SAMPLES:])
+    latest = [*_samples.get(df.sparkSession, {}).items(), (sample, salts)]
+    _samples[df.sparkSession] = dict(latest[-_REMEMBERED_SAMPLES:])
     return salts
 
 

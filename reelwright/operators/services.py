@@ -95,7 +95,8 @@ class ReplyStore:
     def __init__(self, commits: Commits, request_schema: StructType):
         self.commits = commits
         self.keys = request_schema.names
-        self.schema = _with_outcome(StructType(list(request_schema)).add("run_no", "integer").add("chunk_no", "integer"))
+        numbered = StructType(list(request_schema)).add("run_no", "integer").add("chunk_no", "integer")
+        self.schema = _with_outcome(numbered)
 
     def attempts(self) -> DataFrame:
         """Every request sent in a finished chunk, with its reply or error."""
@@ -127,10 +128,10 @@ class ReplyStore:
             for number in numbers[: pacing.max_chunks]:
                 part = work.where(F.col("chunk_no") == number).withColumn("run_no", F.lit(run_no))
                 counts = Observation()
-                outcomes = service(part).observe(counts, F.count("*").alias("asked"), F.count("reply").alias("answered"))
+                outcomes = service(part).observe(counts, F.count("*").alias("asked"), F.count("reply").alias("got"))
                 writer = outcomes.withColumn("answered", F.isnotnull("reply")).write.partitionBy("answered")
                 paths.append(self.commits.add(writer.parquet, run_no * _CHUNK_SLOTS + number))
-                n_asked, n_answered = n_asked + counts.get["asked"], n_answered + counts.get["answered"]
+                n_asked, n_answered = n_asked + counts.get["asked"], n_answered + counts.get["got"]
         return self._read(paths), n_asked, n_answered
 
     def resume(self, requests: DataFrame, service: Service, pacing: Pacing = Pacing()) -> None:

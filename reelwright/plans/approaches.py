@@ -52,7 +52,8 @@ def model_rows(
 
 def read_model_rows(spark: SparkSession, data_dir: str, where: Column, **options) -> DataFrame:
     """``model_rows`` of the titles of a data folder ``where`` a condition holds."""
-    titles, answers = read_table(spark, data_dir, "titles").where(where), read_answers(spark, data_dir, "plot", "awards")
+    titles = read_table(spark, data_dir, "titles").where(where)
+    answers = read_answers(spark, data_dir, "plot", "awards")
     return model_rows(titles, prepare_catalog(spark, data_dir), answers, **options)
 
 
@@ -101,7 +102,8 @@ def fit_blend(titles: DataFrame, examples: DataFrame, learner: Estimator, genres
 
 def fit_fold_models(examples: DataFrame, *selections: Column) -> list[TextModel]:
     """For each selection of the examples, a text model with one head per ``fold_no``. All share their passes."""
-    heads = fit_heads(examples, WHOLE_PLOT, [chosen & outside for chosen in selections for outside in outside_each_fold()])
+    learns_from = [chosen & outside for chosen in selections for outside in outside_each_fold()]
+    heads = fit_heads(examples, WHOLE_PLOT, learns_from)
     starts = range(0, N_FOLDS * len(selections), N_FOLDS)
     return [TextModel(WHOLE_PLOT, LogisticHeads(heads.weights[:, start : start + N_FOLDS])) for start in starts]
 

@@ -190,7 +190,8 @@ def choose_best_submission(
     blend = partial(approaches.fit_blend, titles, examples, learner)
     fits = {"baseline": baseline, "blend": blend, "stacked": stacked, "text": text}
     scored = dict(zip(fits, side_by_side(spark, (partial(save_and_score, *entry) for entry in fits.items()))))
-    scores = outputs.write_table("scores", stack_named(scored, "approach").withColumn("prediction", decision(F.col("p"))))
+    decided = stack_named(scored, "approach").withColumn("prediction", decision(F.col("p")))
+    scores = outputs.write_table("scores", decided)
     own = {approach: scores.where(F.col("approach") == approach) for approach in fits}
     report = {approach: holdout_figures(own[approach].where("is_holdout"), F.col("prediction")) for approach in fits}
     outputs.write_report("holdout_report", report)

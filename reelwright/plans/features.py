@@ -17,7 +17,14 @@ from reelwright.operators.scaling import FillAndScale, FillAndScaleModel, fill_a
 from reelwright.operators.vocabulary import TagIndicators, TagRules, TagVocabulary, TagVocabularyModel, tag_counts
 from reelwright.outputs import Outputs
 from reelwright.plans.answers import read_answers
-from reelwright.plans.catalog import Genres, canonical_genre, match_titles, prepare_catalog, read_tagged_titles, tag_titles
+from reelwright.plans.catalog import (
+    Genres,
+    canonical_genre,
+    match_titles,
+    prepare_catalog,
+    read_tagged_titles,
+    tag_titles,
+)
 from reelwright.plans.lookups import has_win, latest_responses
 from reelwright.plans.titles import is_labelled, is_train, with_typed_numbers
 from reelwright.sources.tables import read_table
@@ -73,8 +80,8 @@ def feature_rows(matched: DataFrame, preparation: PipelineModel) -> DataFrame:
     prepared = preparation.transform(matched).withColumns(year_indicators())
     compact = {"label": F.col("label").cast("int"), "year_flags": F.array(*YEAR_COLUMNS), "tags": F.col("known_tags")}
     n_indicators = F.lit(vocabulary.getOrDefault("size")).alias("n_indicators")
-    genre_columns = indicator_names(named.getOrDefault("tags"), "genre")
-    return prepared.withColumns(compact).select(*FEATURE_ROW, *YEAR_COLUMNS, *genre_columns, n_indicators, "hot_indices")
+    indicators = [*YEAR_COLUMNS, *indicator_names(named.getOrDefault("tags"), "genre"), n_indicators, "hot_indices"]
+    return prepared.withColumns(compact).select(*FEATURE_ROW, *indicators)
 
 
 def read_tree_rows(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from reelwright.operators.joins import attach
 from reelwright.operators.services import Pacing, ReplyStore, Service, client_service, recorded_service
 from reelwright.outputs import Outputs
 from reelwright.sources.tables import read_table
-from reelwright.storage import Scratch, checkpoint
+from reelwright.storage import checkpoint, stored
 
 LookupClient = Callable[[str], str | None]
 
@@ -89,8 +89,8 @@ def enrich_lookup(
         responses = latest_responses(read_table(spark, data_dir, "lookup_calls"))
     found = responses.select("tconst", F.lit(False).alias("failed"), *ATTRIBUTES)
     enriched = attach(titles, found, ["tconst"]).fillna({"failed": True})
-    stored = outputs.write_table("titles_with_lookup", enriched, per="split_name")
-    return stored.select("row_id", "tconst", "failed", *ATTRIBUTES)
+    written = outputs.write_table("titles_with_lookup", enriched, per="split_name")
+    return written.select("row_id", "tconst", "failed", *ATTRIBUTES)
 
 
 def enrich_retry_rounds(
@@ -174,4 +174,4 @@ def _replayed_lookups(calls: DataFrame) -> Service:
     up_to_success = compared.where(F.struct(*CALL_ORDER) <= F.col("success_at"))
     places = up_to_success.groupBy("tconst").agg(F.count("*").alias("run_no"))
     replies = firsts.join(places, "tconst").select("tconst", "run_no", F.col("body").alias("reply"))
-    return recorded_service(Scratch(calls.sparkSession).store(replies.orderBy("run_no", "tconst")), ["tconst", "run_no"])
+    return recorded_service(stored(replies.orderBy("run_no", "tconst")), ["tconst", "run_no"])

@@ -34,7 +34,8 @@ def test_feature_tables_have_one_schema_at_any_number_of_tags(spark, tmp_path):
         stream_feature_rows(spark, data_dir, outputs.folder.path)
         for table in map(outputs.read_table, ("features", "streamed_features/batches")):
             row = by_key(table)[1]
-            assert (row.n_indicators, row.hot_indices, row.genre_drama, row.genre_noir) == (n_tags, [0, n_tags - 1], 1, 0)
+            assert (row.n_indicators, row.hot_indices) == (n_tags, [0, n_tags - 1])
+            assert (row.genre_drama, row.genre_noir) == (1, 0)
             schemas.add(table.schema.simpleString())
     assert len(schemas) == 1
 

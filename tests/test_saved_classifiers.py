@@ -19,7 +19,6 @@ from tests.support import (
     forget_last_commit,
     hidden_ids,
     lead_over_majority,
-    table_rows,
     title,
     write_tables,
 )
