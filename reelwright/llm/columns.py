@@ -48,6 +48,15 @@ def unboxed(boxes: DataFrame, original: DataFrame, added: Mapping[str, Column] |
     return boxes.select(*(F.col("row")[name] for name in kept), *added.values()).toDF(*kept, *added)
 
 
+def splittable(aggregated: DataFrame, key: str) -> DataFrame:
+    """An aggregate by an integer ``key``, ready for a join in which the other side has hot keys.
+
+    Adaptive execution splits those only if both sides are shuffled for the join. This hides from the
+    planner that the aggregate is already partitioned by its key.
+    """
+    return aggregated.withColumn(key, F.col(key).bitwiseXOR(0))
+
+
 def valid_text(text: Column | str) -> Column:
     """The text with malformed UTF-8 replaced, so that Python can decode it."""
     return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.llm.columns import splittable
 from reelwright.storage import Scratch
 
 LINKS = "node bigint, root bigint"
@@ -30,16 +31,16 @@ def connected_components(links: DataFrame, scratch: Scratch, links_per_task: int
 
     ``links`` has the columns of ``LINKS``, in either direction. Each task reduces its share of them to
     stars by union-find. Stars that meet are then hooked together and their paths halved, until
-    nothing moves. A node with very many links is spread over tasks like any others.
+    nothing moves. A node with very many links is spread over tasks like any others, and no task
+    gets much more than ``links_per_task``.
     """
     links = scratch.store(links)
     while True:
         tasks = links.count() // links_per_task + 1
-        shares = links.select("node", "root").repartitionByRange(tasks, "root", "node")
-        stars = scratch.store(shares.mapInArrow(_stars, LINKS))
         if tasks == 1:
-            return stars
-        parents = scratch.store(stars.groupBy("node").agg(F.min("root").alias("parent")))
+            return scratch.store(links.coalesce(1).mapInArrow(_stars, LINKS))
+        stars = scratch.store(links.repartitionByRange(tasks, "root", "node").mapInArrow(_stars, LINKS))
+        parents = splittable(stars.groupBy("node").agg(F.min("root").alias("parent")), "node")
         hooked = stars.join(parents, "node").join(parents.toDF("root", "grandparent"), "root", "left")
         moves = hooked.select(
             F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent")).alias("node"),

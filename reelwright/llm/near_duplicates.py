@@ -4,10 +4,11 @@ Documents with equal shingle sets become one node, and nodes that agree in a ban
 share a bucket. No pairs are listed. Nodes meet in cells of bounded size, where a task compares their
 full sets and returns only a spanning forest. That happens twice:
 
-1. Each node joins the one cell of its likeliest partner. This settles groups of copies of any size
-   in linear work.
-2. Buckets that still span several groups are searched completely, block against block. Large ones,
-   which a common passage makes, first lose the nodes that provably have too many shingles of their own.
+1. Each node joins the cell of its likeliest partner, and one block of its largest bucket if that has
+   several. This settles groups of copies of any size in linear work.
+2. Buckets that still span several groups are searched completely, block against block. They first
+   lose the nodes that provably have too many shingles of their own, as those do which only share a
+   common passage.
 """
 
 import math
@@ -19,11 +20,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import bounds_of, byte_sizes, run_bounds, slices_by_size, text_slices
-from reelwright.llm.columns import LAST_ID, ROW_KEY, add_computed, boxed, row_key, unboxed
+from reelwright.llm.columns import LAST_ID, ROW_KEY, add_computed, boxed, row_key, splittable, unboxed
 from reelwright.llm.components import LINKS, LINKS_PER_TASK, connected_components, union_find
 from reelwright.llm.superminhash import shingle_sets, signatures
 from reelwright.storage import Scratch, stored
@@ -34,6 +35,7 @@ _SCREEN_DEVIATIONS = 5
 # Partners with fewer common bands are unlikely, and are left to the second search.
 _LIKELY_BANDS = 3
 _MATRIX_CELLS = 1 << 22
+_SEAT = "struct<cell: bigint, node: bigint>"
 _SCREENED = ("band", "block", "partner", "node", "root", "n_shingles", "n_shared")
 
 
@@ -103,8 +105,8 @@ def _groups(docs: DataFrame, matching: Matching, id_col: str, text_col: str) ->
         sets = signed.where("n_shingles > 0").groupBy("fingerprint").agg(first)
         nodes = scratch.store(sets.select("fingerprint", "first.*", F.monotonically_increasing_id().alias("node")))
         roots = _Search(nodes, texts, matching, scratch).roots()
-        rooted = scratch.store(_with_root(nodes, roots).select("fingerprint", "root", *ROW_KEY))
-        firsts = scratch.store(rooted.groupBy("root").agg(F.min(F.struct(*ROW_KEY)).alias("first")))
+        rooted = _with_root(nodes, roots).select("fingerprint", "root", *ROW_KEY)
+        firsts = splittable(rooted.groupBy("root").agg(F.min(F.struct(*ROW_KEY)).alias("first")), "root")
         labelled = signed.join(rooted.join(firsts, "root").select("fingerprint", "first"), "fingerprint", "left")
         own_or_first = F.coalesce("first", F.struct(*ROW_KEY)).alias("first")
         return stored(labelled.groupBy(*ROW_KEY, "n_shingles", own_or_first).agg(F.count("*").alias("n_rows")))
@@ -115,102 +117,107 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 class _Search:
-    """The search for links among nodes.
-
-    Aggregates are stored before they are joined. Adaptive execution can then split the joins' hot
-    keys, which it can't when one side comes straight out of an aggregation.
-    """
+    """The search for links among nodes."""
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, matching: Matching, scratch: Scratch):
-        self._matching, self._scratch, self._store = matching, scratch, scratch.store
-        # The share of a block that a node fills.
-        self._load = F.greatest(F.col("n_shingles") / matching.block_shingles, F.lit(1 / matching.block_documents))
-        self._members = self._bucket_members(nodes)
-        self._nodes = self._store(nodes.join(self._members.select("node").distinct(), "node").drop("fingerprint"))
-        wanted = texts.join(self._nodes, ROW_KEY).select("node", "text")
-        self._texts = self._store(wanted.dropDuplicates(["node"]))
+        self._nodes, self._matching, self._scratch = nodes, matching, scratch
+        # A node's weight in a block, in shingles.
+        self._load = F.greatest("n_shingles", F.lit(matching.block_shingles // matching.block_documents))
+        self._n_blocks = self._blocks(F.sum(self._load)).alias("n_blocks")
+        self._members = scratch.store(self._bucket_members())
+        wanted = nodes.join(self._members.select("node").distinct(), "node").select("node", *ROW_KEY)
+        self._texts = scratch.store(texts.join(wanted, ROW_KEY).select("node", "text").dropDuplicates(["node"]))
 
     def roots(self) -> DataFrame:
         connect = partial(connected_components, scratch=self._scratch, links_per_task=self._matching.links_per_task)
         likely = connect(self._verified(self._likely_cells()))
         return connect(likely.unionByName(self._verified(self._remaining_cells(likely))))
 
-    def _bucket_members(self, nodes: DataFrame) -> DataFrame:
-        """The nodes of every bucket that has several. Its smallest is its ``pivot``."""
-        matching, band_bytes = self._matching, 2 * self._matching.band_slots
-        band = F.explode(F.sequence(F.lit(0), F.lit(matching.bands - 1)))
+    def _bucket_members(self) -> DataFrame:
+        """The nodes of every bucket that has several, with its smallest as ``pivot`` and its number of blocks."""
+        band_bytes = 2 * self._matching.band_slots
+        band = F.explode(F.sequence(F.lit(0), F.lit(self._matching.bands - 1)))
         bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
-        banded = nodes.withColumn("band", band).select("node", "band", bucket.alias("bucket"), "n_shingles")
-        sizes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-        return self._store(banded.join(self._store(sizes.where("size > 1").drop("size")), "bucket"))
+        banded = self._nodes.withColumn("band", band).select("node", "band", bucket.alias("bucket"), "n_shingles")
+        buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"), self._n_blocks)
+        return banded.join(splittable(buckets.where("size > 1").drop("size"), "bucket"), "bucket")
+
+    def _blocks(self, load: Column) -> Column:
+        return F.ceil(load / self._matching.block_shingles)
 
     def _likely_cells(self) -> DataFrame:
-        """Each node with the pivot that it has the most buckets in common with."""
-        votes = self._members.where("node != pivot").groupBy("node", "n_shingles", "pivot").count()
-        likeliest = F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("pivot")
-        chosen = self._store(votes.where(F.col("count") >= _LIKELY_BANDS).groupBy("node", "n_shingles").agg(likeliest))
-        sizes = self._store(chosen.groupBy("pivot").agg(F.ceil(F.sum(self._load)).alias("n_blocks")))
-        cell = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "n_blocks")).alias("cell")
-        return chosen.join(sizes, "pivot").select(cell, F.explode(F.array("node", "pivot")).alias("node")).distinct()
+        """Each node with the pivot that it has the most buckets in common with, and in its largest bucket."""
+        members = self._members.where("node != pivot").withColumn("largest", F.struct("n_blocks", "bucket"))
+        largest = F.max("largest").alias("largest")
+        votes = members.groupBy("node", "n_shingles", "pivot").agg(F.count("*").alias("votes"), largest)
+        likeliest = F.max_by("pivot", F.struct("votes", -F.col("pivot"))).alias("pivot")
+        chosen = votes.where(F.col("votes") >= _LIKELY_BANDS).groupBy("node", "n_shingles").agg(likeliest, largest)
+        sized = chosen.join(splittable(chosen.groupBy("pivot").agg(self._n_blocks), "pivot"), "pivot")
+
+        def seat(key: str, n_blocks: str, node: str) -> Column:
+            return F.struct(F.xxhash64(key, F.pmod(F.xxhash64(key, "node"), n_blocks)), F.col(node)).cast(_SEAT)
+
+        in_crowd = F.when(F.col("largest.n_blocks") > 1, seat("largest.bucket", "largest.n_blocks", "node"))
+        seats = F.array(seat("pivot", "n_blocks", "node"), seat("pivot", "n_blocks", "pivot"), in_crowd)
+        return sized.select(F.inline(F.array_compact(seats))).distinct()
 
     def _remaining_cells(self, roots: DataFrame) -> DataFrame:
         """The nodes that share a bucket with a similar signature from another group."""
-        members = self._store(_with_root(self._members.drop("pivot"), roots))
-        members, layouts = members.withColumn("n_shared", F.col("n_shingles")), self._layouts(members)
-        if not (large := layouts.where("n_main > 0")).isEmpty():
-            in_small = members.join(layouts.where("n_main = 0"), "bucket", "left_semi")
-            members = self._store(in_small.unionByName(self._linkable(members.drop("n_shared"), large)))
-            layouts = self._layouts(members)
+        rooted = _with_root(self._members.select("bucket", "band", "node", "n_shingles"), roots)
+        buckets = rooted.groupBy("bucket").agg(_spans_groups(), F.min("n_shingles").alias("smallest"))
+        unsettled = rooted.join(splittable(buckets.where("spans_groups").drop("spans_groups"), "bucket"), "bucket")
+        members = self._scratch.store(self._linkable(self._scratch.store(unsettled)))
+
         block = F.expr("if(root <=> main_root, n_mixed + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_mixed))")
         partner = F.expr("explode(sequence(0, n_mixed + if(block < n_mixed, n_main, 0) - 1))")
         cell = F.xxhash64("bucket", "band", F.least("block", "partner"), F.greatest("block", "partner"))
         cells = (
-            members.join(layouts, "bucket")
+            members.join(self._layouts(members), "bucket")
             .join(self._nodes.select("node", "signature"), "node")
             .withColumn("block", block)
             .withColumn("partner", partner)
             .select(cell.alias("cell"), *_SCREENED, "signature")
         )
-        return _map_cells(cells, partial(_screen, self._matching), "cell bigint, node bigint").distinct()
+        return _map_cells(cells, partial(_screen, self._matching), _SEAT).distinct()
+
+    def _linkable(self, members: DataFrame) -> DataFrame:
+        """Those members that could still be linked to another group, with ``n_shared``.
+
+        That counts a node's shingles which a member of another group has too, so no intersection that
+        matters is larger. Finding it takes linear work, where the search it spares is quadratic.
+        """
+        texts = members.select("node", "root").distinct().join(self._texts, "node")
+        shingles = texts.mapInArrow(partial(_list_shingles, self._matching), f"{LINKS}, shingle bigint")
+        shared = splittable(shingles.groupBy("shingle").agg(_spans_groups()).where("spans_groups"), "shingle")
+        counts = shingles.join(shared, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("n_shared"))
+        least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("n_shared"), F.lit(0))
+        return members.join(counts, "node").where(100 * F.col("n_shared") >= self._matching.min_percent * least_union)
 
     def _layouts(self, members: DataFrame) -> DataFrame:
         """The blocks of each bucket with several groups: ``n_mixed``, and after them ``n_main``.
 
         The latter hold the largest group of a bucket too large for one block, and need not meet each other.
         """
-        figures = [F.sum("load").alias("load"), F.min("smallest").alias("smallest")]
-        measured = members.withColumns({"load": self._load, "smallest": F.col("n_shingles")})
-        groups = measured.groupBy("bucket", "root").agg(*figures).groupBy("bucket")
-        buckets = groups.agg(*figures, F.count("*").alias("n_groups"), F.max(F.struct("load", "root")).alias("main"))
-        is_split = F.col("load") > 1
-        layouts = buckets.where("n_groups > 1").select(
+        load = F.sum("load").alias("load")
+        groups = members.withColumn("load", self._load).groupBy("bucket", "root").agg(load).groupBy("bucket")
+        buckets = groups.agg(load, _spans_groups(), F.max(F.struct("load", "root")).alias("main"))
+        is_split = self._blocks(F.col("load")) > 1
+        layouts = buckets.where("spans_groups").select(
             "bucket",
-            "smallest",
             F.when(is_split, F.col("main.root")).alias("main_root"),
-            F.greatest(F.ceil(F.col("load") - F.col("main.load")), F.lit(1)).alias("n_mixed"),
-            F.when(is_split, F.ceil("main.load")).otherwise(0).alias("n_main"),
+            self._blocks(F.col("load") - F.col("main.load")).alias("n_mixed"),
+            F.when(is_split, self._blocks(F.col("main.load"))).otherwise(0).alias("n_main"),
         )
-        return self._store(layouts)
-
-    def _linkable(self, members: DataFrame, layouts: DataFrame) -> DataFrame:
-        """Those members of some buckets that could still be linked to another group, with ``n_shared``.
-
-        That counts a node's shingles which another group in any of these buckets has too, so none of its
-        intersections there is larger. Finding it takes linear work, where the search it spares is quadratic.
-        """
-        members = members.join(layouts.select("bucket", "smallest"), "bucket")
-        texts = self._store(members.select("node", "root").distinct().join(self._texts, "node"))
-        shingles = texts.mapInArrow(partial(_list_shingles, self._matching), f"{LINKS}, shingle bigint")
-        holders = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
-        shared = shingles.join(self._store(holders.where("is_shared")), "shingle", "left_semi")
-        counted = members.join(self._store(shared.groupBy("node").agg(F.count("*").alias("n_shared"))), "node")
-        least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("n_shared"), F.lit(0))
-        return counted.where(100 * F.col("n_shared") >= self._matching.min_percent * least_union).drop("smallest")
+        return splittable(layouts, "bucket")
 
     def _verified(self, cells: DataFrame) -> DataFrame:
         return _map_cells(cells.join(self._texts, "node"), partial(_verify, self._matching), LINKS)
 
 
+def _spans_groups() -> Column:
+    return (F.min("root") < F.max("root")).alias("spans_groups")
+
+
 def _map_cells(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Call ``work`` on batches of whole cells, which is far cheaper than a call for each small cell."""
 
