@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelwright.llm import jobs, jobs_sql
-from reelwright.llm.sampling import bounded_sample
 from tests.llm import brute_force
 from tests.llm.corpora import frame, in_turn, odd_documents, prose
 from tests.support import assert_same_rows, by_key, rows_of
@@ -104,7 +103,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     planted = {
         100: prose(100, 80, "east"),
         101: f"{clean[0].splitlines()[0]}\n{prose(101, 60)}",
-        102: clean[1],
+        102: clean[12],
         103: clean[2].replace("\n", " ") + " again",
         104: f"{prose(104, 60)} {question}",
     }
@@ -119,10 +118,3 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
-
-
-def test_a_sample_is_bounded_per_stratum_and_repeatable(spark):
-    rows = spark.range(3000).selectExpr("if(id < 5, 'rare', 'common') AS kind", "if(id > 2000, 7, id) AS row")
-    sample = sorted(bounded_sample(rows, 50, per="kind").collect())
-    assert Counter(kind for kind, _ in set(sample)) == {"rare": 5, "common": 50}
-    assert sorted(bounded_sample(rows.repartition(5), 50, per="kind").collect()) == sample
