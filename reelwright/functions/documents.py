@@ -1,60 +1,52 @@
 """Strict parsing of JSON documents."""
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+# A word that no document can contain, as it is drawn anew for each run. It never shows in a result.
+_SEAL = f"_{uuid.uuid4().hex}"
+
 # Everything up to the next number outside a string, and that number if it is a whole JSON value.
 _NEXT_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
 
+# Found in every document with a number other than a plain integer.
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
+
 
 def strict_json(text: Column, data_type: str) -> Column:
     """Parse a text that is wholly one JSON value of ``data_type``. Anything else gives null.
 
     ``from_json`` alone ignores whatever follows the first value and returns parts of damaged
-    documents. Parsing the text inside an envelope exposes both. The envelope is sealed with the
-    text's own digest, which the text can't contain, so it can't be closed from inside.
+    documents. Parsing the text inside an envelope exposes both. A text that closes the envelope
+    itself either adds a part to it or loses its seal.
     """
-    return _with(F.md5(text), lambda seal: _unsealed(text, seal, data_type))
-
-
-def json_fields(text: Column) -> Column:
-    """A JSON object as a map: strings decoded, and other values as JSON with their numbers as written.
-
-    Spark would respell ``12345678.90`` as ``1.23456789E7``, so numbers pass the parser as marked strings.
-    """
-
-    def parse(seal: Column) -> Column:
-        opening, closing = F.concat(F.lit('"<'), seal), F.concat(seal, F.lit('>"'))
-        marked = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit("$1"), opening, F.lit(" $2 "), closing))
-
-        def unmarked(_: Column, value: Column) -> Column:
-            marks = F.concat(F.lit('"?<'), seal, F.lit(" | "), seal, F.lit('>"?'))
-            return F.when(value.contains(seal), F.regexp_replace(value, marks, F.lit(""))).otherwise(value)
-
-        fields = _unsealed(marked, seal, "map<string,string>")
-        return F.transform_values(fields, unmarked)
-
-    return _with(F.md5(text), parse)
-
-
-def _unsealed(text: Column, seal: Column, data_type: str) -> Column:
-    envelope = F.concat(F.lit('{"parts":{"content":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
+    envelope = F.from_json(
+        F.concat(F.lit('{"parts":{"content":['), text, F.lit(f'],"{_SEAL}":[]}}}}')),
+        f"parts map<string, array<{data_type}>>, damage string",
+        _STRICT,
+    )
 
     def opened(parsed: Column) -> Column:
         content = F.get(F.map_values(parsed["parts"]), 0)
-        is_whole = (F.map_keys(parsed["parts"]) == F.array(F.lit("content"), seal)) & parsed["damage"].isNull()
+        is_whole = (F.map_keys(parsed["parts"]) == F.lit(["content", _SEAL])) & parsed["damage"].isNull()
         return F.when(is_whole & (F.size(content) == 1), F.get(content, 0))
 
-    return _with(F.from_json(envelope, f"parts map<string, array<{data_type}>>, damage string", _STRICT), opened)
+    # The lambda variable lets ``opened`` use the envelope four times while it is parsed once.
+    return F.get(F.transform(F.array(envelope), opened), 0)
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def json_fields(text: Column) -> Column:
+    """A JSON object as a map: strings decoded, and other values as JSON with their numbers as written.
+
+    Spark would respell ``12345678.90`` as ``1.23456789E7``, so numbers pass the parser as sealed strings.
+    """
+    sealed = strict_json(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}<$2>"'), "map<string,string>")
+    restored = F.transform_values(sealed, lambda _, value: F.regexp_replace(value, f'"?{_SEAL}<([^>]+)>"?', "$1"))
+    return F.when(text.rlike(_MAY_BE_RESPELLED), restored).otherwise(strict_json(text, "map<string,string>"))

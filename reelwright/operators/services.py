@@ -117,7 +117,8 @@ class ReplyStore:
         """
         if not 1 <= pacing.chunks < _CHUNK_SLOTS:
             raise ValueError(f"chunks must be from 1 to {_CHUNK_SLOTS - 1}")
-        run_no = max(self.commits.paths(), default=0) // _CHUNK_SLOTS + 1
+        last_run, last_chunk = divmod(max(self.commits.paths(), default=0), _CHUNK_SLOTS)
+        run_no = last_run + 1
         chunk_no = seeded_bucket(F.struct(*self.keys), 0, pacing.chunks) + 1
         work, numbers = requests.select(*self.keys, chunk_no.alias("chunk_no")), [1]
         paths, n_asked, n_answered = [], 0, 0
@@ -125,7 +126,10 @@ class ReplyStore:
             if pacing.chunks > 1:
                 work = scratch.store(work, per="chunk_no")
                 numbers = sorted(number for (number,) in work.select("chunk_no").distinct().collect())
-            for number in numbers[: pacing.max_chunks]:
+            if pacing.max_chunks:
+                # Failures in early chunks must not keep short runs from ever reaching the later ones.
+                numbers = ([number for number in numbers if number > last_chunk] or numbers)[: pacing.max_chunks]
+            for number in numbers:
                 part = work.where(F.col("chunk_no") == number).withColumn("run_no", F.lit(run_no))
                 counts = Observation()
                 outcomes = service(part).observe(counts, F.count("*").alias("asked"), F.count("reply").alias("got"))

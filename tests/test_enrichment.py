@@ -103,6 +103,15 @@ def test_a_stopped_run_resumes_from_its_finished_chunks(spark, tmp_path):
     assert sorted(merged.collect()) == [(number, "ok", 1 if number in saved else 2, 1) for number in range(60)]
 
 
+def test_short_runs_take_turns_through_the_chunks(spark, outputs):
+    requests = spark.range(30)
+    never = recorded_service(requests.limit(0).withColumn("reply", F.lit("")), ["id"])
+    store = ReplyStore(outputs.commits("store"), requests.schema)
+    for _ in range(3):
+        store.resume(requests, never, Pacing(chunks=2, max_chunks=1))
+    assert sorted(store.attempts().select("run_no", "chunk_no").distinct().collect()) == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_stored_answers_never_change(spark, tmp_path):
     first_log = [call(5, tconst="tt1", task="plot", answer="first")]
     data_dir = write_tables(tmp_path / "data", titles=[title(1, tconst="tt1"), title(2)], completions=first_log)

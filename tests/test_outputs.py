@@ -5,7 +5,7 @@ import pytest
 
 from reelwright.operators.checks import DataCheckError, require_unique
 from reelwright.outputs import Outputs
-from reelwright.storage import checkpoint, shared_folder
+from reelwright.storage import Location, Scratch, checkpoint, shared_folder, stored
 
 
 def test_a_rerun_replaces_the_table_and_deletes_nothing(spark, tmp_path):
@@ -67,3 +67,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_working_tables_go_with_their_folder_and_stored_ones_stay(spark):
+    with Scratch(spark) as scratch:
+        working = scratch.store(spark.range(3))
+        kept, [file, *_] = stored(working), working.inputFiles()
+    assert not Location(spark, file).exists()
+    assert kept.count() == 3

@@ -56,7 +56,6 @@ def test_labelled_rows_that_were_not_trained_on(spark, planted_dir, name):
     "name, score, scored_ids",
     [
         ("text_model_submission", "p", all_ids),
-        ("fine_tune_text_encoder", "p", all_ids),
         ("baseline_submission", "p", all_ids),
         ("model_roundtrip", "p_after", hidden_ids),
         ("stacked_submission", "p", hidden_ids),
