@@ -109,6 +109,10 @@ def hot_key_salts(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return salts
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate, the one it picks broadcast joins by."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, the one it picks broadcast joins by, is tiny."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < SMALL_TABLE_BYTES
+    return estimated_bytes(df) < SMALL_TABLE_BYTES

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,8 +109,8 @@ class ReplyStore:
     def unanswered(self, requests: DataFrame) -> DataFrame:
         return requests.join(self.replies(), self.keys, "left_anti")
 
-    def run(self, requests: DataFrame, service: Service, pacing: Pacing) -> tuple[DataFrame, int, int]:
-        """Send the distinct ``requests``. Returns this run's attempts, their number and that of the replies.
+    def run(self, requests: DataFrame, service: Service, pacing: Pacing) -> DataFrame:
+        """Send the distinct ``requests`` and return this run's attempts.
 
         A request is in the same chunk in every run. Each chunk is committed before the next starts, so
         a stop loses the calls of one at most.
@@ -121,7 +121,7 @@ class ReplyStore:
         run_no = last_run + 1
         chunk_no = seeded_bucket(F.struct(*self.keys), 0, pacing.chunks) + 1
         work, numbers = requests.select(*self.keys, chunk_no.alias("chunk_no")), [1]
-        paths, n_asked, n_answered = [], 0, 0
+        paths = []
         with Scratch(requests.sparkSession) as scratch:
             if pacing.chunks > 1:
                 work = scratch.store(work, per="chunk_no")
@@ -131,12 +131,9 @@ class ReplyStore:
                 numbers = ([number for number in numbers if number > last_chunk] or numbers)[: pacing.max_chunks]
             for number in numbers:
                 part = work.where(F.col("chunk_no") == number).withColumn("run_no", F.lit(run_no))
-                counts = Observation()
-                outcomes = service(part).observe(counts, F.count("*").alias("asked"), F.count("reply").alias("got"))
-                writer = outcomes.withColumn("answered", F.isnotnull("reply")).write.partitionBy("answered")
+                writer = service(part).withColumn("answered", F.isnotnull("reply")).write.partitionBy("answered")
                 paths.append(self.commits.add(writer.parquet, run_no * _CHUNK_SLOTS + number))
-                n_asked, n_answered = n_asked + counts.get["asked"], n_answered + counts.get["got"]
-        return self._read(paths), n_asked, n_answered
+        return self._read(paths)
 
     def resume(self, requests: DataFrame, service: Service, pacing: Pacing = Pacing()) -> None:
         """Send those requests that have no stored reply."""
@@ -150,7 +147,9 @@ class ReplyStore:
         """
         pending = self.unanswered(requests)
         while True:
-            attempts, n_asked, n_answered = self.run(pending, service, pacing)
+            attempts = self.run(pending, service, pacing)
+            # An Observation would save this job, but after one, Spark 4.1 can't serialise MLlib models.
+            n_asked, n_answered = attempts.agg(F.count("*"), F.count("reply")).first()
             if n_answered in (0, n_asked):
                 return self.unanswered(requests)
             pending = attempts.where(F.isnull("reply")).select(*self.keys)
