@@ -17,12 +17,25 @@ from reelwright.llm.line_dedup import mark_repeated_lines
 from reelwright.llm.near_duplicates import mark_near_duplicates
 from reelwright.llm.neighbours import PermutationIndex
 from reelwright.llm.repeated_spans import mark_repeated_spans
+from reelwright.operators.joins import estimated_bytes, is_small
+from reelwright.storage import stored
+
+# Parquet files up to this size are often a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that takes far longer than reading them. A lone file is first dealt to all cores."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    if not is_small(docs) and estimated_bytes(docs) <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return stored(docs.repartition(spark.sparkContext.defaultParallelism))
+    return docs
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten consecutive words of a benchmark item, or in a whole shorter one."""
     found = find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -44,12 +57,12 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing three quarters of their five-word shingles."""
-    return mark_near_duplicates(_texts(spark, data_dir)).drop("text")
+    return mark_near_duplicates(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find credentials by rule, learn their formats from these, and find more by format."""
-    docs = _texts(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     return _span_report(secret_scan.find_secrets(docs, secret_scan.fit_secret_model(docs)), secret_scan.RULES)
 
 
@@ -75,27 +88,28 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 8) ->
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, *, ranks_file: str | None = None) -> DataFrame:
     """Encode every document into byte-level BPE ids and decode them again."""
-    encoded = byte_pairs.encode(_texts(spark, data_dir), byte_pairs.Vocabulary.read(ranks_file), round_trip=True)
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    encoded = byte_pairs.encode(docs, byte_pairs.Vocabulary.read(ranks_file), round_trip=True)
     return encoded.withColumns(token_digests()).drop("text", "token_ids", "decoded")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find personal data by rule, train a skip-chain field on these, and find more with it."""
-    docs = _texts(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     model = personal_data.fit_personal_data_model(personal_data.label_by_rules(docs))
     return _span_report(personal_data.find_personal_data(docs, model), personal_data.RULES)
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 50 bytes that a document with a smaller id also has, and digest what is left."""
-    marked = mark_repeated_spans(_texts(spark, data_dir))
+    marked = mark_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
     n_spans, digest = F.size("spans").cast("long"), _sha256(F.col("kept_bytes"))
     return marked.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen the held-out quarter."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     judged = identify_languages(docs, fit_without_holdout(docs))
     return judged.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
