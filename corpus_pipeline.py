@@ -13,7 +13,7 @@ from reelwright.cli import main
 from reelwright.llm import byte_pairs
 from reelwright.llm.columns import boxed, unboxed
 from reelwright.llm.decontamination import decontaminate
-from reelwright.llm.jobs import fit_without_holdout, read_corpus_table, token_digests
+from reelwright.llm.jobs import fit_without_holdout, read_corpus_table, read_documents, token_digests
 from reelwright.llm.language_id import keep_known_languages
 from reelwright.llm.line_dedup import drop_repeated_lines
 from reelwright.llm.near_duplicates import drop_near_duplicates
@@ -61,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again."""
     *cleaning, (_, last_stage) = STAGES
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
