@@ -3,13 +3,16 @@
 A partition opens its own in-memory database with the vocabulary and the merge table. The distinct
 words of each Arrow batch become one row per token position, and a recursive query contracts each
 word's leftmost pair of the lowest rank until none is left. Nothing is shuffled.
+
+The query visits all of a word's rows once per merge. So it gets a long word in stretches, and then
+the seams between them, which gives the same tokens in nearly linear time.
 """
 
 import base64
-import heapq
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate, pairwise
 
 import duckdb
 import numpy as np
@@ -21,17 +24,18 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import TextBlock, binary_array, bounds_of, byte_sizes, slices_by_size, text_slices
 from reelwright.llm.columns import add_computed, valid_text
+from reelwright.llm.seams import Patch, Tokens, mend_seams
 
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The pattern that cuts a text into the words which the rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The query visits all of a word's rows once per merge. Longer words get the same merges from a heap.
-MAX_QUERY_WORD_BYTES = 256
+# The length of a stretch. It affects only the speed.
+STRETCH_BYTES = 64
 _ROWS_PER_QUERY = 1 << 18
 
-_CONTRACT_PAIRS = f"""
+_CONTRACT_PAIRS = """
 WITH RECURSIVE tokens(word, place, token, successor, rank, finished) AS (
     SELECT word, place, token, successor, rank, false
     FROM word_bytes LEFT JOIN merges USING (token, successor)
@@ -45,9 +49,9 @@ WITH RECURSIVE tokens(word, place, token, successor, rank, finished) AS (
                merged IS NULL AS finished
         FROM tokens
         JOIN (
-            SELECT word, (best // {MAX_QUERY_WORD_BYTES})::INT AS merged, (best % {MAX_QUERY_WORD_BYTES})::INT AS chosen
+            SELECT word, (best >> 32)::INT AS merged, (best & 4294967295)::INT AS chosen
             FROM (
-                SELECT word, min(rank::BIGINT * {MAX_QUERY_WORD_BYTES} + place) AS best
+                SELECT word, min((rank::BIGINT << 32) + place) AS best
                 FROM tokens WHERE NOT finished GROUP BY word
             )
         ) USING (word)
@@ -124,8 +128,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids
 class Codec:
     """One partition's encoder and decoder."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, stretch_bytes: int = STRETCH_BYTES):
+        self._vocabulary, self._stretch_bytes = vocabulary, stretch_bytes
         self._split = regex.compile(SPLIT_PATTERN).findall
 
     @cached_property
@@ -167,17 +171,30 @@ class Codec:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word that is a token stays whole, even if no chain of merges leads to it."""
         whole = self._vocabulary.ids.take(pc.index_in(words, self._vocabulary.spellings))
-        is_token, is_long = whole.is_valid().to_numpy(False), byte_sizes(words) > MAX_QUERY_WORD_BYTES
+        is_token, is_long = whole.is_valid().to_numpy(False), byte_sizes(words) > self._stretch_bytes
         tokens, short, long = map(np.flatnonzero, (is_token, ~is_token & ~is_long, ~is_token & is_long))
-        short_words = words.take(short)
         encoded = [
             pa.ListArray.from_arrays(np.arange(len(tokens) + 1), whole.take(tokens)),
-            *(self._contract(short_words[part]) for part in _query_slices(short_words)),
-            pa.array(map(self._contract_long, words.take(long).to_pylist()), pa.list_(pa.int32())),
+            self._contract(words.take(short)),
+            self._contract_in_stretches(words.take(long).to_pylist()),
         ]
         return _stacked(encoded).take(np.argsort(np.concatenate([tokens, short, long])))
 
+    def _contract_in_stretches(self, words: list[bytes]) -> pa.ListArray:
+        starts = [range(0, len(word), self._stretch_bytes) for word in words]
+        stretches = [word[start : start + self._stretch_bytes] for word, own in zip(words, starts) for start in own]
+        tokens = self._contract(pa.array(stretches, pa.large_binary())).to_pylist()
+        by_word = [tokens[first:end] for first, end in pairwise(accumulate(map(len, starts), initial=0))]
+        return pa.array(mend_seams(by_word, self._encode_again), pa.list_(pa.int32()))
+
+    def _encode_again(self, patches: list[Patch]) -> list[Tokens]:
+        spelled = self.decode(pa.array(patches, pa.list_(pa.int32())))
+        return self._contract(spelled.cast(pa.large_binary())).to_pylist()
+
     def _contract(self, words: pa.Array) -> pa.ListArray:
+        return _stacked([self._contract_at_once(words[part]) for part in _query_slices(words)])
+
+    def _contract_at_once(self, words: pa.Array) -> pa.ListArray:
         block = TextBlock(words)
         word = np.repeat(np.arange(len(block), dtype=np.int32), np.diff(block.bounds))
         place = (np.arange(len(word)) - block.bounds[word]).astype(np.int32)
@@ -188,30 +205,6 @@ class Codec:
         merged = self._query(_CONTRACT_PAIRS, "word_bytes", rows)
         return pa.ListArray.from_arrays(bounds_of(np.bincount(merged["word"])), merged["token"].combine_chunks())
 
-    @cached_property
-    def _pair_ranks(self) -> dict[tuple[int, int], int]:
-        tokens, successors, ranks = (column.to_numpy().tolist() for column in self._vocabulary.merges.columns)
-        return dict(zip(zip(tokens, successors), ranks))
-
-    def _contract_long(self, word: bytes) -> list[int]:
-        """The query's merges in n log n steps. Tokens form a linked list, in which -1 is no token."""
-        tokens = [-1, *self._vocabulary.byte_tokens[np.frombuffer(word, np.uint8)].tolist(), -1]
-        previous, following = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
-        ranks = self._pair_ranks
-        queue = sorted((ranks[pair], place) for place, pair in enumerate(zip(tokens, tokens[1:])) if pair in ranks)
-        while queue:
-            rank, place = heapq.heappop(queue)
-            absorbed = following[place]
-            if ranks.get((tokens[place], tokens[absorbed])) != rank:
-                continue
-            tokens[place], tokens[absorbed] = rank, -1
-            following[place] = following[absorbed]
-            previous[following[place]] = place
-            for left in (previous[place], place):
-                if (pair := (tokens[left], tokens[following[left]])) in ranks:
-                    heapq.heappush(queue, (ranks[pair], left))
-        return [token for token in tokens if token >= 0]
-
     def _query(self, statement: str, table: str, columns: dict) -> pa.Table:
         self._database.register(table, pa.table(columns))
         return pa.table(self._database.sql(statement))

@@ -1,10 +1,12 @@
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelwright.llm.byte_pairs import MAX_QUERY_WORD_BYTES, Codec, Vocabulary, decode, encode
+from reelwright.llm.byte_pairs import Codec, Vocabulary, decode, encode
 from tests.llm import brute_force
 from tests.llm.corpora import frame, in_turn, odd_documents, words
 
@@ -53,8 +55,28 @@ texts = st.text(" \n\t\x1c\x85\xa0 　'slrevt.,0²aAéßя北ก🎬\0́", max
 @settings(deadline=None, database=None, max_examples=30)
 @given(st.lists(texts | st.none(), min_size=1, max_size=30))
 @example([None, ""])
-@example(["".join(words(1, MAX_QUERY_WORD_BYTES)), " " * 3000 + "x", "".join(words(2, 99))[:MAX_QUERY_WORD_BYTES]])
+@example(["".join(words(1, 256)), " " * 3000 + "x", "".join(words(2, 99))[:256]])
 def test_any_text_is_encoded_as_by_the_library(codec, library, batch):
     ids = pa.concat_arrays(codec.encode(pa.array(batch, pa.string())))
     assert ids.to_pylist() == [library.encode_ordinary(text or "") for text in batch]
     assert codec.decode(ids).to_pylist() == [(text or "").encode() for text in batch]
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 3, 7, 64, 1000])
+def test_the_length_of_a_stretch_changes_no_token(vocabulary, library, stretch_bytes):
+    draw = random.Random(0)
+    alphabets = ["ab", "the", "-=.", "01", "абв", " \n", "北京市"]
+    batch = ["".join(draw.choices(alphabet, k=draw.randrange(200))) for alphabet in alphabets * 20]
+    # In these, where a token ends depends on the very start of the run.
+    batch += ["b" + "a" * 701, "!" + "-" * 503, "x" + "ha" * 300, "".join("aeo"[no % 3] * no for no in range(40))]
+    ids = pa.concat_arrays(Codec(vocabulary, stretch_bytes).encode(pa.array(batch)))
+    assert ids.to_pylist() == [library.encode_ordinary(text) for text in batch]
+
+
+def test_a_merge_at_the_end_of_a_word_can_change_all_tokens_before_it():
+    word = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXY"
+    pairs_from_the_end = [word[start : start + 2].encode() for start in reversed(range(len(word) - 1))]
+    spellings = [*(bytes([byte]) for byte in range(256)), *pairs_from_the_end]
+    codec = Codec(Vocabulary({token: rank for rank, token in enumerate(spellings)}), stretch_bytes=10)
+    [ids] = pa.concat_arrays(codec.encode(pa.array([word]))).to_pylist()
+    assert [spellings[token] for token in ids] == [b"a", *pairs_from_the_end[::2][::-1]]
