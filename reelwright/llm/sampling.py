@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.functions.basics import map_literal
+
 # Rows are thinned to this multiple of the wanted number before any of them is shuffled.
 _OVERSAMPLING = 2
 _DRAWS = 1 << 40
@@ -11,14 +13,13 @@ _DRAWS = 1 << 40
 def bounded_sample(df: DataFrame, limit: int, per: str | None = None) -> DataFrame:
     """At most ``limit`` distinct rows, or as many for each of the few non-null values of ``per``.
 
-    Rows are drawn by a hash of their values, so neither their order nor the partitioning matters.
+    Rows are drawn by a hash of their values, so their order, their copies and the partitioning don't matter.
     """
-    stratum = F.col(per) if per else F.lit("all")
-    rows = df.select(stratum.alias("stratum"), F.struct("*").alias("row"))
-    cutoff = F.lit(0)
-    for value, count in rows.groupBy("stratum").count().collect():
-        drawn = min(_DRAWS, _DRAWS * _OVERSAMPLING * limit // count)
-        cutoff = F.when(F.col("stratum") == value, drawn).otherwise(cutoff)
-    thinned = rows.withColumn("draw", F.pmod(F.xxhash64("row"), F.lit(_DRAWS))).where(F.col("draw") < cutoff)
+    stratum = F.col(per).cast("string") if per else F.lit("all")
+    rows = df.select(stratum.alias("stratum"), F.struct("*").alias("row")).where(F.isnotnull("stratum"))
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("row"), F.lit(_DRAWS)))
+    sizes = rows.groupBy("stratum").agg(F.approx_count_distinct("draw", 0.1)).collect()
+    cutoffs = {value: min(_DRAWS, _DRAWS * _OVERSAMPLING * limit // size) for value, size in sizes}
+    thinned = rows.where(F.col("draw") < map_literal(cutoffs, "string", "bigint")[F.col("stratum")])
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw", "row"))
     return thinned.distinct().withColumn("place", place).where(F.col("place") <= limit).select("row.*")

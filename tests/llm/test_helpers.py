@@ -14,6 +14,16 @@ def test_a_sample_is_bounded_per_stratum_and_repeatable(spark):
     assert sorted(bounded_sample(rows.repartition(5), 50, per="kind").collect()) == sample
 
 
+def test_copies_do_not_crowd_a_stratum_out_of_the_sample(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 9, NULL, 'copied') AS kind", "id % 3 AS value")
+    assert sorted(bounded_sample(rows, 10, per="kind").collect()) == [("copied", 0), ("copied", 1), ("copied", 2)]
+
+
+def test_a_sample_of_a_thousand_strata(spark):
+    rows = spark.range(2000).selectExpr("id % 1000 AS kind", "id")
+    assert bounded_sample(rows, 2, per="kind").count() == 2000
+
+
 def test_a_hot_key_is_split_when_it_is_joined_with_its_own_aggregate(spark, settings):
     settings(
         {
