@@ -70,7 +70,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5, query_
     """Search all embeddings for the nearest of those whose id is a multiple of ``query_every``."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     index, queries = PermutationIndex.build(vectors), vectors.where(F.col("vec_id") % query_every == 0)
-    return index.search(queries, k, index.share_for_recall(queries, k))
+    return index.search(queries, k, index.effort_for_recall(queries, k))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 8) -> DataFrame:

@@ -1,23 +1,26 @@
 """Approximate nearest neighbours by cosine, with a permutation index (Amato and Savino, 2008).
 
-A vector is represented by its nearest pivots, in order. The index is cut into shards of bounded size,
-and a task posts its shard in one inverted file per pivot. The queries stream past each shard. Each
-reads only the files of its own pivots, ranks the shard by Spearman's footrule distance between the
-two orders, and reranks the best part by the exact cosine. How large a part that must be depends on
-the data, so it is measured against a brute-force search.
+A vector is represented by its nearest pivots, in order. The first of them is its cell, and cells that
+lie near each other fill shards of bounded size. A task posts its shard in one inverted file per pivot.
+A query goes only to the shards of its nearest cells. There it reads the files of its own pivots, ranks
+the shard by Spearman's footrule distance between the two orders, and reranks the best part by the
+exact cosine. How many cells and how large a part that takes depends on the data, so both are measured
+against a brute-force search.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwright.functions.basics import array_literal
 from reelwright.llm.arrays import bounds_of, expand_ranges, run_bounds
 from reelwright.llm.columns import add_computed
 from reelwright.llm.sampling import bounded_sample
@@ -31,6 +34,42 @@ _VECTORS_AT_ONCE = 1024
 _SAME_DIRECTION = 1 - 1e-6
 
 
+class Effort(NamedTuple):
+    """How many cells a query visits, and the share of each visited shard that it reranks."""
+
+    n_cells: int
+    rerank_share: float
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Cells of so many distinct vectors, laid end to end and cut into equal shards. A crowded cell fills several."""
+
+    cell_sizes: np.ndarray
+    n_shards: int
+
+    def shard_of(self, cell: Column, vector: Column) -> Column:
+        starts, sizes = bounds_of(self.cell_sizes).tolist(), self.cell_sizes.tolist()
+        start, size = (F.get(array_literal(values, "bigint"), cell) for values in (starts, sizes))
+        return F.floor((start + F.pmod(F.xxhash64(vector), size)) / self._shard_size)
+
+    def visits(self, cells: np.ndarray, n_cells: int, min_vectors: int) -> list[tuple[int, int]]:
+        """The shards of the first ``n_cells`` of ``cells``, each with the number of cells that it takes to reach it.
+
+        Further cells are added until they hold ``min_vectors``.
+        """
+        cells = cells[: max(n_cells, np.searchsorted(self.cell_sizes[cells].cumsum(), min_vectors) + 1)]
+        starts, sizes = bounds_of(self.cell_sizes)[cells], self.cell_sizes[cells]
+        firsts = starts // self._shard_size
+        counts = ((starts + sizes - 1) // self._shard_size - firsts + 1) * (sizes > 0)
+        shards, earliest = np.unique(expand_ranges(firsts, counts), return_index=True)
+        return list(zip(shards.tolist(), np.repeat(np.arange(1, len(cells) + 1), counts)[earliest].tolist()))
+
+    @property
+    def _shard_size(self) -> int:
+        return int(self.cell_sizes.sum()) // self.n_shards + 1
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """Unit ``pivots``, and the ``entries`` of all vectors: ``shard``, ``vec_id``, ``vector`` and ``nearest_pivots``.
@@ -42,7 +81,7 @@ class PermutationIndex:
 
     pivots: np.ndarray
     prefix: int
-    n_shards: int
+    layout: Layout
     entries: DataFrame
     id_col: str
     vector_col: str
@@ -58,47 +97,74 @@ class PermutationIndex:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> "PermutationIndex":
-        """Index every row by its ``prefix`` nearest of up to ``n_pivots`` (at most 32,767) pivots."""
+        """Index every row by its ``prefix`` nearest of up to ``n_pivots`` (at most 32,767) pivots.
+
+        A shard holds about ``shard_rows`` distinct vectors at most, with their copies.
+        """
         usable = _usable(vectors, id_col, vector_col)
         lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-        length, n_rows = lengths.first() or (1, 0)
-        usable = usable.where(F.size("vector") == length).distinct()
-        sample = bounded_sample(usable, SAMPLE_PER_PIVOT * n_pivots).orderBy("vec_id", "vector").toArrow()
-        pivots = _spread_out(_unit(_matrix(sample["vector"].combine_chunks(), length)), n_pivots)
-        prefix, n_shards = min(prefix, len(pivots)), n_rows // shard_rows + 1
-        shard = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_shards))
-        entries = stored(_with_nearest_pivots(usable, pivots, prefix).withColumn("shard", shard))
-        return cls(pivots, prefix, n_shards, entries, id_col, vector_col)
-
-    def search(self, queries: DataFrame, k: int, rerank_share: float) -> DataFrame:
+        length, _ = lengths.first() or (1, 0)
+        usable = usable.where(F.size("vector") == length)
+        sample = bounded_sample(usable.select("vector"), SAMPLE_PER_PIVOT * n_pivots).toArrow()
+        candidates = np.unique(_matrix(sample["vector"].combine_chunks(), length), axis=0)
+        pivots = _as_tour(_spread_out(_unit(candidates), n_pivots))
+        prefix = min(prefix, len(pivots))
+        entries = stored(_with_nearest_pivots(usable.distinct(), pivots, prefix))
+
+        cell, cell_sizes = F.col("nearest_pivots")[0], np.zeros(len(pivots), np.int64)
+        for number, size in entries.groupBy(cell).agg(F.count_distinct(F.xxhash64("vector"))).collect():
+            cell_sizes[number] = size
+        layout = Layout(cell_sizes, int(cell_sizes.sum()) // shard_rows + 1)
+        entries = entries.withColumn("shard", layout.shard_of(cell, F.col("vector")))
+        return cls(pivots, prefix, layout, entries, id_col, vector_col)
+
+    def search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
 
-        Ties go to the smaller id. A ``rerank_share`` of 1 is the brute-force search.
+        Ties go to the smaller id. With ``full_effort`` this is the brute-force search.
         """
-        return self._search(_usable(queries, self.id_col, self.vector_col), k, rerank_share).drop("depth")
+        return self._search(_usable(queries, self.id_col, self.vector_col), k, effort).drop(*Effort._fields)
 
-    def share_for_recall(self, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 200) -> float:
-        """The ``rerank_share`` at which a sample of ``max_queries`` finds that part of its true neighbours."""
+    @property
+    def full_effort(self) -> Effort:
+        return Effort(len(self.pivots), 1.0)
+
+    def effort_for_recall(self, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 200) -> Effort:
+        """The effort at which a sample of ``max_queries`` finds at least that part of its true neighbours.
+
+        Half of the allowed misses go to shards that aren't visited, and half to entries that aren't reranked.
+        """
         sample = bounded_sample(_usable(queries, self.id_col, self.vector_col), max_queries)
-        depths = [row.depth for row in self._search(sample, k, 1.0).collect()]
-        return float(np.quantile(depths, recall, method="higher")) if depths else 1.0
+        needed = self._search(sample, k, self.full_effort).select(*Effort._fields).collect()
+        n_cells, share = np.quantile(needed or [self.full_effort], (1 + recall) / 2, axis=0, method="higher")
+        return Effort(int(n_cells), float(share))
 
-    def _search(self, queries: DataFrame, k: int, share: float) -> DataFrame:
+    def _search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        """The neighbours found, each with the least effort that finds it."""
         queries = queries.where(F.size("vector") == self.pivots.shape[1]).distinct()
-        every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.n_shards - 1)))
-        asked = _with_nearest_pivots(queries, self.pivots, self.prefix).withColumn("shard", every_shard)
-        rows = self.entries.withColumn("is_query", F.lit(0)).unionByName(asked.withColumn("is_query", F.lit(1)))
+        visits = partial(self.layout.visits, n_cells=effort.n_cells, min_vectors=_CANDIDATES_PER_NEIGHBOUR * k)
+        asked = _routed(queries, self.pivots, self.prefix, visits).withColumn("is_query", F.lit(1))
+        rows = self._contenders(k).withColumn("is_query", F.lit(0)).unionByName(asked, allowMissingColumns=True)
         found = (
-            rows.repartition(self.n_shards, "shard")
+            rows.repartition(self.layout.n_shards, "shard")
             .sortWithinPartitions("shard", "is_query", "vec_id")
             .mapInArrow(
-                partial(_search_shards, self.pivots.shape, self.prefix, k, share),
-                "query_id bigint, vec_id bigint, score double, depth double",
+                partial(_search_shards, self.pivots.shape, self.prefix, k, effort.rerank_share),
+                "query_id bigint, vec_id bigint, score double, rerank_share double, n_cells int",
             )
         )
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("depth").alias("depth"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score", "depth").where(F.col("rank") <= k)
+        least_effort = (F.min(name).alias(name) for name in Effort._fields)
+        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), *least_effort)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+        return best.select("query_id", rank, "vec_id", "score", *Effort._fields).where(F.col("rank") <= k)
+
+    def _contenders(self, k: int) -> DataFrame:
+        """The entries that can be among ``k`` nearest. Copies tie, so these are their first ``k`` ids and one to spare.
+
+        Spark applies this limit in each task before the shuffle, so a huge group of copies meets nowhere.
+        """
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id"))
+        return self.entries.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
 
 
 class _Shard:
@@ -145,8 +211,10 @@ def _search_shards(
                 entries.append(columns)
             elif entries:
                 shard = shard or _Shard(*map(np.concatenate, zip(*entries)), shape[0])
-                found = zip(*(shard.nearest(*query, k, share) for query in zip(*columns)))
-                yield pa.record_batch(list(map(np.concatenate, found)), ["query_id", "vec_id", "score", "depth"])
+                found = [shard.nearest(*query, k, share) for query in zip(*columns)]
+                n_cells = np.repeat(run["n_cells"].to_numpy(), [len(own[0]) for own in found])
+                names = ["query_id", "vec_id", "score", "rerank_share", "n_cells"]
+                yield pa.record_batch([*map(np.concatenate, zip(*found)), n_cells], names)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -157,14 +225,31 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _with_nearest_pivots(rows: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    def order_pivots(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for vectors in batches:
-            for start in range(0, len(vectors), _VECTORS_AT_ONCE):
-                cosines = _unit(_matrix(vectors[start : start + _VECTORS_AT_ONCE], pivots.shape[1])) @ pivots.T
-                nearest = np.argsort(-cosines, axis=1)[:, :prefix].astype(np.int16)
-                yield [pa.ListArray.from_arrays(np.arange(len(nearest) + 1) * prefix, nearest.ravel())]
+    def represent(batches: Iterator[pa.Array]) -> Iterator[list]:
+        return ([_prefixes(orders, prefix)] for orders in _pivot_orders(batches, pivots))
+
+    return add_computed(rows, [F.col("vector")], "nearest_pivots array<smallint>", represent)
+
 
-    return add_computed(rows, [F.col("vector")], "nearest_pivots array<smallint>", order_pivots)
+def _routed(queries: DataFrame, pivots: np.ndarray, prefix: int, visits: Callable[[np.ndarray], list]) -> DataFrame:
+    """One row for each query and shard that it ``visits``, given its order of all pivots."""
+
+    def route(batches: Iterator[pa.Array]) -> Iterator[list]:
+        return ([_prefixes(orders, prefix), list(map(visits, orders))] for orders in _pivot_orders(batches, pivots))
+
+    schema = "nearest_pivots array<smallint>, visits array<struct<shard: bigint, n_cells: int>>"
+    return add_computed(queries, [F.col("vector")], schema, route).select("*", F.inline("visits")).drop("visits")
+
+
+def _pivot_orders(batches: Iterator[pa.Array], pivots: np.ndarray) -> Iterator[np.ndarray]:
+    for vectors in batches:
+        for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+            cosines = _unit(_matrix(vectors[start : start + _VECTORS_AT_ONCE], pivots.shape[1])) @ pivots.T
+            yield np.argsort(-cosines, axis=1).astype(np.int16)
+
+
+def _prefixes(orders: np.ndarray, prefix: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(orders) + 1) * prefix, orders[:, :prefix].ravel())
 
 
 def _spread_out(candidates: np.ndarray, count: int) -> np.ndarray:
@@ -176,6 +261,15 @@ def _spread_out(candidates: np.ndarray, count: int) -> np.ndarray:
     return candidates[chosen]
 
 
+def _as_tour(pivots: np.ndarray) -> np.ndarray:
+    """Follow each pivot by the nearest that is left, so that the cells of a shard lie close together."""
+    closeness, order = pivots @ pivots.T, []
+    for _ in pivots:
+        order.append(closeness[order[-1]].argmax() if order else 0)
+        closeness[:, order[-1]] = -np.inf
+    return pivots[order]
+
+
 def _matrix(lists: pa.ListArray, length: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), length)
 

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.llm.neighbours import PermutationIndex
+from reelwright.llm.neighbours import Effort, Layout, PermutationIndex
 from tests.llm import brute_force
+from tests.support import executed_plan
 
 
 def table(spark, rows):
@@ -20,21 +21,54 @@ def test_recall_against_brute_force(spark, n_clusters, most_reranked):
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, vectors.items())
     index, queries = PermutationIndex.build(rows, shard_rows=4000), rows.where("vec_id % 20 = 0")
-    share = index.share_for_recall(queries, 5, max_queries=60)
-    found = {(row.query_id, row.vec_id): row.score for row in index.search(queries, 5, share).collect()}
+    effort = index.effort_for_recall(queries, 5, max_queries=60)
+    found = {(row.query_id, row.vec_id): row.score for row in index.search(queries, 5, effort).collect()}
     nearest = brute_force.nearest(vectors, range(0, len(points), 20), 5)
     exact = {(query_id, vec_id): score for query_id, own in nearest.items() for vec_id, score in own}
-    assert index.entries.count() == len(points) and share < most_reranked and len(found) == len(exact)
+    assert index.entries.count() == len(points) and effort.rerank_share < most_reranked and len(found) == len(exact)
     assert len(found.keys() & exact.keys()) >= 0.9 * len(exact)
     assert all(found[pair] == pytest.approx(exact[pair], abs=1e-14) for pair in found.keys() & exact.keys())
 
 
-def test_odd_vectors_and_ties(spark):
+def test_queries_among_clusters_visit_few_shards(spark):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(6000, 32)) + 2 * random.normal(size=(60, 32))[random.integers(60, size=6000)]
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, vectors.items())
+    index, queries = PermutationIndex.build(rows, n_pivots=256, shard_rows=150), rows.where("vec_id % 20 = 0")
+    effort = index.effort_for_recall(queries, 5, max_queries=60)
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, 5, effort).collect()}
+    nearest = brute_force.nearest(vectors, range(0, len(points), 20), 5)
+    exact = {(query_id, vec_id) for query_id, own in nearest.items() for vec_id, _ in own}
+    visits = [len(index.layout.visits(cells, effort.n_cells, 100)) for cells in np.argsort(-points @ index.pivots.T)]
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+    assert np.mean(visits) < 0.1 * index.layout.n_shards
+
+
+def test_a_crowded_cell_fills_several_shards_and_an_empty_one_none():
+    layout = Layout(np.array([5, 0, 30, 4]), n_shards=4)
+    assert layout.visits(np.array([3, 1, 2, 0]), n_cells=2, min_vectors=1) == [(3, 1)]
+    assert layout.visits(np.array([3, 1, 2, 0]), n_cells=1, min_vectors=5) == [(0, 3), (1, 3), (2, 3), (3, 1)]
+
+
+def test_copies_are_all_indexed_but_take_no_room_in_the_shards(spark):
+    vectors = table(spark, [(vec_id, [1.0, float(vec_id < 3000)]) for vec_id in range(3002)])
+    index = PermutationIndex.build(vectors, shard_rows=100)
+    found = index.search(vectors.where("vec_id IN (1, 2999, 3000)"), 2, index.full_effort)
+    pairs = [(row.query_id, row.vec_id) for row in sorted(found.collect())]
+    assert pairs == [(1, 0), (1, 2), (2999, 0), (2999, 1), (3000, 3001), (3000, 0)]
+    assert (index.entries.count(), index.layout.n_shards) == (3002, 1)
+    assert "row_number(), 3, Partial" in executed_plan(found)
+
+
+@pytest.mark.parametrize("shard_rows", [2, 150])
+def test_odd_vectors_and_ties(spark, shard_rows):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, 1.0]), (2, [3.0, 4.0]), (None, [1.0, 0.0])]
     rows += [*enumerate(unusable, 10), *((vec_id, [0.0, -2.0]) for vec_id in range(500, 100, -1))]
     vectors = table(spark, rows)
-    found = PermutationIndex.build(vectors, shard_rows=150).search(vectors.where("vec_id IN (0, 12, 16, 102)"), 3, 0.01)
+    index = PermutationIndex.build(vectors, shard_rows=shard_rows)
+    found = index.search(vectors.where("vec_id IN (0, 12, 16, 102)"), 3, Effort(n_cells=1, rerank_share=0.01))
     assert sorted(found.collect()) == [
         (0, 1, 2, 0.6),
         (0, 2, 101, 0.0),
@@ -49,5 +83,5 @@ def test_odd_vectors_and_ties(spark):
 def test_nothing_to_find(spark, rows):
     vectors = table(spark, rows)
     index = PermutationIndex.build(vectors)
-    found = index.search(vectors, 5, index.share_for_recall(vectors, 5))
+    found = index.search(vectors, 5, index.effort_for_recall(vectors, 5))
     assert (found.columns, found.collect()) == (["query_id", "rank", "vec_id", "score"], [])
