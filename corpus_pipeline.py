@@ -6,6 +6,8 @@ columns pass through, and an empty table stays empty. ``sf_dir`` holds ``documen
 ``benchmark.parquet``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from reelwright.llm.jobs import fit_without_holdout, read_corpus_table, read_doc
 from reelwright.llm.language_id import keep_known_languages
 from reelwright.llm.line_dedup import drop_repeated_lines
 from reelwright.llm.near_duplicates import drop_near_duplicates
+from reelwright.llm.resuming import files_stamp, table_for
+from reelwright.outputs import Outputs
 from reelwright.storage import Scratch, stored
 
 
@@ -58,8 +62,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written as Parquet and read again.
+
+    In an ``output_dir`` the results stay, under the names of their stages, and a run that was stopped
+    goes on after the last one finished. It starts afresh if an input file has changed since.
+    """
+    if output_dir is not None:
+        return _run_and_keep(spark, sf_dir, Outputs(spark, output_dir))
     *cleaning, (_, last_stage) = STAGES
     docs = read_documents(spark, sf_dir)
     with Scratch(spark) as scratch:
@@ -68,6 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last_stage(spark, docs, sf_dir))
 
 
+def _run_and_keep(spark: SparkSession, sf_dir: str, outputs: Outputs) -> DataFrame:
+    sources = [files_stamp(read_corpus_table(spark, sf_dir, table)) for table in ("documents", "benchmark")]
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = table_for(outputs, name, sources, partial(stage, spark, docs, sf_dir))
+        sources = [outputs.current(name)]
+    return docs
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
