@@ -146,7 +146,7 @@ class PermutationIndex:
         asked = _routed(queries, self.pivots, self.prefix, visits).withColumn("is_query", F.lit(1))
         rows = self._contenders(k).withColumn("is_query", F.lit(0)).unionByName(asked, allowMissingColumns=True)
         found = (
-            rows.repartition(self.layout.n_shards, "shard")
+            rows.repartitionById(self.layout.n_shards, F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "is_query", "vec_id")
             .mapInArrow(
                 partial(_search_shards, self.pivots.shape, self.prefix, k, effort.rerank_share),
