@@ -50,3 +50,8 @@ def test_solver_tasks_grow_with_the_rows_whatever_their_input_order(spark, monke
 def test_compared_approaches_boost_in_few_tasks(spark, scattered_dir, fits):
     ensembles.choose_best_submission(spark, scattered_dir, learner=boosted_trees(maxIter=1))
     assert fits == [(12, 160)] * 3
+
+
+def test_trial_and_final_stack_boost_in_few_tasks(spark, scattered_dir, fits):
+    ensembles.stacked_submission(spark, scattered_dir, learner=boosted_trees(maxIter=1))
+    assert sorted(fits) == [(12, 160), (12, 200)]
