@@ -103,6 +103,15 @@ def test_a_long_line_file_is_written_and_read_in_parallel(spark, tmp_path, setti
     assert sorted(read_lines(spark, folder, ["file"]).collect()) == expected
 
 
+def test_many_short_files_are_shared_among_tasks(spark, tmp_path):
+    rows = spark.range(128).selectExpr("string(id % 64) AS file", "id")
+    write_lines(rows, str(tmp_path / "lines"), ["file"], "id", F.col("id"))
+    assert file_lines(tmp_path / "lines") == {str(file): [str(file), str(file + 64)] for file in range(64)}
+    tasks = [part.name.split("-")[1] for part in (tmp_path / "lines").rglob("part-*")]
+    assert len(tasks) == 64
+    assert max(map(tasks.count, tasks)) <= 16
+
+
 def test_lines_keep_their_places_under_any_file_name(spark, tmp_path):
     names = ["", "007", "a/b=c", "tést 1+%.csv", "_hidden"]
     rows = [(name, place, text) for name in names for place, text in [(30, "a\r\nb"), (10, None), (20, ""), (40, None)]]
