@@ -55,3 +55,8 @@ def test_compared_approaches_boost_in_few_tasks(spark, scattered_dir, fits):
 def test_trial_and_final_stack_boost_in_few_tasks(spark, scattered_dir, fits):
     ensembles.stacked_submission(spark, scattered_dir, learner=boosted_trees(maxIter=1))
     assert sorted(fits) == [(12, 160), (12, 200)]
+
+
+def test_holdout_trees_boost_in_few_tasks(spark, scattered_dir, fits):
+    tabular_models.boosted_trees_holdout(spark, scattered_dir)
+    assert fits == [(12, 160)]
