@@ -60,3 +60,9 @@ def test_trial_and_final_stack_boost_in_few_tasks(spark, scattered_dir, fits):
 def test_holdout_trees_boost_in_few_tasks(spark, scattered_dir, fits):
     tabular_models.boosted_trees_holdout(spark, scattered_dir)
     assert fits == [(12, 160)]
+
+
+def test_saved_trees_boost_in_few_tasks(spark, scattered_dir, fits):
+    [row] = tabular_models.model_roundtrip(spark, scattered_dir).collect()
+    assert fits == [(12, 200)]
+    assert row.p_before == row.p_after
