@@ -66,3 +66,8 @@ def test_saved_trees_boost_in_few_tasks(spark, scattered_dir, fits):
     [row] = tabular_models.model_roundtrip(spark, scattered_dir).collect()
     assert fits == [(12, 200)]
     assert row.p_before == row.p_after
+
+
+def test_leaderboard_solvers_iterate_in_few_tasks(spark, scattered_dir, fits):
+    row = tabular_models.model_leaderboard(spark, scattered_dir).first()
+    assert fits == [(12, 200 - row.n_holdout)] * 3
