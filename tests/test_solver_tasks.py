@@ -71,3 +71,8 @@ def test_saved_trees_boost_in_few_tasks(spark, scattered_dir, fits):
 def test_leaderboard_solvers_iterate_in_few_tasks(spark, scattered_dir, fits):
     row = tabular_models.model_leaderboard(spark, scattered_dir).first()
     assert fits == [(12, 200 - row.n_holdout)] * 3
+
+
+def test_the_main_job_boosts_in_few_tasks(spark, scattered_dir, fits):
+    ensembles.classify_end_to_end(spark, scattered_dir)
+    assert fits == [(12, 200)]
