@@ -76,3 +76,9 @@ def test_leaderboard_solvers_iterate_in_few_tasks(spark, scattered_dir, fits):
 def test_the_main_job_boosts_in_few_tasks(spark, scattered_dir, fits):
     ensembles.classify_end_to_end(spark, scattered_dir)
     assert fits == [(12, 200)]
+
+
+def test_the_saved_blend_boosts_in_few_tasks(spark, scattered_dir, fits):
+    [row] = ensembles.score_with_saved_blend(spark, scattered_dir).collect()
+    assert fits == [(12, 200)]
+    assert row.score == pytest.approx(row.score_before, abs=1e-12)
